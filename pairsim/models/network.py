@@ -1,0 +1,134 @@
+"""Scorers that run a small neural network over token sequences, in Arrow batches."""
+
+import copy
+import io
+from abc import abstractmethod
+from collections.abc import Callable, Iterator, Mapping
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pairsim.arrays import from_matrix, to_matrix, to_ragged
+from pairsim.defaults import MAX_LENGTH, TEXT_COLUMNS
+from pairsim.functions.sequences import framed
+from pairsim.guards import collect_bounded
+from pairsim.models.base import ColumnScorer
+from pairsim.operators.pairs import is_complete
+from pairsim.operators.tokenizers import MAX_VOCABULARY, WordPieces
+from pairsim.sources import files
+
+# Every task holds a copy of the weights: at most 1 GB of 32-bit floats.
+MAX_WEIGHTS = 2**28
+
+Weights = dict[str, np.ndarray]
+
+# For each weight array, the rows that have a gradient and their gradient.
+Gradients = dict[str, tuple[np.ndarray | slice, np.ndarray]]
+
+# From the loss's slope at each prediction to the gradients.
+Backward = Callable[[np.ndarray], Gradients]
+
+
+def read_token_vectors(wordpieces: DataFrame) -> tuple[dict[str, int], np.ndarray]:
+    """A supplied model's ids by token, and its vectors in the same order."""
+    rows = collect_bounded(wordpieces, MAX_VOCABULARY, "the vocabulary").sort_by("token")
+    return dict(zip(rows["token"].to_pylist(), rows["token_id"].to_pylist())), to_matrix(rows["embedding"])
+
+
+class Network(ColumnScorer):
+    """A vocabulary and weights. Row i of `weights["embedding"]` belongs to the vocabulary's i-th token."""
+
+    scoring_batch: int
+
+    def __init__(
+        self, spark: SparkSession, vocabulary: Mapping[str, int], weights: Weights, max_length: int = MAX_LENGTH
+    ):
+        if sum(array.size for array in weights.values()) > MAX_WEIGHTS:
+            raise ValueError(f"the network has more than {MAX_WEIGHTS:,} weights")
+        self.spark = spark
+        self.vocabulary = dict(vocabulary)
+        self.weights = weights
+        self.max_length = max_length
+        self.tokenizer = WordPieces(spark, {token: row for row, token in enumerate(vocabulary)})
+
+    @abstractmethod
+    def texts(self, first: Column, second: Column) -> list[Column]:
+        """The texts that the network reads for a pair, each as a sequence of its own."""
+
+    @staticmethod
+    @abstractmethod
+    def forward(weights: Weights, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, Backward]:
+        """One prediction per pair, from the chained tokens and the lengths of a batch's sequences."""
+
+    def with_weights(self, weights: Weights) -> Self:
+        network = copy.copy(self)
+        network.weights = weights
+        return network
+
+    def broadcast_weights(self) -> Broadcast:
+        return self.spark.sparkContext.broadcast(self.weights)
+
+    def sequences(self) -> Column:
+        """A pair's input: one list of embedding rows for each of its `texts`."""
+        special = self.tokenizer.special
+        texts = self.texts(*(F.coalesce(name, F.lit("")) for name in TEXT_COLUMNS))
+        encoded = [framed(self.tokenizer.encode(text), self.max_length, special.cls, special.sep) for text in texts]
+        return F.array(*encoded).cast("array<array<int>>")
+
+    def inputs(self) -> dict[str, Column]:
+        return {"_sequences": self.sequences(), "_complete": is_complete()}
+
+    def prediction(self) -> Column:
+        weights, forward, batch_size = self.broadcast_weights(), self.forward, self.scoring_batch
+
+        @F.arrow_udf("double")
+        def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for pairs in batches:
+                # Mini-batches of similar length need the least padding.
+                by_length = np.argsort(pc.list_value_length(pc.list_element(pairs, 0)).to_numpy())
+                scores = np.empty(len(pairs))
+                for start in range(0, len(pairs), batch_size):
+                    rows = by_length[start : start + batch_size]
+                    scores[rows] = forward(weights.value, *to_ragged(pairs.take(rows).flatten()))[0]
+                yield pa.array(scores, from_pandas=True)
+
+        return F.when(F.col("_complete"), predict("_sequences"))
+
+    def token_vectors(self) -> DataFrame:
+        """token_id, token and embedding, in the layout that the network was read from."""
+        table = {
+            "token_id": list(self.vocabulary.values()),
+            "token": list(self.vocabulary),
+            "embedding": from_matrix(self.weights["embedding"].astype(np.float32)),
+        }
+        return self.spark.createDataFrame(pa.table(table))
+
+    def save(self, spark: SparkSession, folder: str) -> dict:
+        content = io.BytesIO()
+        np.savez(content, **self.weights)
+        files.write_bytes(spark, f"{folder}/weights.npz", content.getvalue())
+        return {"vocabulary": self.vocabulary, "max_length": self.max_length}
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, settings: dict) -> Self:
+        weights = dict(np.load(io.BytesIO(files.read_bytes(spark, f"{folder}/weights.npz"))))
+        return cls(spark, weights=weights, **settings)
+
+
+def row_gradients(rows: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient of a lookup table: each row that was used, with the sum over its uses."""
+    order = np.argsort(rows, kind="stable")
+    used, starts = np.unique(rows[order], return_index=True)
+    return used, np.add.reduceat(gradients[order], starts)
+
+
+def sequence_means(vectors: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, Callable]:
+    """The mean vector of each sequence, and the function that takes gradients back to its tokens."""
+    sizes = lengths[:, None].astype(vectors.dtype)
+    means = np.add.reduceat(vectors, lengths.cumsum() - lengths) / sizes
+    return means, lambda gradient: np.repeat(gradient / sizes, lengths, axis=0)

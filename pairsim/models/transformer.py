@@ -1,0 +1,144 @@
+"""A compact transformer regressor (Vaswani et al., 2017) that reads both sentences as one sequence.
+
+Each layer returns its output together with the function that takes a gradient back through it.
+"""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pairsim.defaults import MAX_LENGTH, MAX_SCORE, SEED, SEP
+from pairsim.models.network import Gradients, Network, Weights, read_token_vectors, row_gradients, sequence_means
+
+HEADS = 2
+ALL_ROWS = slice(None)
+
+
+def _linear(x: np.ndarray, weights: Weights, name: str, gradients: Gradients):
+    def backward(gradient: np.ndarray) -> np.ndarray:
+        gradients[name] = ALL_ROWS, x.T @ gradient
+        gradients[f"{name}.bias"] = ALL_ROWS, gradient.sum(axis=0)
+        return gradient @ weights[name].T
+
+    return x @ weights[name] + weights[f"{name}.bias"], backward
+
+
+def _normalize(x: np.ndarray):
+    scale = 1 / np.sqrt((x * x).mean(axis=1, keepdims=True) + 1e-6)
+    y = x * scale
+    return y, lambda gradient: scale * (gradient - y * (gradient * y).mean(axis=1, keepdims=True))
+
+
+def _rectify(x: np.ndarray):
+    return np.maximum(x, 0), lambda gradient: gradient * (x > 0)
+
+
+def _attend(projected: np.ndarray, present: np.ndarray):
+    """Self-attention over each token's query, key and value. Only this layer pads, and it masks the padding."""
+
+    def to_grid(x: np.ndarray) -> np.ndarray:
+        grid = np.zeros((*present.shape, x.shape[1]), x.dtype)
+        grid[present] = x
+        return grid.reshape(*present.shape, HEADS, -1).swapaxes(1, 2)
+
+    def to_tokens(grid: np.ndarray) -> np.ndarray:
+        return grid.swapaxes(1, 2)[present].reshape(len(projected), -1)
+
+    queries, keys, values = map(to_grid, np.split(projected, 3, axis=1))
+    scale = queries.shape[-1] ** -0.5
+    attention = (scale * queries) @ keys.swapaxes(2, 3)
+    attention += np.where(present, 0, -np.inf).astype(attention.dtype)[:, None, None]
+    np.exp(attention - attention.max(axis=3, keepdims=True), out=attention)
+    attention /= attention.sum(axis=3, keepdims=True)
+    mixed = attention @ values
+
+    def backward(gradient: np.ndarray) -> np.ndarray:
+        gradient = to_grid(gradient)
+        scores = attention * (gradient @ values.swapaxes(2, 3) - (gradient * mixed).sum(axis=3, keepdims=True))
+        parts = scale * (scores @ keys), scale * (scores.swapaxes(2, 3) @ queries), attention.swapaxes(2, 3) @ gradient
+        return np.concatenate([to_tokens(part) for part in parts], axis=1)
+
+    return to_tokens(mixed), backward
+
+
+def _residual(x: np.ndarray, weights: Weights, name: str, mix, gradients: Gradients):
+    """x plus a projection of `mix` applied to a projection of the normalized x."""
+    normalized, back_normalize = _normalize(x)
+    widened, back_in = _linear(normalized, weights, f"{name}.in", gradients)
+    mixed, back_mix = mix(widened)
+    update, back_out = _linear(mixed, weights, f"{name}.out", gradients)
+    return x + update, lambda gradient: gradient + back_normalize(back_in(back_mix(back_out(gradient))))
+
+
+def _initial_weights(vectors: np.ndarray, layers: int, max_length: int, seed: int) -> Weights:
+    """Token vectors fill the first half of the model's width, position and sentence side the second.
+
+    The first head starts out attending to similar tokens and reading which side they are on, which is what
+    comparing two sentences takes. Everything else starts small and random.
+    """
+    random = np.random.default_rng(seed)
+    size = vectors.shape[1]
+    width = HEADS * size
+    shapes = {"head": (width, 1)}
+    for layer in range(layers):
+        shapes |= {f"{layer}.attend.in": (width, 3 * width), f"{layer}.attend.out": (width, width)}
+        shapes |= {f"{layer}.feed.in": (width, 2 * width), f"{layer}.feed.out": (2 * width, width)}
+    weights = {name: random.normal(0, 0.5 / np.sqrt(shape[0]), shape) for name, shape in shapes.items()}
+    weights |= {f"{name}.bias": np.zeros(shape[1]) for name, shape in shapes.items()}
+    weights["head.bias"] += MAX_SCORE / 2
+
+    query, key, value = (part[:, :size] for part in np.split(weights["0.attend.in"], 3, axis=1))
+    query[:], key[:], value[:] = 1.5 * np.eye(width, size), 1.5 * np.eye(width, size), np.eye(width, size, -size)
+    weights["embedding"] = _normalize(vectors)[0]
+    weights["side"] = random.normal(0, 0.7, (2, size))
+    weights["position"] = random.normal(0, 0.02, (max_length, size))
+    return {name: array.astype(np.float32) for name, array in weights.items()}
+
+
+class Transformer(Network):
+    """Pre-norm attention blocks, mean pooling over the tokens, and a head with one unbounded output."""
+
+    scoring_batch = 64
+
+    @classmethod
+    def from_table(
+        cls, wordpieces: DataFrame, max_length: int = MAX_LENGTH, layers: int = 1, seed: int = SEED
+    ) -> "Transformer":
+        """A model to fine-tune: pretrained token vectors under new attention blocks and a new head."""
+        vocabulary, vectors = read_token_vectors(wordpieces)
+        weights = _initial_weights(vectors, layers, max_length, seed)
+        return cls(wordpieces.sparkSession, vocabulary, weights, max_length)
+
+    def texts(self, first: Column, second: Column) -> list[Column]:
+        return [F.concat(first, F.lit(SEP), second)]
+
+    @staticmethod
+    def forward(weights: Weights, tokens: np.ndarray, lengths: np.ndarray):
+        present = np.arange(lengths.max()) < lengths[:, None]
+        sequence, position = present.nonzero()
+        # Every sequence ends with the separator, and its first separator ends the first sentence.
+        separators = np.zeros_like(present)
+        separators[present] = tokens == tokens[-1]
+        side = (position > separators.argmax(axis=1)[sequence]).astype(int)
+
+        gradients, steps_back = {}, []
+        x = np.hstack([weights["embedding"][tokens], weights["side"][side] + weights["position"][position]])
+        for layer in range(sum(name.endswith(".attend.in") for name in weights)):
+            for name, mix in (("attend", lambda projected: _attend(projected, present)), ("feed", _rectify)):
+                x, step_back = _residual(x, weights, f"{layer}.{name}", mix, gradients)
+                steps_back.append(step_back)
+        pooled, to_tokens = sequence_means(x, lengths)
+        output, back_head = _linear(pooled, weights, "head", gradients)
+
+        def backward(slope: np.ndarray) -> Gradients:
+            gradient = to_tokens(back_head(slope[:, None].astype(output.dtype)))
+            for step_back in reversed(steps_back):
+                gradient = step_back(gradient)
+            of_token, of_place = np.split(gradient, 2, axis=1)
+            return gradients | {
+                "embedding": row_gradients(tokens, of_token),
+                "side": row_gradients(side, of_place),
+                "position": row_gradients(position, of_place),
+            }
+
+        return output[:, 0], backward
