@@ -1,4 +1,6 @@
-"""Accepting a column by name or as an expression."""
+"""Naming columns."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,3 +10,8 @@ ColumnOrName = Column | str
 
 def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def quoted(names: Iterable[str]) -> list[str]:
+    """Column names in backticks, so that one with a dot, as from a CSV header, is not read as a path."""
+    return ["`" + name.replace("`", "``") + "`" for name in names]

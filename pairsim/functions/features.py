@@ -39,6 +39,9 @@ OVERLAP_FEATURES = {
 # Korean attaches particles and endings to a stem, so two forms of a word share their opening syllable.
 TEXT_FEATURES = {**OVERLAP_FEATURES, "stem_jaccard": _jaccard(r"([\p{L}\p{N}])[\p{L}\p{N}]*")}
 
+# Trigrams cost as much as all the rest, and add little where words are set apart by spaces.
+WORD_FEATURES = {name: sql for name, sql in TEXT_FEATURES.items() if name != "trigram_jaccard"}
+
 VECTOR_FEATURES = {
     "cosine": _cosine("vector_1", "vector_2"),
     "norm_ratio": f"sqrt(try_divide(least({_SQUARED_NORMS}), greatest({_SQUARED_NORMS})))",

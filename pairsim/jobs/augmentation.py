@@ -22,6 +22,7 @@ from pairsim.sources.sinks import in_parts, materialize, write_csv, write_table
 Translator = Callable[[str, str], Callable[[list[str]], Sequence[str | None]]]
 
 STORE_SCHEMA = "from_lang STRING, to_lang STRING, text STRING, translation STRING, given BOOLEAN"
+ANSWER = ("text", "translation", "given")
 
 
 def augment_training_set(
@@ -52,8 +53,8 @@ class BackTranslation:
     """Paraphrases sentences through a pivot language, paying the translator only for texts not yet stored.
 
     The first run copies the given current translations to `out_dir/store`. New answers are added there
-    every `texts_per_commit` texts, so a stop loses at most that many. Failed calls are not stored, and are
-    tried again by the next run.
+    every `texts_per_commit` texts, so a stop loses at most that many. A failed call is stored without a
+    translation, and is tried again by the next run.
     """
 
     def __init__(
@@ -94,7 +95,7 @@ class BackTranslation:
 
     def _hop(self, texts: DataFrame, from_lang: str, to_lang: str) -> DataFrame:
         """text, translation and given for each distinct text, translating and storing the missing ones."""
-        known = in_direction(self.store.read(), from_lang, to_lang).select("text", "translation", "given")
+        known = in_direction(self.store.read(), from_lang, to_lang).select(*ANSWER).dropna()
         matched = materialize(texts.toDF("text").distinct().join(known, "text", "left"), "hop")
         missing = matched.where(F.isnull("translation")).select("text")
 
@@ -108,9 +109,8 @@ class BackTranslation:
                 self._translation(from_lang, to_lang).alias("translation"),
                 F.lit(False).alias("given"),
             )
-            self.store.append(answers.where(has_words("translation")))
-        fresh = missing.join(self.store.read(after=last_commit), "text", "left")
-        return matched.where(F.isnotnull("translation")).union(fresh.select("text", "translation", F.lit(False)))
+            self.store.append(answers.withColumn("translation", F.when(has_words("translation"), F.col("translation"))))
+        return matched.dropna().union(self.store.read(after=last_commit).select(*ANSWER))
 
     def _translation(self, from_lang: str, to_lang: str) -> Column:
         translator, batch_size = self.translator, self.batch_size
@@ -122,5 +122,5 @@ class BackTranslation:
                 chunks = (texts.slice(start, batch_size).to_pylist() for start in range(0, len(texts), batch_size))
                 yield pa.array([answer for chunk in chunks for answer in call(chunk)], pa.utf8())
 
-        # Otherwise Spark may evaluate the call twice: once for a filter and once for the result.
+        # Otherwise Spark may call the translator once for each use of its answer.
         return translate.asNondeterministic()("text")

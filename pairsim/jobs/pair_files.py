@@ -18,7 +18,7 @@ from pairsim.sources.pair_files import (
     stage_paths,
     store_pairs,
 )
-from pairsim.sources.sinks import materialize, write_ordered_csv, write_table
+from pairsim.sources.sinks import write_ordered_csv, write_table
 
 
 def ingest_pair_files(spark: SparkSession, paths: Paths, out_dir: str) -> DataFrame:
@@ -57,6 +57,5 @@ def export_pair_files(pairs: DataFrame, out_dir: str, single_file: bool = False)
 
 def read_back(spark: SparkSession, paths: Paths) -> DataFrame:
     """Every record of the files, sound or not, with its position in its split."""
-    records = materialize(read_pairs(spark, paths).drop("fault", "record"), "records")
-    placed = with_row_index(records, file_order(), by=["split"])
+    placed = with_row_index(read_pairs(spark, paths), file_order(), by=["split"])
     return placed.select("split", "row_idx", "id", *TEXT_COLUMNS, "label")

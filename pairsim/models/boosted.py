@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsim.defaults import SEED
-from pairsim.functions.features import TEXT_FEATURES
+from pairsim.functions.features import WORD_FEATURES
 from pairsim.models.base import NothingToLearn, Round
 from pairsim.operators.pairs import is_complete
 from pairsim.sources.files import use_shared_checkpoints
@@ -53,7 +53,7 @@ class BoostedTrainer:
     learning_rate: float = 0.3
     depth: int = 4
     seed: int = SEED
-    features: Mapping[str, str] = field(default_factory=TEXT_FEATURES.copy)
+    features: Mapping[str, str] = field(default_factory=WORD_FEATURES.copy)
 
     def fit(self, train: DataFrame) -> list[Round]:
         use_shared_checkpoints(train.sparkSession)

@@ -47,7 +47,7 @@ def _head_to_head(
     own = F.col("own")
 
     def against(b: int) -> Column:
-        rival = F.col("scores")[b]
+        rival = F.get("scores", b)
         figures = measure(F.when(F.isnotnull(rival), own), rival)
         named = [figure.alias(name) for name, figure in {"b": F.lit(b), "n": F.count(rival), **figures}.items()]
         return F.struct(*named)

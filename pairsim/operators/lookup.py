@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsim.defaults import SEED
-from pairsim.functions.columns import ColumnOrName
+from pairsim.functions.columns import ColumnOrName, quoted
 from pairsim.session import shuffle_width
 
 SAMPLE_SHARE = 0.01
@@ -53,4 +53,4 @@ def lookup(
         salt = F.when(_is_hot(source, hot), F.pmod(F.hash(row_key), F.lit(salts))).otherwise(0)
         keyed = joined.withColumns({"_key": F.col(source), "_salt": salt})
         joined = keyed.join(entries, ["_key", "_salt"], how).withColumnRenamed("_value", name)
-    return joined.select(*df.columns, *into)
+    return joined.select(*quoted(df.columns), *into)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pairsim.functions.columns import ColumnOrName, column
+from pairsim.functions.columns import ColumnOrName, column, quoted
 from pairsim.functions.numbers import div
 from pairsim.session import shuffle_width
 
@@ -104,7 +104,7 @@ def with_running_totals(
     group = {"_group": F.struct(*by)} if by else {}
     rows = df.withColumns({name: column(value) for name, value in {**group, **blocks, **weights}.items()})
     totalled = _accumulate(rows, list(weights), list(group), list(blocks), order.keys)
-    return totalled.select(*df.columns, *weights, *([F.col("_total").alias(total)] if total else []))
+    return totalled.select(*quoted(df.columns), *weights, *([F.col("_total").alias(total)] if total else []))
 
 
 def with_row_index(
@@ -154,4 +154,4 @@ def with_mean_ranks(df: DataFrame, ranks: Mapping[str, str], by: Sequence[str],
         rank = up_to - (F.sum("count").over(in_band.rangeBetween(0, 0)) - 1) / 2
         placed = tallies.join(_accumulate(bands, ["_below"], ["_group"], [], ["_band"]), band)
         ranked = ranked.join(placed.select(*key, rank.alias(name)), key)
-    return ranked.select(*df.columns, *ranks)
+    return ranked.select(*quoted(df.columns), *ranks)

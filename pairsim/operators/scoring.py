@@ -4,6 +4,8 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 
+from pairsim.functions.columns import quoted
+
 
 class Model(Protocol):
     """Any of this package's fitted scorers, or an MLlib model."""
@@ -20,4 +22,4 @@ def score_pairs(pairs: DataFrame, scorer: Scorer) -> DataFrame:
     if isinstance(scorer, Column):
         return pairs.withColumn("prediction", scorer.cast("double"))
     unscored = pairs.drop("prediction")
-    return scorer.transform(unscored).select(*unscored.columns, "prediction")
+    return scorer.transform(unscored).select(*quoted(unscored.columns), "prediction")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairsim.functions.columns import quoted
 from pairsim.functions.numbers import finite, round_score
 from pairsim.operators.lookup import hot_keys, lookup
 from pairsim.operators.ordering import with_row_index
@@ -45,7 +46,7 @@ def fill_submission(template: DataFrame, predictions: DataFrame) -> DataFrame:
     n_rows, n_slots, n_predictions = joined.agg(F.count("*"), F.count("_slot"), F.count("_score")).first()
     if not n_rows == n_slots == n_predictions:
         raise CountMismatch(n_slots, n_predictions)
-    return joined.select(*dict.fromkeys([*template.columns, *filled]))
+    return joined.select(quoted(dict.fromkeys([*template.columns, *filled])))
 
 
 def write_submission(

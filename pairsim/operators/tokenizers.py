@@ -80,7 +80,7 @@ def _cut(unit: str, ids: Mapping[str, int]) -> list[int]:
 
 def _map_words(texts: pa.Array, expand: Callable[[str], list], item_type: pa.DataType) -> pa.Array:
     """Chain `expand` over the space-separated words of each text, calling it once per distinct word."""
-    split = pc.split_pattern(texts.fill_null(""), " ")
+    split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), SEP, f" {SEP} "), " ")
     coded = split.flatten().dictionary_encode()
     per_word = pa.array(map(expand, coded.dictionary.to_pylist()), pa.list_(item_type)).take(coded.indices)
     offsets = np.asarray(per_word.offsets)[np.asarray(split.offsets)]

@@ -8,7 +8,7 @@ even number of quotes precedes it, and that count is carried from chunk to chunk
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pairsim.operators.ordering import Order, sequence_order
@@ -46,7 +46,7 @@ def _unescape(name: Column) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def _total_before(value: Column | str, window) -> Column:
+def _total_before(value: str, window: WindowSpec) -> Column:
     return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
@@ -99,11 +99,9 @@ def _mark_lines(lines: DataFrame) -> DataFrame:
 
 
 def _join_lines(lines: DataFrame, *key: str) -> DataFrame:
-    """The text of each record that `key` identifies, with the chunk where it starts."""
+    """One `line` for each record that `key` identifies."""
     parts = F.sort_array(F.collect_list(F.struct("chunk_no", "line_no", "line")))
-    return lines.groupBy(*key).agg(
-        F.min_by("chunk", "chunk_no").alias("chunk"), F.array_join(parts["line"], "\n").alias("line")
-    )
+    return lines.groupBy(*key).agg(F.array_join(parts["line"], "\n").alias("line"))
 
 
 def _without_line_end(line: str) -> Column:
@@ -114,44 +112,51 @@ def _raw_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD), 1)
 
 
-def unquote(raw: Column) -> Column:
+def _unquote(raw: Column) -> Column:
     inner = F.substr(raw, F.lit(2), F.length(raw) - 2)
     return F.when(raw.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(raw)
 
 
+def _with_record_no(lines: DataFrame, chunks: DataFrame) -> DataFrame:
+    record_no = F.col("earlier") + F.col("started") + (HEADER_NO - 1)
+    return lines.join(chunks, "chunk").withColumn("record_no", record_no)
+
+
+def _describe_chunks(lines: DataFrame) -> DataFrame:
+    """One row per chunk: the records begun in `earlier` chunks of its file, and the file's `header`."""
+    earlier = _total_before("started", Window.partitionBy(*FILE).orderBy("chunk_no"))
+    tallies = lines.groupBy(*FILE, "chunk", "chunk_no").agg(F.max("started").alias("started"))
+    chunks = tallies.select(*FILE, "chunk", F.coalesce(earlier, F.lit(0)).alias("earlier"))
+    opening = _with_record_no(lines.where(F.col("started") <= 1), chunks.drop(*FILE))
+    headers = _join_lines(opening.where(F.col("record_no") == HEADER_NO), *FILE)
+    names = F.transform(_raw_fields(_without_line_end("line")), _unquote)
+    return chunks.join(headers, FILE).select("chunk", "earlier", names.alias("header"))
+
+
 def read_records(spark: SparkSession, paths: Paths) -> DataFrame:
     """All records under each `split: path`, where a path is a file, a folder, a glob or a list of those.
 
     Columns: split, file_name, file_path, record_no (from 0 in each file; the header is `HEADER_NO`),
-    record (its text), fields (still quoted; see `field`) and header (the file's column names).
+    header (the file's column names), record (its text) and fields (still quoted; see `field`).
     """
     scanned = union_all(_scan_lines(spark, split, path) for split, path in paths.items())
     lines = materialize(_mark_lines(scanned), "csv-lines")
-
-    in_file = Window.partitionBy(*FILE).orderBy("chunk_no")
-    chunks = lines.groupBy(*FILE, "chunk", "chunk_no").agg(F.max("started").alias("started"))
-    earlier = chunks.select("chunk", F.coalesce(_total_before("started", in_file), F.lit(0)).alias("earlier"))
-    record_no = F.col("earlier") + F.col("started") + (HEADER_NO - 1)
-    numbered = lines.join(earlier, "chunk").withColumn("record_no", record_no)
+    # Once stored, the chunk table has a known size, so Spark broadcasts it if it is small. If it is not,
+    # the join is by chunk and not by file, so one huge file is still no hot key.
+    numbered = _with_record_no(lines, materialize(_describe_chunks(lines), "csv-chunks"))
 
     # Only the few records that span lines are shuffled again.
-    spanning = _join_lines(numbered.where(~F.col("whole")), *FILE, "record_no")
-    records = numbered.where("whole").select(spanning.columns).unionByName(spanning)
-
-    # Headers reach the records by chunk, not by file, so that one huge file is no hot join key.
-    header_lines = numbered.where((F.col("started") <= 1) & (F.col("record_no") == HEADER_NO))
-    names = F.transform(_raw_fields(_without_line_end("line")), unquote)
-    headers = _join_lines(header_lines, *FILE).select(*FILE, names.alias("header"))
+    key = [*FILE, "record_no", "header"]
+    spanning = _join_lines(numbered.where(~F.col("whole")), *key)
+    records = numbered.where("whole").select(*key, "line").union(spanning)
     record = _without_line_end("line")
-    return records.join(chunks.join(headers, FILE).select("chunk", "header"), "chunk", "left").select(
-        *FILE, "record_no", record.alias("record"), _raw_fields(record).alias("fields"), "header"
-    )
+    return records.select(*key, record.alias("record"), _raw_fields(record).alias("fields"))
 
 
 def field(name: str) -> Column:
     """A record's text under the header's column `name`; null if it is empty or absent."""
     raw = F.get("fields", F.array_position("header", name).cast("int") - 1)
-    return F.when(~raw.isin("", '""'), unquote(raw))
+    return F.when(~raw.isin("", '""'), _unquote(raw))
 
 
 def file_order() -> Order:

@@ -27,9 +27,11 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+def extent(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many files there are under `path`, and how many bytes."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from pairsim.functions.columns import quoted
 from pairsim.session import shuffle_width
 from pairsim.sources import files
 
@@ -34,7 +35,7 @@ def _replacing(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFra
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store `df` as Parquet in place of earlier output, and return the stored table."""
     _replacing(df, path, partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(quoted(df.columns))
 
 
 def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -84,4 +85,4 @@ def write_ordered_csv(
         arranged = df.repartitionByRange(MAX_ORDERED_FILES, *keys)
     else:
         arranged = df.repartitionByRange(*keys)
-    write_csv(arranged.sortWithinPartitions(*keys).select(*partition_by, *columns), path, partition_by)
+    write_csv(arranged.sortWithinPartitions(*keys).select(*partition_by, *quoted(columns)), path, partition_by)

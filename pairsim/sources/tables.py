@@ -33,11 +33,13 @@ def read_table(
 ) -> DataFrame:
     """Read an input table with its declared schema, or `as_stored` to learn which columns it really has.
 
-    Set `spread` ahead of heavy per-row work. A table too small to hold a row group per core is then dealt
-    out over all cores; a larger one already is, and is not shuffled.
+    Set `spread` ahead of heavy per-row work. A table with fewer files and row groups than cores is then
+    dealt out over all of them; a larger one already is, and is not shuffled.
     """
     path = f"{data_dir}/{name}.parquet"
     table = (spark.read if as_stored else spark.read.schema(SCHEMAS[name])).parquet(path)
-    if spread and files.size_in_bytes(spark, path) < cores(spark) * ROW_GROUP_BYTES:
-        return table.repartition(cores(spark), table.columns[0])
+    if spread:
+        n_files, n_bytes = files.extent(spark, path)
+        if max(n_files, n_bytes / ROW_GROUP_BYTES) < cores(spark):
+            return table.repartition(cores(spark), table.columns[0])
     return table

@@ -1,9 +1,11 @@
 """Starting, stopping and feeding a streaming job."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -72,6 +74,22 @@ class StreamJob(ABC):
         self.start(inbox).awaitTermination()
 
 
+def thin(arrivals: DataFrame, key: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
+    """Keep one row per key, that with the greatest `version`, within each batch of each task.
+
+    Stateful operators have no partial aggregation. This takes its place, so that a flood of rows for one
+    key shrinks before it is shuffled to the one task that holds the key's state.
+    """
+
+    def keep_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordered = batch.sort_by([(name, "ascending") for name in version]) if version else batch
+            rows = pa.table({**{name: ordered[name] for name in key}, "row": np.arange(len(ordered))})
+            yield ordered.take(rows.group_by(key, use_threads=False).aggregate([("row", "max")])["row_max"].to_numpy())
+
+    return arrivals.mapInArrow(keep_last, arrivals.schema)
+
+
 def delivery_number(table: DataFrame, number: str, deliveries: int = DELIVERIES) -> Column:
     """Which of `deliveries` consecutive, about equal stretches of the column `number` a row falls in."""
     shares = [index / deliveries for index in range(1, deliveries + 1)]

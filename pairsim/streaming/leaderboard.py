@@ -18,9 +18,10 @@ from pairsim.functions.numbers import finite, round_score
 from pairsim.operators.leaderboard import board_labels
 from pairsim.operators.metrics import MOMENTS_SCHEMA, best_first, merge_moments, moments
 from pairsim.operators.ordering import sequence_block
+from pairsim.operators.predictions import KEY, VERSION
 from pairsim.sources.commits import TableCommits
 from pairsim.sources.keyed_table import KeyedTable
-from pairsim.streaming.base import StreamJob
+from pairsim.streaming.base import StreamJob, thin
 
 BLOCK = ["model", "block"]
 
@@ -59,7 +60,7 @@ class LiveLeaderboard(StreamJob):
         # The public half is drawn once, so that a restart scores the same pairs.
         if not self.labels.finished():
             self.labels.append(board_labels(self.pairs).where(F.col("board") == "public").drop("board"))
-        entries = arrivals.join(self.labels.read(), "pair_no").withColumns(
+        entries = thin(arrivals.join(self.labels.read(), "pair_no"), KEY, VERSION).withColumns(
             {
                 "block": sequence_block("pair_no"),
                 "scored_at": F.unix_micros("scored_at"),

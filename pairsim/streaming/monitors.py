@@ -11,7 +11,7 @@ from pairsim.functions.numbers import finite
 from pairsim.functions.stats import absolute_error, correlation, mean_absolute_error
 from pairsim.operators.steps import EPOCH, labelled_steps, step_examples
 from pairsim.sources.commits import TableCommits
-from pairsim.streaming.base import StreamJob
+from pairsim.streaming.base import StreamJob, thin
 
 SECONDS_PER_DAY = 86_400
 
@@ -30,7 +30,7 @@ class Monitor(StreamJob):
         """The report, for a stream or for a stored table."""
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        stream = self.summarize(arrivals).writeStream.outputMode("complete")
+        stream = self.summarize(thin(arrivals, key=arrivals.columns[:1])).writeStream.outputMode("complete")
         return stream.foreachBatch(lambda report, batch_id: self.reports.write(batch_id, report))
 
     def result(self) -> DataFrame:
