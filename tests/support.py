@@ -2,6 +2,7 @@
 
 import csv
 import math
+import re
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -32,8 +34,8 @@ def frame(spark, table: str, rows) -> DataFrame:
     return spark.createDataFrame(arrow_rows(table, rows), SCHEMAS[table])
 
 
-def pair(pair_no, split, sentence_1, sentence_2, label=None, id="", source=None) -> tuple:
-    return pair_no, f"{pair_no:05d}" if id == "" else id, split, source, sentence_1, sentence_2, label, at(0)
+def pair(pair_no, split, sentence_1, sentence_2, label=None, id=..., source=None) -> tuple:
+    return pair_no, f"{pair_no:05d}" if id is ... else id, split, source, sentence_1, sentence_2, label, at(0)
 
 
 def write_tables(folder: Path, **tables) -> str:
@@ -105,3 +107,29 @@ def l1(predictions, labels) -> float:
 
 def pearson(predictions, labels) -> float:
     return float(np.corrcoef(predictions, labels)[0, 1])
+
+
+def split_words(text: str) -> list[str]:
+    """Python's `split`, except that the four ASCII separator controls are not white space in Unicode."""
+    return re.findall(r"[\S\x1c-\x1f]+", text)
+
+
+def usable_pairs(data_dir: str, split: str) -> list[dict]:
+    return [
+        row
+        for row in load(data_dir, "sentence_pairs")
+        if row["split"] == split and is_finite(row["label"]) and None not in (row["sentence_1"], row["sentence_2"])
+    ]
+
+
+def assert_useful(predictions, labels, train_labels) -> None:
+    """A scorer must track the labels, and clearly beat always answering the median training label."""
+    assert len(labels) >= 100 and np.isfinite(predictions).all()
+    assert pearson(predictions, labels) >= 0.7
+    assert l1(predictions, labels) <= 0.7 * l1(np.median(train_labels), labels)
+
+
+def largest_task_share(df: DataFrame, *columns: str) -> float:
+    """The share of the rows in the fullest task that computes `columns`."""
+    tasks = df.select(F.spark_partition_id(), *columns).toArrow()[0].to_numpy()
+    return np.bincount(tasks).max() / len(tasks)
