@@ -1,4 +1,4 @@
-"""Finite values, integer division and the rounding of submitted scores."""
+"""Finite values, integer division, and how numbers are rounded and written."""
 
 import math
 
@@ -35,6 +35,20 @@ def round_score(score: ColumnOrName, digits: int = 1) -> Column:
     return F.rint(column(score).cast("float").cast("double") * scale) / scale + 0.0
 
 
+def plain_decimal(value: ColumnOrName) -> Column:
+    """A finite number's shortest exact text, never in the scientific notation that pair files do not allow."""
+    text = column(value).cast("string")
+    exponent = F.split_part(text, F.lit("E"), F.lit(2)).try_cast("int")
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    digits = F.translate(F.substring_index(text, "E", 1), "-.", "")
+    filled = F.concat(digits, F.repeat(F.lit("0"), exponent + 2 - F.length(digits)))
+    return (
+        F.when(exponent < 0, F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits))
+        .when(exponent > 0, F.concat(sign, F.overlay(filled, F.lit("."), exponent + 2, 0)))
+        .otherwise(text)
+    )
+
+
 def comparable(metric: ColumnOrName) -> Column:
     """A metric at nine decimals, so that rounding noise never decides a ranking."""
     return F.round(metric, 9)

@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def require_columns(df: DataFrame, names: Iterable[str]) -> None:
@@ -12,6 +13,12 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"missing columns {missing}; the input has {df.columns}")
 
 
+def require_unique(df: DataFrame, key: str) -> None:
+    unfit = df.groupBy(key).count().where((F.col("count") > 1) | F.isnull(key)).first()
+    if unfit:
+        raise ValueError(f"{key} must be unique and never null, but {unfit[0]!r} occurs in {unfit[1]} rows")
+
+
 def require_positive(**settings: float) -> None:
     for name, value in settings.items():
         if not value > 0:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsim.defaults import SEED, TEXT_COLUMNS
+from pairsim.functions.numbers import plain_decimal
 from pairsim.functions.text import has_words
 from pairsim.operators.augment import METHODS, RATE, augment_pairs
 from pairsim.operators.lookup import lookup
@@ -15,7 +16,8 @@ from pairsim.operators.pairs import in_splits, sentences, usable
 from pairsim.operators.translation import HOME_LANG, PIVOT_LANGS, current_translations, in_direction
 from pairsim.session import shuffle_width
 from pairsim.sources.commits import TableCommits
-from pairsim.sources.sinks import in_parts, materialize, write_csv, write_table
+from pairsim.sources.scratch import in_parts, materialize, temporary_scratch
+from pairsim.sources.sinks import write_csv, write_table
 
 # Called in each task with (from_lang, to_lang), which is the place to load a model or open a client. It
 # returns the function that translates a list of texts; a null or blank answer is a failed call.
@@ -43,8 +45,13 @@ def augment_training_set(
     train = usable(pairs, "train").select("pair_no", *TEXT_COLUMNS, "label")
     variants = augment_pairs(train, synonyms, translations, methods, copies, rate, seed)
     stored = write_table(variants, f"{out_dir}/variants")
-    own_id = F.concat_ws("-", "pair_no", "method", "copy").alias("id")
-    records = stored.where("kept").select(own_id, *TEXT_COLUMNS, "label", F.col("pair_no").alias("parent"), "method")
+    records = stored.where("kept").select(
+        F.concat_ws("-", "pair_no", "method", "copy").alias("id"),
+        *TEXT_COLUMNS,
+        plain_decimal("label").alias("label"),
+        F.col("pair_no").alias("parent"),
+        "method",
+    )
     write_csv(records, f"{out_dir}/train")
     return stored
 
@@ -72,6 +79,7 @@ class BackTranslation:
         self.batch_size, self.texts_per_commit = batch_size, texts_per_commit
         self.store = TableCommits(translations.sparkSession, f"{out_dir}/store", STORE_SCHEMA)
 
+    @temporary_scratch()
     def run(self, pairs: DataFrame) -> DataFrame:
         """Write and return `out_dir/paraphrases`, one row per distinct non-blank train sentence.
 
@@ -83,8 +91,8 @@ class BackTranslation:
             self.store.append(current_translations(both).withColumn("given", F.lit(True)))
         outward = self._hop(sentences(in_splits(pairs, "train")), *self.outward)
         homeward = self._hop(outward.select("translation").dropna(), *self.homeward)
-        trips = lookup(outward, homeward.select("text", F.struct("translation", "given")), {"back": "translation"}, "text")
-        paraphrases = trips.selectExpr(
+        ways_back = homeward.select("text", F.struct("translation", "given"))
+        paraphrases = lookup(outward, ways_back, {"back": "translation"}, "text").selectExpr(
             "text AS sentence",
             "translation AS pivot_text",
             "back.translation AS paraphrase",
@@ -101,7 +109,8 @@ class BackTranslation:
 
         last_commit = self.store.last()
         n_parts = math.ceil(missing.count() / self.texts_per_commit)
-        for part in in_parts(missing.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(n_parts))), n_parts):
+        dealt = missing.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(n_parts)))
+        for part in in_parts(dealt, n_parts, "text"):
             answers = part.repartition(shuffle_width(texts.sparkSession), "text").select(
                 F.lit(from_lang).alias("from_lang"),
                 F.lit(to_lang).alias("to_lang"),

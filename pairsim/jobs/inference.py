@@ -22,7 +22,8 @@ from pairsim.sources import files
 from pairsim.sources.commits import Commits, TableCommits
 from pairsim.sources.csv_records import file_order, read_records
 from pairsim.sources.pair_files import TEMPLATE_COLUMNS, parse_pairs, parse_template
-from pairsim.sources.sinks import materialize, write_table
+from pairsim.sources.scratch import materialize
+from pairsim.sources.sinks import write_table
 
 
 def inference_job(
@@ -76,8 +77,8 @@ def score_backlog(
     backlog = Commits(spark, f"{out_dir}/backlog")
     if not backlog.finished():
         with backlog.attempt(0) as folder:
-            part = F.pmod(F.xxhash64("pair_no"), F.lit(n_parts))
-            work.withColumn("part", part).write.partitionBy("part").parquet(folder)
+            # Whole tasks are dealt to the parts, which needs no shuffle and makes no small files.
+            work.withColumn("part", F.spark_partition_id() % n_parts).write.partitionBy("part").parquet(folder)
     folder = backlog.finished()[0]
 
     scores = TableCommits(spark, f"{out_dir}/scores", "pair_no BIGINT, split STRING, prediction DOUBLE, target DOUBLE")

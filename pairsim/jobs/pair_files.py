@@ -1,9 +1,9 @@
 """Moving pairs between CSV files and tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pairsim.defaults import SPLITS, TEXT_COLUMNS
+from pairsim.functions.numbers import plain_decimal
 from pairsim.operators.examples import drop_columns, extract_targets, join_text
 from pairsim.operators.ordering import with_row_index
 from pairsim.operators.pairs import known_label
@@ -18,9 +18,11 @@ from pairsim.sources.pair_files import (
     stage_paths,
     store_pairs,
 )
+from pairsim.sources.scratch import temporary_scratch
 from pairsim.sources.sinks import write_ordered_csv, write_table
 
 
+@temporary_scratch()
 def ingest_pair_files(spark: SparkSession, paths: Paths, out_dir: str) -> DataFrame:
     """Load CSV files into `out_dir/records`, by status and split, and return the sound records.
 
@@ -29,6 +31,7 @@ def ingest_pair_files(spark: SparkSession, paths: Paths, out_dir: str) -> DataFr
     return sound_only(store_pairs(read_pairs(spark, paths), f"{out_dir}/records"))
 
 
+@temporary_scratch()
 def load_stage(spark: SparkSession, paths: Paths, stage: str, out_dir: str) -> DataFrame:
     """The sound records of a stage's own files as split, row_idx, text and targets, without ids.
 
@@ -47,7 +50,7 @@ def export_pair_files(pairs: DataFrame, out_dir: str, single_file: bool = False)
     Labels that are not finite, and all predict labels, are left empty.
     """
     folder = f"{out_dir}/pairs"
-    rows = pairs.withColumn("label", known_label())
+    rows = pairs.withColumn("label", plain_decimal(known_label()))
     write_ordered_csv(rows, folder, PAIR_COLUMNS, "pair_no", partition_by=["split"], single_file=single_file)
     paths = {split: f"{folder}/split={split}" for split in SPLITS}
     for path in paths.values():

@@ -16,7 +16,8 @@ from pairsim.operators.submission import (
     write_submission,
 )
 from pairsim.sources.keyed_table import KeyedTable
-from pairsim.sources.sinks import materialize, write_table
+from pairsim.sources.scratch import materialize, temporary_scratch
+from pairsim.sources.sinks import write_table
 from pairsim.sources.tables import SCHEMAS
 
 
@@ -90,6 +91,7 @@ def submit_run_average(step_outputs: DataFrame, template: DataFrame, out_dir: st
     return filled
 
 
+@temporary_scratch()
 def publish_standings(log: DataFrame, pairs: DataFrame, out_dir: str) -> DataFrame:
     """Write the two boards to folders of their own under `out_dir/standings`, so one can stay secret."""
     return write_table(standings(log, pairs), f"{out_dir}/standings", partition_by=["board"])

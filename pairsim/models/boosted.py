@@ -13,8 +13,7 @@ from pairsim.defaults import SEED
 from pairsim.functions.features import WORD_FEATURES
 from pairsim.models.base import NothingToLearn, Round
 from pairsim.operators.pairs import is_complete
-from pairsim.sources.files import use_shared_checkpoints
-from pairsim.sources.sinks import cached
+from pairsim.sources.scratch import cached, use_shared_checkpoints
 
 
 @dataclass(frozen=True)

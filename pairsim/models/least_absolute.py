@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairsim.guards import require_positive
-from pairsim.sources.sinks import cached
+from pairsim.sources.scratch import cached
 
 # A reweighting step points the right way but falls short, so longer ones are tried beside it.
 STEP_LENGTHS = (1.0, 2.5, 6.0, 15.0)
@@ -148,9 +148,18 @@ def _sum_rows(table: DataFrame, searches: Mapping[int, _Search]) -> dict[int, np
     return {index: values[owner == index].reshape(len(work[index][1]), -1) for index in work}
 
 
-def minimise(
-    df: DataFrame, problems: Sequence[Problem], rounds: int, tolerance: float | None = None
-) -> list[Fit]:
+def _start_searches(table: DataFrame, problems: Sequence[Problem]) -> list[_Search]:
+    """Count each problem's rows, and size up its labels on a log scale, where a few wild ones weigh little."""
+    outlines = table.selectExpr(
+        *[
+            f"struct(count_if(_in_{index}), expm1(avg(log1p(abs(label))) FILTER (WHERE _in_{index})))"
+            for index in range(len(problems))
+        ]
+    ).first()
+    return [_Search(problem, n, scale or 1.0) for problem, (n, scale) in zip(problems, outlines)]
+
+
+def minimise(df: DataFrame, problems: Sequence[Problem], rounds: int, tolerance: float | None = None) -> list[Fit]:
     """Run `rounds` rounds for every problem that has rows. Features and labels must be finite.
 
     With `tolerance`, a problem stops early once its loss changes by less than that share.
@@ -159,10 +168,7 @@ def minimise(
     names = dict.fromkeys(name for problem in problems for name in ("label", *problem.features))
     masks = [f"coalesce({problem.rows}, false) AS _in_{index}" for index, problem in enumerate(problems)]
     with cached(df.selectExpr(*(f"double({name}) AS {name}" for name in names), *masks)) as table:
-        outlines = table.selectExpr(
-            *(f"struct(count_if(_in_{i}), expm1(avg(if(_in_{i}, log1p(abs(label)), null))))" for i in range(len(problems)))
-        ).first()
-        searches = [_Search(problem, n, scale or 1.0) for problem, (n, scale) in zip(problems, outlines)]
+        searches = _start_searches(table, problems)
         for round_no in range(rounds + 1):
             active = {
                 index: search

@@ -26,8 +26,7 @@ from pairsim.models.store import read_scorer, write_scorer
 from pairsim.operators.ordering import with_row_index
 from pairsim.session import cores
 from pairsim.sources.commits import Commits
-from pairsim.sources.files import scratch_folder
-from pairsim.sources.sinks import cached, in_parts
+from pairsim.sources.scratch import cached, in_parts, scratch_folder, temporary_scratch
 
 # Averaging copies that each took only a few steps wastes examples, so a small set uses fewer shards.
 MIN_SHARD_STEPS = 64
@@ -115,6 +114,7 @@ class NetworkTrainer:
         losses = dict(read_step_losses(saved).groupBy("epoch").agg(loss).collect())
         return [Round(network, losses[epoch]) for epoch, network in enumerate(networks)]
 
+    @temporary_scratch()
     def _run_epoch(self, network: Network, examples: DataFrame, n: int, epoch: int, folder: str) -> Network:
         steps = math.ceil(n / self.batch_size)
         shards = self.shards or max(1, min(cores(examples.sparkSession), steps // MIN_SHARD_STEPS))
@@ -128,7 +128,7 @@ class NetworkTrainer:
         dealt = examples.withColumns(dict(zip(("part", "shard", "order"), place)))
 
         first_step = 0
-        for number, part in enumerate(in_parts(dealt, syncs)):
+        for number, part in enumerate(in_parts(dealt, syncs, "order")):
             sharded = part.repartitionById(shards, "shard").sortWithinPartitions("order")
             with cached(self._train_shards(network, sharded.select("sequences", "label"))) as averages:
                 losses = averages.where("is_loss")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pairsim.arrays import small_table
 from pairsim.models.least_absolute import Problem, minimise
-from pairsim.sources.sinks import cached
+from pairsim.sources.scratch import cached
 
 # Losses this close count as a tie.
 TIE_MARGIN = 1e-9

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pairsim.defaults import SEED
 from pairsim.functions.draws import Draws, stable_seed
-from pairsim.operators.metrics import moments
+from pairsim.operators.metrics import SIDE_STATISTICS, moments
 
 BUCKETS = 4096
 MIN_ROWS = 30
@@ -21,7 +21,7 @@ def _correlations(buckets: pd.DataFrame, times_drawn: np.ndarray) -> np.ndarray:
     shares = times_drawn * n / (times_drawn @ n)[:, None]
     gaps, variances = {}, []
     for side in "xy":
-        mean, variance, low, high = (buckets[f"{side}_{name}"].to_numpy() for name in ("mean", "variance", "low", "high"))
+        mean, variance, low, high = buckets[[f"{side}_{name}" for name in SIDE_STATISTICS]].to_numpy().T
         gaps[side] = mean - (shares @ mean)[:, None]
         varies = np.where(times_drawn, low, np.inf).min(1) < np.where(times_drawn, high, -np.inf).max(1)
         variances.append(np.where(varies, (shares * (variance + gaps[side] ** 2)).sum(1), np.nan))

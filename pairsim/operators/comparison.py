@@ -13,7 +13,7 @@ from pairsim.operators.ordering import sequence_order, value_order, with_mean_ra
 from pairsim.operators.pairs import labelled
 from pairsim.operators.predictions import MAX_MODELS, judged_predictions, logged_models, score_table
 from pairsim.operators.selection import for_each, top_k, union_all
-from pairsim.sources.sinks import materialize
+from pairsim.sources.scratch import materialize
 
 # Errors that differ by no more than this are a draw.
 DRAW_MARGIN = 1e-6

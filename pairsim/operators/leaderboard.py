@@ -12,7 +12,7 @@ from pairsim.operators.metrics import evaluate
 from pairsim.operators.ordering import digest_order, with_row_index
 from pairsim.operators.pairs import in_splits
 from pairsim.operators.predictions import current_predictions
-from pairsim.sources.sinks import materialize
+from pairsim.sources.scratch import materialize
 
 PUBLIC_FRACTION = 0.5
 

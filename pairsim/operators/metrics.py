@@ -14,6 +14,9 @@ from pairsim.operators.ordering import Order, with_row_index
 # A quantile's rank is off by at most one part in this many rows.
 QUANTILE_ACCURACY = 2_000
 
+# What `moments` keeps of the prediction (x) and of the label (y).
+SIDE_STATISTICS = {"mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
+
 MOMENTS_SCHEMA = (
     "n BIGINT, l1 DOUBLE, covariance DOUBLE, "
     "x_mean DOUBLE, x_variance DOUBLE, x_low DOUBLE, x_high DOUBLE, "
@@ -47,7 +50,6 @@ def moments(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Like `evaluate`, plus the means, variances and extremes that let groups be merged exactly."""
     x = F.when(F.isnotnull("label"), F.col("prediction").cast("double"))
     y = F.when(F.isnotnull("prediction"), F.col("label").cast("double"))
-    statistics = {"mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
     groups = (
         scored.select(*by, x.alias("x"), y.alias("y"))
         .groupBy(*by)
@@ -55,7 +57,7 @@ def moments(scored: DataFrame, by: Sequence[str]) -> DataFrame:
             F.count("x").alias("n"),
             mean_absolute_error("x", "y").alias("l1"),
             F.covar_pop("x", "y").alias("covariance"),
-            *[take(side).alias(f"{side}_{name}") for side in "xy" for name, take in statistics.items()],
+            *[take(side).alias(f"{side}_{name}") for side in "xy" for name, take in SIDE_STATISTICS.items()],
         )
     )
     varies = F.expr("x_low < x_high AND y_low < y_high")

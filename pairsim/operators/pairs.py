@@ -101,11 +101,7 @@ def distinct_sentence_estimate(pairs: DataFrame) -> DataFrame:
         .groupBy("split")
         .agg(F.count("*").alias("n"), F.hll_sketch_agg("sentence", SKETCH_PRECISION).alias("sketch"))
     )
-    return (
-        sketches.withColumn("split", F.explode(F.array("split", F.lit("all"))))
-        .groupBy("split")
-        .agg(
-            F.sum("n").alias("n_sentences"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
-        )
+    total = sketches.agg(F.lit("all"), F.coalesce(F.sum("n"), F.lit(0)), F.hll_union_agg("sketch"))
+    return sketches.union(total).select(
+        "split", F.col("n").alias("n_sentences"), F.hll_sketch_estimate("sketch").alias("distinct_estimate")
     )

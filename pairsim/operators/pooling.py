@@ -1,5 +1,7 @@
 """Reducing an encoder's token vectors to sentence vectors, and scoring pairs with them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,20 @@ def mean_pool(df: DataFrame, vectors_col: str = "hidden", mask_col: str = "atten
     return df.withColumns(pooled).drop(vectors_col, mask_col)
 
 
+def mean_pool_rows(
+    tokens: DataFrame, by: Sequence[str], vector_col: str = "vector", mask_col: str = "mask"
+) -> DataFrame:
+    """`mean_pool` for an encoder that writes one row per token. A text's tokens are summed, never collected."""
+    counted = F.when(F.col(mask_col) == 1, F.col("value"))
+    means = (
+        tokens.select(*by, mask_col, F.posexplode(vector_col).alias("dimension", "value"))
+        .groupBy(*by, "dimension")
+        .agg(F.count(counted).alias("n_tokens"), F.avg(counted).alias("mean"))
+    )
+    pooled = F.sort_array(F.collect_list(F.struct("dimension", "mean")))["mean"]
+    return means.groupBy(*by, "n_tokens").agg(F.when(F.col("n_tokens") > 0, pooled).alias("pooled"))
+
+
 def _current(states: DataFrame, pooled: Column) -> DataFrame:
     """Pool first and pick each sentence's newest state second, so token vectors are never shuffled."""
     return latest(states.select("sentence", "state_no", pooled), ["sentence"], ["state_no"])

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from pairsim.functions.columns import quoted
 from pairsim.functions.numbers import finite, round_score
+from pairsim.guards import require_unique
 from pairsim.operators.lookup import hot_keys, lookup
 from pairsim.operators.ordering import with_row_index
 from pairsim.operators.pairs import in_splits
 from pairsim.operators.predictions import logged_models, score_table
-from pairsim.sources.sinks import materialize, write_ordered_csv
+from pairsim.sources.scratch import materialize
+from pairsim.sources.sinks import write_ordered_csv
 
 
 class CountMismatch(ValueError):
-    """Filling by position would shift scores onto the wrong rows."""
+    """Some template row or prediction has no partner, so scores could end up on the wrong rows."""
 
     def __init__(self, n_slots: int, n_predictions: int):
         super().__init__(f"{n_predictions} predictions do not line up with the {n_slots} rows of the template")
@@ -34,15 +36,19 @@ def number_predict_pairs(pairs: DataFrame) -> DataFrame:
     return with_row_index(in_splits(pairs, "predict"), "pair_no", by=["split"])
 
 
-def fill_submission(template: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Put prediction i into template row i; both sides carry `row_idx`, and ids are never compared.
+def fill_submission(template: DataFrame, predictions: DataFrame, on: str = "row_idx") -> DataFrame:
+    """Put prediction i into template row i, never comparing ids; or, with `on="id"`, match unique ids.
 
     The predictions' columns, `target` among them, replace or follow the template's. Raises `CountMismatch`
     unless every row finds its partner. The result is stored, so writing and reading it costs no new join.
     """
-    filled = [name for name in predictions.columns if name != "row_idx"]
+    if on != "row_idx":
+        predictions = predictions.drop("row_idx")
+        for side in (template, predictions):
+            require_unique(side, on)
+    filled = [name for name in predictions.columns if name != on]
     slots = template.drop(*filled).withColumn("_slot", F.lit(True))
-    joined = materialize(slots.join(predictions.withColumn("_score", F.lit(True)), "row_idx", "full"), "filled")
+    joined = materialize(slots.join(predictions.withColumn("_score", F.lit(True)), on, "full"), "filled")
     n_rows, n_slots, n_predictions = joined.agg(F.count("*"), F.count("_slot"), F.count("_score")).first()
     if not n_rows == n_slots == n_predictions:
         raise CountMismatch(n_slots, n_predictions)

@@ -16,7 +16,7 @@ from pairsim.functions.vectors import has_direction, unit_vector
 from pairsim.operators.scoring import Scorer, score_pairs
 from pairsim.operators.selection import top_k
 from pairsim.session import shuffle_width
-from pairsim.sources.sinks import materialize
+from pairsim.sources.scratch import materialize
 
 SUGGESTIONS = 5
 
@@ -28,7 +28,9 @@ CALIBRATION_ROWS = 256
 TILE_ROWS = 2**15
 
 # Entries of a similarity matrix that a task holds at a time.
-MATRIX_ENTRIES = 2**20
+MATRIX_ENTRIES = 2**18
+
+MATCHES_SCHEMA = "id BIGINT, neighbour BIGINT, cosine DOUBLE"
 
 
 def suggest_questions(pairs: DataFrame, scorer: Scorer, k: int = SUGGESTIONS) -> DataFrame:
@@ -43,19 +45,18 @@ def suggest_questions(pairs: DataFrame, scorer: Scorer, k: int = SUGGESTIONS) ->
 
 def _closest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """For each unit vector in `queries`, the rows of its `k` nearest `points` and their cosines, best first."""
-    k = min(k, len(points))
-    rows, cosines = [], []
-    for part in np.array_split(queries, math.ceil(len(queries) * len(points) / MATRIX_ENTRIES)):
-        similarity = part @ points.T
-        best = np.argpartition(similarity, -k, axis=1)[:, -k:]
-        values = np.take_along_axis(similarity, best, axis=1)
-        order = np.argsort(-values, axis=1)
-        rows.append(np.take_along_axis(best, order, axis=1))
-        cosines.append(np.take_along_axis(values, order, axis=1))
-    return np.concatenate(rows), np.concatenate(cosines)
-
-
-_MATCHES = "id BIGINT, neighbour BIGINT, cosine DOUBLE"
+    rows = np.empty((len(queries), min(k, len(points))), np.int32)
+    cosines = np.empty(rows.shape)
+    step = math.ceil(MATRIX_ENTRIES / len(points))
+    for start in range(0, len(queries), step):
+        part = slice(start, start + step)
+        similarity = queries[part] @ points.T
+        # For a small k, striking out the maximum k times is much faster than a partial sort.
+        for place in range(rows.shape[1]):
+            best = np.arange(len(similarity)), similarity.argmax(axis=1)
+            rows[part, place], cosines[part, place] = best[1], similarity[best]
+            similarity[best] = -np.inf
+    return rows, cosines
 
 
 def _matches(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, k: int) -> pa.Table:
@@ -88,7 +89,7 @@ def _probes_needed(candidates: DataFrame, trial: pa.Table, centres: np.ndarray,
         for batch in batches:
             yield from _matches(trial, batch, k).to_batches()
 
-    exact = _best(candidates.select("id", "vector").mapInArrow(search, _MATCHES), k)
+    exact = _best(candidates.select("id", "vector").mapInArrow(search, MATCHES_SCHEMA), k)
     # `exact` has at most k rows for each trial query.
     found = candidates.selectExpr("id AS neighbour", "vector").join(F.broadcast(exact), "neighbour").toArrow()
     query_of = dict(zip(trial["id"].to_pylist(), to_matrix(trial["vector"])))
@@ -103,7 +104,7 @@ def _nearest_cells(points: DataFrame, centres: np.ndarray, probes: int) -> Colum
 
     @F.arrow_udf("array<int>")
     def nearest_cells(vectors: pa.Array) -> pa.Array:
-        return from_matrix(_closest(to_matrix(vectors), shared.value, probes)[0].astype(np.int32))
+        return from_matrix(_closest(to_matrix(vectors), shared.value, probes)[0])
 
     return nearest_cells("vector")
 
@@ -143,16 +144,16 @@ def nearest_neighbours(
 
     This is an inverted-file search. Randomly chosen vectors are the centres of cells, so dense regions get
     more cells. Each vector lives in its nearest cell and searches its nearest few, as many as an exact
-    search for a sample shows to be needed for `recall`. The cosines returned are exact.
+    search for a sample shows to be needed for `recall`. Cosines are computed, not estimated, in 32 bits.
     """
     width = shuffle_width(vectors.sparkSession)
-    units = vectors.where(has_direction("vector")).select("id", unit_vector("vector").alias("vector"))
-    points = materialize(units, "points")
+    unit = unit_vector("vector").cast("array<float>").alias("vector")
+    points = materialize(vectors.where(has_direction("vector")).select("id", unit), "points")
     # Equal vectors tie, so k + 1 of them can stand for all; every copy still gets its own suggestions.
     candidates = materialize(top_k(points, ["vector"], ["id"], k + 1), "candidates")
     distinct = candidates.where(F.col("place") == 1)
     n_distinct = distinct.count()
-    n_cells = min(n_distinct // MIN_CELL_ROWS, math.isqrt(n_distinct), MAX_CELLS)
+    n_cells = min(n_distinct // MIN_CELL_ROWS, math.isqrt(n_distinct) // 2, MAX_CELLS)
 
     cells = F.array(F.lit(0))
     if n_cells > 1:
@@ -168,4 +169,4 @@ def nearest_neighbours(
 
     tile = ["cell", "tile_row", "tile_column"]
     tiles = _tiles(materialize(routed, "routes"), tile_rows).repartition(width, *tile)
-    return _best(tiles.groupBy(*tile).applyInArrow(search, _MATCHES), k)
+    return _best(tiles.groupBy(*tile).applyInArrow(search, MATCHES_SCHEMA), k)

@@ -6,7 +6,7 @@ from pairsim.jobs.examples import store_training_batches
 from pairsim.operators import batching
 from pairsim.operators.pairs import held_out, in_splits
 from pairsim.operators.tokenizers import WordPieces
-from pairsim.sources.files import output_folder
+from pairsim.sources.scratch import output_folder
 from pairsim.sources.tables import read_table
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pairsim.jobs import publishing
 from pairsim.models import stacking
 from pairsim.operators import comparison, ensemble, predictions
-from pairsim.sources.files import output_folder
+from pairsim.sources.scratch import output_folder
 from pairsim.sources.tables import read_table
 from pairsim.streaming.base import DELIVERIES, delivery_number
 

@@ -10,7 +10,7 @@ from pairsim.operators import leaderboard as boards
 from pairsim.operators.pairs import usable
 from pairsim.operators.predictions import judged_predictions
 from pairsim.operators.scoring import score_pairs
-from pairsim.sources.files import output_folder
+from pairsim.sources.scratch import output_folder
 from pairsim.sources.tables import read_table
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from pairsim.defaults import SPLITS
 from pairsim.jobs import pair_files as jobs
 from pairsim.operators.selection import union_all
-from pairsim.sources.files import output_folder
 from pairsim.sources.line_archive import restore_files
 from pairsim.sources.pair_files import FAULTS, STAGE_SPLITS, validate_files
+from pairsim.sources.scratch import output_folder
 from pairsim.sources.tables import read_table
 
 

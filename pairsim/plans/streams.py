@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairsim.functions.features import overlap_score
 from pairsim.operators.ensemble import member_weights
-from pairsim.sources.files import output_folder
+from pairsim.sources.scratch import output_folder
 from pairsim.sources.tables import read_table
 from pairsim.streaming.base import StreamJob, backfill
 from pairsim.streaming.leaderboard import LiveLeaderboard

@@ -1,14 +1,6 @@
 """What the queries in `streams` return once everything has arrived, in DuckDB SQL."""
 
-from pairsim.plans.common_sql import (
-    COMPLETE,
-    MEMBER_SCORES,
-    OVERLAP_SCORE,
-    STEP_EXAMPLES,
-    finite,
-    pearson,
-    rounded,
-)
+from pairsim.plans.common_sql import COMPLETE, MEMBER_SCORES, OVERLAP_SCORE, STEP_EXAMPLES, finite, pearson, rounded
 from pairsim.plans.evaluation_sql import LEADERBOARD
 
 STREAM_SCORE_PAIRS = f"""

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pairsim.functions.features import overlap_score
 from pairsim.jobs import inference, publishing
 from pairsim.operators import submission
-from pairsim.sources.files import output_folder
 from pairsim.sources.line_archive import restore_files
+from pairsim.sources.scratch import output_folder
 from pairsim.sources.tables import read_table
 
 

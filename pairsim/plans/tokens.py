@@ -8,7 +8,7 @@ from pairsim.operators import token_reports
 from pairsim.operators.examples import encode_pairs, join_text, pad_tokens
 from pairsim.operators.pairs import complete, in_splits
 from pairsim.operators.tokenizers import WholeWords, WordPieces, count_token, tokenize
-from pairsim.sources.files import output_folder
+from pairsim.sources.scratch import output_folder
 from pairsim.sources.tables import read_table
 
 

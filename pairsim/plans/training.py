@@ -12,8 +12,8 @@ from pairsim.models.token_vectors import TokenVectorModel
 from pairsim.models.transformer import Transformer
 from pairsim.operators.pairs import held_out, usable
 from pairsim.operators.scoring import Model, score_pairs
-from pairsim.sources.files import output_folder
 from pairsim.sources.line_archive import restore_files
+from pairsim.sources.scratch import output_folder
 from pairsim.sources.tables import read_table
 
 
@@ -92,7 +92,7 @@ def fit_pooled_head(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def train_token_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fine-tune the supplied token vectors on the train pairs for three epochs."""
     network = TokenVectorModel.from_table(read_table(spark, data_dir, "wordpieces"))
-    trainer = NetworkTrainer(network, epochs=3, batch_size=64, learning_rate=0.01)
+    trainer = NetworkTrainer(network, epochs=3, batch_size=128, learning_rate=0.02)
     return training.fine_tune(_pairs(spark, data_dir), trainer, output_folder(spark, out_dir)).token_vectors()
 
 

@@ -7,7 +7,7 @@ from pairsim.jobs.inference import score_by_pooled_states
 from pairsim.models.token_vectors import TokenVectorModel
 from pairsim.operators import pooling, suggestions
 from pairsim.operators.scoring import score_pairs
-from pairsim.sources.files import output_folder
+from pairsim.sources.scratch import output_folder
 from pairsim.sources.tables import read_table
 
 

@@ -10,17 +10,21 @@ from pairsim.sources import files
 
 MARKER = ".done"
 
+# Replaced versions stay for a while, for readers that are still on one of them.
+KEPT_VERSIONS = 10
+
 
 class Commits:
     """A folder with one subfolder per attempt, and a marker file beside each attempt that finished.
 
-    Nothing is renamed, overwritten or removed, so this is safe on object stores, and a stop at any moment
-    leaves all finished work readable. One job writes at a time.
+    Nothing is renamed or overwritten, so this is safe on object stores, and a stop at any moment leaves all
+    finished work readable. One job writes at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._written: list[tuple[int, str]] = []
 
     def finished(self) -> dict[int, str]:
         """The folder of each finished number, in ascending order."""
@@ -37,6 +41,15 @@ class Commits:
         folder = f"{self.path}/{number:012d}-{uuid.uuid4().hex}"
         yield folder
         files.write_bytes(self.spark, folder + MARKER, b"")
+        self._written.append((number, folder))
+
+    def retire(self, before: int) -> None:
+        """Remove the superseded commits below `before` that this object wrote. Those of earlier runs stay."""
+        for number, folder in self._written:
+            if number < before:
+                files.remove_own(self.spark, folder + MARKER)
+                files.remove_own(self.spark, folder)
+        self._written = [(number, folder) for number, folder in self._written if number >= before]
 
 
 class TableCommits(Commits):
@@ -53,6 +66,11 @@ class TableCommits(Commits):
     def append(self, rows: DataFrame) -> None:
         self.write(self.last() + 1, rows)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` what `read_last` returns."""
+        self.append(rows)
+        self.retire(self.last() - KEPT_VERSIONS)
+
     def read(self, after: int = -1) -> DataFrame:
         """The rows of all finished commits with a number above `after`."""
         return self._read(folder for number, folder in self.finished().items() if number > after)

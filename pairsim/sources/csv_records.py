@@ -1,19 +1,26 @@
 """Reading CSV files of any size in parallel, each by its own header, with exact record positions.
 
-Spark's CSV source gives a whole file to one task once fields may hold line feeds, applies one header to
-all files, and cannot tell a short record from one that ends in empty fields. So the files are scanned as
-text, in the usual splits ("chunks" here). With well-formed quoting, a line starts a record exactly when an
-even number of quotes precedes it, and that count is carried from chunk to chunk through one tally row each.
+Spark's CSV source gives a whole file to one task once fields may hold line feeds, applies one header to all
+files, and cannot tell a short record from one that ends in empty fields. So the files are scanned as text, in
+the usual splits ("chunks" here).
+
+With well-formed quoting, a line starts a record exactly when an even number of quotes precedes it in its file.
+A task cannot know how many precede its chunk, so it counts records both ways. One tally row per chunk then
+settles which count is right. The files are read once, and only records that span lines are ever shuffled.
 """
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pairsim.arrays import from_matrix
 from pairsim.operators.ordering import Order, sequence_order
 from pairsim.operators.selection import union_all
-from pairsim.sources.sinks import materialize
+from pairsim.sources.scratch import materialize
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -31,69 +38,76 @@ Paths = Mapping[str, str | list[str]]
 
 def _scan_lines(spark: SparkSession, split: str, path: str | list[str]) -> DataFrame:
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    return lines.select(
-        F.lit(split).alias("split"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.xxhash64(F.lit(split), "_metadata.file_path", "_metadata.file_block_start").alias("chunk"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-        (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
+    located = lines.select(F.lit(split), "_metadata.file_path", "_metadata.file_block_start", "value")
+    return located.toDF("split", "path", "start", "line")
+
+
+def _count_both_ways(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Running counts over each chunk's lines, in the order of the scan.
+
+    `parity` is that of the quotes before the line, and `started` counts the non-empty lines of either parity.
+    """
+    carried = defaultdict(lambda: (0, 0))
+    for columns in batches:
+        chunks, odd, filled = (values.to_numpy(zero_copy_only=False) for values in columns)
+        parity, started = np.empty(len(chunks), np.int32), np.empty((len(chunks), 2), np.int64)
+        for chunk in np.unique(chunks):
+            rows, (odd_before, started_before) = chunks == chunk, carried[chunk]
+            parity[rows] = (odd_before + odd[rows].cumsum() - odd[rows]) % 2
+            started[rows] = started_before + (filled[rows, None] & (parity[rows, None] == [0, 1])).cumsum(axis=0)
+            carried[chunk] = odd_before + odd[rows].sum(), started[rows][-1]
+        yield pa.StructArray.from_arrays([parity, from_matrix(started)], ["parity", "started"])
+
+
+def _mark_lines(lines: DataFrame) -> DataFrame:
+    marked = lines.selectExpr(
+        "*",
+        "xxhash64(split, path, start) AS chunk",
+        "monotonically_increasing_id() AS line_no",
+        """(octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1 AS odd""",
+        "line NOT IN ('', chr(13)) AS filled",
     )
+    count = F.arrow_udf(_count_both_ways, "parity INT, started ARRAY<BIGINT>").asNondeterministic()
+    return marked.withColumn("counts", count("chunk", "odd", "filled")).select(*marked.columns, "counts.*")
 
 
 def _unescape(name: Column) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def _total_before(value: str, window: WindowSpec) -> Column:
-    return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-
-def _place_chunks(lines: DataFrame) -> DataFrame:
-    """One row per chunk: its file, its number in the file, and the quotes in earlier chunks."""
-    pieces_of = F.regexp_extract("path", PIECES_FOLDER, 1)
-    file_name = F.when(pieces_of != "", _unescape(_unescape(pieces_of)))
-    chunks = lines.groupBy("chunk", "split", "path", "start").agg(F.sum("quotes").alias("quotes"))
-    named = chunks.withColumns(
-        {
-            "file_name": file_name.otherwise(_unescape(F.substring_index("path", "/", -1))),
-            "file_path": _unescape(F.regexp_replace("path", PIECES_FOLDER, "/file_name=$1")),
-        }
+def _settle_chunks(lines: DataFrame) -> DataFrame:
+    """One row per chunk: its file and number, the parity that is `outside` quotes, and the `earlier` records."""
+    tallies = lines.groupBy("chunk", "split", "path", "start").agg(
+        F.count_if("odd").alias("odd_lines"), F.expr("array(max(started[0]), max(started[1])) AS started")
     )
+    pieces_of = F.regexp_extract("path", PIECES_FOLDER, 1)
+    file_name = F.when(pieces_of != "", _unescape(pieces_of)).otherwise(F.substring_index("path", "/", -1))
+    file_path = F.regexp_replace("path", PIECES_FOLDER, "/file_name=$1")
     in_file = Window.partitionBy(*FILE).orderBy(F.length("path"), "path", "start")
-    return named.select(
-        "chunk",
-        *FILE,
-        F.row_number().over(in_file).alias("chunk_no"),
-        F.coalesce(_total_before("quotes", in_file), F.lit(0)).alias("carried_quotes"),
+
+    def before(value: Column) -> Column:
+        return F.sum(value).over(in_file) - value
+
+    # A quote that is never closed would turn the rest of its file into one enormous record.
+    unclosed = F.sum("odd_lines").over(Window.partitionBy(*FILE)) % 2 == 1
+    refusal = F.raise_error(F.concat(F.lit("a quote is never closed in "), "file_path"))
+    return (
+        tallies.withColumns({"file_name": _unescape(file_name), "file_path": _unescape(file_path)})
+        .withColumn("outside", F.when(unclosed, refusal).otherwise(before(F.col("odd_lines")) % 2).cast("int"))
+        .withColumns({"chunk_no": F.row_number().over(in_file), "earlier": before(F.get("started", "outside"))})
+        .select("chunk", *FILE, "chunk_no", "outside", "earlier")
     )
 
 
-def _mark_lines(lines: DataFrame) -> DataFrame:
-    """Drop empty lines between records, and count in `started` the records begun so far in each chunk."""
-    in_chunk = Window.partitionBy("chunk").orderBy("line_no")
-    opens_file = (F.col("chunk_no") == 1) & F.isnull("quotes_before")
-    outside_quotes = (F.col("carried_quotes") + F.coalesce("quotes_before", F.lit(0))) % 2 == 0
+def _number_lines(lines: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Drop empty lines between records; add each line's `record_no`, and whether it is a `whole` record."""
     return (
-        lines.select("chunk", "line_no", "line", "quotes")
-        .withColumn("quotes_before", _total_before("quotes", in_chunk))
-        .join(_place_chunks(lines), "chunk", "left")
-        .withColumns(
-            {
-                "line": F.when(opens_file, F.ltrim("line", F.lit(BYTE_ORDER_MARK))).otherwise(F.col("line")),
-                "starts": outside_quotes,
-            }
-        )
-        .where(~(F.col("starts") & F.col("line").isin("", "\r")))
-        .select(
-            *FILE,
-            "chunk",
-            "chunk_no",
-            "line_no",
-            "line",
-            F.count_if("starts").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)).alias("started"),
-            (F.col("starts") & (F.col("quotes") % 2 == 0)).alias("whole"),
+        lines.join(chunks, ["chunk", "split"])
+        .where("filled OR parity != outside")
+        .selectExpr(
+            "*",
+            f"{HEADER_NO} + earlier + started[outside] - 1 AS record_no",
+            "parity = outside AND NOT odd AS whole",
         )
     )
 
@@ -104,12 +118,13 @@ def _join_lines(lines: DataFrame, *key: str) -> DataFrame:
     return lines.groupBy(*key).agg(F.array_join(parts["line"], "\n").alias("line"))
 
 
-def _without_line_end(line: str) -> Column:
-    return F.when(F.endswith(line, F.lit("\r")), F.left(line, F.length(line) - 1)).otherwise(F.col(line))
+def _record() -> Column:
+    """A record's `line` without the carriage return of a CRLF ending."""
+    return F.expr("if(endswith(line, chr(13)), left(line, length(line) - 1), line)")
 
 
-def _raw_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD), 1)
+def _raw_fields() -> Column:
+    return F.regexp_extract_all(F.concat(_record(), F.lit(",")), F.lit(FIELD), 1)
 
 
 def _unquote(raw: Column) -> Column:
@@ -117,22 +132,6 @@ def _unquote(raw: Column) -> Column:
     return F.when(raw.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(raw)
 
 
-def _with_record_no(lines: DataFrame, chunks: DataFrame) -> DataFrame:
-    record_no = F.col("earlier") + F.col("started") + (HEADER_NO - 1)
-    return lines.join(chunks, "chunk").withColumn("record_no", record_no)
-
-
-def _describe_chunks(lines: DataFrame) -> DataFrame:
-    """One row per chunk: the records begun in `earlier` chunks of its file, and the file's `header`."""
-    earlier = _total_before("started", Window.partitionBy(*FILE).orderBy("chunk_no"))
-    tallies = lines.groupBy(*FILE, "chunk", "chunk_no").agg(F.max("started").alias("started"))
-    chunks = tallies.select(*FILE, "chunk", F.coalesce(earlier, F.lit(0)).alias("earlier"))
-    opening = _with_record_no(lines.where(F.col("started") <= 1), chunks.drop(*FILE))
-    headers = _join_lines(opening.where(F.col("record_no") == HEADER_NO), *FILE)
-    names = F.transform(_raw_fields(_without_line_end("line")), _unquote)
-    return chunks.join(headers, FILE).select("chunk", "earlier", names.alias("header"))
-
-
 def read_records(spark: SparkSession, paths: Paths) -> DataFrame:
     """All records under each `split: path`, where a path is a file, a folder, a glob or a list of those.
 
@@ -143,14 +142,17 @@ def read_records(spark: SparkSession, paths: Paths) -> DataFrame:
     lines = materialize(_mark_lines(scanned), "csv-lines")
     # Once stored, the chunk table has a known size, so Spark broadcasts it if it is small. If it is not,
     # the join is by chunk and not by file, so one huge file is still no hot key.
-    numbered = _with_record_no(lines, materialize(_describe_chunks(lines), "csv-chunks"))
+    chunks = materialize(_settle_chunks(lines), "csv-chunks")
+    headers = (
+        _join_lines(_number_lines(lines, chunks).where(F.col("record_no") == HEADER_NO), *FILE)
+        .withColumn("line", F.ltrim("line", F.lit(BYTE_ORDER_MARK)))
+        .select(*FILE, F.transform(_raw_fields(), _unquote).alias("header"))
+    )
+    numbered = _number_lines(lines, materialize(chunks.join(headers, FILE), "csv-headers"))
 
-    # Only the few records that span lines are shuffled again.
     key = [*FILE, "record_no", "header"]
-    spanning = _join_lines(numbered.where(~F.col("whole")), *key)
-    records = numbered.where("whole").select(*key, "line").union(spanning)
-    record = _without_line_end("line")
-    return records.select(*key, record.alias("record"), _raw_fields(record).alias("fields"))
+    records = numbered.where("whole").select(*key, "line").union(_join_lines(numbered.where("NOT whole"), *key))
+    return records.select(*key, _record().alias("record"), _raw_fields().alias("fields"))
 
 
 def field(name: str) -> Column:

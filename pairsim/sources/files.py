@@ -1,12 +1,7 @@
 """Folders, markers and small files on the cluster's file system."""
 
-import tempfile
-import uuid
-
 from pyspark.sql import SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
 
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for `path`."""
@@ -19,6 +14,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = _locate(spark, path)
@@ -59,33 +59,12 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pairsim-"))
-    return context.getCheckpointDir()
-
-
-def use_shared_checkpoints(spark: SparkSession) -> None:
-    """Let MLlib cut long lineages in the shared folder."""
-    folder = _shared_folder(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder. Only for paths that this run named and made itself."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under `spark.checkpoint.dir`, which lasts until this application exits."""
-    path = f"{_shared_folder(spark).rstrip('/')}/pairsim-{purpose}-{uuid.uuid4().hex}"
+def remove_own_at_exit(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
-    system.mkdirs(location)
     system.deleteOnExit(location)
-    return path
-
-
-def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """The caller's output folder, or a scratch one for a caller who only wants the returned rows."""
-    return out_dir or scratch_folder(spark, "output")

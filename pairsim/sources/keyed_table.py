@@ -36,10 +36,12 @@ class KeyedTable:
             self.compact()
 
     def compact(self) -> None:
-        """Write a full copy, numbered after the last change that it includes."""
-        last_change = self.changes.last()
-        if last_change > self.copies.last():
+        """Write a full copy, numbered after the last change that it includes. The one before stays for readers."""
+        last_change, last_copy = self.changes.last(), self.copies.last()
+        if last_change > last_copy:
             self.copies.write(last_change, self.read())
+            self.copies.retire(before=last_copy)
+            self.changes.retire(before=last_copy + 1)
 
     def read(self) -> DataFrame:
         last_copy = self.copies.last()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pairsim.sources import files
 from pairsim.sources.csv_records import BYTE_ORDER_MARK
+from pairsim.sources.scratch import scratch_folder
 
 # `monotonically_increasing_id` counts a task's rows in its low 33 bits.
 ROWS_PER_TASK = 2**33
@@ -19,16 +20,16 @@ def restore_files(lines: DataFrame, kinds: Sequence[str], folder: str | None = N
     through one task. `read_records` reads such a folder as the one file that it stands for.
     """
     spark = lines.sparkSession
-    folder = folder or f"{files.scratch_folder(spark, 'delivery')}/files"
-    # Hadoop drops a byte-order mark at the start of every piece, so one that is text needs a spare.
-    needs_spare = (F.monotonically_increasing_id() % ROWS_PER_TASK == 0) & F.col("line").startswith(
-        BYTE_ORDER_MARK
-    )
+    folder = folder or f"{scratch_folder(spark, 'delivery')}/files"
+    # Hadoop drops a byte-order mark at the start of every piece, so one that is text needs a spare before it.
+    row = F.col("row")
+    needs_spare = (row > 0) & (row % ROWS_PER_TASK == 0) & F.col("line").startswith(BYTE_ORDER_MARK)
     line = F.concat(F.when(needs_spare, BYTE_ORDER_MARK).otherwise(""), "line")
     (
         lines.where(F.col("kind").isin(*kinds))
         .repartitionByRange("kind", "file_name", "line_no")
         .sortWithinPartitions("kind", "file_name", "line_no")
+        .withColumn("row", F.monotonically_increasing_id())
         .select("kind", "file_name", line.alias("line"))
         .write.partitionBy("kind", "file_name")
         .text(folder, lineSep="\n")

@@ -1,10 +1,9 @@
 """Writing Parquet tables and CSV files."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
-from pyspark.sql import functions as F
 
 from pairsim.functions.columns import quoted
 from pairsim.session import shuffle_width
@@ -22,13 +21,25 @@ CSV_OPTIONS = {
 # Part files are numbered with five digits; beyond that, name order would no longer be row order.
 MAX_ORDERED_FILES = 100_000
 
+# How the names of the files that Spark writes begin.
+SPARK_FILES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
+
 
 def _replacing(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer that replaces earlier output of the same layout, and refuses to touch anything else."""
-    own = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", *(f"{name}=" for name in partition_by))
-    foreign = [name for name in files.children(df.sparkSession, path) if not name.startswith(own)]
+    """A writer that replaces this package's earlier output at `path`, and refuses to touch anything else.
+
+    A hidden marker beside the folder, made before its first write, tells the two apart.
+    """
+    spark = df.sparkSession
+    parent, name = posixpath.split(path.rstrip("/"))
+    marker = posixpath.join(parent, f".{name}.pairsim")
+    claimed = files.exists(spark, marker)
+    own = (*SPARK_FILES, *(f"{column}=" for column in partition_by)) if claimed else ()
+    foreign = [child for child in files.children(spark, path) if not child.startswith(own)]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is not earlier output; choose another path")
+    if not claimed:
+        files.write_bytes(spark, marker, b"")
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
 
 
@@ -38,28 +49,6 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return df.sparkSession.read.schema(df.schema).parquet(path).select(quoted(df.columns))
 
 
-def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute `df` once into shared scratch storage, where it outlives any executor."""
-    return write_table(df, f"{files.scratch_folder(df.sparkSession, purpose)}/rows", partition_by)
-
-
-def in_parts(df: DataFrame, n_parts: int) -> Iterator[DataFrame]:
-    """The rows with `part` 0, 1 and so on. They are stored by part first, so `df` is computed only once."""
-    stored = materialize(df, "parts", partition_by=["part"]) if n_parts > 1 else df
-    for number in range(n_parts):
-        yield stored.where(F.col("part") == number).drop("part")
-
-
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep `df` on the executors for repeated passes. Lineage is kept, so lost blocks are recomputed."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write UTF-8 CSV files, each with a header, in place of earlier output."""
     _replacing(df, path, partition_by).options(**CSV_OPTIONS).csv(path)

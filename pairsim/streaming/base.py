@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pairsim.sources import files
+from pairsim.sources.scratch import scratch_folder, temporary_scratch
 from pairsim.sources.tables import SCHEMAS
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -97,13 +98,14 @@ def delivery_number(table: DataFrame, number: str, deliveries: int = DELIVERIES)
     return sum(((F.col(number) > end).cast("int") for end in ends[:-1]), F.lit(0))
 
 
+@temporary_scratch()
 def backfill(job: StreamJob, history: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Bring a new job up to date with a stored table, and return its result.
 
     The table arrives in order of its first column, in several deliveries, with a restart between them.
     """
     spark = history.sparkSession
-    folder = files.scratch_folder(spark, "backfill")
+    folder = scratch_folder(spark, "backfill")
     staging, inbox = f"{folder}/staging", f"{folder}/inbox"
     numbered = history.withColumn("delivery", delivery_number(history, history.columns[0], deliveries))
     numbered.write.partitionBy("delivery").parquet(staging)

@@ -80,7 +80,7 @@ class LiveLeaderboard(StreamJob):
         self.blocks.merge(moments(touched, BLOCK).withColumn("batch_id", F.lit(batch_id).cast("long")))
         # This window holds one row per model.
         place = F.row_number().over(Window.orderBy(*best_first(), "model"))
-        self.standings.write(batch_id, merge_moments(self.blocks.read(), ["model"]).withColumn("place", place))
+        self.standings.replace(merge_moments(self.blocks.read(), ["model"]).withColumn("place", place))
 
     def result(self) -> DataFrame:
         return self.standings.read_last()

@@ -31,7 +31,7 @@ class Monitor(StreamJob):
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         stream = self.summarize(thin(arrivals, key=arrivals.columns[:1])).writeStream.outputMode("complete")
-        return stream.foreachBatch(lambda report, batch_id: self.reports.write(batch_id, report))
+        return stream.foreachBatch(lambda report, batch_id: self.reports.replace(report))
 
     def result(self) -> DataFrame:
         return self.reports.read_last()

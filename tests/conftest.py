@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         # Nothing may depend on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Seoul",
     }
-    session = build_session("local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

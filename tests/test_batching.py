@@ -61,4 +61,5 @@ def test_every_epoch_of_training_batches_holds_each_example_once(spark, request,
 def test_without_shuffling_batches_keep_file_order(spark, out_dir):
     pairs = frame(spark, "sentence_pairs", [pair(number, "train", "a", "b", 1.0) for number in (9, 1, 5)])
     batches = store_training_batches(pairs, WholeWords(["a"]), out_dir, batch_size=2, epochs=2, shuffle=False)
-    assert rows_of(batches, "epoch", "batch_id", "pair_nos") == [(0, 0, [1, 5]), (0, 1, [9]), (1, 0, [1, 5]), (1, 1, [9])]
+    expected = [(0, 0, [1, 5]), (0, 1, [9]), (1, 0, [1, 5]), (1, 1, [9])]
+    assert rows_of(batches, "epoch", "batch_id", "pair_nos") == expected

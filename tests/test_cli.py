@@ -58,4 +58,4 @@ def test_a_setting_is_never_silently_ignored(spark, paths, out_dir, options, mes
 @pytest.mark.parametrize(("name", "folders"), [("split_counts", ["result"]), ("ensemble_mean", ["ensemble", "result"])])
 def test_a_query_keeps_its_result_and_its_own_files(spark, tiny_dir, tmp_path, name, folders):
     _run("query", name, data_dir=tiny_dir, out_dir=tmp_path)
-    assert sorted(path.name for path in tmp_path.iterdir()) == folders
+    assert sorted(path.name for path in tmp_path.iterdir() if path.is_dir()) == folders

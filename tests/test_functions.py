@@ -1,4 +1,5 @@
 import math
+import re
 import sys
 
 import numpy as np
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 
 from pairsim.functions.edits import edit_count
 from pairsim.functions.features import TEXT_FEATURES, VECTOR_FEATURES, overlap_score
-from pairsim.functions.numbers import div, round_score
+from pairsim.functions.numbers import div, plain_decimal, round_score
 from pairsim.functions.text import words
 from pairsim.operators.pairs import pair_features
-from pairsim.operators.pooling import mean_pool
+from pairsim.operators.pooling import mean_pool, mean_pool_rows
 from tests.support import rows_of, split_words
 
 
@@ -33,6 +34,13 @@ def test_rounding_agrees_with_python_on_and_around_every_tie(spark, digits):
     assert _rounded(spark, values.tolist(), digits) == [round(value, digits) for value in values.tolist()]
 
 
+def test_numbers_are_written_as_plain_decimals_that_read_back_exactly(spark):
+    values = [0.0, -2.5, 1e-4, -1.25e-7, 5e-324, 1e7, -12345678.9, 1.7e308, 0.1 + 0.2]
+    texts = spark.createDataFrame(pa.table({"value": values})).select(plain_decimal("value")).toArrow()[0].to_pylist()
+    assert [float(text) for text in texts] == values
+    assert all(re.fullmatch(r"-?\d+\.\d+", text) for text in texts)
+
+
 def test_integer_division_is_exact_beyond_doubles(spark):
     assert spark.range(2**62 + 15, 2**62 + 16).select(div("id", 3)).first()[0] == (2**62 + 15) // 3
 
@@ -66,6 +74,8 @@ def test_mean_pooling_ignores_padding_wherever_it_stands(spark):
     vectors = [[1.0, 2.0], [9.0, 9.0], [3.0, 6.0]]
     states = spark.createDataFrame([(vectors, [1, 0, 1]), (vectors, [0, 0, 0])], ["hidden", "attention_mask"])
     assert rows_of(mean_pool(states)) == [(0, None), (2, [2.0, 4.0])]
+    tokens = states.selectExpr("attention_mask AS text", "inline(arrays_zip(hidden, attention_mask)) AS (vector, mask)")
+    assert rows_of(mean_pool_rows(tokens, by=["text"]).drop("text")) == rows_of(mean_pool(states))
 
 
 @pytest.mark.parametrize(("n_words", "rate", "expected"), [(1, 0.1, 1), (19, 0.1, 1), (30, 0.1, 3), (100, 0.29, 29)])

@@ -20,7 +20,7 @@ def _least_loss(design: np.ndarray, labels: np.ndarray) -> float:
     return np.abs(weights @ design.T - labels).mean(axis=1).min()
 
 
-def _random_sentence(random: np.random.Generator) -> str:
+def _sentence(random: np.random.Generator) -> str:
     return " ".join(random.choice(["a", "bb", "ccc", "dd d", ""], random.integers(0, 6)))
 
 
@@ -35,8 +35,8 @@ def _random_sentence(random: np.random.Generator) -> str:
 )
 def test_the_linear_fit_reaches_the_least_possible_loss(spark, tmp_path, n, draw_label):
     random = np.random.default_rng(n)
-    rows = [pair(no, "train", _random_sentence(random), _random_sentence(random), draw_label(random)) for no in range(n)]
-    unusable = [pair(n, "train", None, "a", 1.0), pair(n + 1, "train", "a", "a", np.inf), pair(n + 2, "dev", "a", "", 9.0)]
+    rows = [pair(no, "train", _sentence(random), _sentence(random), draw_label(random)) for no in range(n)]
+    unusable = [pair(n, "train", None, "", 1.0), pair(n + 1, "train", "", "", np.inf), pair(n + 2, "dev", "", "", 9.0)]
     data_dir = write_tables(tmp_path, sentence_pairs=rows + unusable)
     features = run_sql(PAIR_FEATURES, data_dir).to_pandas().set_index("pair_no").loc[range(n)]
     design, labels = np.c_[np.ones(n), features], np.array([row[6] for row in rows])
@@ -70,7 +70,8 @@ def _member_scores(data_dir: str) -> tuple[list[str], dict[str, tuple[np.ndarray
         FROM scores JOIN members USING (model) JOIN blended USING (pair_no) JOIN sentence_pairs USING (pair_no)
         WHERE complete AND isfinite(label) GROUP BY pair_no, split, label"""
     rows = run_sql(sql, data_dir).to_pandas()
-    return list(rows.models[0]), {split: (np.stack(part.scores), part.label.values) for split, part in rows.groupby("split")}
+    splits = {split: (np.stack(part.scores), part.label.values) for split, part in rows.groupby("split")}
+    return list(rows.models[0]), splits
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])

@@ -92,6 +92,10 @@ def test_the_distinct_estimate_is_close_to_the_true_count(spark, request, tables
     assert rows_of(distinct_sentence_estimate(spark, data_dir)) == expected
 
 
+def test_the_total_is_reported_even_without_sentences(spark, empty_dir):
+    assert rows_of(distinct_sentence_estimate(spark, empty_dir)) == [("all", 0, 0)]
+
+
 @pytest.mark.parametrize(("n", "fraction", "public"), [(1110, 0.5, 555), (7, 0.5, 3), (100, 0.29, 29)])
 def test_boards_have_exact_sizes(spark, n, fraction, public):
     pairs = spark.range(n).selectExpr("id AS pair_no", "'test' AS split")

@@ -56,7 +56,9 @@ def test_a_prediction_does_not_depend_on_its_batch(network):
 def test_sharded_training_equals_the_same_steps_and_averages_done_by_hand(spark, out_dir):
     network = TokenVectorModel.from_table(frame(spark, "wordpieces", WORDPIECES))
     rows = [pair(3 * no, "train", "the cat", "dog " * no + "ran", no % 5) for no in range(1, 17)]
-    trainer = NetworkTrainer(network, batch_size=2, learning_rate=0.05, shuffle=False, shards=2, sync_steps=2, path=out_dir)
+    trainer = NetworkTrainer(
+        network, batch_size=2, learning_rate=0.05, shuffle=False, shards=2, sync_steps=2, path=out_dir
+    )
     trained = trainer.fit(frame(spark, "sentence_pairs", rows[::-1]))[0]
 
     index = {token: row for row, token in enumerate(network.vocabulary)}
@@ -73,7 +75,8 @@ def test_sharded_training_equals_the_same_steps_and_averages_done_by_hand(spark,
         weights = {"embedding": np.mean([copy.weights["embedding"] for copy in copies], axis=0)}
 
     assert trained.scorer.weights["embedding"] == pytest.approx(weights["embedding"], abs=1e-5)
-    assert np.allclose(rows_of(read_step_losses(Commits(spark, out_dir))), [(0, *step) for step in zip(range(4), [4] * 4, losses)])
+    logged = rows_of(read_step_losses(Commits(spark, out_dir)))
+    assert np.allclose(logged, [(0, step, 4, loss) for step, loss in enumerate(losses)])
     assert trained.train_loss == pytest.approx(losses.mean())
 
 
@@ -101,7 +104,7 @@ def test_fine_tuned_token_vectors_fit_better_and_unused_ones_stay(spark, small_d
 
     def loss(vectors, split):
         rows = [row for row in pairs if row["split"] == split]
-        means = np.array([[np.mean([vectors[token] for token in side], axis=0) for side in row["sides"]] for row in rows])
+        means = np.array([[np.mean([vectors[t] for t in side], axis=0) for side in row["sides"]] for row in rows])
         units = means / np.linalg.norm(means, axis=2, keepdims=True)
         return l1(5 * units.prod(axis=1).sum(axis=1), [row["label"] for row in rows])
 
@@ -120,7 +123,8 @@ def test_a_fine_tuned_transformer_is_useful_and_scores_alike_once_saved(spark, s
     scored = plans.score_with_transformer(spark, small_dir, f"{out_dir}/scorer").toPandas().set_index("pair_no")
     assert np.allclose(scored.prediction[tested.index], tested.prediction, atol=1e-4)
     pairs = load(small_dir, "sentence_pairs")
-    assert scored.prediction.isna().to_dict() == {r["pair_no"]: None in (r["sentence_1"], r["sentence_2"]) for r in pairs}
+    incomplete = {row["pair_no"]: None in (row["sentence_1"], row["sentence_2"]) for row in pairs}
+    assert scored.prediction.isna().to_dict() == incomplete
 
 
 def _message(**fields) -> bytes:

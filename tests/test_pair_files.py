@@ -47,6 +47,11 @@ def test_quotes_line_feeds_and_leading_zeros_survive(spark, tmp_path):
     ]
 
 
+def test_a_quote_that_is_never_closed_is_an_error_that_names_the_file(spark, tmp_path):
+    with pytest.raises(Exception, match="never closed in .*broken.csv"):
+        read_pairs(spark, {"train": _write(tmp_path / "broken.csv", SAMPLE + '010,"open,b,1\n011,a,b,1\n')})
+
+
 def test_files_split_in_the_middle_of_records_read_like_whole_files(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", 257)
     expected = []
@@ -107,7 +112,7 @@ def test_a_template_keeps_all_its_columns_and_its_order(spark, tmp_path):
 def test_any_text_survives_export_and_reading_back(spark, tmp_path_factory, contents):
     rows = [pair(3 * number, "train", *content, id=content[1]) for number, content in enumerate(contents)]
     paths = export_pair_files(frame(spark, "sentence_pairs", rows), str(tmp_path_factory.mktemp("export")))
-    expected = [("train", index, b or None, a or None, b or None, label) for index, (a, b, label) in enumerate(contents)]
+    expected = [("train", no, b or None, a or None, b or None, label) for no, (a, b, label) in enumerate(contents)]
     assert rows_of(read_back(spark, paths)) == expected
 
 

@@ -62,6 +62,15 @@ def test_files_in_name_order_follow_the_template(spark, out_dir, setting):
     assert read_csv_folder(out_dir) == (HEADER, [[str(-number), str(number)] for number in range(3000)])
 
 
+def test_filling_by_id_differs_from_filling_by_position_and_needs_unique_ids(spark):
+    template = spark.createDataFrame([(0, "b", 0.0), (1, "a", 0.0)], ["row_idx", "id", "target"])
+    scores = spark.createDataFrame([(0, "a", 1.0), (1, "b", 2.0)], ["row_idx", "id", "target"])
+    assert rows_of(fill_submission(template, scores.drop("id"))) == [(0, "b", 1.0), (1, "a", 2.0)]
+    assert rows_of(fill_submission(template, scores, on="id")) == [(0, "b", 2.0), (1, "a", 1.0)]
+    with pytest.raises(ValueError, match="unique"):
+        fill_submission(template, scores.union(scores), on="id")
+
+
 def test_alignment_reports_the_side_that_ran_out(spark):
     pairs, template = frame(spark, "sentence_pairs", PAIRS), frame(spark, "submission_template", TEMPLATE)
     assert rows_of(template_alignment(template.where("slot_no = 30"), pairs)) == [(1, None, "001", "no_template_row")]
@@ -111,7 +120,7 @@ def test_an_incomplete_run_is_reported_and_loses_its_earlier_submission(spark, o
 
 
 def test_backlog_scoring_resumes_after_a_crash_without_redoing_finished_parts(spark, tiny_dir, out_dir):
-    pairs = read_table(spark, tiny_dir, "sentence_pairs")
+    pairs = read_table(spark, tiny_dir, "sentence_pairs").repartition(8, "pair_no")
     first = rows_of(score_backlog(pairs, F.lit(1.0), out_dir, n_parts=4, stop_after=2))
     assert 0 < len(first) < pairs.count()
 
@@ -127,7 +136,8 @@ def test_backlog_scoring_resumes_after_a_crash_without_redoing_finished_parts(sp
 
 def test_pooled_scoring_stores_vectors_and_counts_pairs_without_a_state(spark, out_dir):
     states = [(1, "a", [1], [[1.0, 0.0]]), (2, "b", [1], [[1.0, 0.0]]), (3, "b", [0], [[1.0, 0.0]])]
-    scores = score_by_pooled_states(frame(spark, "sentence_pairs", PAIRS), frame(spark, "sentence_states", states), out_dir)
+    tables = frame(spark, "sentence_pairs", PAIRS), frame(spark, "sentence_states", states)
+    scores = score_by_pooled_states(*tables, out_dir)
     assert rows_of(scores) == [(1, "dev", None, None), (7, "predict", 1.0, 5.0)]
     assert rows_of(spark.read.parquet(f"{out_dir}/vectors")) == [("a", 1, [1.0, 0.0]), ("b", 3, None)]
     assert rows_of(spark.read.parquet(f"{out_dir}/coverage")) == [("dev", 1, 0), ("predict", 2, 1)]

@@ -113,7 +113,8 @@ def test_the_validation_curve_agrees_with_each_rounds_predictions(spark, small_d
     assert list(by_round) == curve.index.tolist() == list(range(1, 11))
     for part in by_round.values():
         figures = [l1(part.prediction, part.label), pearson(part.prediction, part.label)]
-        assert part.pair_no.tolist() == sorted(labels["dev"]) and np.allclose(part[["val_loss", "val_pearson"]], figures)
+        assert part.pair_no.tolist() == sorted(labels["dev"])
+        assert np.allclose(part[["val_loss", "val_pearson"]], figures)
     assert curve.train_loss[10] < curve.train_loss[1]
     _assert_useful_on("dev", dict(zip(by_round[10].pair_no, by_round[10].prediction)), labels)
 
