@@ -1,6 +1,6 @@
-"""Naming columns."""
+"""Naming columns and values."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` computed once. Spark would compute it anew for each element inside a lambda."""
+    return F.transform(F.array(value), body)[0]
+
+
 def quoted(names: Iterable[str]) -> list[str]:
     """Column names in backticks, so that one with a dot, as from a CSV header, is not read as a path."""
     return ["`" + name.replace("`", "``") + "`" for name in names]

@@ -1,10 +1,14 @@
 """Aggregates that measure predictions against labels."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pairsim.functions.columns import ColumnOrName, column
 
+GRID_STEPS = 1024
+
 
 def absolute_error(prediction: ColumnOrName = "prediction", label: ColumnOrName = "label") -> Column:
     return F.abs(column(prediction).cast("double") - column(label))
@@ -30,3 +34,15 @@ def correlation(x: ColumnOrName = "prediction", y: ColumnOrName = "label") -> Co
     x, y = F.when(F.isnotnull(y), x), F.when(F.isnotnull(x), y)
     varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     return correlation_from(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y), varies)
+
+
+def precise(spread: Callable[[Column], Column], prediction: ColumnOrName = "prediction") -> Column:
+    """An aggregate that ignores shifts, such as `correlation`, kept accurate for a model that has collapsed.
+
+    Where predictions differ only in their last bits, rounding in the running mean would show at the nine decimals
+    that models are ranked by, and vary with row order. Those are measured from the nearest point of a grid instead.
+    """
+    prediction = column(prediction).cast("double")
+    grid_point = F.rint(prediction * GRID_STEPS) / GRID_STEPS
+    collapsed = F.min(grid_point) == F.max(grid_point)
+    return F.when(collapsed, spread(prediction - grid_point)).otherwise(spread(prediction))

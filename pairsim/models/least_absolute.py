@@ -24,6 +24,9 @@ SMALLEST_FLOOR = 1e-12
 
 STALLED_ROUNDS = 3
 
+# With fewer rows, starting a Python task costs more than its sums.
+MIN_TASK_ROWS = 20_000
+
 
 @dataclass(frozen=True)
 class Problem:
@@ -169,6 +172,7 @@ def minimise(df: DataFrame, problems: Sequence[Problem], rounds: int, tolerance:
     masks = [f"coalesce({problem.rows}, false) AS _in_{index}" for index, problem in enumerate(problems)]
     with cached(df.selectExpr(*(f"double({name}) AS {name}" for name in names), *masks)) as table:
         searches = _start_searches(table, problems)
+        rows = table.coalesce(max(search.fit.n for search in searches) // MIN_TASK_ROWS + 1)
         for round_no in range(rounds + 1):
             active = {
                 index: search
@@ -177,6 +181,6 @@ def minimise(df: DataFrame, problems: Sequence[Problem], rounds: int, tolerance:
             }
             if not active:
                 break
-            for index, sums in _sum_rows(table, active).items():
+            for index, sums in _sum_rows(rows, active).items():
                 active[index].advance(sums, record=round_no > 0)
     return [search.fit for search in searches]

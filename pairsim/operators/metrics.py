@@ -1,13 +1,14 @@
 """Loss and correlation of a `prediction` column against a `label` column, whole or batch by batch."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairsim.defaults import BATCH_SIZE
 from pairsim.functions.numbers import comparable, div
-from pairsim.functions.stats import absolute_error, correlation, correlation_from, mean_absolute_error
+from pairsim.functions.stats import absolute_error, correlation, correlation_from, mean_absolute_error, precise
 from pairsim.guards import require_positive
 from pairsim.operators.ordering import Order, with_row_index
 
@@ -15,7 +16,7 @@ from pairsim.operators.ordering import Order, with_row_index
 QUANTILE_ACCURACY = 2_000
 
 # What `moments` keeps of the prediction (x) and of the label (y).
-SIDE_STATISTICS = {"mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
+SIDE_STATISTICS = {"mean": F.avg, "variance": partial(precise, F.var_pop), "low": F.min, "high": F.max}
 
 MOMENTS_SCHEMA = (
     "n BIGINT, l1 DOUBLE, covariance DOUBLE, "
@@ -31,13 +32,13 @@ def l1_loss(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def pearson(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The correlation in each group; null if either side is constant."""
-    return scored.groupBy(*by).agg(correlation().alias("pearson"))
+    return scored.groupBy(*by).agg(precise(correlation).alias("pearson"))
 
 
 def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`n`, `l1` and `pearson` of each group, over the rows that have both a prediction and a label."""
     return scored.groupBy(*by).agg(
-        F.count(absolute_error()).alias("n"), mean_absolute_error().alias("l1"), correlation().alias("pearson")
+        F.count(absolute_error()).alias("n"), mean_absolute_error().alias("l1"), precise(correlation).alias("pearson")
     )
 
 
@@ -56,7 +57,7 @@ def moments(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         .agg(
             F.count("x").alias("n"),
             mean_absolute_error("x", "y").alias("l1"),
-            F.covar_pop("x", "y").alias("covariance"),
+            precise(lambda x: F.covar_pop(x, "y"), "x").alias("covariance"),
             *[take(side).alias(f"{side}_{name}") for side in "xy" for name, take in SIDE_STATISTICS.items()],
         )
     )
@@ -112,8 +113,8 @@ def epoch_metrics(batches: DataFrame, by: Sequence[str] = (), sums: Sequence[str
     copies = F.explode(F.sequence(F.lit(1), F.greatest("n", F.lit(1))))
     once = F.col("_copy") == 1
     merged = _merged_correlation(
-        F.avg("covariance") + F.covar_pop("x_mean", "y_mean"),
-        F.avg("x_variance") + F.var_pop("x_mean"),
+        F.avg("covariance") + precise(lambda x: F.covar_pop(x, "y_mean"), "x_mean"),
+        F.avg("x_variance") + precise(F.var_pop, "x_mean"),
         F.avg("y_variance") + F.var_pop("y_mean"),
     )
     return (

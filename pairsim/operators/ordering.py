@@ -77,6 +77,7 @@ def _accumulate(
     earlier = block.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     within = {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in names}
     if not blocks:
+        # The rows here are the tallies of the coarsest blocks, such as one per 17 billion sequence numbers.
         return rows.withColumns({**within, "_total": F.sum(names[0]).over(block)})
     tallies = rows.groupBy(*place).agg(*[F.sum(name).alias(name) for name in names])
     starts = _accumulate(tallies, names, group, blocks[:-1], blocks[-1:])

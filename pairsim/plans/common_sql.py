@@ -85,6 +85,7 @@ predict_pairs AS (
     SELECT pair_no, id AS pair_id, {position("pair_no")} AS row_idx FROM sentence_pairs WHERE split = 'predict'
 )"""
 
+# Correlations are taken of `centred`, which keeps them accurate for a run whose logits are nearly constant.
 STEP_EXAMPLES = """
 steps AS (SELECT DISTINCT ON (step_no) * FROM step_outputs),
 logged AS (
@@ -95,7 +96,8 @@ logged AS (
 examples AS (
     SELECT *, isfinite(logit) AND isfinite(target) AS counts,
         CASE WHEN counts THEN logit::DOUBLE END AS prediction,
-        CASE WHEN counts THEN target::DOUBLE END AS label
+        CASE WHEN counts THEN target::DOUBLE END AS label,
+        prediction - median(prediction) OVER (PARTITION BY run_id) AS centred
     FROM logged WHERE has_targets AND stage <> 'predict'
 )"""
 

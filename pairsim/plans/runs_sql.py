@@ -2,7 +2,7 @@
 
 from pairsim.plans.common_sql import BATCH_SUMMARY, STEP_EXAMPLES, finite, pearson, position
 
-_FIGURES = f"count(prediction) AS n, avg(abs(prediction - label)) AS l1, {pearson()} AS pearson"
+_FIGURES = f"count(prediction) AS n, avg(abs(prediction - label)) AS l1, {pearson('centred')} AS pearson"
 
 UNBATCH_PREDICTIONS = f"""
 WITH {STEP_EXAMPLES}
@@ -50,7 +50,7 @@ best AS (
     SELECT * FROM dev WHERE pearson IS NOT NULL
     QUALIFY {position("round(pearson, 9) DESC, epoch", by="run_id")} = 0
 ),
-test AS (SELECT run_id, {pearson()} AS test_pearson FROM examples WHERE stage = 'test' GROUP BY ALL)
+test AS (SELECT run_id, {pearson('centred')} AS test_pearson FROM examples WHERE stage = 'test' GROUP BY ALL)
 SELECT run_id, model_name, batch_size, learning_rate, epoch AS best_epoch, pearson AS dev_pearson,
     l1 AS dev_l1, test_pearson, (1 + {position("round(pearson, 9) DESC NULLS LAST, run_id")})::INT AS place
 FROM training_runs LEFT JOIN best USING (run_id) LEFT JOIN test USING (run_id)

@@ -13,7 +13,7 @@ STREAM_LIVE_LEADERBOARD = f"SELECT model, n, l1, pearson, place FROM ({LEADERBOA
 STREAM_EPOCH_METRICS = f"""
 WITH {STEP_EXAMPLES}
 SELECT run_id, stage, epoch, count(DISTINCT step_no) AS n_batches, count(prediction) AS n,
-    avg(abs(prediction - label)) AS l1, {pearson()} AS pearson, max(logged_at) AS last_logged_at
+    avg(abs(prediction - label)) AS l1, {pearson("centred")} AS pearson, max(logged_at) AS last_logged_at
 FROM examples GROUP BY ALL
 """
 

@@ -1,6 +1,8 @@
-"""Starting a session, and reading how wide it runs."""
+"""Starting a session, and reading and adjusting its settings."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +14,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_changing_settings = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Without `master`, spark-submit decides."""
@@ -28,3 +32,21 @@ def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a shuffle can feed. Salts and hash blocks are sized by it."""
     partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return max(int(partitions or spark.conf.get("spark.sql.shuffle.partitions")), cores(spark))
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str], keep_chosen: bool = True) -> Iterator[None]:
+    """Apply settings that Spark reads once, when something starts. By default the session's own choices win."""
+    with _changing_settings:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        changed = [name for name, value in before.items() if value is None or not keep_chosen]
+        for name in changed:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in changed:
+                if before[name] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before[name])

@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairsim.session import temporary_settings
 from pairsim.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -81,7 +82,9 @@ def in_parts(df: DataFrame, n_parts: int, row_key: str) -> list[DataFrame]:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors for repeated passes. Lineage is kept, so lost blocks are recomputed."""
-    df.persist()
+    # Otherwise a small result keeps every shuffle partition, and each pass pays for all those tasks.
+    with temporary_settings(df.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        df.persist()
     try:
         yield df
     finally:

@@ -2,7 +2,6 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pairsim.session import cores, shuffle_width, temporary_settings
 from pairsim.sources import files
 from pairsim.sources.scratch import scratch_folder, temporary_scratch
 from pairsim.sources.tables import SCHEMAS
@@ -26,18 +26,8 @@ STATE_SETTINGS = {
 MAX_BYTES_PER_BATCH = 64 * 2**30
 DELIVERIES = 3
 
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply `STATE_SETTINGS` to a query started in this block, where the session does not choose otherwise."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+# A backfill gives the job one state partition for this much history, and at least one per core.
+BYTES_PER_STATE_PARTITION = 32 * 2**20
 
 
 class StreamJob(ABC):
@@ -45,6 +35,9 @@ class StreamJob(ABC):
 
     table: str
 
+    # Fixed by the first start, so size it for the stream's whole life. By default, the session's shuffle partitions.
+    state_partitions: int | None = None
+
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
         self.out_dir = out_dir
@@ -67,7 +60,8 @@ class StreamJob(ABC):
             .parquet(inbox, recursiveFileLookup=True)
         )
         writer = self.writer(arrivals).option("checkpointLocation", f"{self.out_dir}/checkpoint")
-        with _state_on_disk(self.spark):
+        width = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        with temporary_settings(self.spark, STATE_SETTINGS), temporary_settings(self.spark, width, keep_chosen=False):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, inbox: str) -> None:
@@ -109,6 +103,10 @@ def backfill(job: StreamJob, history: DataFrame, deliveries: int = DELIVERIES) -
     staging, inbox = f"{folder}/staging", f"{folder}/inbox"
     numbered = history.withColumn("delivery", delivery_number(history, history.columns[0], deliveries))
     numbered.write.partitionBy("delivery").parquet(staging)
+    if not job.state_partitions:
+        needed = files.extent(spark, staging)[1] // BYTES_PER_STATE_PARTITION
+        job.state_partitions = min(max(needed, cores(spark)), shuffle_width(spark))
+
     files.make_folder(spark, inbox)
     for name in files.children(spark, staging):
         if name.startswith("delivery="):

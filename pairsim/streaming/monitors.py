@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pairsim.defaults import MAX_SCORE
 from pairsim.functions.numbers import finite
-from pairsim.functions.stats import absolute_error, correlation, mean_absolute_error
+from pairsim.functions.stats import absolute_error, correlation, mean_absolute_error, precise
 from pairsim.operators.steps import EPOCH, labelled_steps, step_examples
 from pairsim.sources.commits import TableCommits
 from pairsim.streaming.base import StreamJob, thin
@@ -54,7 +54,7 @@ class EpochMonitor(Monitor):
                 F.count_if(F.col("batch_pos") == 0).alias("n_batches"),
                 F.count(absolute_error()).alias("n"),
                 mean_absolute_error().alias("l1"),
-                correlation().alias("pearson"),
+                precise(correlation).alias("pearson"),
                 F.max("logged_at").alias("last_logged_at"),
             )
         )

@@ -102,6 +102,16 @@ def test_draws_are_uniform_and_independent_between_sides(spark, method, rate, te
     assert seen == pytest.approx({(a, b): shares[a] * shares[b] for a in shares for b in shares}, abs=0.02)
 
 
+@pytest.mark.parametrize("method", augment.WORD_METHODS)
+def test_a_very_long_text_is_edited_to_its_end(spark, method):
+    words = [f"w{number}" for number in range(20_000)]
+    pairs = frame(spark, "sentence_pairs", [pair(0, "train", " ".join(words), None)])
+    synonyms = frame(spark, "synonyms", [(word, "other") for word in words])
+    row = augment.edit_sentences(pairs, method, synonyms).first()
+    assert (row.n_words, row.n_edits) == (20_000, pytest.approx(2000, rel=0.1))
+    assert row.augmented.split()[-200:] != words[-200:] and set(row.augmented.split()[-200:]) & set(words[-20:])
+
+
 def test_variants_depend_on_the_seed_but_not_on_layout_or_join_strategy(spark, tiny_dir, setting):
     pairs = spark.read.parquet(f"{tiny_dir}/sentence_pairs.parquet").select("pair_no", "sentence_1", "sentence_2")
     synonyms = spark.read.parquet(f"{tiny_dir}/synonyms.parquet")

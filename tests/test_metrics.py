@@ -34,6 +34,16 @@ def test_a_constant_side_has_no_correlation(spark, predictions, labels):
     assert rows_of(metrics.pearson(_scored(spark, predictions, labels).repartition(7))) == [(None,)]
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_collapsed_model_has_the_same_correlation_in_any_layout(spark, partitions):
+    random = np.random.default_rng(4)
+    last_bits, labels = random.integers(0, 3, 500), random.uniform(0, 5, 500)
+    scored = _scored(spark, (np.float32(2.3).item() + 2.0**-22 * last_bits).tolist(), labels.tolist())
+    assert metrics.evaluate(scored.repartition(partitions)).first().pearson == pytest.approx(
+        pearson(last_bits, labels), abs=1e-11
+    )
+
+
 def test_merged_moments_stay_accurate_for_a_nearly_constant_model(spark):
     random = np.random.default_rng(3)
     labels = np.sort(random.uniform(0, 5, 1000))

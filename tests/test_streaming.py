@@ -8,7 +8,7 @@ from pairsim.operators.ensemble import member_weights
 from pairsim.operators.leaderboard import assign_boards
 from pairsim.plans import streams_sql
 from pairsim.sources.tables import read_table
-from pairsim.streaming.base import STATE_STORE_SETTING
+from pairsim.streaming.base import STATE_STORE_SETTING, backfill
 from pairsim.streaming.leaderboard import LiveLeaderboard
 from pairsim.streaming.monitors import EpochMonitor, PredictionMonitor
 from pairsim.streaming.scoring import LiveEnsemble, PairScoring
@@ -71,6 +71,13 @@ def test_a_blend_is_published_revised_and_withdrawn(spark, inbox, out_dir):
     assert spark.conf.get(STATE_STORE_SETTING, None) is None
 
 
+def test_a_backfilled_job_carries_on_with_live_files(spark, inbox, out_dir):
+    history = [(1, "a", 7, 1.0, at(1)), (2, "a", 8, 2.0, at(1))]
+    backfill(LiveEnsemble(spark, out_dir, {"a": 1.0, "b": 1.0}), frame(spark, "model_predictions", history))
+    restarted = LiveEnsemble(spark, out_dir, {"a": 1.0, "b": 1.0})
+    assert _deliver(restarted, inbox, (3, "b", 7, 4.0, at(0))) == [(7, 2.5, 2.5, at(1))]
+
+
 def test_the_live_leaderboard_ignores_private_pairs_and_takes_replaced_scores_back(spark, inbox, out_dir):
     pairs = frame(spark, "sentence_pairs", [pair(number, "test", "a", "b", 1.0) for number in (1, 2)])
     (_, private), (_, public) = rows_of(assign_boards(pairs), "board", "pair_no")
