@@ -10,7 +10,7 @@ from pairsim.functions.columns import ColumnOrName, quoted
 from pairsim.session import shuffle_width
 
 SAMPLE_SHARE = 0.01
-MIN_SAMPLED_ROWS = 20
+MIN_SAMPLED_ROWS = 5
 MAX_HOT_KEYS = 1000
 SALTS_PER_TASK = 4
 

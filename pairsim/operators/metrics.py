@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsim.defaults import BATCH_SIZE
@@ -15,6 +15,8 @@ from pairsim.operators.ordering import Order, with_row_index
 # A quantile's rank is off by at most one part in this many rows.
 QUANTILE_ACCURACY = 2_000
 
+MAX_BROADCAST_GROUPS = 1_000_000
+
 # What `moments` keeps of the prediction (x) and of the label (y).
 SIDE_STATISTICS = {"mean": F.avg, "variance": partial(precise, F.var_pop), "low": F.min, "high": F.max}
 
@@ -73,22 +75,26 @@ def _merged_correlation(covariance: Column, x_variance: Column, y_variance: Colu
 
 
 def merge_moments(parts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """`n`, `l1` and `pearson` of each group from the `moments` of its large parts, without their rows."""
-    n, group = F.col("n"), Window.partitionBy(*by)
-    gaps = {
-        f"{side}_gap": F.col(f"{side}_mean") - F.sum(n * F.col(f"{side}_mean")).over(group) / F.sum(n).over(group)
-        for side in "xy"
-    }
+    """`n`, `l1` and `pearson` of each group from the `moments` of its large parts, without their rows.
+
+    The groups' means are sent to the parts, so one group may have any number of them.
+    """
+    parts = parts.where("n > 0").withColumn("_group", F.struct(*by))
+    centres = parts.groupBy("_group").agg(
+        F.expr("sum(n * x_mean) / sum(n) AS x_centre"), F.expr("sum(n * y_mean) / sum(n) AS y_centre")
+    )
+    if centres.count() <= MAX_BROADCAST_GROUPS:
+        centres = F.broadcast(centres)
     merged = _merged_correlation(
         F.expr("sum(n * (covariance + x_gap * y_gap))"),
         F.expr("sum(n * (x_variance + x_gap * x_gap))"),
         F.expr("sum(n * (y_variance + y_gap * y_gap))"),
     )
     return (
-        parts.where(n > 0)
-        .withColumns(gaps)
+        parts.join(centres, "_group")
+        .selectExpr("*", "x_mean - x_centre AS x_gap", "y_mean - y_centre AS y_gap")
         .groupBy(*by)
-        .agg(F.sum(n).alias("n"), F.expr("sum(n * l1) / sum(n) AS l1"), merged.alias("pearson"))
+        .agg(F.sum("n").alias("n"), F.expr("sum(n * l1) / sum(n) AS l1"), merged.alias("pearson"))
     )
 
 

@@ -16,9 +16,9 @@ from pairsim.functions.columns import ColumnOrName, column, quoted
 from pairsim.functions.numbers import div
 from pairsim.session import shuffle_width
 
-# A block spans 16,384 sequence numbers, and a section about a million blocks.
-BLOCK_BITS = 14
-SECTION_BITS = 34
+# A block spans 1,024 sequence numbers, and a section about four million blocks.
+BLOCK_BITS = 10
+SECTION_BITS = 32
 
 HASH_BLOCKS_PER_TASK = 32
 BANDS_PER_DOUBLING = 1024
@@ -34,7 +34,7 @@ class Order:
 
 def sequence_order(number: str, after: Sequence[str] = ()) -> Order:
     """Ascending by a few coarse columns, such as an epoch or a file name, then by a unique integer."""
-    return Order([F.struct(*after, F.shiftright(number, SECTION_BITS)), sequence_block(number)], [number])
+    return Order([F.struct(*after, F.shiftright(number, SECTION_BITS)), F.shiftright(number, BLOCK_BITS)], [number])
 
 
 def value_order(value: str, number: str) -> Order:
@@ -53,10 +53,6 @@ def digest_order(spark: SparkSession, digest: Column, ties: Sequence[str]) -> Or
     return Order([F.substring(digest, 1, math.ceil(_hash_bits(spark) / 4))], [digest, *ties])
 
 
-def sequence_block(number: ColumnOrName) -> Column:
-    return F.shiftright(number, BLOCK_BITS)
-
-
 def _hash_bits(spark: SparkSession) -> int:
     return math.ceil(math.log2(shuffle_width(spark) * HASH_BLOCKS_PER_TASK))
 
@@ -77,7 +73,7 @@ def _accumulate(
     earlier = block.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     within = {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in names}
     if not blocks:
-        # The rows here are the tallies of the coarsest blocks, such as one per 17 billion sequence numbers.
+        # The rows here are the tallies of the coarsest blocks, such as one per four billion sequence numbers.
         return rows.withColumns({**within, "_total": F.sum(names[0]).over(block)})
     tallies = rows.groupBy(*place).agg(*[F.sum(name).alias(name) for name in names])
     starts = _accumulate(tallies, names, group, blocks[:-1], blocks[-1:])

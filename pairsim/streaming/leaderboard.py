@@ -17,7 +17,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pairsim.functions.numbers import finite, round_score
 from pairsim.operators.leaderboard import board_labels
 from pairsim.operators.metrics import MOMENTS_SCHEMA, best_first, merge_moments, moments
-from pairsim.operators.ordering import sequence_block
 from pairsim.operators.predictions import KEY, VERSION
 from pairsim.sources.commits import TableCommits
 from pairsim.sources.keyed_table import KeyedTable
@@ -25,6 +24,9 @@ from pairsim.streaming.base import StreamJob, thin
 
 BLOCK = ["model", "block"]
 
+# A block spans 4,096 pair numbers, which bounds its state at 160 KB.
+BLOCK_BITS = 12
+
 # One pair's entry in a block's state. Sorting entries puts a pair's newest one last.
 ENTRY = np.dtype(
     [("pair_no", "<i8"), ("scored_at", "<i8"), ("prediction_no", "<i8"), ("prediction", "<f8"), ("label", "<f8")]
@@ -60,9 +62,10 @@ class LiveLeaderboard(StreamJob):
         # The public half is drawn once, so that a restart scores the same pairs.
         if not self.labels.finished():
             self.labels.append(board_labels(self.pairs).where(F.col("board") == "public").drop("board"))
-        entries = thin(arrivals.join(self.labels.read(), "pair_no"), KEY, VERSION).withColumns(
+        public = thin(arrivals, KEY, VERSION).join(self.labels.read(), "pair_no")
+        entries = public.withColumns(
             {
-                "block": sequence_block("pair_no"),
+                "block": F.shiftright("pair_no", BLOCK_BITS),
                 "scored_at": F.unix_micros("scored_at"),
                 "prediction": round_score(finite("prediction")),
             }
