@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+class TooLarge(ValueError):
+    """A table is over the size up to which it may be held in one place."""
+
+
 def require_columns(df: DataFrame, names: Iterable[str]) -> None:
     missing = [name for name in names if name not in df.columns]
     if missing:
@@ -29,5 +33,5 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Fetch a table that is part of a model's definition. One that is too large is refused, never cut."""
     table = df.limit(max_rows + 1).toArrow()
     if table.num_rows > max_rows:
-        raise ValueError(f"{what} has more than {max_rows:,} rows")
+        raise TooLarge(f"{what} has more than {max_rows:,} rows")
     return table

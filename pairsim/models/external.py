@@ -28,13 +28,17 @@ class BatchScorer:
     max_length: int = MAX_LENGTH
 
     def transform(self, dataset: DataFrame) -> DataFrame:
-        special = self.tokenizer.special
-        token_ids = self.tokenizer.encode(F.concat_ws(SEP, *TEXT_COLUMNS))
-        predict = predict_batch_udf(self.load, return_type=DoubleType(), batch_size=self.batch_size,
-                                    input_tensor_shapes=[[self.max_length]] * 2)
+        special, shapes = self.tokenizer.special, [[self.max_length]] * 2
+        predict = predict_batch_udf(
+            self.load, return_type=DoubleType(), batch_size=self.batch_size, input_tensor_shapes=shapes
+        )
         score = predict(padded("_ids", self.max_length, special.pad), attention_mask("_ids", self.max_length))
-        encoded = dataset.withColumn("_ids", framed(token_ids, self.max_length, special.cls, special.sep))
-        return encoded.withColumn("prediction", F.when(is_complete(), score)).drop("_ids")
+        return (
+            self.tokenizer.with_tokens(dataset, {"_ids": F.concat_ws(SEP, *TEXT_COLUMNS)})
+            .withColumn("_ids", framed("_ids", self.max_length, special.cls, special.sep))
+            .withColumn("prediction", F.when(is_complete(), score))
+            .drop("_ids")
+        )
 
 
 def onnx_model(path: str) -> Callable[[], Predict]:

@@ -72,18 +72,23 @@ class Fit:
 
 
 def _convex_step(gram: np.ndarray, pull: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The least-squares step that keeps the weights convex, found by shifting weight between two at a time."""
-    step = np.zeros_like(weights)
-    for _ in range(200 * len(weights)):
-        slope = gram @ step - pull
-        giver, taker = np.argmax(np.where(weights + step > 0, slope, -np.inf)), np.argmin(slope)
-        curvature = gram[giver, giver] + gram[taker, taker] - 2 * gram[giver, taker]
-        if curvature <= 0:
+    """The least-squares step that keeps the weights at least 0 and their sum at 1, by the active-set method."""
+    target, free = weights.copy(), np.ones(len(weights), bool)
+    for _ in range(10 * len(weights)):
+        # The moves that touch only free weights and keep their sum.
+        moves = (np.eye(len(weights))[free] - np.eye(len(weights))[free.argmax()]).T
+        slope = gram @ (target - weights) - pull
+        move = moves @ np.linalg.lstsq(moves.T @ gram @ moves, -moves.T @ slope, rcond=None)[0]
+        room = np.divide(target, -move, out=np.full(len(move), np.inf), where=move < 0)
+        target = np.maximum(target + min(room.min(), 1) * move, 0)
+        if room.min() < 1:
+            free[room.argmin()] = False
+            continue
+        steepest = np.argmin(gram @ (target - weights) - pull)
+        if free[steepest]:
             break
-        shift = min((slope[giver] - slope[taker]) / curvature, weights[giver] + step[giver])
-        step[giver] = max(step[giver] - shift, -weights[giver])
-        step[taker] += shift
-    return step
+        free[steepest] = True
+    return target - weights
 
 
 class _Search:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pairsim.arrays import from_matrix, to_matrix, to_ragged
 from pairsim.defaults import MAX_LENGTH, TEXT_COLUMNS
 from pairsim.functions.sequences import framed
-from pairsim.guards import collect_bounded
+from pairsim.guards import TooLarge, collect_bounded
 from pairsim.models.base import ColumnScorer
 from pairsim.operators.pairs import is_complete
 from pairsim.operators.tokenizers import MAX_VOCABULARY, WordPieces
@@ -49,7 +49,7 @@ class Network(ColumnScorer):
         self, spark: SparkSession, vocabulary: Mapping[str, int], weights: Weights, max_length: int = MAX_LENGTH
     ):
         if sum(array.size for array in weights.values()) > MAX_WEIGHTS:
-            raise ValueError(f"the network has more than {MAX_WEIGHTS:,} weights")
+            raise TooLarge(f"the network has more than {MAX_WEIGHTS:,} weights")
         self.spark = spark
         self.vocabulary = dict(vocabulary)
         self.weights = weights

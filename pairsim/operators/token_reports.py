@@ -10,12 +10,13 @@ from pairsim.functions.sequences import FRAME_TOKENS
 from pairsim.operators.metrics import quantiles
 from pairsim.operators.pairs import complete
 from pairsim.operators.selection import for_each
-from pairsim.operators.tokenizers import MAX_UNIT_LENGTH, Tokenizer, WordPieces
+from pairsim.operators.tokenizers import MAX_UNIT_LENGTH, SubwordTokenizer, Tokenizer
 
 
 def _token_counts(pairs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    first, second = (F.array_size(tokenizer.encode(name)) for name in TEXT_COLUMNS)
-    return complete(pairs).select("split", first.alias("first"), second.alias("second"))
+    sides = dict(zip(("first", "second"), TEXT_COLUMNS))
+    encoded = tokenizer.with_tokens(complete(pairs), sides)
+    return encoded.select("split", *[F.array_size(side).alias(side) for side in sides])
 
 
 def truncation_report(
@@ -47,9 +48,9 @@ def length_quantiles(
     return quantiles(lengths, "n_tokens", percents, ["split"], also=[F.max("n_tokens").alias("longest")])
 
 
-def unknown_words(pairs: DataFrame, tokenizer: WordPieces) -> DataFrame:
+def unknown_words(pairs: DataFrame, tokenizer: SubwordTokenizer) -> DataFrame:
     """Each unit of text that the vocabulary cannot represent, with how often and in how many pairs."""
-    units = pairs.select(tokenizer.unknown_units(F.concat_ws(" ", *TEXT_COLUMNS)).alias("units"))
+    units = tokenizer.with_unknown_units(pairs, {"units": F.concat_ws(" ", *TEXT_COLUMNS)})
     # Counting a pair's distinct units on the spot spares a distinct count over (unit, pair).
     counted = F.create_map(F.lit("occurrence"), "units", F.lit("pair"), F.array_distinct("units"))
     return (

@@ -1,4 +1,4 @@
-"""Turning text into token ids. Every tokenizer is a column expression, so encoding needs no shuffle."""
+"""Turning text into token ids."""
 
 import json
 import re
@@ -6,6 +6,7 @@ import string
 import sys
 import unicodedata
 import zlib
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, lru_cache
@@ -20,11 +21,12 @@ from pyspark.sql import functions as F
 from pairsim.defaults import CLS, PAD, SEP, TEXT_COLUMNS, UNK
 from pairsim.functions.columns import ColumnOrName
 from pairsim.functions.text import words
-from pairsim.guards import collect_bounded
+from pairsim.guards import TooLarge, collect_bounded
 
 # A vocabulary is sent to every worker. The largest multilingual ones hold about a million tokens.
 MAX_VOCABULARY = 2_000_000
 
+SPECIAL_TOKENS = (CLS, PAD, SEP, UNK)
 MAX_UNIT_LENGTH = 100
 CONTINUATION = "##"
 CACHED_WORDS = 2**18
@@ -40,29 +42,56 @@ class SpecialIds:
     sep: int
     unk: int | None
 
+    @staticmethod
+    def find(ids: Mapping[str, int]) -> "SpecialIds":
+        missing = [token for token in SPECIAL_TOKENS if token not in ids]
+        if missing:
+            raise ValueError(f"the vocabulary lacks the special tokens {missing}")
+        return SpecialIds(*(ids[token] for token in SPECIAL_TOKENS))
+
 
 class Tokenizer(Protocol):
     special: SpecialIds
 
+    def with_tokens(self, df: DataFrame, texts: Mapping[str, ColumnOrName]) -> DataFrame:
+        """Add, for each `name: text`, all its token ids, without start, end or padding; null for null."""
+
+
+class SubwordTokenizer(Tokenizer, Protocol):
+    def with_unknown_units(self, df: DataFrame, texts: Mapping[str, ColumnOrName]) -> DataFrame:
+        """Add, for each `name: text`, the units that become the unknown token. A literal [UNK] is not one."""
+
+
+class ColumnTokenizer(ABC):
+    """A tokenizer that is a column expression, and so needs no shuffle."""
+
+    @abstractmethod
     def encode(self, text: ColumnOrName) -> Column:
-        """All token ids of the text, without start, end or padding; null for null."""
+        """The token ids of one text."""
+
+    def with_tokens(self, df: DataFrame, texts: Mapping[str, ColumnOrName]) -> DataFrame:
+        return df.withColumns({name: self.encode(text) for name, text in texts.items()})
 
 
 def tokenize(df: DataFrame, tokenizer: Tokenizer, text: ColumnOrName = "text") -> DataFrame:
-    return df.withColumn("token_ids", tokenizer.encode(text))
+    """Add `token_ids`."""
+    return tokenizer.with_tokens(df, {"token_ids": text})
 
 
 def count_token(token_ids: ColumnOrName, token_id: int) -> Column:
     return F.array_size(token_ids) - F.array_size(F.array_remove(token_ids, token_id))
 
 
+def unit_pattern(punctuation: str) -> str:
+    """Matches a special token, a run of letters, or one character of the class `punctuation`."""
+    return "|".join([*map(re.escape, SPECIAL_TOKENS), f"[^{WHITE_SPACE}{punctuation}]+", f"[{punctuation}]"])
+
+
 @cache
-def _unit_pattern() -> re.Pattern:
-    """Matches a special token, a run of letters, or one punctuation character."""
+def _python_unit_pattern() -> re.Pattern:
+    """Punctuation is Unicode's category P, which Python's `re` has no name for, and the ASCII symbols."""
     marks = (chr(code) for code in range(sys.maxunicode + 1) if unicodedata.category(chr(code))[0] == "P")
-    punctuation = re.escape("".join(marks) + string.punctuation)
-    special = "|".join(map(re.escape, (CLS, PAD, SEP, UNK)))
-    return re.compile(f"{special}|[^{WHITE_SPACE}{punctuation}]+|[{punctuation}]")
+    return re.compile(unit_pattern(re.escape("".join(marks) + string.punctuation)))
 
 
 def _cut(unit: str, ids: Mapping[str, int]) -> list[int]:
@@ -87,7 +116,7 @@ def _map_words(texts: pa.Array, expand: Callable[[str], list], item_type: pa.Dat
     return pa.ListArray.from_arrays(offsets, per_word.values, mask=texts.is_null())
 
 
-class WordPieces:
+class WordPieces(ColumnTokenizer):
     """Greedy longest-match subword tokenizer over a supplied vocabulary.
 
     Literal special tokens stay whole. Other text is split into units at white space and around punctuation.
@@ -96,11 +125,8 @@ class WordPieces:
 
     def __init__(self, spark: SparkSession, ids: Mapping[str, int]):
         if len(ids) > MAX_VOCABULARY:
-            raise ValueError(f"the vocabulary has more than {MAX_VOCABULARY:,} tokens")
-        missing = [token for token in (CLS, PAD, SEP, UNK) if token not in ids]
-        if missing:
-            raise ValueError(f"the vocabulary lacks the special tokens {missing}")
-        self.special = SpecialIds(ids[CLS], ids[PAD], ids[SEP], ids[UNK])
+            raise TooLarge(f"the vocabulary has more than {MAX_VOCABULARY:,} tokens")
+        self.special = SpecialIds.find(ids)
         self._ids = spark.sparkContext.broadcast(dict(ids))
 
     @classmethod
@@ -112,12 +138,14 @@ class WordPieces:
         unknown = [self.special.unk]
         return self._map_units(text, lambda unit, ids: _cut(unit, ids) or unknown, "bigint", pa.int64())
 
-    def unknown_units(self, text: ColumnOrName) -> Column:
-        """The units that `encode` turns into the unknown token. A literal [UNK] is not one of them."""
+    def with_unknown_units(self, df: DataFrame, texts: Mapping[str, ColumnOrName]) -> DataFrame:
+        return df.withColumns({name: self._unknown_units(text) for name, text in texts.items()})
+
+    def _unknown_units(self, text: ColumnOrName) -> Column:
         return self._map_units(text, lambda unit, ids: [] if _cut(unit, ids) else [unit], "string", pa.utf8())
 
-    def _map_units(self, text: ColumnOrName, convert: Callable, sql_type: str, item_type: pa.DataType):
-        vocabulary, pattern = self._ids, _unit_pattern()
+    def _map_units(self, text: ColumnOrName, convert: Callable, sql_type: str, item_type: pa.DataType) -> Column:
+        vocabulary, pattern = self._ids, _python_unit_pattern()
 
         @F.arrow_udf(f"array<{sql_type}>")
         def word_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -133,7 +161,7 @@ class WordPieces:
         return word_pieces(text)
 
 
-class WholeWords:
+class WholeWords(ColumnTokenizer):
     """A small vocabulary of whole words, with ids after the four special tokens. It runs in the JVM."""
 
     MAX_WORDS = 100_000
@@ -175,16 +203,16 @@ class WholeWords:
     @classmethod
     def _check_size(cls, size: int) -> None:
         if size > cls.MAX_WORDS:
-            raise ValueError(f"use WordPieces for more than {cls.MAX_WORDS:,} words")
+            raise TooLarge(f"use WordPieces for more than {cls.MAX_WORDS:,} words")
 
 
-class PretrainedTokenizer:
+class PretrainedTokenizer(ColumnTokenizer):
     """A model's own `tokenizer.json`, run by the optional `tokenizers` package."""
 
-    def __init__(self, spark: SparkSession, definition: str, special: Sequence[str] = (CLS, PAD, SEP, UNK)):
+    def __init__(self, spark: SparkSession, definition: str, special: Sequence[str] = SPECIAL_TOKENS):
         loaded = _load_pretrained(definition)
         if loaded.get_vocab_size() > MAX_VOCABULARY:
-            raise ValueError(f"the vocabulary has more than {MAX_VOCABULARY:,} tokens")
+            raise TooLarge(f"the vocabulary has more than {MAX_VOCABULARY:,} tokens")
         self.special = SpecialIds(*map(loaded.token_to_id, special))
         if None in (self.special.cls, self.special.pad, self.special.sep):
             raise ValueError(f"the tokenizer lacks one of the special tokens {list(special[:3])}")

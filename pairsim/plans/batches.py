@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pairsim.jobs.examples import store_training_batches
 from pairsim.operators import batching
 from pairsim.operators.pairs import held_out, in_splits
-from pairsim.operators.tokenizers import WordPieces
+from pairsim.operators.vocabulary import subword_tokenizer
 from pairsim.sources.scratch import output_folder
 from pairsim.sources.tables import read_table
 
@@ -25,12 +25,12 @@ def shuffle_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
 def shuffled_train_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store two epochs of shuffled, stacked mini-batches, ready for a trainer."""
     pairs = read_table(spark, data_dir, "sentence_pairs", spread=True)
-    tokenizer = WordPieces.from_table(read_table(spark, data_dir, "wordpieces"))
+    tokenizer = subword_tokenizer(read_table(spark, data_dir, "wordpieces"))
     return store_training_batches(pairs, tokenizer, output_folder(spark, out_dir), epochs=2)
 
 
 def collate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the dev, test and predict examples into the ordered mini-batches that a model consumes."""
     pairs = held_out(read_table(spark, data_dir, "sentence_pairs", spread=True))
-    tokenizer = WordPieces.from_table(read_table(spark, data_dir, "wordpieces"))
+    tokenizer = subword_tokenizer(read_table(spark, data_dir, "wordpieces"))
     return batching.evaluation_batches(pairs, tokenizer).drop("n")

@@ -7,14 +7,15 @@ from pairsim.jobs.examples import store_examples
 from pairsim.operators import token_reports
 from pairsim.operators.examples import encode_pairs, join_text, pad_tokens
 from pairsim.operators.pairs import complete, in_splits
-from pairsim.operators.tokenizers import WholeWords, WordPieces, count_token, tokenize
+from pairsim.operators.tokenizers import SubwordTokenizer, WholeWords, count_token, tokenize
+from pairsim.operators.vocabulary import subword_tokenizer
 from pairsim.sources.scratch import output_folder
 from pairsim.sources.tables import read_table
 
 
-def _pairs_and_tokenizer(spark: SparkSession, data_dir: str) -> tuple[DataFrame, WordPieces]:
+def _pairs_and_tokenizer(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SubwordTokenizer]:
     pairs = read_table(spark, data_dir, "sentence_pairs", spread=True)
-    return pairs, WordPieces.from_table(read_table(spark, data_dir, "wordpieces"))
+    return pairs, subword_tokenizer(read_table(spark, data_dir, "wordpieces"))
 
 
 def tokenize_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,5 +55,5 @@ def unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_examples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the pairs as fixed-length model examples, labelled where they have a label."""
     pairs = read_table(spark, data_dir, "sentence_pairs", as_stored=True)
-    tokenizer = WordPieces.from_table(read_table(spark, data_dir, "wordpieces"))
+    tokenizer = subword_tokenizer(read_table(spark, data_dir, "wordpieces"))
     return store_examples(pairs, tokenizer, output_folder(spark, out_dir))

@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -20,7 +22,14 @@ _changing_settings = threading.RLock()
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Without `master`, spark-submit decides."""
     builder = SparkSession.builder.appName("pairsim").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_SETTING, None) is None:
+        spark.conf.set(SHUFFLE_SETTING, cores(spark))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def cores(spark: SparkSession) -> int:
@@ -31,7 +40,7 @@ def cores(spark: SparkSession) -> int:
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a shuffle can feed. Salts and hash blocks are sized by it."""
     partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return max(int(partitions or spark.conf.get("spark.sql.shuffle.partitions")), cores(spark))
+    return max(int(partitions or spark.conf.get(SHUFFLE_SETTING)), cores(spark))
 
 
 @contextmanager

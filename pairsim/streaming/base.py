@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pairsim.session import cores, shuffle_width, temporary_settings
+from pairsim.session import SHUFFLE_SETTING, cores, shuffle_width, temporary_settings
 from pairsim.sources import files
 from pairsim.sources.scratch import scratch_folder, temporary_scratch
 from pairsim.sources.tables import SCHEMAS
@@ -60,7 +60,7 @@ class StreamJob(ABC):
             .parquet(inbox, recursiveFileLookup=True)
         )
         writer = self.writer(arrivals).option("checkpointLocation", f"{self.out_dir}/checkpoint")
-        width = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        width = {SHUFFLE_SETTING: str(self.state_partitions)} if self.state_partitions else {}
         with temporary_settings(self.spark, STATE_SETTINGS), temporary_settings(self.spark, width, keep_chosen=False):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 

@@ -111,3 +111,12 @@ def test_equal_members_tie_by_name_and_a_harmful_one_gets_no_weight(spark):
     judged = spark.createDataFrame(rows, ["split", "label", "scores"])
     assert rows_of(greedy_ensemble(judged, ["a", "b", "c"], rounds=2)) == [(1, "a", 1.0, None), (2, "a", 1.0, None)]
     assert rows_of(fit_ensemble_weights(judged, ["a", "b", "c"]))[2] == ("c", 0.0, 5, pytest.approx(1.0), None)
+
+
+def test_weights_are_found_when_there_are_hardly_more_pairs_than_members(spark):
+    random = np.random.default_rng(8)
+    scores = 3 + random.normal(size=(7, 1)) + 0.1 * random.normal(size=(7, 6))
+    truth = np.array([0.5, 0, 0.3, 0, 0.05, 0.15])
+    rows = [("dev", float(row @ truth), row.tolist()) for row in scores]
+    result = fit_ensemble_weights(spark.createDataFrame(rows, ["split", "label", "scores"]), list("abcdef"))
+    assert [row.weight for row in result.collect()] == pytest.approx(truth, abs=1e-6)

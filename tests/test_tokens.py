@@ -7,10 +7,10 @@ from pairsim.jobs.examples import store_examples
 from pairsim.operators import tokenizers
 from pairsim.operators.examples import drop_columns, extract_targets, join_text, prepare_examples
 from pairsim.operators.tokenizers import PretrainedTokenizer, WholeWords, WordPieces
-from pairsim.plans.tokens import token_length_quantiles, tokenize_pairs
+from pairsim.plans import tokens, tokens_sql
 from pairsim.sources.tables import read_table
 from tests.odd_tables import TEXTS, TOKENS
-from tests.support import NAN, frame, load, pair, rows_of
+from tests.support import NAN, assert_same_rows, frame, load, pair, rows_of, run_sql
 
 IDS = {token: index for index, token in enumerate(TOKENS)}
 
@@ -66,6 +66,22 @@ def test_unfit_vocabularies_are_refused(spark, tiny_dir, monkeypatch):
         WordPieces.from_table(read_table(spark, tiny_dir, "wordpieces"))
 
 
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("tokenize_pairs", "small_dir"),
+        ("prepare_examples", "odd_dir"),
+        ("truncation_report", "odd_dir"),
+        ("unknown_words", "odd_dir"),
+    ],
+)
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_results(spark, request, monkeypatch, name, tables):
+    monkeypatch.setattr(tokenizers, "MAX_VOCABULARY", 10)
+    data_dir = request.getfixturevalue(tables)
+    expected = run_sql(getattr(tokens_sql, name.upper()), data_dir)
+    assert_same_rows(getattr(tokens, name)(spark, data_dir).toArrow(), expected)
+
+
 def test_missing_columns_and_null_text_are_errors(spark):
     pairs = frame(spark, "sentence_pairs", [pair(0, "train", "a", None)])
     with pytest.raises(ValueError, match="missing columns"):
@@ -93,9 +109,9 @@ def test_stored_examples_may_be_unlabelled_and_set_null_sentences_aside(spark, o
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 def test_length_quantiles_lie_at_their_ranks(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    lengths = tokenize_pairs(spark, data_dir).join(read_table(spark, data_dir, "sentence_pairs"), "pair_no")
+    lengths = tokens.tokenize_pairs(spark, data_dir).join(read_table(spark, data_dir, "sentence_pairs"), "pair_no")
     lengths = lengths.selectExpr("split", "n_tokens + 2 AS length").toPandas().groupby("split").length
-    rows = token_length_quantiles(spark, data_dir).collect()
+    rows = tokens.token_length_quantiles(spark, data_dir).collect()
     assert len(rows) == 16
     for row in rows:
         values = lengths.get_group(row.split).to_numpy()
