@@ -9,6 +9,7 @@ from pairsim.defaults import TEXT_COLUMNS
 from pairsim.guards import require_positive
 from pairsim.models.store import load_scorer
 from pairsim.operators.ordering import with_row_index
+from pairsim.operators.pairs import in_splits
 from pairsim.operators.pooling import pooled_cosines, sentence_vectors
 from pairsim.operators.scoring import Scorer, score_pairs
 from pairsim.operators.submission import (
@@ -20,7 +21,7 @@ from pairsim.operators.submission import (
 )
 from pairsim.sources import files
 from pairsim.sources.commits import Commits, TableCommits
-from pairsim.sources.csv_records import file_order, read_records
+from pairsim.sources.csv_records import FILE, file_order, read_records
 from pairsim.sources.pair_files import TEMPLATE_COLUMNS, parse_pairs, parse_template
 from pairsim.sources.scratch import materialize
 from pairsim.sources.sinks import write_table
@@ -42,21 +43,22 @@ def inference_job(
     With `template_columns=None`, all of the template's columns pass through.
     """
     scorer = load_scorer(spark, scorer) if isinstance(scorer, str) else scorer
-    records = materialize(read_records(spark, {"predict": predict_path, "template": template_path}), "records")
+    records = read_records(spark, {"predict": predict_path, "template": template_path})
     template = parse_template(records.where(F.col("split") == "template"), template_columns)
-    pairs = parse_pairs(records.where(F.col("split") == "predict"))
+    pairs = round_scores(score_pairs(parse_pairs(records.where(F.col("split") == "predict")), scorer))
 
-    scored = round_scores(score_pairs(with_row_index(pairs, file_order(), by=["split"]), scorer))
+    # Pairs are scored before they are numbered, so their text is never shuffled.
     target = F.when(F.isnull("fault"), F.col("target")).alias("target")
-    filled = fill_submission(template, scored.select("row_idx", target))
-    write_table(pairs.where(F.isnotnull("fault")), f"{out_dir}/quarantine")
+    scored = materialize(pairs.select(*FILE, "record_no", "fault", "record", target), "scored")
+    filled = fill_submission(template, with_row_index(scored, file_order(), by=["split"]).select("row_idx", "target"))
+    write_table(scored.where(F.isnotnull("fault")).drop("target"), f"{out_dir}/quarantine")
     write_submission(filled, f"{out_dir}/submission", filled.drop("row_idx").columns, single_file=single_file)
     return filled
 
 
 def submit_pairs(pairs: DataFrame, template: DataFrame, scorer: Scorer, out_dir: str) -> DataFrame:
     """Score the loaded predict pairs, fill the template table by position, and write `out_dir/submission`."""
-    scored = round_scores(score_pairs(number_predict_pairs(pairs), scorer))
+    scored = number_predict_pairs(round_scores(score_pairs(in_splits(pairs, "predict"), scorer)))
     filled = fill_submission(number_slots(template), scored.select("row_idx", "pair_no", "target"))
     write_submission(filled, f"{out_dir}/submission")
     return filled

@@ -20,6 +20,9 @@ from pairsim.sources.scratch import materialize
 
 SUGGESTIONS = 5
 
+# Unit vectors this close in each of 16 dimensions have a cosine above 0.99999.
+SPOT_WIDTH = 0.001
+
 MIN_CELL_ROWS = 256
 MAX_CELLS = 2**17
 CALIBRATION_ROWS = 256
@@ -75,9 +78,9 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
     return top_k(matches, ["id"], [F.desc("cosine"), "neighbour"], k)
 
 
-def _sample(points: DataFrame, n_points: int, size: int, seed: int, purpose: str) -> pa.Table:
+def _sample(points: DataFrame, n_points: int, size: int, seed: int) -> pa.Table:
     """At most `size` random points. Thinning first keeps the sort small."""
-    lot = Draws(seed, ["id"]).fraction(purpose)
+    lot = Draws(seed, ["id"]).fraction("sample")
     thinned = points.where(lot < (2 * size + 50) / n_points)
     return thinned.orderBy(lot).limit(size).select("id", "vector").toArrow()
 
@@ -149,15 +152,17 @@ def nearest_neighbours(
     width = shuffle_width(vectors.sparkSession)
     unit = unit_vector("vector").cast("array<float>").alias("vector")
     points = materialize(vectors.where(has_direction("vector")).select("id", unit), "points")
-    # Equal vectors tie, so k + 1 of them can stand for all; every copy still gets its own suggestions.
-    candidates = materialize(top_k(points, ["vector"], ["id"], k + 1), "candidates")
+    # Vectors at one spot tie, and no choice of centres could part them. So k + 1 of them stand for all as
+    # candidates, while every one still gets its own suggestions.
+    spots = points.withColumn("spot", F.transform("vector", lambda x: F.rint(x / SPOT_WIDTH).cast("short")))
+    candidates = materialize(top_k(spots, ["spot"], ["id"], k + 1).drop("spot"), "candidates")
     distinct = candidates.where(F.col("place") == 1)
     n_distinct = distinct.count()
     n_cells = min(n_distinct // MIN_CELL_ROWS, math.isqrt(n_distinct) // 2, MAX_CELLS)
 
     cells = F.array(F.lit(0))
     if n_cells > 1:
-        sample = _sample(distinct, n_distinct, n_cells + CALIBRATION_ROWS, seed, "sample")
+        sample = _sample(distinct, n_distinct, n_cells + CALIBRATION_ROWS, seed)
         centres = to_matrix(sample["vector"][:n_cells])
         cells = _nearest_cells(points, centres, _probes_needed(candidates, sample[n_cells:], centres, k, recall))
     flagged = points.repartition(width, "id").join(candidates.select("id", "place"), "id", "left")

@@ -79,7 +79,7 @@ def tune_scorer(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def fold_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train five scorers on overlapping folds: held-out scores for train, and an ensemble for the rest."""
-    return experiments.fold_ensemble(read_table(spark, data_dir, "sentence_pairs"), output_folder(spark, out_dir))
+    return experiments.fold_ensemble(_pairs(spark, data_dir), output_folder(spark, out_dir))
 
 
 def fit_pooled_head(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

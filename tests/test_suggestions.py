@@ -3,6 +3,7 @@ import pyarrow as pa
 import pytest
 
 from pairsim.arrays import from_matrix, to_matrix
+from pairsim.operators import suggestions
 from pairsim.operators.suggestions import nearest_neighbours
 from pairsim.plans.vectors import suggest_from_pooled_vectors
 from pairsim.plans.vectors_sql import MEAN_POOL
@@ -49,3 +50,13 @@ def test_floods_of_equal_and_nearly_equal_vectors_are_tiled_without_losing_anyon
     vectors[:1500] = vectors[0]
     vectors[1500:2500] = vectors[1500] + 0.05 * random.normal(size=(1000, 16))
     assert _search(spark, vectors, tile_rows=200) == _search(spark, vectors) >= 0.9
+
+
+def test_a_flood_of_vectors_that_differ_only_by_noise_does_not_deepen_the_search(spark, monkeypatch):
+    depths, route = [], suggestions._nearest_cells
+    monkeypatch.setattr(suggestions, "_nearest_cells", lambda *args: depths.append(args[-1]) or route(*args))
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(7000, 16))
+    vectors[1000:] = vectors[0] + 1e-6 * vectors[1000:]
+    assert _search(spark, vectors) >= 0.95
+    assert depths[0] <= 3
