@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -15,3 +15,11 @@ def column(value: ColumnOrName) -> Column:
 def quoted(names: Iterable[str]) -> list[str]:
     """Column names in backticks, so that one with a dot, as from a CSV header, is not read as a path."""
     return ["`" + name.replace("`", "``") + "`" for name in names]
+
+
+def unused_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of `frames` has, in any letter case."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
