@@ -1,0 +1,30 @@
+"""A Bloom filter kept as a table, to thin out rows before they are shuffled for a join."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The filter never has more rows of two longs than this, whatever it holds, so it can always be broadcast.
+# It lets through about 1% of the strangers when it holds 10 million keys.
+SIEVE_WORDS = 2**21
+
+
+def _word(hashed: Column) -> Column:
+    return F.pmod(hashed, F.lit(SIEVE_WORDS))
+
+
+def _bits(hashed: Column) -> Column:
+    one = F.lit(1).cast("long")
+    first, second, third = (
+        F.call_function("shiftleft", one, F.shiftright(hashed, shift).bitwiseAND(63).cast("int"))
+        for shift in (32, 38, 44)
+    )
+    return first.bitwiseOR(second).bitwiseOR(third)
+
+
+def with_may_match(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """Add `may_match`: true if `listed` has the row's `key`, rarely true if not, and false for a null key."""
+    hashed = F.xxhash64(key)
+    sieve = listed.groupBy(_word(hashed).alias("sieve_word")).agg(F.bit_or(_bits(hashed)).alias("sieve_bits"))
+    passes = F.isnotnull(key) & F.col("sieve_bits").bitwiseAND(_bits(hashed)).eqNullSafe(_bits(hashed))
+    probed = rows.join(F.broadcast(sieve), _word(hashed) == F.col("sieve_word"), "left")
+    return probed.select(*rows.columns, passes.alias("may_match"))
