@@ -134,6 +134,10 @@ class PieceModel:
         pairs = {ord(left) << 21 | ord(right) for piece in self.ids for left, right in pairwise(piece)}
         return pa.array(pairs, pa.int64())
 
+    @cached_property
+    def _alphabet(self) -> list[int]:
+        return [ord(piece) for piece in self.ids if len(piece) == 1]
+
     @cached_property
     def _encoded(self) -> Memo:
         return Memo(self._encode_word)
@@ -159,6 +163,10 @@ class PieceModel:
         joined = pc.is_in(points[:-1].astype(np.int64) << 21 | points[1:], self._joinable)
         cut = np.ones(len(points) + 1, bool)
         cut[1:-1] = ~joined.to_numpy(zero_copy_only=False)
+        if not self.byte_ids:
+            # A run of unknown characters is one piece.
+            known = np.isin(points, self._alphabet)
+            cut[1:-1] &= known[:-1] | known[1:]
         cut[offsets] = True
         return encode_words(cut_into_words(points, offsets, cut), self._encoded.__getitem__)
 
