@@ -82,16 +82,25 @@ def count_token(token_ids: ColumnOrName, token_id: int) -> Column:
     return F.array_size(token_ids) - F.array_size(F.array_remove(token_ids, token_id))
 
 
-def unit_pattern(punctuation: str) -> str:
-    """Matches a special token, a run of letters, or one character of the class `punctuation`."""
-    return "|".join([*map(re.escape, SPECIAL_TOKENS), f"[^{WHITE_SPACE}{punctuation}]+", f"[{punctuation}]"])
+def _punctuation() -> str:
+    """Unicode's category P and the ASCII symbols, as the ranges of a character class."""
+    codes = [
+        code
+        for code in range(sys.maxunicode + 1)
+        if unicodedata.category(chr(code))[0] == "P" or (code < 128 and chr(code) in string.punctuation)
+    ]
+    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+    return "".join(f"{re.escape(chr(run[0]))}-{re.escape(chr(run[-1]))}" for run in runs)
 
 
 @cache
-def _python_unit_pattern() -> re.Pattern:
-    """Punctuation is Unicode's category P, which Python's `re` has no name for, and the ASCII symbols."""
-    marks = (chr(code) for code in range(sys.maxunicode + 1) if unicodedata.category(chr(code))[0] == "P")
-    return re.compile(unit_pattern(re.escape("".join(marks) + string.punctuation)))
+def unit_pattern() -> str:
+    """Matches a special token, a run of letters, or one punctuation character.
+
+    Every character is spelt out, so the pattern means the same in Python and in a JVM with older Unicode tables.
+    """
+    punctuation = _punctuation()
+    return "|".join([*map(re.escape, SPECIAL_TOKENS), f"[^{WHITE_SPACE}{punctuation}]+", f"[{punctuation}]"])
 
 
 def _cut(unit: str, ids: Mapping[str, int]) -> list[int]:
@@ -145,7 +154,7 @@ class WordPieces(ColumnTokenizer):
         return self._map_units(text, lambda unit, ids: [] if _cut(unit, ids) else [unit], "string", pa.utf8())
 
     def _map_units(self, text: ColumnOrName, convert: Callable, sql_type: str, item_type: pa.DataType) -> Column:
-        vocabulary, pattern = self._ids, _python_unit_pattern()
+        vocabulary, pattern = self._ids, re.compile(unit_pattern())
 
         @F.arrow_udf(f"array<{sql_type}>")
         def word_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -225,11 +234,8 @@ class PretrainedTokenizer(ColumnTokenizer):
         def pretrained_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             loaded = _load_pretrained(definition.value)
             for texts in batches:
-                ids = [
-                    None if text is None else loaded.encode(text, add_special_tokens=False).ids
-                    for text in texts.to_pylist()
-                ]
-                yield pa.array(ids, pa.list_(pa.int64()))
+                encoded = loaded.encode_batch(texts.fill_null("").to_pylist(), add_special_tokens=False)
+                yield pa.array([each.ids for each in encoded], pa.list_(pa.int64()), mask=texts.is_null())
 
         return pretrained_tokens(text)
 

@@ -74,7 +74,7 @@ class JoinedWordPieces:
         """Add each text's `items` for its units, chained in order."""
         result = df
         for name, text in texts.items():
-            found = F.regexp_extract_all(text, F.lit(unit_pattern(r"\p{P}\p{Punct}")), 0)
+            found = F.regexp_extract_all(text, F.lit(unit_pattern()), 0)
             units = df.select(self.row_key, F.posexplode(found).alias("position", "unit"))
             in_order = F.sort_array(F.collect_list(F.struct("position", "unit", "ids")))
             chained = (

@@ -1,12 +1,17 @@
+import sys
+import unicodedata
+
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from pairsim.arrays import small_table
 from pairsim.jobs.examples import store_examples
 from pairsim.operators import tokenizers
 from pairsim.operators.examples import drop_columns, extract_targets, join_text, prepare_examples
 from pairsim.operators.tokenizers import PretrainedTokenizer, WholeWords, WordPieces
+from pairsim.operators.vocabulary import JoinedWordPieces
 from pairsim.plans import tokens, tokens_sql
 from pairsim.sources.tables import read_table
 from tests.odd_tables import TEXTS, TOKENS
@@ -82,6 +87,18 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_results(spark, reque
     assert_same_rows(getattr(tokens, name)(spark, data_dir).toArrow(), expected)
 
 
+def test_both_subword_tokenizers_agree_on_every_punctuation_mark_symbol_and_space(spark):
+    marks = [chr(code) for code in range(sys.maxunicode + 1) if unicodedata.category(chr(code))[0] in "PSZ"]
+    texts = small_table(spark, [(ord(mark), f"cat{mark}dog") for mark in marks], "pair_no BIGINT, text STRING")
+    joined = JoinedWordPieces(small_table(spark, IDS.items(), "token STRING, token_id BIGINT"))
+    in_python, in_joins = (
+        dict(rows_of(tokenizer.with_tokens(texts, {"ids": "text"}), "pair_no", "ids"))
+        for tokenizer in (WordPieces(spark, IDS), joined)
+    )
+    assert in_python == in_joins
+    assert in_joins[0x2E53] == in_joins[0x61D] == [IDS["cat"], IDS["[UNK]"], IDS["dog"]]
+
+
 def test_missing_columns_and_null_text_are_errors(spark):
     pairs = frame(spark, "sentence_pairs", [pair(0, "train", "a", None)])
     with pytest.raises(ValueError, match="missing columns"):
