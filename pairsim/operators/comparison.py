@@ -1,17 +1,16 @@
 """Judging the models in the prediction log against the labels and against each other."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairsim.defaults import MAX_SCORE, TEXT_COLUMNS
 from pairsim.functions.stats import absolute_error, correlation, mean_absolute_error
-from pairsim.guards import collect_bounded
 from pairsim.operators.metrics import best_first, epoch_metrics, evaluate, moments, quantiles
 from pairsim.operators.ordering import sequence_order, value_order, with_mean_ranks, with_row_index
 from pairsim.operators.pairs import labelled
-from pairsim.operators.predictions import MAX_MODELS, judged_predictions, logged_models, score_table
+from pairsim.operators.predictions import current_predictions, judged_predictions
 from pairsim.operators.selection import for_each, top_k, union_all
 from pairsim.sources.scratch import materialize
 
@@ -37,70 +36,45 @@ def compare_models(log: DataFrame, pairs: DataFrame, splits: Sequence[str] = ("d
     return rank_models(judged_predictions(log, pairs, *splits), labelled(pairs, *splits), "split", True)
 
 
-def _head_to_head(
-    table: DataFrame, n_models: int, measure: Callable[[Column, Column], dict[str, Column]]
-) -> DataFrame:
-    """Aggregate a `score_table` for every two models, at positions `a` < `b`, on the pairs that both scored.
-
-    Each rival is a set of aggregate columns, so no row is ever made per pair of scores.
-    """
-    own = F.col("own")
-
-    def against(b: int) -> Column:
-        rival = F.get("scores", b)
-        figures = measure(F.when(F.isnotnull(rival), own), rival)
-        named = [figure.alias(name) for name, figure in {"b": F.lit(b), "n": F.count(rival), **figures}.items()]
-        return F.struct(*named)
-
-    rivals = F.array(*[against(b) for b in range(1, max(n_models, 2))])
-    return (
-        table.select("*", F.posexplode(F.slice("scores", 1, max(n_models - 1, 0))).alias("a", "own"))
-        .where(F.isnotnull(own))
-        .groupBy("a")
-        .agg(rivals.alias("rivals"))
-        .select("a", F.inline("rivals"))
-        .where("a < b AND n > 0")
-    )
+def _head_to_head(scores: DataFrame, order_by: str) -> DataFrame:
+    """Set side by side, as `a` and `b`, the scores that two models gave one pair; `a` comes first in `order_by`."""
+    return scores.alias("a").join(scores.alias("b"), "pair_no").where(F.col(f"a.{order_by}") < F.col(f"b.{order_by}"))
 
 
 def model_agreement(log: DataFrame) -> DataFrame:
     """How alike every two models predict. Members that disagree make the better ensemble."""
-
-    def measure(first: Column, second: Column) -> dict[str, Column]:
-        gap = F.abs(first - second)
-        return {"pearson": correlation(first, second), "mean_gap": F.avg(gap), "max_gap": F.max(gap)}
-
-    models = logged_models(log)
-    names = F.lit(models).cast("array<string>")
-    return _head_to_head(score_table(log, models), len(models), measure).select(
-        F.get(names, "a").alias("model_a"), F.get(names, "b").alias("model_b"), "n", "pearson", "mean_gap", "max_gap"
+    gap = absolute_error("a.prediction", "b.prediction")
+    return (
+        _head_to_head(current_predictions(log), "model")
+        .groupBy(F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b"))
+        .agg(
+            F.count("*").alias("n"),
+            correlation("a.prediction", "b.prediction").alias("pearson"),
+            F.avg(gap).alias("mean_gap"),
+            F.max(gap).alias("max_gap"),
+        )
     )
 
 
 def scale_up_gains(log: DataFrame, model_cards: DataFrame, pairs: DataFrame, split: str = "dev") -> DataFrame:
     """What each larger model gains over each smaller one, on the pairs that both scored."""
-
-    def measure(smaller: Column, larger: Column) -> dict[str, Column]:
-        gain = absolute_error(smaller) - absolute_error(larger)
-        return {
-            "smaller_l1": mean_absolute_error(smaller),
-            "larger_l1": mean_absolute_error(larger),
-            "smaller_pearson": correlation(smaller),
-            "larger_pearson": correlation(larger),
-            "wins": F.count_if(gain > DRAW_MARGIN),
-            "losses": F.count_if(gain < -DRAW_MARGIN),
-        }
-
-    cards = collect_bounded(model_cards, MAX_MODELS, "model_cards").sort_by("n_params").to_pydict()
-    names, sizes = F.lit(cards["model"]).cast("array<string>"), F.lit(cards["n_params"]).cast("array<bigint>")
-    table = score_table(log, cards["model"]).join(labelled(pairs, split).select("pair_no", "label"), "pair_no")
-    results = _head_to_head(table, len(cards["model"]), measure)
-    return results.select(
-        F.get(names, "a").alias("smaller"),
-        F.get(names, "b").alias("larger"),
-        (F.get(sizes, "b") - F.get(sizes, "a")).alias("size_step"),
-        *results.drop("a", "b").columns,
-    ).where(F.col("size_step") > 0)
+    sized = judged_predictions(log, pairs, split).join(model_cards, "model")
+    scores = materialize(sized.select("model", "n_params", "pair_no", "prediction", "label"), "scores")
+    smaller, larger = ("a.prediction", "a.label"), ("b.prediction", "b.label")
+    gain, size_step = absolute_error(*smaller) - absolute_error(*larger), F.col("b.n_params") - F.col("a.n_params")
+    return (
+        _head_to_head(scores, "n_params")
+        .groupBy(F.col("a.model").alias("smaller"), F.col("b.model").alias("larger"), size_step.alias("size_step"))
+        .agg(
+            F.count("*").alias("n"),
+            mean_absolute_error(*smaller).alias("smaller_l1"),
+            mean_absolute_error(*larger).alias("larger_l1"),
+            correlation(*smaller).alias("smaller_pearson"),
+            correlation(*larger).alias("larger_pearson"),
+            F.count_if(gain > DRAW_MARGIN).alias("wins"),
+            F.count_if(gain < -DRAW_MARGIN).alias("losses"),
+        )
+    )
 
 
 def error_slices(scored: DataFrame, max_score: float = MAX_SCORE) -> DataFrame:

@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairsim.functions.numbers import finite
-from pairsim.guards import collect_bounded
 from pairsim.operators.pairs import labelled
 from pairsim.operators.selection import latest
 
 KEY = ["model", "pair_no"]
 VERSION = ["scored_at", "prediction_no"]
 
-# Operators that set models side by side give each one a column.
+# A size check on the registered models, each of which gets a column. The log may hold any number of others.
 MAX_MODELS = 500
 
 
@@ -32,10 +31,6 @@ def judged_predictions(log: DataFrame, pairs: DataFrame, *splits: str) -> DataFr
     return current_predictions(log).join(labelled(pairs, *splits), "pair_no")
 
 
-def logged_models(log: DataFrame) -> list[str]:
-    return sorted(collect_bounded(log.select("model").distinct(), MAX_MODELS, "the list of models")[0].to_pylist())
-
-
 def score_table(log: DataFrame, models: Sequence[str]) -> DataFrame:
     """One row per pair that any of `models` logged: pair_no, `scores` and `as_of`, the newest row's time.
 

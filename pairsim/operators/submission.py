@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pairsim.functions.columns import quoted
 from pairsim.functions.numbers import finite, round_score
 from pairsim.guards import require_unique
-from pairsim.operators.lookup import hot_keys, lookup
+from pairsim.operators.lookup import SALTS_PER_TASK, hot_keys, lookup
 from pairsim.operators.ordering import with_row_index
 from pairsim.operators.pairs import in_splits
-from pairsim.operators.predictions import logged_models, score_table
+from pairsim.operators.predictions import current_predictions
+from pairsim.session import shuffle_width
 from pairsim.sources.scratch import materialize
 from pairsim.sources.sinks import write_ordered_csv
 
@@ -95,12 +96,14 @@ def fill_by_id(template: DataFrame, pairs: DataFrame, log: DataFrame) -> DataFra
     # Rows that cannot be filled join on their own number, so they never pile up on one key.
     partner = F.when(F.isnull(problem), F.col("uses.pair_no")).otherwise(F.col("slot_no"))
 
-    models = logged_models(log)
-    prediction = F.when(F.isnull("problem"), F.get("scores", "position"))
+    # Every model gets every row. The rows are dealt into blocks, and only the models' names go to all of those.
+    n_blocks = SALTS_PER_TASK * shuffle_width(log.sparkSession)
+    models = log.select("model").distinct().withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    prediction = F.when(F.isnull("problem"), F.col("prediction"))
     status = F.coalesce("problem", F.when(F.isnull(prediction), "no_prediction").otherwise("ok"))
     return (
-        slots.withColumns({"problem": problem, "pair_no": partner})
-        .join(score_table(log, models), "pair_no", "left")
-        .select("*", F.posexplode(F.lit(models).cast("array<string>")).alias("position", "model"))
+        slots.withColumns({"problem": problem, "pair_no": partner, "block": F.pmod(F.hash("slot_no"), F.lit(n_blocks))})
+        .join(models, "block")
+        .join(current_predictions(log), ["model", "pair_no"], "left")
         .select("model", "slot_no", "id", status.alias("status"), round_score(prediction).alias("target"))
     )
