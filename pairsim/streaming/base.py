@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pairsim.session import SHUFFLE_SETTING, cores, shuffle_width, temporary_settings
 from pairsim.sources import files
-from pairsim.sources.scratch import scratch_folder, temporary_scratch
+from pairsim.sources.commits import Commits
 from pairsim.sources.tables import SCHEMAS
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -92,24 +92,31 @@ def delivery_number(table: DataFrame, number: str, deliveries: int = DELIVERIES)
     return sum(((F.col(number) > end).cast("int") for end in ends[:-1]), F.lit(0))
 
 
-@temporary_scratch()
-def backfill(job: StreamJob, history: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
-    """Bring a new job up to date with a stored table, and return its result.
+def backfill(
+    job: StreamJob, history: DataFrame, deliveries: int = DELIVERIES, stop_after: int | None = None
+) -> DataFrame:
+    """Bring a job up to date with a stored table, and return its result.
 
-    The table arrives in order of its first column, in several deliveries, with a restart between them.
+    The first call copies the table into the job's folder, cut into deliveries by its first column. These move to
+    `out_dir/inbox` one at a time, with a restart between them, so a later call delivers only what is left.
+    `stop_after` limits the deliveries of this call.
     """
-    spark = history.sparkSession
-    folder = scratch_folder(spark, "backfill")
-    staging, inbox = f"{folder}/staging", f"{folder}/inbox"
-    numbered = history.withColumn("delivery", delivery_number(history, history.columns[0], deliveries))
-    numbered.write.partitionBy("delivery").parquet(staging)
+    spark, inbox = history.sparkSession, f"{job.out_dir}/inbox"
+    staged = Commits(spark, f"{job.out_dir}/backfill")
+    if not staged.finished():
+        numbered = history.withColumn("delivery", delivery_number(history, history.columns[0], deliveries))
+        with staged.attempt(0) as folder:
+            numbered.write.partitionBy("delivery").parquet(folder)
+    staging = staged.finished()[0]
     if not job.state_partitions:
         needed = files.extent(spark, staging)[1] // BYTES_PER_STATE_PARTITION
         job.state_partitions = min(max(needed, cores(spark)), shuffle_width(spark))
 
     files.make_folder(spark, inbox)
-    for name in files.children(spark, staging):
-        if name.startswith("delivery="):
-            files.move(spark, f"{staging}/{name}", f"{inbox}/{name}")
-            job.catch_up(inbox)
+    # A stop may have come between a delivery and its processing. The checkpoint skips the files that are done.
+    if files.children(spark, inbox):
+        job.catch_up(inbox)
+    for name in [name for name in files.children(spark, staging) if name.startswith("delivery=")][:stop_after]:
+        files.move(spark, f"{staging}/{name}", f"{inbox}/{name}")
+        job.catch_up(inbox)
     return job.result()

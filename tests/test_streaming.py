@@ -1,3 +1,4 @@
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -6,15 +7,17 @@ import pytest
 from pairsim.functions.features import overlap_score
 from pairsim.operators.ensemble import member_weights
 from pairsim.operators.leaderboard import assign_boards
-from pairsim.plans import streams_sql
+from pairsim.plans import streams, streams_sql
 from pairsim.sources.tables import read_table
-from pairsim.streaming.base import STATE_STORE_SETTING, backfill
+from pairsim.streaming.base import STATE_STORE_SETTING, StreamJob, backfill
 from pairsim.streaming.leaderboard import LiveLeaderboard
 from pairsim.streaming.monitors import EpochMonitor, PredictionMonitor
 from pairsim.streaming.scoring import LiveEnsemble, PairScoring
 from tests.odd_tables import TABLES
 from tests.support import NAN, arrow_rows, assert_same_rows, at, frame, pair, rows_of, run_sql
 
+NAMES = ["SCORE_PAIRS", "LIVE_LEADERBOARD", "EPOCH_METRICS", "ENSEMBLE", "PREDICTION_MONITOR"]
+
 
 @pytest.fixture
 def inbox(tmp_path) -> Path:
@@ -42,7 +45,7 @@ def _forget_last_commit(out_dir: str) -> None:
         (commits / name).unlink()
 
 
-@pytest.mark.parametrize("name", ["SCORE_PAIRS", "LIVE_LEADERBOARD", "EPOCH_METRICS", "ENSEMBLE", "PREDICTION_MONITOR"])
+@pytest.mark.parametrize("name", NAMES)
 def test_rows_out_of_order_and_a_replayed_batch_change_nothing(spark, odd_dir, inbox, out_dir, name):
     def new_job():
         pairs, cards = (read_table(spark, odd_dir, table) for table in ("sentence_pairs", "model_cards"))
@@ -62,6 +65,33 @@ def test_rows_out_of_order_and_a_replayed_batch_change_nothing(spark, odd_dir, i
     assert_same_rows(new_job().result().toArrow(), run_sql(getattr(streams_sql, f"STREAM_{name}"), odd_dir))
 
 
+@pytest.mark.parametrize("name", NAMES)
+def test_a_stopped_query_carries_on_and_a_rerun_changes_nothing(spark, odd_dir, out_dir, monkeypatch, name):
+    query, catch_up, calls = getattr(streams, f"stream_{name.lower()}"), StreamJob.catch_up, []
+
+    def stop_after_one_delivery(job, folder):
+        if calls:
+            raise InterruptedError
+        calls.append(catch_up(job, folder))
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StreamJob, "catch_up", stop_after_one_delivery)
+        query(spark, odd_dir, out_dir)
+    for _ in ("restart", "rerun"):
+        expected = run_sql(getattr(streams_sql, f"STREAM_{name}"), odd_dir)
+        assert_same_rows(query(spark, odd_dir, out_dir).toArrow(), expected)
+
+    batches = [path.read_text().splitlines()[1:] for path in Path(out_dir, "checkpoint/sources/0").glob("[0-9]*")]
+    read = [{Path(json.loads(entry)["path"]).parent.name for entry in batch} for batch in batches]
+    assert sorted(delivery for batch in read for delivery in batch) == [f"delivery={no}" for no in range(3)]
+
+
+def test_a_backfill_can_be_spread_over_several_sittings(spark, out_dir):
+    history = frame(spark, "sentence_pairs", [pair(number, "dev", "a", "b") for number in range(9)])
+    sittings = (backfill(PairScoring(spark, out_dir, overlap_score()), history, stop_after=2) for _ in range(2))
+    assert [result.count() for result in sittings] == [6, 9]
+
+
 def test_a_blend_is_published_revised_and_withdrawn(spark, inbox, out_dir):
     job = LiveEnsemble(spark, out_dir, {"a": 2.0, "b": 1.0})
     assert _deliver(job, inbox, (1, "a", 7, 1.0, at(1))) == []
