@@ -1,40 +1,17 @@
 """Suggesting similar sentences, among given candidates or among all encoded sentences."""
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairsim.arrays import from_matrix, to_matrix
-from pairsim.defaults import SEED, TEXT_COLUMNS
-from pairsim.functions.draws import Draws
+from pairsim.defaults import TEXT_COLUMNS
 from pairsim.functions.text import has_words
-from pairsim.functions.vectors import has_direction, unit_vector
+from pairsim.operators.neighbours import nearest_neighbours
+from pairsim.operators.pooling import sentence_vectors
 from pairsim.operators.scoring import Scorer, score_pairs
 from pairsim.operators.selection import top_k
-from pairsim.session import shuffle_width
-from pairsim.sources.scratch import materialize
 
 SUGGESTIONS = 5
 
-# Unit vectors this close in each of 16 dimensions have a cosine above 0.99999.
-SPOT_WIDTH = 0.001
-
-MIN_CELL_ROWS = 256
-MAX_CELLS = 2**17
-CALIBRATION_ROWS = 256
-
-# One tile, the unit of search, compares about this many queries with as many candidates at most.
-TILE_ROWS = 2**15
-
-# Entries of a similarity matrix that a task holds at a time.
-MATRIX_ENTRIES = 2**18
-
-MATCHES_SCHEMA = "id BIGINT, neighbour BIGINT, cosine DOUBLE"
-
 
 def suggest_questions(pairs: DataFrame, scorer: Scorer, k: int = SUGGESTIONS) -> DataFrame:
     """For each `sentence_1`, the `k` best-scoring different sentences that it was paired with."""
@@ -46,132 +23,7 @@ def suggest_questions(pairs: DataFrame, scorer: Scorer, k: int = SUGGESTIONS) ->
     )
 
 
-def _closest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each unit vector in `queries`, the rows of its `k` nearest `points` and their cosines, best first."""
-    rows = np.empty((len(queries), min(k, len(points))), np.int32)
-    cosines = np.empty(rows.shape)
-    step = math.ceil(MATRIX_ENTRIES / len(points))
-    for start in range(0, len(queries), step):
-        part = slice(start, start + step)
-        similarity = queries[part] @ points.T
-        # For a small k, striking out the maximum k times is much faster than a partial sort.
-        for place in range(rows.shape[1]):
-            best = np.arange(len(similarity)), similarity.argmax(axis=1)
-            rows[part, place], cosines[part, place] = best[1], similarity[best]
-            similarity[best] = -np.inf
-    return rows, cosines
-
-
-def _matches(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, k: int) -> pa.Table:
-    """Each query's `k` nearest candidates other than itself."""
-    if not (len(queries) and len(candidates)):
-        return pa.table({"id": np.empty(0, int), "neighbour": np.empty(0, int), "cosine": np.empty(0)})
-    rows, cosines = _closest(to_matrix(queries["vector"]), to_matrix(candidates["vector"]), k + 1)
-    neighbours = candidates["id"].to_numpy()[rows]
-    ids = np.broadcast_to(queries["id"].to_numpy()[:, None], neighbours.shape)
-    other = neighbours != ids
-    keep = other & (other.cumsum(axis=1) <= k)
-    return pa.table({"id": ids[keep], "neighbour": neighbours[keep], "cosine": cosines[keep]})
-
-
-def _best(matches: DataFrame, k: int) -> DataFrame:
-    return top_k(matches, ["id"], [F.desc("cosine"), "neighbour"], k)
-
-
-def _sample(points: DataFrame, n_points: int, size: int, seed: int) -> pa.Table:
-    """At most `size` random points. Thinning first keeps the sort small."""
-    lot = Draws(seed, ["id"]).fraction("sample")
-    thinned = points.where(lot < (2 * size + 50) / n_points)
-    return thinned.orderBy(lot).limit(size).select("id", "vector").toArrow()
-
-
-def _probes_needed(candidates: DataFrame, trial: pa.Table, centres: np.ndarray, k: int, recall: float) -> int:
-    """How many cells a query must search, judged by where the true neighbours of a few `trial` queries lie."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _matches(trial, batch, k).to_batches()
-
-    exact = _best(candidates.select("id", "vector").mapInArrow(search, MATCHES_SCHEMA), k)
-    # `exact` has at most k rows for each trial query.
-    found = candidates.selectExpr("id AS neighbour", "vector").join(F.broadcast(exact), "neighbour").toArrow()
-    query_of = dict(zip(trial["id"].to_pylist(), to_matrix(trial["vector"])))
-    homes = _closest(to_matrix(found["vector"]), centres, 1)[0][:, 0]
-    closeness = (centres @ query_of[query] for query in found["id"].to_pylist())
-    depths = [np.count_nonzero(to_cells >= to_cells[home]) for to_cells, home in zip(closeness, homes)]
-    return int(np.quantile(depths, recall, method="higher"))
-
-
-def _nearest_cells(points: DataFrame, centres: np.ndarray, probes: int) -> Column:
-    shared = points.sparkSession.sparkContext.broadcast(centres)
-
-    @F.arrow_udf("array<int>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        return from_matrix(_closest(to_matrix(vectors), shared.value, probes)[0])
-
-    return nearest_cells("vector")
-
-
-def _tiles(routed: DataFrame, tile_rows: int) -> DataFrame:
-    """Send each point to its cells, cutting a crowded cell into a grid of tiles of bounded size."""
-    queries = routed.select("id", "vector", F.explode("cells").alias("cell"), F.lit(True).alias("asks"))
-    members = routed.where("candidate").select("id", "vector", F.col("cells")[0], F.lit(False))
-    visits = queries.union(members)
-    # One row per cell, so at most MAX_CELLS.
-    grid = visits.groupBy("cell").agg(
-        (F.count_if("asks") / tile_rows + 1).cast("int").alias("n_rows"),
-        (F.count_if(~F.col("asks")) / tile_rows + 1).cast("int").alias("n_columns"),
-    )
-    return (
-        visits.join(F.broadcast(grid), "cell")
-        .withColumn("copy", F.expr("explode(sequence(0, if(asks, n_columns, n_rows) - 1))"))
-        .selectExpr(
-            "id",
-            "vector",
-            "asks",
-            "cell",
-            "if(asks, pmod(xxhash64(id), n_rows), copy) AS tile_row",
-            "if(asks, copy, pmod(xxhash64(id), n_columns)) AS tile_column",
-        )
-    )
-
-
-def nearest_neighbours(
-    vectors: DataFrame,
-    k: int = SUGGESTIONS,
-    recall: float = 0.93,
-    seed: int = SEED,
-    tile_rows: int = TILE_ROWS,
-) -> DataFrame:
-    """For each `id` with a non-zero `vector`, up to `k` others by cosine: id, neighbour, cosine, place.
-
-    This is an inverted-file search. Randomly chosen vectors are the centres of cells, so dense regions get
-    more cells. Each vector lives in its nearest cell and searches its nearest few, as many as an exact
-    search for a sample shows to be needed for `recall`. Cosines are computed, not estimated, in 32 bits.
-    """
-    width = shuffle_width(vectors.sparkSession)
-    unit = unit_vector("vector").cast("array<float>").alias("vector")
-    points = materialize(vectors.where(has_direction("vector")).select("id", unit), "points")
-    # Vectors at one spot tie, and no choice of centres could part them. So k + 1 of them stand for all as
-    # candidates, while every one still gets its own suggestions.
-    spots = points.withColumn("spot", F.transform("vector", lambda x: F.rint(x / SPOT_WIDTH).cast("short")))
-    candidates = materialize(top_k(spots, ["spot"], ["id"], k + 1).drop("spot"), "candidates")
-    distinct = candidates.where(F.col("place") == 1)
-    n_distinct = distinct.count()
-    n_cells = min(n_distinct // MIN_CELL_ROWS, math.isqrt(n_distinct) // 2, MAX_CELLS)
-
-    cells = F.array(F.lit(0))
-    if n_cells > 1:
-        sample = _sample(distinct, n_distinct, n_cells + CALIBRATION_ROWS, seed)
-        centres = to_matrix(sample["vector"][:n_cells])
-        cells = _nearest_cells(points, centres, _probes_needed(candidates, sample[n_cells:], centres, k, recall))
-    flagged = points.repartition(width, "id").join(candidates.select("id", "place"), "id", "left")
-    routed = flagged.select("id", "vector", F.isnotnull("place").alias("candidate"), cells.alias("cells"))
-
-    def search(tile: pa.Table) -> pa.Table:
-        asks = tile["asks"].to_numpy()
-        return _matches(tile.filter(asks), tile.filter(~asks), k)
-
-    tile = ["cell", "tile_row", "tile_column"]
-    tiles = _tiles(materialize(routed, "routes"), tile_rows).repartition(width, *tile)
-    return _best(tiles.groupBy(*tile).applyInArrow(search, MATCHES_SCHEMA), k)
+def suggest_similar(states: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
+    """For the current state of each encoded sentence, the `k` others with the most similar pooled vector."""
+    neighbours = nearest_neighbours(sentence_vectors(states).withColumnRenamed("state_no", "id"), k)
+    return neighbours.selectExpr("id AS state_no", "place", "neighbour AS suggested_state_no", "cosine")

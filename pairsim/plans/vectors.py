@@ -45,6 +45,4 @@ def suggest_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_from_pooled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest five similar sentences for every encoded sentence, when no candidates are given."""
-    vectors = pooling.sentence_vectors(_states(spark, data_dir)).withColumnRenamed("state_no", "id")
-    neighbours = suggestions.nearest_neighbours(vectors)
-    return neighbours.selectExpr("id AS state_no", "place", "neighbour AS suggested_state_no", "cosine")
+    return suggestions.suggest_similar(_states(spark, data_dir))

@@ -1,10 +1,11 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from pairsim.arrays import from_matrix, to_matrix
-from pairsim.operators import suggestions
-from pairsim.operators.suggestions import nearest_neighbours
+from pairsim.operators import neighbours
+from pairsim.operators.neighbours import nearest_neighbours
 from pairsim.plans.vectors import suggest_from_pooled_vectors
 from pairsim.plans.vectors_sql import MEAN_POOL
 from tests.support import rows_of, run_sql
@@ -24,10 +25,10 @@ def _recall(rows: list[tuple], ids: np.ndarray, vectors: np.ndarray) -> float:
     return sum(cosine >= bar[index[number]] - 1e-5 for number, _, _, cosine in rows) / (k * len(ids))
 
 
-def _search(spark, vectors: np.ndarray, **settings) -> float:
+def _search(spark, vectors: np.ndarray) -> float:
     ids = 3 * np.arange(len(vectors))
     table = spark.createDataFrame(pa.table({"id": ids, "vector": from_matrix(vectors)}))
-    return _recall(rows_of(nearest_neighbours(table, **settings), "id", "place", "neighbour", "cosine"), ids, vectors)
+    return _recall(rows_of(nearest_neighbours(table, 5), "id", "place", "neighbour", "cosine"), ids, vectors)
 
 
 @pytest.mark.parametrize(("tables", "least"), [("small_dir", 0.88), ("odd_dir", 1.0)])
@@ -44,19 +45,48 @@ def test_a_few_vectors_all_suggest_each_other(spark, empty_dir):
     assert rows_of(suggest_from_pooled_vectors(spark, empty_dir)) == []
 
 
-def test_floods_of_equal_and_nearly_equal_vectors_are_tiled_without_losing_anyone(spark):
+@pytest.fixture
+def comparisons(monkeypatch) -> list[int]:
+    """The number of cosines that each pass of a search computes."""
+    counts, compare = [], neighbours._compare_within_groups
+
+    def counted(memberships, k):
+        sizes = memberships.groupBy("group").agg(F.count_distinct("member.id").alias("size"))
+        counts.append(sizes.selectExpr("sum(size * size)").first()[0])
+        return compare(memberships, k)
+
+    monkeypatch.setattr(neighbours, "_compare_within_groups", counted)
+    return counts
+
+
+def test_floods_of_equal_and_nearly_equal_vectors_are_split_without_losing_anyone(spark, setting):
     random = np.random.default_rng(2)
     vectors = random.normal(size=(4500, 16))
     vectors[:1500] = vectors[0]
     vectors[1500:2500] = vectors[1500] + 0.05 * random.normal(size=(1000, 16))
-    assert _search(spark, vectors, tile_rows=200) == _search(spark, vectors) >= 0.9
+    recall = _search(spark, vectors)
+    setting("spark.sql.shuffle.partitions", 13)
+    assert recall == _search(spark, vectors) >= 0.9
 
 
-def test_a_flood_of_vectors_that_differ_only_by_noise_does_not_deepen_the_search(spark, monkeypatch):
-    depths, route = [], suggestions._nearest_cells
-    monkeypatch.setattr(suggestions, "_nearest_cells", lambda *args: depths.append(args[-1]) or route(*args))
+def test_a_flood_of_vectors_that_differ_only_by_noise_does_not_deepen_the_search(spark, comparisons):
     random = np.random.default_rng(3)
     vectors = random.normal(size=(7000, 16))
     vectors[1000:] = vectors[0] + 1e-6 * vectors[1000:]
     assert _search(spark, vectors) >= 0.95
-    assert depths[0] <= 3
+    assert len(comparisons) <= 2
+
+
+def test_the_last_of_many_vectors_at_one_spot_can_be_suggested(spark):
+    vectors = np.array([[0.0, 1.0], *[[1.0, 1e-5 * step] for step in range(40)]])
+    found = nearest_neighbours(spark.createDataFrame(pa.table({"id": range(41), "vector": from_matrix(vectors)})), 5)
+    assert rows_of(found.where("id = 0"), "place", "neighbour") == [(1, 40), (2, 39), (3, 38), (4, 37), (5, 36)]
+
+
+def test_a_pass_costs_each_vector_the_same_at_ten_times_the_size(spark, comparisons):
+    vectors, per_vector = np.random.default_rng(4).normal(size=(10_000, 8)), []
+    for size in (1000, 10_000):
+        assert _search(spark, vectors[:size]) >= 0.9
+        per_vector.append(max(comparisons) / size)
+        comparisons.clear()
+    assert per_vector[1] < 1.5 * per_vector[0]
