@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairsim.defaults import BATCH_SIZE
@@ -18,7 +18,8 @@ QUANTILE_ACCURACY = 2_000
 MAX_BROADCAST_GROUPS = 1_000_000
 
 # What `moments` keeps of the prediction (x) and of the label (y).
-SIDE_STATISTICS = {"mean": F.avg, "variance": partial(precise, F.var_pop), "low": F.min, "high": F.max}
+EXTREMES = {"low": F.min, "high": F.max}
+SIDE_STATISTICS = {"mean": F.avg, "variance": partial(precise, F.var_pop), **EXTREMES}
 
 MOMENTS_SCHEMA = (
     "n BIGINT, l1 DOUBLE, covariance DOUBLE, "
@@ -69,9 +70,14 @@ def moments(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _merged_correlation(covariance: Column, x_variance: Column, y_variance: Column) -> Column:
-    varies = F.expr("min(x_low) < max(x_high) AND min(y_low) < max(y_high)")
-    return correlation_from(covariance, x_variance, y_variance, varies)
+def _merged_correlation() -> Column:
+    """The correlation over parts with `moments`, whose means lie `x_gap` and `y_gap` from those of the whole."""
+    return correlation_from(
+        F.expr("sum(n * (covariance + x_gap * y_gap))"),
+        F.expr("sum(n * (x_variance + x_gap * x_gap))"),
+        F.expr("sum(n * (y_variance + y_gap * y_gap))"),
+        F.expr("min(x_low) < max(x_high) AND min(y_low) < max(y_high)"),
+    )
 
 
 def merge_moments(parts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -85,16 +91,11 @@ def merge_moments(parts: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     if centres.count() <= MAX_BROADCAST_GROUPS:
         centres = F.broadcast(centres)
-    merged = _merged_correlation(
-        F.expr("sum(n * (covariance + x_gap * y_gap))"),
-        F.expr("sum(n * (x_variance + x_gap * x_gap))"),
-        F.expr("sum(n * (y_variance + y_gap * y_gap))"),
-    )
     return (
         parts.join(centres, "_group")
         .selectExpr("*", "x_mean - x_centre AS x_gap", "y_mean - y_centre AS y_gap")
         .groupBy(*by)
-        .agg(F.sum("n").alias("n"), F.expr("sum(n * l1) / sum(n) AS l1"), merged.alias("pearson"))
+        .agg(F.sum("n").alias("n"), F.expr("sum(n * l1) / sum(n) AS l1"), _merged_correlation().alias("pearson"))
     )
 
 
@@ -114,26 +115,31 @@ def epoch_metrics(batches: DataFrame, by: Sequence[str] = (), sums: Sequence[str
     depends on batch size and row order. `pearson` is the true correlation over all examples, put together
     from the spread within the batches and the spread between their means.
     """
-    # Spark's variance takes no weights, and sums of squares would cancel for a nearly constant model.
-    # So each batch is fed to the aggregate once per example; the copies never leave the task.
-    copies = F.explode(F.sequence(F.lit(1), F.greatest("n", F.lit(1))))
-    once = F.col("_copy") == 1
-    merged = _merged_correlation(
-        F.avg("covariance") + precise(lambda x: F.covar_pop(x, "y_mean"), "x_mean"),
-        F.avg("x_variance") + precise(F.var_pop, "x_mean"),
-        F.avg("y_variance") + F.var_pop("y_mean"),
+    # Spark's variance takes no weights, and sums of squares would cancel for a nearly constant model. So batches of
+    # equal size are merged first, which needs no weights and leaves each group one row per batch size.
+    sizes = batches.groupBy(*by, F.col("n").alias("_size")).agg(
+        F.count("*").alias("n_batches"),
+        F.sum("n").alias("n"),
+        *[F.sum(name).alias(name) for name in sums],
+        *[F.avg(name).alias(name) for name in ("l1", "x_mean", "y_mean")],
+        *[take(f"{side}_{end}").alias(f"{side}_{end}") for side in "xy" for end, take in EXTREMES.items()],
+        (F.avg("covariance") + precise(lambda x: F.covar_pop(x, "y_mean"), "x_mean")).alias("covariance"),
+        (F.avg("x_variance") + precise(F.var_pop, "x_mean")).alias("x_variance"),
+        (F.avg("y_variance") + F.var_pop("y_mean")).alias("y_variance"),
+        F.sum("pearson").alias("pearson_sum"),
+        F.count("pearson").alias("defined"),
     )
+    group = Window.partitionBy(*by)
+    centres = {side: F.expr(f"sum(n * {side}_mean)").over(group) / F.sum("n").over(group) for side in "xy"}
     return (
-        batches.withColumn("_copy", copies)
+        sizes.withColumns({f"{side}_gap": F.col(f"{side}_mean") - centre for side, centre in centres.items()})
         .groupBy(*by)
         .agg(
-            F.count_if(once).alias("n_batches"),
-            F.count("x_mean").alias("n"),
-            *[F.sum(F.when(once, F.col(name))).alias(name) for name in sums],
-            F.avg("l1").alias("l1"),
-            merged.alias("pearson"),
-            F.avg("pearson").alias("pearson_batch_mean"),
-            F.count_if(once & F.isnull("pearson")).alias("undefined_batches"),
+            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_batches", "n", *sums)],
+            F.expr("try_divide(sum(n * l1), sum(n)) AS l1"),
+            _merged_correlation().alias("pearson"),
+            F.expr("try_divide(sum(_size * pearson_sum), sum(_size * defined)) AS pearson_batch_mean"),
+            F.expr("coalesce(sum(n_batches - defined), 0) AS undefined_batches"),
         )
     )
 

@@ -1,4 +1,7 @@
-"""Reading the step log of training runs: one row per mini-batch, with its logits and targets."""
+"""Reading the step log of training runs: one row per mini-batch, with its logits and targets.
+
+Numbering reads its input more than once, so steps are deduplicated and stored, as narrow as can be, before it.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +11,7 @@ from pairsim.functions.stats import absolute_error
 from pairsim.operators import metrics
 from pairsim.operators.batching import unbatch
 from pairsim.operators.ordering import sequence_order, with_row_index, with_running_totals, with_trailing_sums
+from pairsim.sources.scratch import materialize
 
 EPOCH = ["run_id", "stage", "epoch"]
 SMOOTHING_STEPS = 50
@@ -40,7 +44,8 @@ def _step_moments(step_outputs: DataFrame) -> DataFrame:
 def unbatch_predictions(step_outputs: DataFrame) -> DataFrame:
     """One row per logged example, with its position in its run, stage and epoch."""
     items = {"prediction": "logits", "label": "targets"}
-    rows = unbatch(distinct_steps(step_outputs), items, "step_no", by=EPOCH)
+    steps = materialize(distinct_steps(step_outputs.drop("logged_at")), "steps")
+    rows = unbatch(steps, items, "step_no", by=EPOCH)
     return rows.select(*EPOCH, "row_idx", "step_no", *[finite(name).alias(name) for name in items])
 
 
@@ -51,7 +56,8 @@ def predict_steps(step_outputs: DataFrame) -> DataFrame:
 def run_predictions(step_outputs: DataFrame) -> DataFrame:
     """Each run's predict logits in order: run_id, row_idx, prediction, and the run's `n_predictions`."""
     order = sequence_order("step_no", after=["epoch"])
-    rows = unbatch(predict_steps(step_outputs), {"logit": "logits"}, order, ["run_id"], total="n_predictions")
+    steps = materialize(predict_steps(step_outputs).select("step_no", "run_id", "epoch", "logits"), "steps")
+    rows = unbatch(steps, {"logit": "logits"}, order, ["run_id"], total="n_predictions")
     return rows.select("run_id", "row_idx", finite("logit").alias("prediction"), "n_predictions")
 
 
@@ -62,7 +68,8 @@ def prediction_counts(step_outputs: DataFrame) -> DataFrame:
 
 def batch_metrics(step_outputs: DataFrame) -> DataFrame:
     """Loss and correlation of every labelled step, numbered within its run, stage and epoch."""
-    steps = with_row_index(_step_moments(step_outputs), "step_no", by=EPOCH, name="batch_id")
+    figures = materialize(_step_moments(step_outputs).select("step_no", *EPOCH, "n", "l1", "pearson"), "steps")
+    steps = with_row_index(figures, "step_no", by=EPOCH, name="batch_id")
     return steps.select("step_no", *EPOCH, "batch_id", F.col("n").cast("int"), "l1", "pearson")
 
 
@@ -79,7 +86,8 @@ def loss_curve(step_outputs: DataFrame, smoothing_steps: int = SMOOTHING_STEPS)
         F.sum(absolute_error()).alias("error"), F.count(absolute_error()).alias("n")
     )
     totals = {"global_step": F.lit(1), "seen_before": "batch_rows"}
-    placed = with_running_totals(steps, totals, sequence_order("step_no", after=["epoch"]), by=["run_id"])
+    order = sequence_order("step_no", after=["epoch"])
+    placed = with_running_totals(materialize(steps, "steps"), totals, order, by=["run_id"])
     sums = {"recent_error": "error", "recent_n": "n"}
     return with_trailing_sums(placed, sums, "global_step", smoothing_steps, by=["run_id"]).select(
         "run_id",

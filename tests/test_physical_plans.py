@@ -4,6 +4,9 @@ import re
 
 import pytest
 
+from pairsim.operators import steps
+from pairsim.operators.augment import augment_pairs
+from pairsim.operators.side_table import BROADCAST_SETTING
 from pairsim.plans.catalog import all_queries
 from pairsim.sources import tables
 
@@ -49,6 +52,7 @@ def test_row_by_row_work_needs_no_shuffle(plan_of, name):
 )
 def test_plans_hold_no_python_no_cross_join_and_no_forced_broadcast(plan_of, setting, name):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting(BROADCAST_SETTING, -1)
     assert not [node for node in _nodes(plan_of(name)) if re.search("Python|Pandas|Arrow|Cartesian|Broadcast", node)]
 
 
@@ -63,5 +67,26 @@ def test_top_k_is_limited_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
 
 
-def test_synonym_edits_shuffle_pairs_and_lexicon_but_never_single_words(plan_of):
-    assert _nodes(plan_of("synonym_replace")).count("Exchange") == 2
+def test_synonym_edits_shuffle_only_the_pairs_and_broadcast_only_a_measured_lexicon(plan_of, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    nodes = _nodes(plan_of("synonym_replace"))
+    assert nodes.count("Exchange") == nodes.count("BroadcastExchange") == 1
+
+
+def test_augmenting_never_shuffles_by_word_and_moves_whole_pairs_once(spark, tiny_dir, setting, capsys):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    inputs = [tables.read_table(spark, tiny_dir, name) for name in ("sentence_pairs", "synonyms", "translations")]
+    augment_pairs(*inputs).explain("formatted")
+    plan = capsys.readouterr().out
+    exchanges = re.findall(r"^\(\d+\) Exchange\n(.*\n.*)", plan, re.MULTILINE)
+    assert sum("sentence_1" in exchange for exchange in exchanges) == 1
+    assert not any("word" in exchange for exchange in exchanges)
+    assert "translations.parquet" not in plan and plan.count("pairsim-round-trips") == 1
+
+
+@pytest.mark.parametrize("name", ["batch_metrics", "train_loss_curve", "unbatch_predictions"])
+def test_the_step_log_is_read_and_deduplicated_once(plan_of, monkeypatch, name):
+    store = steps.materialize
+    monkeypatch.setattr(steps, "materialize", lambda df, purpose: df.explain("formatted") or store(df, purpose))
+    plans = plan_of(name)
+    assert plans.count("step_outputs.parquet") == plans.count("hashpartitioning(step_no") == 1
