@@ -1,16 +1,21 @@
 """Moving pairs between CSV files and tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pairsim.defaults import SPLITS, TEXT_COLUMNS
+from pairsim.defaults import SEP, SPLITS, TEXT_COLUMNS
 from pairsim.functions.numbers import plain_decimal
 from pairsim.operators.examples import drop_columns, extract_targets, join_text
 from pairsim.operators.ordering import with_row_index
 from pairsim.operators.pairs import known_label
 from pairsim.sources import files
-from pairsim.sources.csv_records import Paths, file_order, read_records
+from pairsim.sources.csv_records import FILE, Paths, field, file_order, read_records
 from pairsim.sources.pair_files import (
     PAIR_COLUMNS,
+    PairColumns,
+    is_record,
     missing_columns,
     parse_pairs,
     read_pairs,
@@ -18,17 +23,19 @@ from pairsim.sources.pair_files import (
     stage_paths,
     store_pairs,
 )
-from pairsim.sources.scratch import temporary_scratch
+from pairsim.sources.scratch import materialize, temporary_scratch
 from pairsim.sources.sinks import write_ordered_csv, write_table
 
 
 @temporary_scratch()
-def ingest_pair_files(spark: SparkSession, paths: Paths, out_dir: str) -> DataFrame:
+def ingest_pair_files(
+    spark: SparkSession, paths: Paths, out_dir: str, columns: PairColumns = PairColumns()
+) -> DataFrame:
     """Load CSV files into `out_dir/records`, by status and split, and return the sound records.
 
     Faulty records go under `status=quarantined` with their file, position, fault and raw text.
     """
-    return sound_only(store_pairs(read_pairs(spark, paths), f"{out_dir}/records"))
+    return sound_only(store_pairs(read_pairs(spark, paths, columns), f"{out_dir}/records"))
 
 
 @temporary_scratch()
@@ -44,6 +51,40 @@ def load_stage(spark: SparkSession, paths: Paths, stage: str, out_dir: str) -> D
     return extract_targets(join_text(placed)).select("split", "row_idx", "text", "targets")
 
 
+@temporary_scratch()
+def load_by_roles(
+    spark: SparkSession,
+    paths: Paths,
+    out_dir: str,
+    text_columns: Sequence[str] = TEXT_COLUMNS,
+    target_columns: Sequence[str] = ("label",),
+    dropped_columns: Sequence[str] = ("id",),
+) -> DataFrame:
+    """Load CSV files with any columns as split, row_idx, `text` (joined in the given order) and `targets`.
+
+    A file that lacks a text or a dropped column is an error. `targets` is null for predict, and unless every target
+    column holds a finite number. Records with a null text or a wrong number of fields keep their position, and are
+    stored under `out_dir/records/status=quarantined` instead of being returned.
+    """
+    records = read_records(spark, paths)
+    if unfit := missing_columns(records, [*text_columns, *dropped_columns]).first():
+        raise ValueError(f"{unfit.file_path} lacks the columns {unfit.missing}")
+    texts = F.array(*map(field, text_columns))
+    fault = F.when(F.size("fields") != F.size("header"), "bad_fields").when(F.exists(texts, F.isnull), "bad_sentence")
+    targets = {f"target_{place}": field(name).try_cast("double") for place, name in enumerate(target_columns)}
+    judged = records.where(is_record()).withColumns({**targets, "fault": fault})
+    parsed = extract_targets(judged, list(targets)).select(
+        *FILE,
+        "record_no",
+        F.array_join(texts, SEP).alias("text"),
+        "targets",
+        "fault",
+        F.when(F.isnotnull("fault"), F.col("record")).alias("record"),
+    )
+    placed = with_row_index(materialize(parsed, "parsed"), file_order(), by=["split"])
+    return sound_only(store_pairs(placed, f"{out_dir}/records")).select("split", "row_idx", "text", "targets")
+
+
 def export_pair_files(pairs: DataFrame, out_dir: str, single_file: bool = False) -> dict[str, str]:
     """Write each split as CSV in `pair_no` order, and return the folder of each split.
 

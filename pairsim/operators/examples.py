@@ -26,7 +26,7 @@ def extract_targets(df: DataFrame, cols: Sequence[str] = ("label",)) -> DataFram
 
     It is null, which means unlabelled, if a column is absent, a value is not finite or the split is predict.
     """
-    if not set(cols) <= set(df.columns):
+    if not cols or not set(cols) <= set(df.columns):
         return df.withColumn("targets", F.lit(None).cast("array<float>"))
     known = reduce(and_, map(is_finite, cols))
     if "split" in df.columns:

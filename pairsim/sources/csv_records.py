@@ -4,9 +4,11 @@ Spark's CSV source gives a whole file to one task once fields may hold line feed
 files, and cannot tell a short record from one that ends in empty fields. So the files are scanned as text, in
 the usual splits ("chunks" here).
 
-With well-formed quoting, a line starts a record exactly when an even number of quotes precedes it in its file.
-A task cannot know how many precede its chunk, so it counts records both ways. One tally row per chunk then
-settles which count is right. The files are read once, and only records that span lines are ever shuffled.
+A quote opens a field only at the field's start, and is text anywhere else. A task cannot know whether its chunk
+begins inside a quoted field, so it follows the lines both ways. One tally row per chunk then settles which way is
+right. The files are read once, and only records that span lines are ever shuffled.
+
+A state is 0 outside quotes and 1 inside. Arrays of two values hold what is true if the state before is 0, and 1.
 """
 
 from collections import defaultdict
@@ -17,15 +19,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pairsim.arrays import from_matrix
+from pairsim.arrays import from_matrix, to_matrix
 from pairsim.operators.ordering import Order, sequence_order
 from pairsim.operators.selection import union_all
 from pairsim.sources.scratch import materialize
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# One field with its closing comma: quoted, with inner quotes doubled, or bare.
-FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# A quoted field up to its closing quote, with inner quotes doubled. Text after the closing quote is kept as it is.
+OPEN_FIELD = r'"(?:[^"]++|"")*+'
+FIELD = rf'({OPEN_FIELD}"[^,]*+|[^,]*+),'
+ENDS_IN_OPEN_FIELD = rf'\A{BYTE_ORDER_MARK}?+(?:(?:{OPEN_FIELD}"[^,]*+|[^",][^,]*+)?+,)*+{OPEN_FIELD}\z'
 
 # A folder of this name stands for one long file, stored as pieces to be read in name order.
 PIECES_FOLDER = r"/file_name=([^/]+)/[^/]+$"
@@ -42,33 +46,40 @@ def _scan_lines(spark: SparkSession, split: str, path: str | list[str]) -> DataF
     return located.toDF("split", "path", "start", "line")
 
 
-def _count_both_ways(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Running counts over each chunk's lines, in the order of the scan.
+def _states_after(ends: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """The state after each line. A line keeps the state, flips it, or settles it whatever it was."""
+    flips = np.cumsum(ends[:, :1] > ends[:, 1:], axis=0)
+    last_settling = np.maximum.accumulate(np.where(ends[:, 0] == ends[:, 1], np.arange(len(ends)), -1))
+    return (np.where(last_settling[:, None] < 0, before, (ends - flips)[last_settling]) + flips) % 2
 
-    `parity` is that of the quotes before the line, and `started` counts the non-empty lines of either parity.
-    """
-    carried = defaultdict(lambda: (0, 0))
-    for columns in batches:
-        chunks, odd, filled = (values.to_numpy(zero_copy_only=False) for values in columns)
-        parity, started = np.empty(len(chunks), np.int32), np.empty((len(chunks), 2), np.int64)
+
+def _count_both_ways(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """For either state at a chunk's start, the state `before` each line, and the records `started` up to it."""
+    carried = defaultdict(lambda: (np.array([0, 1]), 0))
+    for chunks, ends, filled in batches:
+        chunks, ends, filled = chunks.to_numpy(), to_matrix(ends), filled.to_numpy(zero_copy_only=False)
+        before, started = np.empty(ends.shape, np.int32), np.empty(ends.shape, np.int64)
         for chunk in np.unique(chunks):
-            rows, (odd_before, started_before) = chunks == chunk, carried[chunk]
-            parity[rows] = (odd_before + odd[rows].cumsum() - odd[rows]) % 2
-            started[rows] = started_before + (filled[rows, None] & (parity[rows, None] == [0, 1])).cumsum(axis=0)
-            carried[chunk] = odd_before + odd[rows].sum(), started[rows][-1]
-        yield pa.StructArray.from_arrays([parity, from_matrix(started)], ["parity", "started"])
+            rows, (state, started_before) = chunks == chunk, carried[chunk]
+            after = _states_after(ends[rows], state)
+            before[rows] = np.vstack([state, after[:-1]])
+            started[rows] = started_before + (filled[rows, None] & (before[rows] == 0)).cumsum(axis=0)
+            carried[chunk] = after[-1], started[rows][-1]
+        yield pa.StructArray.from_arrays([from_matrix(before), from_matrix(started)], ["before", "started"])
 
 
 def _mark_lines(lines: DataFrame) -> DataFrame:
-    marked = lines.selectExpr(
+    line, has_quote = F.col("line"), F.col("line").contains('"')
+    opens = has_quote & line.rlike(ENDS_IN_OPEN_FIELD)
+    stays_open = ~has_quote | F.concat(F.lit('"'), line).rlike(ENDS_IN_OPEN_FIELD)
+    marked = lines.withColumn("ends", F.array(opens, stays_open).cast("array<int>")).selectExpr(
         "*",
         "xxhash64(split, path, start) AS chunk",
         "monotonically_increasing_id() AS line_no",
-        """(octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1 AS odd""",
         "line NOT IN ('', chr(13)) AS filled",
     )
-    count = F.arrow_udf(_count_both_ways, "parity INT, started ARRAY<BIGINT>").asNondeterministic()
-    return marked.withColumn("counts", count("chunk", "odd", "filled")).select(*marked.columns, "counts.*")
+    count = F.arrow_udf(_count_both_ways, "before ARRAY<INT>, started ARRAY<BIGINT>").asNondeterministic()
+    return marked.withColumn("counts", count("chunk", "ends", "filled")).select(*marked.columns, "counts.*")
 
 
 def _unescape(name: Column) -> Column:
@@ -76,26 +87,29 @@ def _unescape(name: Column) -> Column:
 
 
 def _settle_chunks(lines: DataFrame) -> DataFrame:
-    """One row per chunk: its file and number, the parity that is `outside` quotes, and the `earlier` records."""
+    """One row per chunk: its file and number, the `state` at its start, and the `earlier` records."""
     tallies = lines.groupBy("chunk", "split", "path", "start").agg(
-        F.count_if("odd").alias("odd_lines"), F.expr("array(max(started[0]), max(started[1])) AS started")
+        F.expr("array(max_by(ends[before[0]], line_no), max_by(ends[before[1]], line_no)) AS ends"),
+        F.expr("array(max(started[0]), max(started[1])) AS started"),
     )
     pieces_of = F.regexp_extract("path", PIECES_FOLDER, 1)
     file_name = F.when(pieces_of != "", _unescape(pieces_of)).otherwise(F.substring_index("path", "/", -1))
     file_path = F.regexp_replace("path", PIECES_FOLDER, "/file_name=$1")
     in_file = Window.partitionBy(*FILE).orderBy(F.length("path"), "path", "start")
 
-    def before(value: Column) -> Column:
-        return F.sum(value).over(in_file) - value
-
+    # Chunks follow each other as the lines in `_states_after` do.
+    ends, started = F.col("ends"), F.get("started", "state")
+    settled = F.last(F.when(ends[0] == ends[1], ends[0] - F.col("flips")), ignorenulls=True).over(in_file)
     # A quote that is never closed would turn the rest of its file into one enormous record.
-    unclosed = F.sum("odd_lines").over(Window.partitionBy(*FILE)) % 2 == 1
+    unclosed = (F.col("after") == 1) & F.isnull(F.lead("chunk").over(in_file))
     refusal = F.raise_error(F.concat(F.lit("a quote is never closed in "), "file_path"))
     return (
         tallies.withColumns({"file_name": _unescape(file_name), "file_path": _unescape(file_path)})
-        .withColumn("outside", F.when(unclosed, refusal).otherwise(before(F.col("odd_lines")) % 2).cast("int"))
-        .withColumns({"chunk_no": F.row_number().over(in_file), "earlier": before(F.get("started", "outside"))})
-        .select("chunk", *FILE, "chunk_no", "outside", "earlier")
+        .withColumn("flips", F.sum((ends[0] > ends[1]).cast("int")).over(in_file))
+        .withColumn("after", ((F.coalesce(settled, F.lit(0)) + F.col("flips")) % 2).cast("int"))
+        .withColumn("state", F.when(unclosed, refusal).otherwise(F.lag("after", 1, 0).over(in_file)))
+        .withColumns({"chunk_no": F.row_number().over(in_file), "earlier": F.sum(started).over(in_file) - started})
+        .select("chunk", *FILE, "chunk_no", "state", "earlier")
     )
 
 
@@ -103,11 +117,11 @@ def _number_lines(lines: DataFrame, chunks: DataFrame) -> DataFrame:
     """Drop empty lines between records; add each line's `record_no`, and whether it is a `whole` record."""
     return (
         lines.join(chunks, ["chunk", "split"])
-        .where("filled OR parity != outside")
+        .where("filled OR before[state] = 1")
         .selectExpr(
             "*",
-            f"{HEADER_NO} + earlier + started[outside] - 1 AS record_no",
-            "parity = outside AND NOT odd AS whole",
+            f"{HEADER_NO} + earlier + started[state] - 1 AS record_no",
+            "before[state] = 0 AND ends[0] = 0 AS whole",
         )
     )
 
@@ -128,8 +142,10 @@ def _raw_fields() -> Column:
 
 
 def _unquote(raw: Column) -> Column:
-    inner = F.substr(raw, F.lit(2), F.length(raw) - 2)
-    return F.when(raw.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(raw)
+    inner = F.substr(F.regexp_extract(raw, OPEN_FIELD, 0), F.lit(2))
+    after_closing = F.regexp_replace(raw, rf'\A{OPEN_FIELD}"?', "")
+    unquoted = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after_closing)
+    return F.when(raw.startswith('"'), unquoted).otherwise(raw)
 
 
 def read_records(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -144,7 +160,7 @@ def read_records(spark: SparkSession, paths: Paths) -> DataFrame:
     # the join is by chunk and not by file, so one huge file is still no hot key.
     chunks = materialize(_settle_chunks(lines), "csv-chunks")
     headers = (
-        _join_lines(_number_lines(lines, chunks).where(F.col("record_no") == HEADER_NO), *FILE)
+        _join_lines(_number_lines(lines, chunks.where("earlier <= 1")).where(F.col("record_no") == HEADER_NO), *FILE)
         .withColumn("line", F.ltrim("line", F.lit(BYTE_ORDER_MARK)))
         .select(*FILE, F.transform(_raw_fields(), _unquote).alias("header"))
     )

@@ -1,6 +1,7 @@
 """Sentence pairs and submission templates in CSV files."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,20 +19,30 @@ STAGE_SPLITS = {"fit": ("train", "dev"), "test": ("test", "predict")}
 TEMPLATE_COLUMNS = ("id", "target")
 
 
-def _is_record() -> Column:
+class PairColumns(NamedTuple):
+    """What the files' headers call the columns of a pair."""
+
+    id: str = "id"
+    sentence_1: str = "sentence_1"
+    sentence_2: str = "sentence_2"
+    label: str = "label"
+
+
+def is_record() -> Column:
     return F.col("record_no") != HEADER_NO
 
 
-def _absent_from_header() -> Column:
-    return F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header")
+def _absent_from_header(required: Sequence[str]) -> Column:
+    return F.array_except(F.lit(list(required)), "header")
 
 
-def _with_pair_fields(records: DataFrame) -> DataFrame:
+def _with_pair_fields(records: DataFrame, columns: PairColumns) -> DataFrame:
     """Pick a pair's fields by name, and name in `fault` the first of `FAULTS` that applies."""
-    values = {name: field(name) for name in REQUIRED_COLUMNS}
-    values["label"] = F.when(F.col("split") != "predict", field("label"))
+    *required, label = columns
+    values = dict(zip(REQUIRED_COLUMNS, map(field, required)))
+    values["label"] = F.when(F.col("split") != "predict", field(label))
     fault = (
-        F.when(F.array_size(_absent_from_header()) > 0, "bad_header")
+        F.when(F.array_size(_absent_from_header(required)) > 0, "bad_header")
         .when(F.array_size("fields") != F.array_size("header"), "bad_fields")
         .when(F.isnull("sentence_1") | F.isnull("sentence_2"), "bad_sentence")
         .when(~F.col("label").rlike(PLAIN_DECIMAL), "bad_label")
@@ -39,9 +50,9 @@ def _with_pair_fields(records: DataFrame) -> DataFrame:
     return records.withColumns(values).withColumn("fault", fault)
 
 
-def parse_pairs(records: DataFrame) -> DataFrame:
+def parse_pairs(records: DataFrame, columns: PairColumns = PairColumns()) -> DataFrame:
     """One row per record, typed. A faulty record has its `fault` and keeps its raw text in `record`."""
-    return _with_pair_fields(records.where(_is_record())).select(
+    return _with_pair_fields(records.where(is_record()), columns).select(
         *FILE,
         "record_no",
         *REQUIRED_COLUMNS,
@@ -51,9 +62,9 @@ def parse_pairs(records: DataFrame) -> DataFrame:
     )
 
 
-def read_pairs(spark: SparkSession, paths: Paths) -> DataFrame:
+def read_pairs(spark: SparkSession, paths: Paths, columns: PairColumns = PairColumns()) -> DataFrame:
     """Read the pair files under each `split: path`. Labels of the predict split are discarded."""
-    return parse_pairs(read_records(spark, paths))
+    return parse_pairs(read_records(spark, paths), columns)
 
 
 def stage_paths(paths: Paths, stage: str) -> Paths:
@@ -63,14 +74,14 @@ def stage_paths(paths: Paths, stage: str) -> Paths:
     return {split: paths[split] for split in STAGE_SPLITS[stage]}
 
 
-def load_splits(spark: SparkSession, paths: Paths, stage: str) -> DataFrame:
+def load_splits(spark: SparkSession, paths: Paths, stage: str, columns: PairColumns = PairColumns()) -> DataFrame:
     """Read only a stage's own files. Two splits may share a path."""
-    return read_pairs(spark, stage_paths(paths, stage))
+    return read_pairs(spark, stage_paths(paths, stage), columns)
 
 
-def missing_columns(records: DataFrame) -> DataFrame:
+def missing_columns(records: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """The files whose header lacks required columns, which are listed in `missing`."""
-    headers = records.where(~_is_record()).select(*FILE, _absent_from_header().alias("missing"))
+    headers = records.where(~is_record()).select(*FILE, _absent_from_header(required).alias("missing"))
     return headers.where(F.array_size("missing") > 0)
 
 
@@ -84,10 +95,10 @@ def sound_only(stored: DataFrame) -> DataFrame:
     return stored.where(F.col("status") == "sound").drop("status", "fault", "record")
 
 
-def validate_files(spark: SparkSession, paths: Paths) -> DataFrame:
+def validate_files(spark: SparkSession, paths: Paths, columns: PairColumns = PairColumns()) -> DataFrame:
     """Count each file's records by fault. A file with only a header is listed too."""
-    checked = _with_pair_fields(read_records(spark, paths))
-    verdicts = checked.withColumn("verdict", F.when(_is_record(), F.coalesce("fault", F.lit("n_sound"))))
+    checked = _with_pair_fields(read_records(spark, paths), columns)
+    verdicts = checked.withColumn("verdict", F.when(is_record(), F.coalesce("fault", F.lit("n_sound"))))
     return verdicts.groupBy(*FILE).agg(
         F.bool_or(F.array_contains("header", "label")).alias("has_label"),
         F.count("verdict").alias("n_records"),
@@ -98,10 +109,10 @@ def validate_files(spark: SparkSession, paths: Paths) -> DataFrame:
 def parse_template(records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """A template's columns as text, with `row_idx`. Without `columns`, the first file's header names them."""
     if columns is None:
-        first = records.where(~_is_record()).orderBy("file_name", "file_path").select("header").first()
+        first = records.where(~is_record()).orderBy("file_name", "file_path").select("header").first()
         columns = first.header if first else TEMPLATE_COLUMNS
     values = F.struct(*[field(name).alias(name) for name in columns]).alias("values")
-    rows = records.where(_is_record()).select(*FILE, "record_no", values)
+    rows = records.where(is_record()).select(*FILE, "record_no", values)
     return with_row_index(rows, file_order(), by=["split"]).select("row_idx", "values.*")
 
 

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
-from pairsim.jobs.pair_files import export_pair_files, ingest_pair_files, load_stage, read_back
+from pairsim.jobs.pair_files import export_pair_files, ingest_pair_files, load_by_roles, load_stage, read_back
 from pairsim.sources.line_archive import restore_files
 from pairsim.sources.pair_files import load_splits, read_pairs, read_template
 from tests.odd_tables import BOM, TEXTS
@@ -52,6 +52,44 @@ def test_a_quote_that_is_never_closed_is_an_error_that_names_the_file(spark, tmp
         read_pairs(spark, {"train": _write(tmp_path / "broken.csv", SAMPLE + '010,"open,b,1\n011,a,b,1\n')})
 
 
+@pytest.mark.parametrize("split_bytes", [2**20, 50])
+def test_quotes_within_a_field_are_text(spark, tmp_path, setting, split_bytes):
+    setting("spark.sql.files.maxPartitionBytes", split_bytes)
+    text = 'id,sentence_1,sentence_2\n1,a 5" disk,b\n2,some words,more words\n3,c,a 3" disk\n4,"x"y"z,"p\nq"\n'
+    assert rows_of(read_pairs(spark, {"train": _write(tmp_path / "train.csv", text)}), *COLUMNS, "fault") == [
+        (0, "1", 'a 5" disk', "b", None),
+        (1, "2", "some words", "more words", None),
+        (2, "3", "c", 'a 3" disk', None),
+        (3, "4", 'xy"z', "p\nq", None),
+    ]
+
+
+def test_any_jumble_of_quotes_is_cut_as_pythons_reader_cuts_it(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", 97)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    text = "id,sentence_1,sentence_2\n" + "".join(random.Random(1).choices('a"",\n', k=3000)) + 'a"\n'
+    records = [record for record in csv.reader(io.StringIO(text)) if record][1:]
+    expected = [(no, *[value or None for value in (record + [""] * 3)[:3]]) for no, record in enumerate(records)]
+    assert rows_of(read_pairs(spark, {"dev": _write(tmp_path / "jumble.csv", text)}), *COLUMNS) == expected
+
+
+def test_own_files_are_loaded_by_column_roles(spark, tmp_path, out_dir):
+    _write(tmp_path / "train/a.csv", 'key,q,a,low,high\n1,x,5" y,1,2e0\n2,,y,1,2\n3,x\n,NA, ,1,\n')
+    _write(tmp_path / "train/b.csv", "a,q,key,low\ny,x,4,1\n")
+    paths = {"train": str(tmp_path / "train"), "predict": str(tmp_path / "train/a.csv")}
+    assert rows_of(load_by_roles(spark, paths, out_dir, ["a", "q"], ["high", "low"], ["key"])) == [
+        ("predict", 0, '5" y[SEP]x', None),
+        ("predict", 3, " [SEP]NA", None),
+        ("train", 0, '5" y[SEP]x', [2.0, 1.0]),
+        ("train", 3, " [SEP]NA", None),
+        ("train", 4, "y[SEP]x", None),
+    ]
+    quarantine = spark.read.parquet(f"{out_dir}/records/status=quarantined/split=train")
+    assert rows_of(quarantine, "row_idx", "fault") == [(1, "bad_sentence"), (2, "bad_fields")]
+    with pytest.raises(ValueError, match=r"csv lacks the columns \['id'\]"):
+        load_by_roles(spark, paths, out_dir, ["a", "q"])
+
+
 def test_files_split_in_the_middle_of_records_read_like_whole_files(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", 257)
     expected = []
