@@ -1,5 +1,6 @@
 """Scoring pairs with a given scorer: into a submission, or into a table."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,14 @@ from pairsim.operators.submission import (
 from pairsim.sources import files
 from pairsim.sources.commits import Commits, TableCommits
 from pairsim.sources.csv_records import FILE, file_order, read_records
-from pairsim.sources.pair_files import TEMPLATE_COLUMNS, parse_pairs, parse_template
+from pairsim.sources.pair_files import TEMPLATE_COLUMNS, PairColumns, parse_pairs, parse_template
 from pairsim.sources.scratch import materialize
 from pairsim.sources.sinks import write_table
 
+# A stop loses at most one part of a backlog.
+MIN_PARTS = 8
+PAIRS_PER_PART = 500_000_000
+
 
 def inference_job(
     spark: SparkSession,
@@ -35,17 +40,19 @@ def inference_job(
     out_dir: str,
     template_columns: Sequence[str] | None = TEMPLATE_COLUMNS,
     single_file: bool = False,
+    columns: PairColumns = PairColumns(),
 ) -> DataFrame:
     """Score the predict CSV files, fill the template by position, and write `out_dir/submission`.
 
     `scorer` is an expression, a model, or the path of a saved one. A faulty record keeps its position, gets
     no target, and is listed in `out_dir/quarantine`. Nothing is written unless the record counts agree.
-    With `template_columns=None`, all of the template's columns pass through.
+    With `template_columns=None`, all of the template's columns pass through. `columns` are those of the
+    predict files.
     """
     scorer = load_scorer(spark, scorer) if isinstance(scorer, str) else scorer
     records = read_records(spark, {"predict": predict_path, "template": template_path})
     template = parse_template(records.where(F.col("split") == "template"), template_columns)
-    pairs = round_scores(score_pairs(parse_pairs(records.where(F.col("split") == "predict")), scorer))
+    pairs = round_scores(score_pairs(parse_pairs(records.where(F.col("split") == "predict"), columns), scorer))
 
     # Pairs are scored before they are numbered, so their text is never shuffled.
     target = F.when(F.isnull("fault"), F.col("target")).alias("target")
@@ -65,22 +72,23 @@ def submit_pairs(pairs: DataFrame, template: DataFrame, scorer: Scorer, out_dir:
 
 
 def score_backlog(
-    pairs: DataFrame, scorer: Scorer, out_dir: str, n_parts: int = 64, stop_after: int | None = None
+    pairs: DataFrame, scorer: Scorer, out_dir: str, n_parts: int | None = None, stop_after: int | None = None
 ) -> DataFrame:
     """Score all pairs part by part, going on where an earlier run stopped. Returns what is finished so far.
 
-    The first run fixes the work: it stores the backlog in `n_parts` parts, so later parts never rescan the
-    input and a restart is not confused by pairs that arrived since. `stop_after` limits the parts that this
-    run takes on, for a job that must fit a time slot.
+    The first run fixes the work: it deals the backlog by `pair_no` into `n_parts` stored parts, by default of at
+    most `PAIRS_PER_PART` pairs. So later parts never rescan the input, and a restart is not confused by pairs that
+    arrived since. `stop_after` limits the parts that this run takes on, for a job that must fit a time slot.
     """
-    require_positive(n_parts=n_parts)
     spark = pairs.sparkSession
     work = pairs.select("pair_no", "split", *TEXT_COLUMNS)
     backlog = Commits(spark, f"{out_dir}/backlog")
     if not backlog.finished():
+        n_parts = max(MIN_PARTS, math.ceil(work.count() / PAIRS_PER_PART)) if n_parts is None else n_parts
+        require_positive(n_parts=n_parts)
+        dealt = work.withColumn("part", F.pmod(F.xxhash64("pair_no"), F.lit(n_parts)))
         with backlog.attempt(0) as folder:
-            # Whole tasks are dealt to the parts, which needs no shuffle and makes no small files.
-            work.withColumn("part", F.spark_partition_id() % n_parts).write.partitionBy("part").parquet(folder)
+            dealt.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
     folder = backlog.finished()[0]
 
     scores = TableCommits(spark, f"{out_dir}/scores", "pair_no BIGINT, split STRING, prediction DOUBLE, target DOUBLE")

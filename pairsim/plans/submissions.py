@@ -23,8 +23,8 @@ def inference_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def resume_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the whole backlog in two sittings; the second does only what the first left over."""
-    pairs, folder = read_table(spark, data_dir, "sentence_pairs", spread=True), output_folder(spark, out_dir)
-    inference.score_backlog(pairs, overlap_score(), folder, n_parts=3, stop_after=1)
+    pairs, folder = read_table(spark, data_dir, "sentence_pairs"), output_folder(spark, out_dir)
+    inference.score_backlog(pairs, overlap_score(), folder, stop_after=1)
     return inference.score_backlog(pairs, overlap_score(), folder)
 
 

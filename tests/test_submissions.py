@@ -9,9 +9,16 @@ from pairsim.jobs import publishing
 from pairsim.jobs.inference import inference_job, score_backlog, score_by_pooled_states
 from pairsim.models.additive import AdditiveScorer
 from pairsim.models.store import save_scorer
+from pairsim.operators.comparison import model_agreement
 from pairsim.operators.ensemble import ensemble
 from pairsim.operators.scoring import score_pairs
-from pairsim.operators.submission import CountMismatch, fill_submission, template_alignment, write_submission
+from pairsim.operators.submission import (
+    CountMismatch,
+    fill_by_id,
+    fill_submission,
+    template_alignment,
+    write_submission,
+)
 from pairsim.sources.tables import read_table
 from tests.support import NAN, at, frame, pair, read_csv_folder, rows_of
 
@@ -77,6 +84,17 @@ def test_alignment_reports_the_side_that_ran_out(spark):
     assert rows_of(template_alignment(template, pairs.where("pair_no = 8"))) == [(1, "002", None, "no_pair")]
 
 
+def test_the_log_may_hold_any_number_of_models(spark):
+    log = frame(spark, "model_predictions", [(no, f"m{no:03d}", 7, float(no), at(0)) for no in range(501)])
+    filled = fill_by_id(frame(spark, "submission_template", TEMPLATE), frame(spark, "sentence_pairs", PAIRS), log)
+    assert rows_of(filled, "slot_no", "model", "status", "target") == [
+        *[(10, f"m{no:03d}", "no_prediction", None) for no in range(501)],
+        *[(30, f"m{no:03d}", "ok", float(no)) for no in range(501)],
+    ]
+    agreement = model_agreement(log).where("n = 1 AND max_gap = int(substr(model_b, 2)) - int(substr(model_a, 2))")
+    assert agreement.count() == 501 * 500 // 2
+
+
 def test_an_mllib_transformer_is_a_scorer_too(spark):
     scorer = SQLTransformer(statement="SELECT *, 1 AS helper, double(length(sentence_2)) AS prediction FROM __THIS__")
     pairs = frame(spark, "sentence_pairs", PAIRS)
@@ -120,9 +138,9 @@ def test_an_incomplete_run_is_reported_and_loses_its_earlier_submission(spark, o
 
 
 def test_backlog_scoring_resumes_after_a_crash_without_redoing_finished_parts(spark, tiny_dir, out_dir):
-    pairs = read_table(spark, tiny_dir, "sentence_pairs").repartition(8, "pair_no")
+    pairs = read_table(spark, tiny_dir, "sentence_pairs").coalesce(1)
     first = rows_of(score_backlog(pairs, F.lit(1.0), out_dir, n_parts=4, stop_after=2))
-    assert 0 < len(first) < pairs.count()
+    assert 0.4 < len(first) / pairs.count() < 0.6
 
     with pytest.raises(Exception, match="power cut"):
         score_backlog(pairs, F.when(F.col("pair_no") % 7 == 0, F.raise_error("power cut")).otherwise(9.0), out_dir)
