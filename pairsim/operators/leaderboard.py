@@ -50,3 +50,15 @@ def standings(
     labels = materialize(board_labels(pairs, seed, public_fraction), "boards")
     submitted = current_predictions(log).withColumn("prediction", round_score("prediction"))
     return rank_models(submitted.join(labels, "pair_no"), labels, "board")
+
+
+def shakeup(both_boards: DataFrame) -> DataFrame:
+    """From `standings`, each model's figures on the two boards side by side, and its change from public to private.
+
+    A model that fell far was tuned to the public board. Where it is absent from a board, there is no change.
+    """
+    figures = [F.first(name).alias(name) for name in ("n", "pearson", "place")]
+    side_by_side = both_boards.groupBy("model").pivot("board", ["public", "private"]).agg(*figures)
+    return side_by_side.fillna(0, ["public_n", "private_n"]).selectExpr(
+        "*", "private_pearson - public_pearson AS pearson_change", "public_place - private_place AS places_gained"
+    )

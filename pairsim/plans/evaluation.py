@@ -84,3 +84,8 @@ def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rank every model's rounded predictions on the public and on the private board."""
     return publish_standings(*_log_and_pairs(spark, data_dir), output_folder(spark, out_dir))
+
+
+def leaderboard_shakeup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each model's place and correlation change from the public to the private board."""
+    return boards.shakeup(boards.standings(*_log_and_pairs(spark, data_dir)))

@@ -114,3 +114,11 @@ SELECT model, board, n, total - n AS missing, l1, pearson,
     (1 + {position(BEST_FIRST + ", model", by="board")})::INT AS place
 FROM results
 """
+
+LEADERBOARD_SHAKEUP = f"""
+WITH standings AS ({LEADERBOARD})
+SELECT model, coalesce(a.n, 0) AS public_n, a.pearson AS public_pearson, a.place AS public_place,
+    coalesce(b.n, 0) AS private_n, b.pearson AS private_pearson, b.place AS private_place,
+    b.pearson - a.pearson AS pearson_change, a.place - b.place AS places_gained
+FROM (FROM standings WHERE board = 'public') a FULL JOIN (FROM standings WHERE board = 'private') b USING (model)
+"""

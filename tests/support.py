@@ -90,11 +90,16 @@ def _same(a, b) -> bool:
     return a == b
 
 
+def assert_rows(actual: list[tuple], expected: list[tuple]) -> None:
+    """Equal in order, but for rounding in floats."""
+    assert len(actual) == len(expected)
+    for got, wanted in zip(actual, expected):
+        assert _same(got, wanted), f"{got} != {wanted}"
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
-    assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert _same(got, wanted), f"{got} != {wanted}"
+    assert_rows(_sorted_rows(actual), _sorted_rows(expected))
 
 
 def is_finite(value) -> bool:
