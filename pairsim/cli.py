@@ -20,6 +20,7 @@ from pairsim.models.store import KINDS
 from pairsim.operators.augment import METHODS, RATE, SYNONYM_METHODS
 from pairsim.plans.catalog import all_queries
 from pairsim.session import build_session
+from pairsim.sources.pair_files import PairColumns
 from pairsim.sources.sinks import write_table
 from pairsim.sources.tables import read_table
 
@@ -34,6 +35,7 @@ def _trainer(spark: SparkSession, args: argparse.Namespace) -> Trainer:
         "--learning-rate": ("learning_rate", args.learning_rate),
         "--batch-size": ("batch_size", args.batch_size),
         "--shuffle": ("shuffle", args.shuffle),
+        "--shards": ("shards", args.shards),
         "--seed": ("seed", args.seed),
         "--max-length": ("network", args.max_length),
         "--vocabulary": ("network", args.vocabulary),
@@ -53,14 +55,15 @@ def _trainer(spark: SparkSession, args: argparse.Namespace) -> Trainer:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     paths = dict(zip(LABELLED_SPLITS, (args.train_path, args.dev_path, args.test_path or args.dev_path)))
-    train_job(spark, paths, args.out_dir, _trainer(spark, args), args.model_path)
+    train_job(spark, paths, args.out_dir, _trainer(spark, args), args.model_path, PairColumns(*args.columns))
     spark.read.parquet(f"{args.out_dir}/curve").orderBy("round_no").show(1000)
     spark.read.parquet(f"{args.out_dir}/metrics").orderBy("split").show()
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     scorer = args.model_path or overlap_score()
-    inference_job(spark, scorer, args.predict_path, args.template_path, args.out_dir, None, args.single_file)
+    paths = args.predict_path, args.template_path, args.out_dir
+    inference_job(spark, scorer, *paths, None, args.single_file, PairColumns(*args.columns))
 
 
 def _augment(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,13 +91,14 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--test-path", help="default: the dev path")
     train.add_argument("--model-path", help="where to save the scorer; default: OUT_DIR/scorer")
     train.add_argument("--model-name", choices=KINDS, default="additive")
-    train.add_argument("--max-epoch", type=int, help="epochs of a network, or rounds of the other models")
+    train.add_argument("--max-epoch", type=int, help="epochs of token_vectors, or rounds of the other models")
     train.add_argument("--learning-rate", type=float)
     train.add_argument("--seed", type=int)
-    networks = train.add_argument_group("for token_vectors and transformer")
+    networks = train.add_argument_group("for token_vectors")
     networks.add_argument("--vocabulary", help="Parquet table of token_id, token and embedding")
     networks.add_argument("--batch-size", type=int)
     networks.add_argument("--max-length", type=int)
+    networks.add_argument("--shards", type=int, help="how many tasks train at once")
     networks.add_argument("--shuffle", action=argparse.BooleanOptionalAction)
 
     predict = commands.add_parser("predict", help="score CSV files and fill a submission template")
@@ -103,6 +107,9 @@ def _parser() -> argparse.ArgumentParser:
         predict.add_argument(flag, required=True)
     predict.add_argument("--model-path", help="a saved scorer; default: word overlap")
     predict.add_argument("--single-file", action="store_true")
+    for command in (train, predict):
+        roles = tuple(map(str.upper, PairColumns._fields))
+        command.add_argument("--columns", nargs=4, metavar=roles, default=(), help="their names in the files' headers")
 
     augment = commands.add_parser("augment", help="write an enlarged training set as CSV files")
     augment.set_defaults(run=_augment)

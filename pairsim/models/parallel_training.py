@@ -1,102 +1,98 @@
-"""Fine-tuning a network across the cluster by local steps and averaging (McDonald et al., 2010).
+"""Fine-tuning token vectors across the cluster by local steps and averaging (McDonald et al., 2010).
 
 An epoch's examples are dealt into shards. Each task runs AdamW over the mini-batches of one shard, and Spark
 averages the changes that the tasks made. That happens every `sync_steps` steps, so copies never drift far
-apart however large the epoch. A shard depends only on the data and the seed, so a lost task is simply rerun.
+apart however large the epoch. A shard depends only on the data and the settings, so a lost task is simply rerun.
 """
 
+import hashlib
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairsim.arrays import to_ragged
+from pairsim.arrays import from_matrix, to_matrix, to_ragged
 from pairsim.defaults import BATCH_SIZE, SEED
 from pairsim.functions.draws import Draws
 from pairsim.functions.numbers import div
 from pairsim.guards import require_positive
 from pairsim.models.base import NothingToLearn, Round
-from pairsim.models.network import Gradients, Network, Weights
 from pairsim.models.store import read_scorer, write_scorer
+from pairsim.models.token_vectors import Gradient, TokenVectorModel, forward
 from pairsim.operators.ordering import with_row_index
-from pairsim.session import cores
-from pairsim.sources.commits import Commits
+from pairsim.sources.commits import Commits, keep_settings
 from pairsim.sources.scratch import cached, in_parts, scratch_folder, temporary_scratch
 
-# Averaging copies that each took only a few steps wastes examples, so a small set uses fewer shards.
-MIN_SHARD_STEPS = 64
-
 STEPS_SCHEMA = "epoch INT, step BIGINT, n BIGINT, train_loss DOUBLE"
 
 
 class AdamW:
-    """AdamW (Loshchilov and Hutter, 2019) that touches only the rows of a weight array that have a gradient."""
+    """AdamW (Loshchilov and Hutter, 2019) that touches only the rows of the embedding that have a gradient."""
 
     MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-8
 
-    def __init__(self, weights: Weights, learning_rate: float, weight_decay: float):
-        self.weights = {name: array.copy() for name, array in weights.items()}
+    def __init__(self, embedding: np.ndarray, learning_rate: float, weight_decay: float):
+        self.embedding = embedding.copy()
         self.learning_rate, self.weight_decay = learning_rate, weight_decay
-        self.moments = {name: np.zeros((2, *array.shape), array.dtype) for name, array in weights.items()}
+        self.means, self.squares = np.zeros((2, *embedding.shape), embedding.dtype)
         self.steps = 0
 
-    def step(self, gradients: Gradients) -> None:
+    def step(self, gradient: Gradient) -> None:
+        rows, slopes = gradient
         self.steps += 1
         correction = math.sqrt(1 - self.SQUARE_DECAY**self.steps) / (1 - self.MEAN_DECAY**self.steps)
-        for name, (rows, gradient) in gradients.items():
-            means, squares = self.moments[name]
-            mean = means[rows] = self.MEAN_DECAY * means[rows] + (1 - self.MEAN_DECAY) * gradient
-            square = squares[rows] = self.SQUARE_DECAY * squares[rows] + (1 - self.SQUARE_DECAY) * gradient**2
-            update = correction * mean / (np.sqrt(square) + self.EPSILON)
-            self.weights[name][rows] -= self.learning_rate * (update + self.weight_decay * self.weights[name][rows])
-
-
-def _flatten(weights: Weights) -> np.ndarray:
-    return np.concatenate([array.ravel() for array in weights.values()])
+        mean = self.means[rows] = self.MEAN_DECAY * self.means[rows] + (1 - self.MEAN_DECAY) * slopes
+        square = self.squares[rows] = self.SQUARE_DECAY * self.squares[rows] + (1 - self.SQUARE_DECAY) * slopes**2
+        update = correction * mean / (np.sqrt(square) + self.EPSILON)
+        self.embedding[rows] -= self.learning_rate * (update + self.weight_decay * self.embedding[rows])
 
 
-def _shaped_like(weights: Weights, flat: np.ndarray) -> Weights:
-    pieces = np.split(flat, np.cumsum([array.size for array in weights.values()]))
-    return {name: piece.reshape(array.shape) for (name, array), piece in zip(weights.items(), pieces)}
-
-
-def _readings(is_loss: bool, index: np.ndarray, n: np.ndarray, value: np.ndarray) -> pa.RecordBatch:
-    """Values that are averaged over the shards: a weight's change, or the loss of a step."""
-    columns = {"is_loss": np.full(len(index), is_loss), "index": index, "n": n, "value": value.astype(float)}
-    return pa.record_batch(columns)
+def _readings(is_loss: bool, index: np.ndarray, n: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """Rows of values that are averaged over the shards: the change of a token's vector, or the loss of a step."""
+    columns = {"is_loss": np.full(len(index), is_loss), "index": index, "n": n}
+    return pa.record_batch({**columns, "values": from_matrix(values.astype(float))})
 
 
 @dataclass(frozen=True)
 class NetworkTrainer:
     """Fine-tunes `network` under absolute error. Pairs need a unique `pair_no`, which gives their file order.
 
-    With `path`, the model and its step losses are saved there after every epoch, and a second call goes on
-    from the last saved one. `shards` defaults to the number of cores; fix it for results that do not depend
-    on the size of the cluster.
+    `shards` tasks train at once; raise it for a large training set. The result depends on it like on any other
+    setting, but never on the size of the cluster. With `path`, the settings, the model and its step losses are
+    saved there after every epoch. A second call goes on from the last saved one, and refuses other settings.
     """
 
-    network: Network
+    network: TokenVectorModel
     epochs: int = 1
     batch_size: int = BATCH_SIZE
     learning_rate: float = 0.003
     shuffle: bool = True
     seed: int = SEED
     weight_decay: float = 0.01
-    shards: int | None = None
+    shards: int = 8
     sync_steps: int = 1024
     path: str | None = None
 
     def __post_init__(self):
         require_positive(epochs=self.epochs, batch_size=self.batch_size, learning_rate=self.learning_rate)
+        require_positive(shards=self.shards, sync_steps=self.sync_steps)
+
+    def settings(self) -> dict:
+        """Everything but the data that the result of an epoch depends on."""
+        start = hashlib.sha256(repr(self.network.vocabulary).encode() + self.network.embedding.tobytes()).hexdigest()
+        own = {each.name: getattr(self, each.name) for each in fields(self) if each.name not in ("epochs", "path")}
+        return {**own, "network": start, "max_length": self.network.max_length}
 
     def fit(self, train: DataFrame) -> list[Round]:
         spark = train.sparkSession
         saved = Commits(spark, self.path or scratch_folder(spark, "epochs"))
+        keep_settings(saved, self.settings())
         networks = [read_scorer(spark, folder) for folder in saved.finished().values()][: self.epochs]
         if len(networks) < self.epochs:
             ordered = train if self.shuffle else with_row_index(train, "pair_no")
@@ -115,40 +111,42 @@ class NetworkTrainer:
         return [Round(network, losses[epoch]) for epoch, network in enumerate(networks)]
 
     @temporary_scratch()
-    def _run_epoch(self, network: Network, examples: DataFrame, n: int, epoch: int, folder: str) -> Network:
-        steps = math.ceil(n / self.batch_size)
-        shards = self.shards or max(1, min(cores(examples.sparkSession), steps // MIN_SHARD_STEPS))
-        syncs = math.ceil(steps / (shards * self.sync_steps))
+    def _run_epoch(
+        self, network: TokenVectorModel, examples: DataFrame, n: int, epoch: int, folder: str
+    ) -> TokenVectorModel:
+        syncs = math.ceil(n / (self.batch_size * self.shards * self.sync_steps))
         if self.shuffle:
             draws = Draws(self.seed, ["pair_no", F.lit(epoch)])
-            place = draws.below(syncs, "part"), draws.below(shards, "shard"), draws.number("order")
+            place = draws.below(syncs, "part"), draws.below(self.shards, "shard"), draws.number("order")
         else:
             batch = div("row_idx", self.batch_size)
-            place = div(batch, shards * self.sync_steps), (batch % shards).cast("int"), F.col("row_idx")
+            place = div(batch, self.shards * self.sync_steps), (batch % self.shards).cast("int"), F.col("row_idx")
         dealt = examples.withColumns(dict(zip(("part", "shard", "order"), place)))
 
-        first_step = 0
+        embedding, first_step = network.embedding.copy(), 0
         for number, part in enumerate(in_parts(dealt, syncs, "order")):
-            sharded = part.repartitionById(shards, "shard").sortWithinPartitions("order")
-            with cached(self._train_shards(network, sharded.select("sequences", "label"))) as averages:
-                losses = averages.where("is_loss")
-                losses.selectExpr(
-                    f"{epoch} AS epoch", f"index + {first_step} AS step", "n", "value AS train_loss"
-                ).write.parquet(f"{folder}/steps/{number}")
-                first_step += losses.count()
-                # At most one row per weight.
-                changes = averages.where("NOT is_loss").select("index", "value").toArrow()
-            flat = _flatten(network.weights)
-            flat[changes["index"].to_numpy()] += changes["value"].to_numpy()
-            network = network.with_weights(_shaped_like(network.weights, flat))
-        return network
-
-    def _train_shards(self, network: Network, sharded: DataFrame) -> DataFrame:
-        """Train a copy on each partition and average the results.
-
-        A weight is averaged over the shards that changed it, so a rare token's update is not watered down.
+            sharded = part.repartitionById(self.shards, "shard").sortWithinPartitions("order")
+            start = examples.sparkSession.sparkContext.broadcast(embedding)
+            try:
+                with cached(self._train_shards(start, sharded.select("sequences", "label"))) as averages:
+                    losses = averages.where("is_loss")
+                    losses.selectExpr(
+                        f"{epoch} AS epoch", f"index + {first_step} AS step", "n", "values[0] AS train_loss"
+                    ).write.parquet(f"{folder}/steps/{number}")
+                    first_step += losses.count()
+                    # At most one row per token.
+                    changes = averages.where("NOT is_loss").select("index", "values").toArrow()
+            finally:
+                start.destroy()
+            if len(changes):
+                embedding[changes["index"].to_numpy()] += to_matrix(changes["values"])
+        return network.with_embedding(embedding)
+
+    def _train_shards(self, start: Broadcast, sharded: DataFrame) -> DataFrame:
+        """Train a copy of the embedding on each partition and average the results.
+
+        A token is averaged over the shards that changed it, so a rare token's update is not watered down.
         """
-        start, forward = network.broadcast_weights(), network.forward
         batch_size, settings = self.batch_size, (self.learning_rate, self.weight_decay)
 
         def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,20 +157,22 @@ class NetworkTrainer:
             shard, optimizer, log = pa.Table.from_batches(batches), AdamW(start.value, *settings), []
             for offset in range(0, len(shard), batch_size):
                 batch = shard.slice(offset, batch_size)
-                predictions, backward = forward(optimizer.weights, *to_ragged(pc.list_flatten(batch["sequences"])))
+                predictions, backward = forward(optimizer.embedding, *to_ragged(pc.list_flatten(batch["sequences"])))
                 errors = np.nan_to_num(predictions) - batch["label"].to_numpy()
                 optimizer.step(backward(np.sign(errors) / len(errors)))
                 log.append((len(errors), np.abs(errors).mean()))
             sizes, losses = map(np.array, zip(*log))
-            yield _readings(True, np.arange(len(log)), sizes, losses)
-            change = _flatten(optimizer.weights) - _flatten(start.value)
-            changed = np.flatnonzero(change)
+            yield _readings(True, np.arange(len(log)), sizes, losses[:, None])
+            change = optimizer.embedding - start.value
+            changed = np.flatnonzero(change.any(axis=1))
             yield _readings(False, changed, np.full(len(changed), len(shard)), change[changed])
 
+        width = self.network.embedding.shape[1]
+        means = [F.sum(F.col("n") * F.get("values", place)) / F.sum("n") for place in range(width)]
         return (
-            sharded.mapInArrow(train_shard, "is_loss BOOLEAN, index BIGINT, n BIGINT, value DOUBLE")
+            sharded.mapInArrow(train_shard, "is_loss BOOLEAN, index BIGINT, n BIGINT, values ARRAY<DOUBLE>")
             .groupBy("is_loss", "index")
-            .agg(F.sum("n").alias("n"), F.expr("sum(n * value) / sum(n) AS value"))
+            .agg(F.sum("n").alias("n"), F.array(*means).alias("values"))
         )
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 from pairsim.models.additive import AdditiveScorer
 from pairsim.models.boosted import BoostedScorer
 from pairsim.models.token_vectors import TokenVectorModel
-from pairsim.models.transformer import Transformer
 from pairsim.operators.scoring import Model
 from pairsim.sources import files
 from pairsim.sources.commits import Commits
@@ -16,7 +15,6 @@ KINDS = {
     "additive": AdditiveScorer,
     "boosted": BoostedScorer,
     "token_vectors": TokenVectorModel,
-    "transformer": Transformer,
 }
 
 

@@ -1,38 +1,120 @@
 """The token-vector model: embed each sentence's tokens, take their mean, and compare by cosine."""
 
+import copy
+import io
+from collections.abc import Callable, Iterator, Mapping
+from typing import Self
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pairsim.arrays import from_matrix, to_matrix, to_ragged
+from pairsim.defaults import MAX_LENGTH, MAX_SCORE, TEXT_COLUMNS
+from pairsim.functions.sequences import framed
+from pairsim.guards import TooLarge, collect_bounded
+from pairsim.models.base import ColumnScorer
+from pairsim.operators.pairs import is_complete
+from pairsim.operators.tokenizers import MAX_VOCABULARY, WordPieces
+from pairsim.sources import files
+
+# Every task holds a copy of the vectors: at most 1 GB of 32-bit floats.
+MAX_WEIGHTS = 2**28
+SCORING_BATCH = 1024
+
+# The rows of the embedding that a batch used, and the gradient of each.
+Gradient = tuple[np.ndarray, np.ndarray]
+
+
+def forward(
+    embedding: np.ndarray, tokens: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, Callable[[np.ndarray], Gradient]]:
+    """Predict for pairs of sequences, given end to end. Also returns the way from the loss's slopes to its gradient."""
+    means = np.add.reduceat(embedding[tokens].astype(np.float64), lengths.cumsum() - lengths) / lengths[:, None]
+    sides = means.reshape(-1, 2, means.shape[1])
+    norms = np.linalg.norm(sides, axis=2, keepdims=True)
+    defined = (norms > 0).all(axis=(1, 2))
+    norms[~defined] = np.inf
+    units = sides / norms
+    cosines = (units[:, 0] * units[:, 1]).sum(axis=1)
+
+    def backward(slope: np.ndarray) -> Gradient:
+        turn = (units[:, ::-1] - cosines[:, None, None] * units) / norms
+        per_sequence = (MAX_SCORE * slope[:, None, None] * turn).reshape(means.shape) / lengths[:, None]
+        order = np.argsort(tokens, kind="stable")
+        used, starts = np.unique(tokens[order], return_index=True)
+        return used, np.add.reduceat(np.repeat(per_sequence, lengths, axis=0)[order], starts)
+
+    return np.where(defined, MAX_SCORE * cosines, np.nan), backward
+
+
+class TokenVectorModel(ColumnScorer):
+    """Predicts `MAX_SCORE` times the cosine; there is no prediction where a mean is all zeros.
+
+    Row i of `embedding` belongs to the vocabulary's i-th token.
+    """
+
+    def __init__(
+        self, spark: SparkSession, vocabulary: Mapping[str, int], embedding: np.ndarray, max_length: int = MAX_LENGTH
+    ):
+        if embedding.size > MAX_WEIGHTS:
+            raise TooLarge(f"the model has more than {MAX_WEIGHTS:,} weights")
+        self.spark = spark
+        self.vocabulary = dict(vocabulary)
+        self.embedding = embedding
+        self.max_length = max_length
+        self.tokenizer = WordPieces(spark, {token: row for row, token in enumerate(vocabulary)})
+
+    @classmethod
+    def from_table(cls, wordpieces: DataFrame, max_length: int = MAX_LENGTH) -> Self:
+        rows = collect_bounded(wordpieces, MAX_VOCABULARY, "the vocabulary").sort_by("token")
+        vocabulary = dict(zip(rows["token"].to_pylist(), rows["token_id"].to_pylist()))
+        return cls(wordpieces.sparkSession, vocabulary, to_matrix(rows["embedding"]), max_length)
+
+    def with_embedding(self, embedding: np.ndarray) -> Self:
+        model = copy.copy(self)
+        model.embedding = embedding
+        return model
+
+    def sequences(self) -> Column:
+        """A pair's input: one list of embedding rows for each sentence."""
+        special = self.tokenizer.special
+        encoded = [self.tokenizer.encode(F.coalesce(name, F.lit(""))) for name in TEXT_COLUMNS]
+        both = F.array(*[framed(ids, self.max_length, special.cls, special.sep) for ids in encoded])
+        return both.cast("array<array<int>>")
+
+    def inputs(self) -> dict[str, Column]:
+        return {"_sequences": self.sequences(), "_complete": is_complete()}
+
+    def prediction(self) -> Column:
+        embedding = self.spark.sparkContext.broadcast(self.embedding)
 
-from pairsim.defaults import MAX_LENGTH, MAX_SCORE
-from pairsim.models.network import Gradients, Network, Weights, read_token_vectors, row_gradients, sequence_means
+        @F.arrow_udf("double")
+        def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for pairs in batches:
+                for start in range(0, len(pairs), SCORING_BATCH):
+                    sequences = to_ragged(pairs.slice(start, SCORING_BATCH).flatten())
+                    yield pa.array(forward(embedding.value, *sequences)[0], from_pandas=True)
 
+        return F.when(F.col("_complete"), predict("_sequences"))
 
-class TokenVectorModel(Network):
-    """Predicts `MAX_SCORE` times the cosine; there is no prediction where a mean is all zeros."""
+    def token_vectors(self) -> DataFrame:
+        """token_id, token and embedding, in the layout that the model was read from."""
+        table = {
+            "token_id": list(self.vocabulary.values()),
+            "token": list(self.vocabulary),
+            "embedding": from_matrix(self.embedding.astype(np.float32)),
+        }
+        return self.spark.createDataFrame(pa.table(table))
 
-    scoring_batch = 1024
+    def save(self, spark: SparkSession, folder: str) -> dict:
+        content = io.BytesIO()
+        np.savez(content, embedding=self.embedding)
+        files.write_bytes(spark, f"{folder}/weights.npz", content.getvalue())
+        return {"vocabulary": self.vocabulary, "max_length": self.max_length}
 
     @classmethod
-    def from_table(cls, wordpieces: DataFrame, max_length: int = MAX_LENGTH) -> "TokenVectorModel":
-        vocabulary, vectors = read_token_vectors(wordpieces)
-        return cls(wordpieces.sparkSession, vocabulary, {"embedding": vectors}, max_length)
-
-    def texts(self, first: Column, second: Column) -> list[Column]:
-        return [first, second]
-
-    @staticmethod
-    def forward(weights: Weights, tokens: np.ndarray, lengths: np.ndarray):
-        means, to_tokens = sequence_means(weights["embedding"][tokens].astype(np.float64), lengths)
-        sides = means.reshape(-1, 2, means.shape[1])
-        norms = np.linalg.norm(sides, axis=2, keepdims=True)
-        defined = (norms > 0).all(axis=(1, 2))
-        norms[~defined] = np.inf
-        units = sides / norms
-        cosines = (units[:, 0] * units[:, 1]).sum(axis=1)
-
-        def backward(slope: np.ndarray) -> Gradients:
-            turn = (units[:, ::-1] - cosines[:, None, None] * units) / norms
-            gradient = (MAX_SCORE * slope[:, None, None] * turn).reshape(means.shape)
-            return {"embedding": row_gradients(tokens, to_tokens(gradient))}
-
-        return np.where(defined, MAX_SCORE * cosines, np.nan), backward
+    def load(cls, spark: SparkSession, folder: str, settings: dict) -> Self:
+        weights = np.load(io.BytesIO(files.read_bytes(spark, f"{folder}/weights.npz")))
+        return cls(spark, embedding=weights["embedding"], **settings)

@@ -7,9 +7,7 @@ from pairsim.jobs import experiments, training
 from pairsim.models.additive import AdditiveTrainer, fit_linear
 from pairsim.models.boosted import BoostedTrainer
 from pairsim.models.parallel_training import NetworkTrainer
-from pairsim.models.store import load_scorer
 from pairsim.models.token_vectors import TokenVectorModel
-from pairsim.models.transformer import Transformer
 from pairsim.operators.pairs import held_out, usable
 from pairsim.operators.scoring import Model, score_pairs
 from pairsim.sources.line_archive import restore_files
@@ -25,11 +23,6 @@ def _predictions(pairs: DataFrame, scorer: Model) -> DataFrame:
     return score_pairs(pairs, scorer).select("pair_no", "split", "prediction")
 
 
-def _transformer_trainer(spark: SparkSession, data_dir: str, epochs: int) -> NetworkTrainer:
-    network = Transformer.from_table(read_table(spark, data_dir, "wordpieces"))
-    return NetworkTrainer(network, epochs)
-
-
 def train_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train a scorer from the delivered CSV files, validate it each round, test it and save it."""
     paths = restore_files(read_table(spark, data_dir, "csv_lines"), LABELLED_SPLITS)
@@ -92,24 +85,5 @@ def fit_pooled_head(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def train_token_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fine-tune the supplied token vectors on the train pairs for three epochs."""
     network = TokenVectorModel.from_table(read_table(spark, data_dir, "wordpieces"))
-    trainer = NetworkTrainer(network, epochs=3, batch_size=128, learning_rate=0.02)
+    trainer = NetworkTrainer(network, epochs=3, batch_size=32, learning_rate=0.02)
     return training.fine_tune(_pairs(spark, data_dir), trainer, output_folder(spark, out_dir)).token_vectors()
-
-
-def finetune_transformer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fine-tune a transformer on the supplied token vectors, validate each epoch, test it and save it."""
-    trainer = _transformer_trainer(spark, data_dir, epochs=2)
-    results = training.fine_tune_and_test(_pairs(spark, data_dir), trainer, output_folder(spark, out_dir))
-    return results.select("pair_no", "split", "label", "prediction", "l1", "pearson")
-
-
-def score_with_transformer(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Run a saved transformer over all pairs in mini-batches.
-
-    Without `model_path`, one is first fine-tuned for an epoch and saved.
-    """
-    pairs = _pairs(spark, data_dir)
-    if model_path:
-        return _predictions(pairs, load_scorer(spark, model_path))
-    trainer = _transformer_trainer(spark, data_dir, epochs=1)
-    return _predictions(pairs, training.fit_scorer(pairs, output_folder(spark, None), trainer))

@@ -1,7 +1,8 @@
 """Numbered outputs that become visible only once they are complete, for jobs that stop and resume."""
 
+import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,23 @@ class Commits:
         self._written = [(number, folder) for number, folder in self._written if number >= before]
 
 
+def keep_settings(work: Commits, settings: Mapping[str, object], resume: bool = True) -> None:
+    """Record the settings that `work` is done with. To `resume` finished work, they must be the recorded ones."""
+    records, content = Commits(work.spark, f"{work.path}/settings"), json.dumps(settings, default=repr)
+    if not (resume and work.finished() and records.finished()):
+        with records.attempt(records.last() + 1) as path:
+            files.write_bytes(work.spark, path, content.encode())
+        return
+    saved, given = json.loads(files.read_bytes(work.spark, records.finished()[records.last()])), json.loads(content)
+    changed = [
+        f"{name} was {saved.get(name)!r} and is now {given.get(name)!r}"
+        for name in saved | given
+        if saved.get(name) != given.get(name)
+    ]
+    if changed:
+        raise ValueError(f"cannot resume {work.path} with other settings ({'; '.join(changed)}); use a new folder")
+
+
 class TableCommits(Commits):
     """Commits that each hold Parquet rows of one schema."""
 

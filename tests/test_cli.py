@@ -28,15 +28,18 @@ def test_augment_then_train_then_predict(spark, tiny_dir, paths, tmp_path):
         dev_path=paths["dev"],
         out_dir=tmp_path / "run",
         model_path=tmp_path / "model",
-        model_name="transformer",
+        model_name="token_vectors",
         vocabulary=f"{tiny_dir}/wordpieces.parquet",
         max_epoch=2,
         batch_size=32,
         max_length=64,
+        shards=2,
     )
     scorer = load_scorer(spark, str(tmp_path / "model"))
-    assert isinstance(scorer, KINDS["transformer"]) and scorer.max_length == 64
+    assert isinstance(scorer, KINDS["token_vectors"]) and scorer.max_length == 64
     assert spark.read.parquet(str(tmp_path / "run/curve")).count() == 2
+    steps = spark.read.parquet(str(tmp_path / "run/steps")).toPandas()
+    assert set(steps.epoch) == {0, 1} and steps.n.max() == 2 * 32 and steps.train_loss.gt(0).all()
     dev, test = spark.read.parquet(str(tmp_path / "run/metrics")).orderBy("split").collect()
     assert dev[1:] == pytest.approx(test[1:]) and dev.pearson > 0.6
 
@@ -46,6 +49,16 @@ def test_augment_then_train_then_predict(spark, tiny_dir, paths, tmp_path):
     assert headers == {("id", "target")} and len(records) == len(load(tiny_dir, "submission_template"))
 
 
+def test_files_may_have_their_own_column_names(spark, tmp_path):
+    (tmp_path / "own.csv").write_text("score,answer,question,key\n" + "5,a b,a b,1\n0,a,b,2\n" * 20)
+    (tmp_path / "template.csv").write_text("id,target\n" + "1,0\n" * 40)
+    columns, own = ("--columns", "key", "question", "answer", "score"), tmp_path / "own.csv"
+    _run("train", *columns, train_path=own, dev_path=own, out_dir=tmp_path / "run")
+    files = {"predict_path": own, "template_path": tmp_path / "template.csv"}
+    _run("predict", *columns, model_path=tmp_path / "run/scorer", out_dir=tmp_path / "run", **files)
+    assert [target for _, target in read_csv_folder(tmp_path / "run/submission")[1]] == ["5.0", "0.0"] * 20
+
+
 @pytest.mark.parametrize(
     ("options", "message"),
     [({"batch_size": 8}, "no use for --batch-size"), ({"model_name": "token_vectors"}, "needs --vocabulary")],

@@ -2,12 +2,12 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from pairsim.jobs.training import fine_tune
 from pairsim.models.external import BatchScorer, onnx_model
 from pairsim.models.parallel_training import AdamW, NetworkTrainer, read_step_losses
-from pairsim.models.token_vectors import TokenVectorModel
-from pairsim.models.transformer import Transformer
+from pairsim.models.token_vectors import TokenVectorModel, forward
 from pairsim.operators.scoring import score_pairs
 from pairsim.operators.tokenizers import WholeWords
 from pairsim.plans import training as plans
@@ -15,7 +15,7 @@ from pairsim.plans.common_sql import WORD_PIECES
 from pairsim.sources.commits import Commits
 from pairsim.sources.tables import read_table
 from tests.odd_tables import WORDPIECES
-from tests.support import assert_useful, frame, l1, load, pair, rows_of, run_sql, usable_pairs
+from tests.support import frame, l1, load, pair, rows_of, run_sql
 
 SEQUENCES = [[0, 4, 5, 2, 5, 2], [0, 2, 2], [0, 6, 2, 7, 7, 8, 9, 2], [0, 4, 2, 2]]
 
@@ -24,37 +24,28 @@ def _batch(sequences) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sequences), np.array([len(sequence) for sequence in sequences])
 
 
-@pytest.fixture(params=["token_vectors", "transformer"])
-def network(spark, request):
-    wordpieces = frame(spark, "wordpieces", WORDPIECES)
-    if request.param == "transformer":
-        return Transformer.from_table(wordpieces, layers=2)
-    return TokenVectorModel.from_table(wordpieces)
+@pytest.fixture
+def network(spark):
+    return TokenVectorModel.from_table(frame(spark, "wordpieces", WORDPIECES))
 
 
 def test_gradients_match_finite_differences(network):
     random = np.random.default_rng(0)
-    weights = {name: array.astype(float) for name, array in network.weights.items()}
-    predictions, backward = network.forward(weights, *_batch(SEQUENCES))
-    slope = random.normal(size=len(predictions))
-    gradients = backward(slope)
-    assert gradients.keys() == weights.keys()
-    for name, (rows, gradient) in gradients.items():
-        nudge = 1e-7 * random.normal(size=weights[name].shape)
-        ahead, behind = (
-            network.forward({**weights, name: weights[name] + sign * nudge}, *_batch(SEQUENCES))[0] for sign in (1, -1)
-        )
-        assert (ahead - behind) @ slope / 2 == pytest.approx((gradient * nudge[rows]).sum(), rel=1e-4)
+    embedding = network.embedding.astype(float)
+    predictions, backward = forward(embedding, *_batch(SEQUENCES))
+    slope, nudge = random.normal(size=len(predictions)), 1e-7 * random.normal(size=embedding.shape)
+    rows, gradient = backward(slope)
+    ahead, behind = (forward(embedding + sign * nudge, *_batch(SEQUENCES))[0] for sign in (1, -1))
+    assert (ahead - behind) @ slope / 2 == pytest.approx((gradient * nudge[rows]).sum(), rel=1e-4)
 
 
 def test_a_prediction_does_not_depend_on_its_batch(network):
-    together = network.forward(network.weights, *_batch(SEQUENCES))[0]
-    apart = [network.forward(network.weights, *_batch(half))[0] for half in (SEQUENCES[:2], SEQUENCES[2:])]
+    together = forward(network.embedding, *_batch(SEQUENCES))[0]
+    apart = [forward(network.embedding, *_batch(half))[0] for half in (SEQUENCES[:2], SEQUENCES[2:])]
     assert together == pytest.approx(np.concatenate(apart), abs=1e-5)
 
 
-def test_sharded_training_equals_the_same_steps_and_averages_done_by_hand(spark, out_dir):
-    network = TokenVectorModel.from_table(frame(spark, "wordpieces", WORDPIECES))
+def test_sharded_training_equals_the_same_steps_and_averages_done_by_hand(spark, network, out_dir):
     rows = [pair(3 * no, "train", "the cat", "dog " * no + "ran", no % 5) for no in range(1, 17)]
     trainer = NetworkTrainer(
         network, batch_size=2, learning_rate=0.05, shuffle=False, shards=2, sync_steps=2, path=out_dir
@@ -62,19 +53,19 @@ def test_sharded_training_equals_the_same_steps_and_averages_done_by_hand(spark,
     trained = trainer.fit(frame(spark, "sentence_pairs", rows[::-1]))[0]
 
     index = {token: row for row, token in enumerate(network.vocabulary)}
-    weights, losses = network.weights, np.zeros(4)
+    embedding, losses = network.embedding, np.zeros(4)
     for part in range(2):
-        copies = [AdamW(weights, trainer.learning_rate, trainer.weight_decay) for _ in range(2)]
+        copies = [AdamW(embedding, trainer.learning_rate, trainer.weight_decay) for _ in range(2)]
         for number in range(4 * part, 4 * part + 4):
             batch, copy = rows[2 * number : 2 * number + 2], copies[number % 2]
             sequences = [[index[t] for t in f"[CLS] {text} [SEP]".split()] for row in batch for text in row[4:6]]
-            predictions, backward = network.forward(copy.weights, *_batch(sequences))
+            predictions, backward = forward(copy.embedding, *_batch(sequences))
             errors = predictions - [row[6] for row in batch]
             copy.step(backward(np.sign(errors) / 2))
             losses[number // 2] += np.abs(errors).sum() / 4
-        weights = {"embedding": np.mean([copy.weights["embedding"] for copy in copies], axis=0)}
+        embedding = np.mean([copy.embedding for copy in copies], axis=0)
 
-    assert trained.scorer.weights["embedding"] == pytest.approx(weights["embedding"], abs=1e-5)
+    assert trained.scorer.embedding == pytest.approx(embedding, abs=1e-5)
     logged = rows_of(read_step_losses(Commits(spark, out_dir)))
     assert np.allclose(logged, [(0, step, 4, loss) for step, loss in enumerate(losses)])
     assert trained.train_loss == pytest.approx(losses.mean())
@@ -88,11 +79,32 @@ def test_training_that_resumes_equals_training_that_never_stopped(spark, odd_dir
     resumed = fine_tune(pairs, trainer, str(tmp_path / "stopped"))
 
     assert Commits(spark, str(tmp_path / "stopped/scorer")).finished()[0] == first_epoch
-    assert all(np.allclose(resumed.weights[name], array, atol=1e-6) for name, array in unbroken.weights.items())
+    assert np.allclose(resumed.embedding, unbroken.embedding, atol=1e-6)
     curve = rows_of(spark.read.parquet(str(tmp_path / "stopped/curve")))
     assert [row[0] for row in curve] == [1, 2] and np.isfinite(curve).all()
 
 
+def test_resuming_with_other_settings_is_refused(spark, odd_dir, network, out_dir):
+    pairs, trainer = read_table(spark, odd_dir, "sentence_pairs"), NetworkTrainer(network, shards=2)
+    fine_tune(pairs, trainer, out_dir)
+    with pytest.raises(ValueError, match="learning_rate was 0.003 and is now 0.1; shards was 2 and is now 3"):
+        fine_tune(pairs, replace(trainer, learning_rate=0.1, shards=3), out_dir)
+    with pytest.raises(ValueError, match="network was"):
+        fine_tune(pairs, replace(trainer, network=network.with_embedding(-network.embedding)), out_dir)
+
+
+def test_the_trained_vectors_do_not_depend_on_the_size_of_the_cluster(spark, network, monkeypatch, setting):
+    rows = [pair(no, "train", "the cat", "dog " * (no % 7) + "ran", no % 5) for no in range(600)]
+
+    def train(cores: int) -> np.ndarray:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        setting("spark.sql.shuffle.partitions", cores)
+        pairs = frame(spark, "sentence_pairs", rows).repartition(cores)
+        return NetworkTrainer(network, batch_size=2).fit(pairs)[0].scorer.embedding
+
+    assert train(1) == pytest.approx(train(4), abs=1e-7)
+
+
 def test_fine_tuned_token_vectors_fit_better_and_unused_ones_stay(spark, small_dir):
     before = {row["token_id"]: row["embedding"] for row in load(small_dir, "wordpieces")}
     after = dict(rows_of(plans.train_token_model(spark, small_dir), "token_id", "embedding"))
@@ -114,19 +126,6 @@ def test_fine_tuned_token_vectors_fit_better_and_unused_ones_stay(spark, small_d
     assert all(after[token] == before[token] for token in before.keys() - used)
 
 
-def test_a_fine_tuned_transformer_is_useful_and_scores_alike_once_saved(spark, small_dir, out_dir):
-    tested = plans.finetune_transformer(spark, small_dir, out_dir).toPandas().set_index("pair_no")
-    for _, part in tested.groupby("split"):
-        assert_useful(part.prediction, part.label, [row["label"] for row in usable_pairs(small_dir, "train")])
-        assert np.allclose(part.l1, l1(part.prediction, part.label))
-
-    scored = plans.score_with_transformer(spark, small_dir, f"{out_dir}/scorer").toPandas().set_index("pair_no")
-    assert np.allclose(scored.prediction[tested.index], tested.prediction, atol=1e-4)
-    pairs = load(small_dir, "sentence_pairs")
-    incomplete = {row["pair_no"]: None in (row["sentence_1"], row["sentence_2"]) for row in pairs}
-    assert scored.prediction.isna().to_dict() == incomplete
-
-
 def _message(**fields) -> bytes:
     """Protocol-buffer bytes for fields named `<anything>_<number>` that hold small integers, text or bytes."""
     encoded = b""

@@ -49,7 +49,9 @@ def test_a_fitted_scorer_is_useful_on_held_out_pairs(spark, small_dir, labels, q
 def test_rounds_report_their_true_loss_and_survive_saving(spark, odd_dir, out_dir, trainer):
     pairs = read_table(spark, odd_dir, "sentence_pairs")
     rounds = trainer.fit(usable(pairs, "train"))
-    curve = validation_curve(rounds, round_predictions(rounds, usable(pairs, "train"))).toPandas()
+    one_batch = usable(pairs, "train").withColumn("batch_id", F.lit(0))
+    curve = validation_curve(rounds, round_predictions(rounds, one_batch)).toPandas()
+    assert np.allclose(curve.val_pearson, curve.val_pearson_batch_mean)
     assert len(curve) == 3 and np.allclose(curve.train_loss, curve.val_loss)
 
     save_scorer(spark, AdditiveScorer({}, [], [9.0]), out_dir)
@@ -82,9 +84,14 @@ def test_training_from_files_logs_tests_and_saves(spark, small_dir, out_dir):
         assert sorted(rows[key].values.tolist()) == sorted(records[records.split == split][key].values.tolist())
         assert_useful(rows.prediction, rows.label, records.label[records.split == "train"])
         figures = [l1(rows.prediction, rows.label), pearson(rows.prediction, rows.label)]
-        assert np.allclose(rows[["l1", "pearson"]], figures) and np.allclose(metrics.loc[split][1:], figures)
+        assert np.allclose(rows[["l1", "pearson"]], figures)
+        in_order = rows.sort_values(key)
+        batches = [in_order[start : start + 16] for start in range(0, len(rows) - 1, 16)]
+        reported = np.average([pearson(each.prediction, each.label) for each in batches], weights=[*map(len, batches)])
+        assert np.allclose(metrics.loc[split][1:], [*figures, reported])
     curve = _stored(spark, out_dir, "curve", "round_no")
     assert curve.index.tolist() == [1, 2, 3, 4, 5] and curve.val_loss[5] == pytest.approx(metrics.l1["dev"])
+    assert curve.val_pearson_batch_mean[5] == pytest.approx(metrics.pearson_batch_mean["dev"])
     assert isinstance(load_scorer(spark, f"{out_dir}/scorer"), AdditiveScorer)
 
 
@@ -93,6 +100,8 @@ def test_after_a_stop_inference_runs_from_the_saved_scorer(spark, small_dir, lab
     with pytest.raises(CountMismatch):
         training.train_then_submit(pairs, template.limit(5), out_dir)
     assert not Path(f"{out_dir}/submission").exists()
+    with pytest.raises(ValueError, match="rounds was 5 and is now 2"):
+        training.train_then_submit(pairs, template, out_dir, AdditiveTrainer(rounds=2))
 
     columns = ["slot_no", "id", "pair_no", "target"]
     resumed = rows_of(training.train_then_submit(pairs.where("split != 'train'"), template, out_dir), *columns)
