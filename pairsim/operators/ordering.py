@@ -1,24 +1,26 @@
 """Positions, running totals and ranks over groups of any size.
 
 A plain window sorts a whole group in one task. Here an order is cut into nested blocks. Rows are totalled
-within their innermost block, and what precedes each block comes from the same computation on one tally
-row per block. The rows are shuffled once, nothing is collected, and no result depends on partitioning.
+within their innermost block, and what precedes each block comes from one tally row per block. The input is
+read once for the rows and once, narrowly, for the tallies. Nothing is collected, and no result depends on
+partitioning.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pairsim.functions.columns import ColumnOrName, column, quoted
 from pairsim.functions.numbers import div
+from pairsim.operators.selection import for_each
 from pairsim.session import shuffle_width
 
-# A block spans 1,024 sequence numbers, and a section about four million blocks.
+# An innermost block spans 1,024 sequence numbers. However sparse they are, no block has over 2^18 siblings.
 BLOCK_BITS = 10
-SECTION_BITS = 32
+SIBLING_BITS = 18
 
 HASH_BLOCKS_PER_TASK = 32
 BANDS_PER_DOUBLING = 1024
@@ -34,7 +36,8 @@ class Order:
 
 def sequence_order(number: str, after: Sequence[str] = ()) -> Order:
     """Ascending by a few coarse columns, such as an epoch or a file name, then by a unique integer."""
-    return Order([F.struct(*after, F.shiftright(number, SECTION_BITS)), F.shiftright(number, BLOCK_BITS)], [number])
+    outer, middle, inner = (F.shiftright(number, BLOCK_BITS + level * SIBLING_BITS) for level in (2, 1, 0))
+    return Order([F.struct(*after, outer), middle, inner], [number])
 
 
 def value_order(value: str, number: str) -> Order:
@@ -64,23 +67,28 @@ def _value_band(value: str) -> Column:
     return F.coalesce(band, F.lit(0))
 
 
-def _accumulate(
-    rows: DataFrame, names: list[str], group: list[str], blocks: list[str], keys: Sequence[ColumnOrName]
-) -> DataFrame:
-    """Replace each named weight by its sum over the group's earlier rows; add the first one's `_total`."""
-    place = [*group, *blocks]
-    block = Window.partitionBy(*place)
-    earlier = block.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    within = {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in names}
-    if not blocks:
-        # The rows here are the tallies of the coarsest blocks, such as one per four billion sequence numbers.
-        return rows.withColumns({**within, "_total": F.sum(names[0]).over(block)})
-    tallies = rows.groupBy(*place).agg(*[F.sum(name).alias(name) for name in names])
-    starts = _accumulate(tallies, names, group, blocks[:-1], blocks[-1:])
-    renamed = {name: f"_start_{name}" for name in names}
-    joined = rows.withColumns(within).join(starts.withColumnsRenamed(renamed), place, "left")
-    totals = {name: F.col(start) + F.col(name) for name, start in renamed.items()}
-    return joined.withColumns(totals).drop(*renamed.values())
+def _sum_before(weight: str, window: WindowSpec) -> Column:
+    return F.coalesce(F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
+def _block_starts(rows: DataFrame, names: list[str], group: list[str], blocks: list[str]) -> DataFrame:
+    """One row per innermost block, with each named weight's sum over the earlier blocks and the first's `_total`.
+
+    One aggregate tallies the blocks of every depth. Then, from the coarsest down, each block's tally is replaced by
+    its start: that of its parent, plus the tallies of its earlier siblings.
+    """
+    depth = F.col("_depth")
+    known = [F.when(depth > level, F.col(block)).alias(block) for level, block in enumerate(blocks)]
+    tallies = for_each(rows, "_depth", range(1, len(blocks) + 1)).groupBy(*group, "_depth", *known)
+    starts = tallies.agg(*[F.sum(name).alias(name) for name in names])
+    for level, block in enumerate(blocks):
+        # Deeper blocks wait for their turn, each in a window of its own.
+        family = Window.partitionBy(*group, *blocks[:level], F.when(depth > level + 1, F.struct(*blocks)))
+        parent_first, is_child = family.orderBy("_depth", block), depth == level + 1
+        own = {name: F.when(is_child, _sum_before(name, parent_first)).otherwise(F.col(name)) for name in names}
+        total = F.max("_total") if level else F.sum(F.when(depth == 1, F.col(names[0])))
+        starts = starts.withColumns({**own, "_total": total.over(family)}).where(depth > level)
+    return starts.drop("_depth")
 
 
 def with_running_totals(
@@ -100,8 +108,13 @@ def with_running_totals(
     # Inside a struct, a null is a group like any other when the tallies are joined back.
     group = {"_group": F.struct(*by)} if by else {}
     rows = df.withColumns({name: column(value) for name, value in {**group, **blocks, **weights}.items()})
-    totalled = _accumulate(rows, list(weights), list(group), list(blocks), order.keys)
-    return totalled.select(*quoted(df.columns), *weights, *([F.col("_total").alias(total)] if total else []))
+    place = [*group, *blocks]
+    starts = _block_starts(rows, list(weights), list(group), list(blocks))
+    in_block = Window.partitionBy(*place).orderBy(*order.keys)
+    within = rows.withColumns({name: _sum_before(name, in_block) for name in weights})
+    joined = within.join(starts.withColumnsRenamed({name: f"_start_{name}" for name in weights}), place, "left")
+    totals = [(F.col(f"_start_{name}") + F.col(name)).alias(name) for name in weights]
+    return joined.select(*quoted(df.columns), *totals, *([F.col("_total").alias(total)] if total else []))
 
 
 def with_row_index(
@@ -146,9 +159,10 @@ def with_mean_ranks(df: DataFrame, ranks: Mapping[str, str], by: Sequence[str],
         key, band = ["_group", value, "_salt"], ["_group", "_band"]
         tallies = salted.groupBy(*key).count().withColumn("_band", _value_band(value))
         bands = tallies.groupBy(*band).agg(F.sum("count").alias("_below"))
+        bands = bands.withColumn("_below", _sum_before("_below", Window.partitionBy("_group").orderBy("_band")))
         in_band = Window.partitionBy(*band).orderBy(value)
         up_to = F.col("_below") + F.sum("count").over(in_band)
         rank = up_to - (F.sum("count").over(in_band.rangeBetween(0, 0)) - 1) / 2
-        placed = tallies.join(_accumulate(bands, ["_below"], ["_group"], [], ["_band"]), band)
+        placed = tallies.join(bands, band)
         ranked = ranked.join(placed.select(*key, rank.alias(name)), key)
     return ranked.select(*quoted(df.columns), *ranks)

@@ -1,6 +1,6 @@
 """Reading the step log of training runs: one row per mini-batch, with its logits and targets.
 
-Numbering reads its input more than once, so steps are deduplicated and stored, as narrow as can be, before it.
+Numbering reads its input twice, so steps are deduplicated and stored, as narrow as can be, before it.
 """
 
 from pyspark.sql import DataFrame, Window

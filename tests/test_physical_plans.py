@@ -56,6 +56,11 @@ def test_plans_hold_no_python_no_cross_join_and_no_forced_broadcast(plan_of, set
     assert not [node for node in _nodes(plan_of(name)) if re.search("Python|Pandas|Arrow|Cartesian|Broadcast", node)]
 
 
+@pytest.mark.parametrize("name", ["ordered_batches", "evaluation_job"])
+def test_numbering_reads_its_input_once_for_the_rows_and_once_for_the_tallies(plan_of, name):
+    assert _nodes(plan_of(name)).count("Scan") == 2
+
+
 def test_filters_and_column_choices_reach_the_scan(plan_of):
     plan = plan_of("shuffle_epochs")
     assert "EqualTo(split,train)" in plan and "sentence_1" not in plan
