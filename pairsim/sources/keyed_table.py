@@ -3,9 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pairsim.functions.columns import unused_name
 from pairsim.operators.selection import latest
+from pairsim.operators.side_table import SideTable
 from pairsim.sources.commits import TableCommits
+from pairsim.sources.scratch import temporary_scratch
 
 
 class KeyedTable:
@@ -35,6 +39,7 @@ class KeyedTable:
         if self.changes.last() - self.copies.last() >= self.compact_every:
             self.compact()
 
+    @temporary_scratch()
     def compact(self) -> None:
         """Write a full copy, numbered after the last change that it includes. The one before stays for readers."""
         last_change, last_copy = self.changes.last(), self.copies.last()
@@ -44,8 +49,15 @@ class KeyedTable:
             self.changes.retire(before=last_copy + 1)
 
     def read(self) -> DataFrame:
+        """The current rows. While the changed keys are few, only their rows of the full copy are shuffled."""
         last_copy = self.copies.last()
-        stored = self.copies.read_one(last_copy)
+        stored, changes = self.copies.read_one(last_copy), self.changes.read(after=last_copy)
         if self.changes.last() <= last_copy:
             return stored
-        return latest(stored.unionByName(self.changes.read(after=last_copy)), self.key, self.version)
+        if last_copy < 0:
+            return latest(changes, self.key, self.version)
+        key = unused_name("key", stored)
+        changed = SideTable(changes.select(F.struct(*self.key).alias(key)).distinct(), "changed-keys")
+        keyed = stored.withColumn(key, F.struct(*self.key))
+        untouched, touched = (changed.join_to(keyed, [key], how).drop(key) for how in ("anti", "semi"))
+        return untouched.unionByName(latest(touched.unionByName(changes), self.key, self.version))
