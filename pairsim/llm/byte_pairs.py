@@ -26,8 +26,8 @@ CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 
 # A vocabulary spells each printable Latin-1 byte as itself, and the other bytes, in order, as U+0100 and onwards.
 UNPRINTABLE = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
-TO_SPELLING = {byte: 256 + place for place, byte in enumerate(UNPRINTABLE)}
-FROM_SPELLING = {spelling: byte for byte, spelling in TO_SPELLING.items()}
+TO_SPELLING = [256 + UNPRINTABLE.index(byte) if byte in UNPRINTABLE else byte for byte in range(256)]
+FROM_SPELLING = {spelling: byte for byte, spelling in enumerate(TO_SPELLING)}
 
 
 def _character_class(character: str) -> int:
@@ -84,19 +84,19 @@ class BytePairEncoder:
         return Tokenizer.from_str(self.definition)
 
     @cached_property
-    def _merged(self) -> Memo:
+    def _ids(self) -> Memo:
+        """The ids of a pre-token: at once if it is a proven whole token, and else by merging."""
         tokenize = self._tokenizer.model.tokenize
 
         def merge(word: str) -> bytes:
             spelling = word.encode().decode("latin-1").translate(TO_SPELLING)
             return array("i", [token.id for token in tokenize(spelling)]).tobytes()
 
-        return Memo(merge)
+        return Memo(merge, known=self.whole_tokens)
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The token ids of each text. Special strings are ordinary text here, so a document cannot forge one."""
-        whole, merged = self.whole_tokens, self._merged
-        return encode_words(pre_tokenize(texts), lambda word: whole.get(word) or merged[word])
+        return encode_words(pre_tokenize(texts), self._ids.__getitem__)
 
     def count(self, texts: pa.StringArray) -> pa.Int64Array:
         """The number of tokens in each text, where a special string such as `<|endoftext|>` is one token."""

@@ -7,7 +7,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsim.functions.columns import ColumnOrName, quoted
@@ -32,13 +33,17 @@ def text_udf(function: Callable[[pa.StringArray], pa.Array], returns: str) -> Ca
     """Make a column function of one that maps a batch of texts to a value each.
 
     A batch holds `BATCH_BYTES` and at most one more text, so working memory does not depend on Arrow's settings.
+    A worker unpacks `function` once, so a model that it holds keeps its tables and caches from task to task.
     """
+    shared = SparkSession.active().sparkContext.broadcast({"packed": cloudpickle.dumps(function)})
 
     @F.arrow_udf(returns)
     def in_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        if "function" not in shared.value:
+            shared.value["function"] = cloudpickle.loads(shared.value["packed"])
         for texts in batches:
             for part in slices(pc.binary_length(texts).to_numpy(), BATCH_BYTES):
-                yield function(texts[part])
+                yield shared.value["function"](texts[part])
 
     return lambda text: in_batches(whole_text(text))
 

@@ -1,7 +1,7 @@
 """What the tokenizers share: cutting a batch of texts into words, and encoding each distinct word once."""
 
 import os
-from collections.abc import Callable, Sized
+from collections.abc import Callable, Mapping, Sized
 from pathlib import Path
 
 import numpy as np
@@ -23,17 +23,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 class Memo(dict):
-    """`memo[key]` is `compute(key)`. Short keys are remembered, and all are forgotten when there are too many."""
+    """`memo[key]` is `known[key]`, or else `compute(key)`.
 
-    def __init__(self, compute: Callable):
-        super().__init__()
-        self.compute = compute
+    Computed values of short keys are remembered, and are all forgotten when there are too many.
+    """
+
+    def __init__(self, compute: Callable, known: Mapping | None = None):
+        self.compute, self.known = compute, known or {}
+        super().__init__(self.known)
 
     def __missing__(self, key: Sized):
         value = self.compute(key)
         if len(key) <= MAX_KEY_LENGTH:
-            if len(self) >= MAX_ENTRIES:
+            if len(self) >= len(self.known) + MAX_ENTRIES:
                 self.clear()
+                self.update(self.known)
             self[key] = value
         return value
 

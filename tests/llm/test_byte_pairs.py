@@ -42,7 +42,7 @@ def test_a_listed_string_that_the_merges_do_not_reach_is_no_shortcut(tmp_path):
     encoder = BytePairEncoder(tmp_path / "tokenizer.json")
     assert set(encoder.whole_tokens) == {"a", "b", "c", " ", "ab", "bc"}
     assert encoder.count(pa.array(["abc", "ab", "bc"])).to_pylist() == [2, 1, 1]
-    assert list(encoder._merged) == ["abc"]
+    assert encoder._ids.keys() - encoder.whole_tokens == {"abc"}
 
 
 def test_other_kinds_of_tokenizer_are_refused():
