@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from pairsim.guards import require_positive
 from pairsim.llm.byte_pairs import BytePairEncoder
 from pairsim.llm.texts import offsets_of, text_udf
-from pairsim.session import temporary_settings
-from pairsim.sources.sinks import write_table
 
 END_OF_TEXT = "<|endoftext|>"
 SEQUENCE_LENGTH = 2048
@@ -186,6 +184,6 @@ def pack_documents(
 
 
 def write_packed(packed: DataFrame, path: str) -> DataFrame:
-    """Store packed sequences as Parquet, and return the stored table."""
-    with temporary_settings(packed.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
-        return write_table(packed, path)
+    """Store packed sequences as Parquet in the new folder `path`, and return the stored table."""
+    packed.write.parquet(path, compression="zstd")
+    return packed.sparkSession.read.schema(SCHEMA).parquet(path)

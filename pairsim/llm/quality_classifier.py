@@ -119,7 +119,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, pooling: float = 0.1,
     """Fit one Gaussian to the good and one to the bad `docs` (`doc_id`, `text`), by `labels` (`doc_id`, `quality`).
 
     Each class covariance is shrunk by `pooling` towards that of both classes, and then by `ridge` towards the
-    variances of all labelled documents, so constant or dependent statistics do no harm. Only sums reach the driver.
+    variances of all labelled documents, so constant or dependent statistics do no harm. Only sums are collected.
 
     Labels other than 0 and 1, and those without a document, are ignored. Repeated labels count once, and as good if
     they disagree; a repeated document counts each time. Other columns are ignored. Without bad examples the model

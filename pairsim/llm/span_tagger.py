@@ -97,7 +97,7 @@ class SpanTagger:
 def fit_span_tagger(labelled: DataFrame, max_examples: int = 20_000) -> SpanTagger:
     """Train on `labelled`: short texts, each with all its `spans` of `kind`, `start` and exclusive `end`.
 
-    At most `max_examples` distinct rows, chosen by hash, are brought to the driver, and they are refused if they
+    At most `max_examples` distinct rows, chosen by hash, are collected for the fit, and they are refused if they
     exceed `MAX_TRAINING_CHARACTERS`. Null `spans` mean none, and a span with a null is ignored. A token belongs to
     the last span that it starts in. With nothing labelled, the tagger finds nothing.
     """
