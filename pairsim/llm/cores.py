@@ -1,0 +1,43 @@
+"""Proving in linear time that the texts of a huge group of near copies are all linked to each other.
+
+One minus the Jaccard index is a distance that obeys the triangle inequality. So texts that all lie within half the
+allowed distance of one centre form a core in which every pair reaches the threshold, and none needs comparing.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pairsim.llm.minhash import Similarity
+from pairsim.operators.selection import top_k
+from pairsim.operators.side_table import SideTable
+
+# The centre of a crowd holds the shingles that most of this many of its texts have. Any centre would be correct.
+VOTERS = 7
+
+
+def find_cores(crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """Of rows with a `node`, its `text` and the `core` that it might belong to, those that do, without their text."""
+
+    @F.arrow_udf("BINARY")
+    def centre_of(voters: pa.Array) -> pa.Array:
+        centres = []
+        for texts in voters.to_pylist():
+            shingles, votes = np.unique(np.concatenate([*map(similarity.shingles, texts)]), return_counts=True)
+            centres.append(shingles[2 * votes > len(texts)].tobytes())
+        return pa.array(centres, pa.binary())
+
+    @F.arrow_udf("DOUBLE")
+    def jaccard_with(texts: pa.Array, centres: pa.Array) -> pa.Array:
+        indexes = []
+        for text, packed in zip(texts, centres):
+            own, centre = similarity.shingles(text.as_py()), np.frombuffer(packed.as_buffer(), np.uint64)
+            common = len(np.intersect1d(own, centre, assume_unique=True))
+            indexes.append(common / (len(own) + len(centre) - common))
+        return pa.array(indexes, pa.float64())
+
+    voters = top_k(crowds, ["core"], ["node"], VOTERS).groupBy("core").agg(F.collect_list("text").alias("texts"))
+    centres = SideTable(voters.select("core", centre_of("texts").alias("centre")), "centres")
+    close = jaccard_with("text", "centre") > (1 + similarity.threshold) / 2
+    return centres.join_to(crowds, ["core"], spread_by=["node"]).where(close).drop("text", "centre")

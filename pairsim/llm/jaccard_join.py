@@ -7,110 +7,37 @@
    until it is too unlikely to reach the threshold.
 4. Only texts with a surviving pair have their shingles sent to that tile, where the pair is measured exactly.
 
-Candidate pairs exist only inside a task. A tile reports one row per text: its links there, and a representative.
+A bucket that outgrows a block is first searched for a core of texts that are provably all linked. No tile is made
+for two blocks of one core, so a flood of close copies costs time in proportion to its size.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairsim.llm.components import connected_roots, local_roots
-from pairsim.llm.minhash import Similarity, jaccard
-from pairsim.llm.texts import offsets_of, slices, text_udf, whole_text, without_documents
+from pairsim.llm.components import connected_roots
+from pairsim.llm.cores import find_cores
+from pairsim.llm.minhash import Similarity
+from pairsim.llm.texts import text_udf, whole_text, without_documents
+from pairsim.llm.tiles import TileFunction, pair_rows, per_tile, suspect_rows, tally_rows
+from pairsim.operators.selection import latest
 from pairsim.operators.side_table import SideTable
 from pairsim.sources.scratch import materialize
 
 # A block holds about this many texts, or fewer if they have over `USUAL_SHINGLES` shingles each.
 BLOCK_TEXTS = 512
 USUAL_SHINGLES = 2048
-PAIRS_AT_ONCE = 2**18
-
-
-def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup batches that are sorted by tile so that none ends within a tile."""
-    waiting = []
-    for batch in batches:
-        tiles = batch["tile"].to_numpy()
-        if waiting and waiting[-1]["tile"][-1].as_py() != tiles[-1]:
-            last_tile = np.searchsorted(tiles, tiles[-1])
-            yield pa.concat_batches([*waiting, batch[:last_tile]])
-            waiting, batch = [], batch[last_tile:]
-        waiting.append(batch)
-    if waiting:
-        yield pa.concat_batches(waiting)
-
-
-def _run_ends(*columns: np.ndarray) -> np.ndarray:
-    """For each row, the index just after the run of rows that equal it in `columns`."""
-    run = offsets_of(np.any([column[1:] != column[:-1] for column in columns], axis=0))
-    return np.searchsorted(run, run, side="right")
-
-
-def _surviving_pairs(rows: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row pairs that belong to their tile and survive pruning, ordered by their first row."""
-    tile, block, band = (rows[name].to_numpy() for name in ("tile", "block", "band"))
-    signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), "<u2").reshape(rows.num_rows, -1)
-    band_values = signatures.reshape(rows.num_rows, similarity.n_bands, similarity.band_size).astype(np.uint64)
-    band_keys = (band_values @ np.cumprod(np.full(similarity.band_size, 0x9E3779B97F4A7C15, np.uint64))).T.copy()
-
-    within_block = rows["other_block"].to_numpy() == block
-    first_partner = np.where(within_block, np.arange(rows.num_rows) + 1, _run_ends(tile, block))
-    n_partners = _run_ends(tile) - first_partner
-    for part in slices(n_partners, PAIRS_AT_ONCE):
-        counts = n_partners[part]
-        left = np.repeat(np.arange(part.start, part.stop), counts)
-        right = np.arange(len(left)) + np.repeat(first_partner[part] - offsets_of(counts)[:-1], counts)
-        for earlier, keys in enumerate(band_keys[: band[part].max()]):
-            unclaimed = (keys[left] != keys[right]) | (band[left] <= earlier)
-            left, right = left[unclaimed], right[unclaimed]
-        yield similarity.prune(signatures, left, right)
-
-
-def _suspects(rows: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    involved = np.zeros(rows.num_rows, bool)
-    for left, right in _surviving_pairs(rows, similarity):
-        involved[left] = involved[right] = True
-    yield rows.drop_columns("signature").filter(involved)
-
-
-def _verified_pairs(rows: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[np.ndarray, ...]]:
-    """The row pairs that reach the threshold, with their similarity."""
-    tile, sets = rows["tile"].to_numpy(), rows["shingles"]
-    for left, right in _surviving_pairs(rows, similarity):
-        exact = np.empty(len(left))
-        for start, stop in pairwise([0, *np.unique(_run_ends(tile[left]))] if len(left) else []):
-            members, ends = np.unique([left[start:stop], right[start:stop]], return_inverse=True)
-            shingles = [np.frombuffer(sets[member].as_buffer(), np.uint64) for member in members]
-            exact[start:stop] = jaccard(shingles, *ends.reshape(2, -1))
-        linked = exact >= similarity.threshold
-        yield left[linked], right[linked], exact[linked]
-
-
-def _pair_rows(rows: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    node = rows["node"].to_numpy()
-    for left, right, exact in _verified_pairs(rows, similarity):
-        lower, upper = np.sort([node[left], node[right]], axis=0)
-        yield pa.record_batch({"doc_id_1": lower, "doc_id_2": upper, "jaccard": exact})
-
-
-def _tally_rows(rows: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    nodes, node_no = np.unique(rows["node"].to_numpy(), return_inverse=True)
-    copies, n_links, roots = rows["copies"].to_numpy(), np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for left, right, _ in _verified_pairs(rows, similarity):
-        np.add.at(n_links, node_no[left], copies[right])
-        np.add.at(n_links, node_no[right], copies[left])
-        roots = local_roots(len(nodes), roots[node_no[left]], roots[node_no[right]])[roots]
-    yield pa.record_batch({"node": nodes, "root": nodes[roots], "n_links": n_links}).filter(n_links > 0)
+
+SKETCH = "STRUCT<size: BIGINT, signature: BINARY, shingles: BINARY>"
 
 
 def _digest() -> Column:
     return F.unhex(F.sha2(whole_text(), 256)).substr(1, 16).alias("digest")
 
 
+def _weight() -> Column:
+    return F.greatest("size", F.lit(USUAL_SHINGLES))
+
+
 class JaccardJoin:
     """The links among `docs` (`doc_id`, `text`). Building it runs steps 1 to 3 and stores their results.
 
@@ -121,92 +48,112 @@ class JaccardJoin:
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = BLOCK_TEXTS):
         self.similarity = similarity
+        self.block_weight = block_texts * USUAL_SHINGLES
         self.docs = docs.select(F.col("doc_id").cast("long"), "text").where(F.isnotnull("doc_id"))
-        content = F.struct(_digest(), self._sketch(with_shingles=False).alias("sketch"))
-        self.documents = materialize(
-            self.docs.select("doc_id", content.alias("content"))
-            .groupBy("doc_id")
-            .agg(F.min("content").alias("content"), F.count("*").alias("n_rows"))
-            .select("doc_id", "n_rows", "content.digest", "content.sketch.size", "content.sketch.signature"),
-            "sketches",
-        )
-        alike = [F.any_value(name).alias(name) for name in ("size", "signature")]
-        self.texts = materialize(
-            self.documents.where(F.col("size") > 0)
-            .groupBy("digest")
-            .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), *alike),
-            "texts",
-        )
-        tiles = self._tiles(block_texts)
-        self.suspects = materialize(self._per_tile(tiles, _suspects, tiles.drop("signature").schema), "suspects")
+        self.documents = materialize(self._sketches(), "sketches")
+        self.texts = materialize(self._distinct_texts(), "texts")
+        members = materialize(self._bucket_members(), "members")
+        self.cores = SideTable(find_cores(self._crowds(members), similarity), "cores")
+        tiles = self._tiles(members)
+        suspects = per_tile(tiles, suspect_rows, similarity, tiles.drop("signature").schema)
+        self.suspects = materialize(suspects, "suspects")
 
     def _sketch(self, with_shingles: bool) -> Column:
         similarity = self.similarity
+        return text_udf(lambda texts: similarity.sketch(texts, with_shingles), SKETCH)("text").alias("sketch")
+
+    def _sketches(self) -> DataFrame:
+        return (
+            self.docs.select("doc_id", F.struct(_digest(), self._sketch(with_shingles=False)).alias("content"))
+            .groupBy("doc_id")
+            .agg(F.min("content").alias("content"), F.count("*").alias("n_rows"))
+            .select("doc_id", "n_rows", "content.digest", "content.sketch.size", "content.sketch.signature")
+        )
 
-        def sketch(texts: pa.StringArray) -> pa.StructArray:
-            sets = [similarity.shingles(text) for text in texts.to_pylist()]
-            columns = {
-                "size": pa.array(map(len, sets), pa.int64()),
-                "signature": pa.array(map(similarity.signature, sets), pa.binary()),
-                "shingles": pa.array((shingles.tobytes() if with_shingles else None for shingles in sets), pa.binary()),
-            }
-            return pa.StructArray.from_arrays(columns.values(), columns)
+    def _distinct_texts(self) -> DataFrame:
+        """Each text with words once. Its `node` is the smallest id among its `copies`."""
+        alike = [F.any_value(name).alias(name) for name in ("size", "signature")]
+        copies = self.documents.where(F.col("size") > 0).groupBy("digest")
+        return copies.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), *alike)
 
-        return text_udf(sketch, "STRUCT<size: BIGINT, signature: BINARY, shingles: BINARY>")("text")
+    def _with_text(self, nodes: DataFrame) -> DataFrame:
+        """Fetch the `text` of rows with a unique `node` and its `digest`."""
+        texts = self.docs.select(F.col("doc_id").alias("node"), _digest(), whole_text().alias("text"))
+        return SideTable(nodes, "wanted").join_to(texts, ["node", "digest"]).drop("digest").dropDuplicates(["node"])
 
-    def _tiles(self, block_texts: int) -> DataFrame:
-        """One row for each text in each tile of the buckets that it shares with another text."""
+    def _bucket_members(self) -> DataFrame:
+        """One row for each text in each bucket that it shares with another, with the bucket's weight and `leader`."""
         width = 2 * self.similarity.band_size
         bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, F.lit(width))).alias("bucket")
         bands = self.texts.withColumn("band", F.explode(F.lit([*range(self.similarity.n_bands)])))
-        n_blocks = F.ceil(F.sum(F.greatest(F.col("size") / USUAL_SHINGLES, F.lit(1))) / block_texts).cast("int")
-        sized = bands.groupBy(bucket).agg(F.count("*").alias("n_texts"), n_blocks.alias("n_blocks"))
-        shared = SideTable(sized.where(F.col("n_texts") > 1).drop("n_texts"), "buckets")
+        buckets = bands.groupBy(bucket).agg(
+            F.count("*").alias("n_texts"), F.sum(_weight()).alias("bucket_weight"), F.min("node").alias("leader")
+        )
+        shared = SideTable(buckets.where(F.col("n_texts") > 1).drop("n_texts"), "buckets")
+        return shared.join_to(bands.select("node", "size", "band", bucket), ["bucket"], spread_by=["node"])
+
+    def _crowds(self, members: DataFrame) -> DataFrame:
+        """The texts in buckets that outgrow a block. Those with the same smallest leader may form a `core`."""
+        crowded = members.where(F.col("bucket_weight") > self.block_weight)
+        led = crowded.groupBy("node").agg(F.min("leader").alias("core")).join(self.texts, "node")
+        return materialize(self._with_text(led.select("node", "digest", "copies", "core")), "crowds")
+
+    def _tiles(self, members: DataFrame) -> DataFrame:
+        """One row for each text in each of its tiles. A bucket's largest core fills the blocks after all others."""
+        shares = self.cores.join_to(members, ["node"]).groupBy("bucket", F.col("core").alias("largest_core"))
+        largest = latest(shares.agg(F.sum(_weight()).alias("core_weight")), ["bucket"], ["core_weight", "largest_core"])
+        described = self.cores.join_to(self.texts, ["node", "copies"], "left").drop("size")
+
+        core_weight, in_core = F.coalesce("core_weight", F.lit(0)), F.col("core") == F.col("largest_core")
+        n_inner = F.ceil(core_weight / self.block_weight)
+        n_outer = F.ceil((F.col("bucket_weight") - core_weight) / self.block_weight)
+        lot = F.xxhash64("node")
+        block = F.when(in_core, n_outer + F.pmod(lot, n_inner)).otherwise(F.pmod(lot, n_outer))
+        n_partners = F.when(in_core, n_outer).otherwise(n_outer + n_inner)
         tile = F.xxhash64("bucket", F.least("block", "other_block"), F.greatest("block", "other_block"))
         return (
-            shared.join_to(bands.select("node", "band", bucket), ["bucket"], spread_by=["node"])
-            .join(self.texts, "node")
-            .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks").cast("int"))
-            .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-            .select(tile.alias("tile"), "band", "block", "other_block", "node", "digest", "copies", "signature")
+            SideTable(largest, "largest-cores")
+            .join_to(members, ["bucket"], "left", spread_by=["node"])
+            .join(described, "node")
+            .withColumn("block", block)
+            .withColumn("other_block", F.explode(F.when(n_partners > 0, F.sequence(F.lit(0), n_partners - 1))))
+            .select(tile.alias("tile"), "band", "block", "other_block", *described.columns)
         )
 
-    def _per_tile(self, tiles: DataFrame, function: Callable, schema) -> DataFrame:
-        similarity = self.similarity
+    def _verify(self, function: TileFunction, schema: str) -> DataFrame:
+        texts = self._with_text(self.suspects.select("node", "digest").distinct())
+        sets = texts.select("node", self._sketch(with_shingles=True)).select("node", "sketch.*")
+        return per_tile(self.suspects.drop("digest").join(sets, "node"), function, self.similarity, schema)
 
-        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in _whole_tiles(batches):
-                yield from function(rows, similarity)
-
-        return tiles.repartition("tile").sortWithinPartitions("tile", "block").mapInArrow(apply, schema)
-
-    def _verify(self, function: Callable, schema: str) -> DataFrame:
-        wanted = SideTable(self.suspects.select("node", "digest").distinct(), "wanted")
-        texts = wanted.join_to(self.docs.select(F.col("doc_id").alias("node"), _digest(), "text"), ["node", "digest"])
-        sets = texts.dropDuplicates(["node"]).select("node", self._sketch(with_shingles=True).alias("sketch"))
-        tiles = self.suspects.drop("digest").join(sets.select("node", "sketch.signature", "sketch.shingles"), "node")
-        return self._per_tile(tiles, function, schema)
+    def _core_tallies(self) -> DataFrame:
+        totals = self.cores.rows.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("documents"))
+        members = SideTable(totals, "core-totals").join_to(self.cores.rows, ["core"], spread_by=["node"])
+        return members.select("node", "root", (F.col("documents") - F.col("copies")).alias("n_links"))
 
     def _for_documents(self, per_text: DataFrame) -> DataFrame:
-        return SideTable(per_text, "classes").join_to(
-            self.documents.select("doc_id", "digest"), ["digest"], "left", spread_by=["doc_id"]
-        )
+        documents = self.documents.select("doc_id", "digest")
+        return SideTable(per_text, "classes").join_to(documents, ["digest"], "left", spread_by=["doc_id"])
 
     def membership(self) -> DataFrame:
-        """Each `doc_id` with its `representative`, the smallest id among its exact copies."""
-        copied = self._for_documents(self.texts.where(F.col("copies") > 1).select("digest", "node"))
-        return copied.select("doc_id", F.coalesce("node", "doc_id").alias("representative"))
+        """Each `doc_id` with its `representative`, the smallest id among its exact copies, and its `core` if any."""
+        texts = self.cores.join_to(self.texts, ["node", "copies"], "left").where("copies > 1 OR core IS NOT NULL")
+        documents = self._for_documents(texts.select("digest", "node", "core"))
+        return documents.select("doc_id", F.coalesce("node", "doc_id").alias("representative"), "core")
 
     def pairs(self) -> DataFrame:
-        """Every link between two representatives, once: `doc_id_1` < `doc_id_2`, and their `jaccard`."""
-        return self._verify(_pair_rows, "doc_id_1 BIGINT, doc_id_2 BIGINT, jaccard DOUBLE")
+        """The links between representatives, each once: `doc_id_1` < `doc_id_2`, and their `jaccard`.
+
+        Two texts of one core are always linked, and are not listed.
+        """
+        return self._verify(pair_rows, "doc_id_1 BIGINT, doc_id_2 BIGINT, jaccard DOUBLE")
 
     def classes(self) -> DataFrame:
         """Each `doc_id` with `class_id`, the smallest id that chains of links reach, and `n_links`.
 
         `n_links` counts the other documents that it is linked to directly, exact copies included.
         """
-        tallies = materialize(self._verify(_tally_rows, "node BIGINT, root BIGINT, n_links BIGINT"), "tallies")
+        in_tiles = self._verify(tally_rows, "node BIGINT, root BIGINT, n_links BIGINT")
+        tallies = materialize(in_tiles.union(self._core_tallies()), "tallies")
         own = self.texts.select("node", "digest", F.col("node").alias("root"), (F.col("copies") - 1).alias("n_links"))
         linked = (
             own.unionByName(tallies, allowMissingColumns=True)

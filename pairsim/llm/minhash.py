@@ -7,6 +7,7 @@ from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 from pairsim.defaults import SEED
@@ -15,10 +16,11 @@ MAX_HASHES = 256
 HASHES_PER_LOOK = 32
 SHINGLES_AT_ONCE = 512
 COLUMNS_AT_ONCE = 2048
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:
-    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * GOLDEN
     return hashes ^ (hashes >> np.uint64(29))
 
 
@@ -70,7 +72,7 @@ class Similarity:
         return np.concatenate([runs[:1], runs[1:][runs[1:] != runs[:-1]]])
 
     def signature(self, shingles: np.ndarray) -> bytes:
-        """The low 16 bits of the smallest shingle under each permutation."""
+        """Sixteen bits of the smallest shingle under each permutation of the odd 32-bit numbers."""
         short = (shingles >> np.uint64(32)).astype(np.uint32) | 1
         smallest = np.full(len(self._multipliers), 2**32 - 1, np.uint32)
         for start in range(0, len(short), SHINGLES_AT_ONCE):
@@ -78,6 +80,21 @@ class Similarity:
             smallest = np.minimum(smallest, permuted.min(axis=0))
         return (smallest >> 1).astype("<u2").tobytes()
 
+    def sketch(self, texts: pa.StringArray, with_shingles: bool) -> pa.StructArray:
+        """The `size` and `signature` of each text's shingle set, and the packed `shingles` themselves or null."""
+        sets = [self.shingles(text) for text in texts.to_pylist()]
+        columns = {
+            "size": pa.array(map(len, sets), pa.int64()),
+            "signature": pa.array(map(self.signature, sets), pa.binary()),
+            "shingles": pa.array((shingles.tobytes() if with_shingles else None for shingles in sets), pa.binary()),
+        }
+        return pa.StructArray.from_arrays(columns.values(), columns)
+
+    def band_keys(self, signatures: np.ndarray) -> np.ndarray:
+        """For each band, a 64-bit hash of its values in each row of `signatures`."""
+        values = signatures.reshape(len(signatures), self.n_bands, self.band_size).astype(np.uint64)
+        return (values @ np.cumprod(np.full(self.band_size, GOLDEN))).T.copy()
+
     def posterior(self, compared: int) -> list[float]:
         """P(similarity >= threshold) after 0, 1, ... matches among `compared` values, from a uniform prior.
 
