@@ -105,33 +105,44 @@ class SecretLedger:
         self.rules = tuple(rules)
         self.rule_versions = F.lit([rule.version for rule in self.rules]).cast("array<string>")
 
-    def _unseen(self, addresses: DataFrame) -> DataFrame:
-        """Per blob, the rules that it has not met yet and one `holder` of its text."""
-        seen = self.commits.read().select("blob", "rules")
-        missing = F.array_except(self.rule_versions, "seen")
+    def _work(self, addresses: DataFrame) -> DataFrame:
+        """Per blob, the `rule_nos` that it has not met yet, and the `holder` of its text if it has copies."""
+        missing = F.array_except(self.rule_versions, F.flatten(F.collect_set("rules")))
         rule_nos = F.transform(missing, lambda version: F.array_position(self.rule_versions, version) - 1)
         return (
             addresses.select("blob", F.xxhash64("name").alias("holder"))
-            .unionByName(seen, allowMissingColumns=True)
+            .unionByName(self.commits.read().select("blob", "rules"), allowMissingColumns=True)
             .groupBy("blob")
-            .agg(F.min("holder").alias("holder"), F.flatten(F.collect_set("rules")).alias("seen"))
-            .select("blob", "holder", rule_nos.alias("rule_nos"))
-            .where(F.isnotnull("holder") & (F.size("rule_nos") > 0))
+            .agg(F.count("holder").alias("copies"), F.min("holder").alias("holder"), rule_nos.alias("rule_nos"))
+            .where(F.col("copies") > 0)
+            .select("blob", F.when(F.col("copies") > 1, F.col("holder")).alias("holder"), "rule_nos")
         )
 
     def _update(self, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Scan what the ledger lacks, and return the `name` and `blob` of every version."""
-        name = F.struct(*quoted(keys))
-        addresses = materialize(versions.select(name.alias("name"), _blob()), "addresses")
-        unseen = SideTable(self._unseen(addresses), "unseen")
-        if unseen.n_rows:
-            texts = versions.select(_blob(), F.xxhash64(name).alias("holder"), whole_text().alias("text"))
-            scanned = unseen.join_to(texts, ["blob", "holder"]).select(
+        """Scan what the ledger lacks, and return the `name` and `blob` of every version.
+
+        Most blobs need the same rules: all in a first run, none in a later one. Only the exceptions are joined.
+        """
+        name = F.struct(*quoted(keys)).alias("name")
+        addresses = materialize(versions.select(name, _blob()), "addresses")
+        work = materialize(self._work(addresses), "work")
+        is_due = F.size("rule_nos") > 0
+        if work.where(is_due).isEmpty():
+            return addresses
+        commonest = work.groupBy("rule_nos").count().orderBy(F.desc("count")).first().rule_nos
+        usual = F.lit(commonest).cast("array<bigint>")
+        exceptions = SideTable(work.where((F.col("rule_nos") != usual) | (is_due & F.isnotnull("holder"))), "unusual")
+        texts = versions.select(name, _blob(), whole_text().alias("text"))
+        self.commits.append(
+            exceptions.join_to(texts, ["blob"], "left", spread_by=["name"])
+            .withColumn("rule_nos", F.coalesce("rule_nos", usual))
+            .where(is_due & (F.isnull("holder") | (F.col("holder") == F.xxhash64("name"))))
+            .select(
                 "blob",
                 F.transform("rule_nos", lambda rule_no: self.rule_versions[rule_no]).alias("rules"),
                 _scanner(self.rules)("text", "rule_nos").alias("findings"),
             )
-            self.commits.append(scanned)
+        )
         return addresses
 
     def _findings(self) -> SideTable:
