@@ -103,8 +103,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, span: int = 10, gr
     )
     windows = _window_sizes(items) or {gram: span - gram + 1}
     context = _context(span - gram)
-    item_grams = _grams(items, windows).where("chosen")
-    listed = SideTable(item_grams.select("fingerprint", "item_id", "needed", context.alias("item_context")), "items")
+    item_grams = _grams(items, windows).where("chosen").withColumn("item_context", context)
+    listed = SideTable(item_grams.select("fingerprint", "item_id", "needed", "item_context").distinct(), "items")
 
     document = ["doc_id", "text_hash", "n_words"]
     texts = docs.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), _words())
