@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pairsim.defaults import TEXT_COLUMNS
 from pairsim.guards import require_positive
 from pairsim.models.store import load_scorer
-from pairsim.operators.ordering import with_row_index
 from pairsim.operators.pairs import in_splits
 from pairsim.operators.pooling import pooled_cosines, sentence_vectors
 from pairsim.operators.scoring import Scorer, score_pairs
@@ -22,7 +21,7 @@ from pairsim.operators.submission import (
 )
 from pairsim.sources import files
 from pairsim.sources.commits import Commits, TableCommits
-from pairsim.sources.csv_records import FILE, file_order, read_records
+from pairsim.sources.csv_records import FILE, read_records
 from pairsim.sources.pair_files import TEMPLATE_COLUMNS, PairColumns, parse_pairs, parse_template
 from pairsim.sources.scratch import materialize
 from pairsim.sources.sinks import write_table
@@ -54,10 +53,9 @@ def inference_job(
     template = parse_template(records.where(F.col("split") == "template"), template_columns)
     pairs = round_scores(score_pairs(parse_pairs(records.where(F.col("split") == "predict"), columns), scorer))
 
-    # Pairs are scored before they are numbered, so their text is never shuffled.
     target = F.when(F.isnull("fault"), F.col("target")).alias("target")
-    scored = materialize(pairs.select(*FILE, "record_no", "fault", "record", target), "scored")
-    filled = fill_submission(template, with_row_index(scored, file_order(), by=["split"]).select("row_idx", "target"))
+    scored = materialize(pairs.select(*FILE, "record_no", "row_idx", "fault", "record", target), "scored")
+    filled = fill_submission(template, scored.select("row_idx", "target"))
     write_table(scored.where(F.isnotnull("fault")).drop("target"), f"{out_dir}/quarantine")
     write_submission(filled, f"{out_dir}/submission", filled.drop("row_idx").columns, single_file=single_file)
     return filled

@@ -23,7 +23,7 @@ from pairsim.sources.pair_files import (
     stage_paths,
     store_pairs,
 )
-from pairsim.sources.scratch import materialize, temporary_scratch
+from pairsim.sources.scratch import temporary_scratch
 from pairsim.sources.sinks import write_ordered_csv, write_table
 
 
@@ -76,13 +76,13 @@ def load_by_roles(
     parsed = extract_targets(judged, list(targets)).select(
         *FILE,
         "record_no",
+        "row_idx",
         F.array_join(texts, SEP).alias("text"),
         "targets",
         "fault",
         F.when(F.isnotnull("fault"), F.col("record")).alias("record"),
     )
-    placed = with_row_index(materialize(parsed, "parsed"), file_order(), by=["split"])
-    return sound_only(store_pairs(placed, f"{out_dir}/records")).select("split", "row_idx", "text", "targets")
+    return sound_only(store_pairs(parsed, f"{out_dir}/records")).select("split", "row_idx", "text", "targets")
 
 
 def export_pair_files(pairs: DataFrame, out_dir: str, single_file: bool = False) -> dict[str, str]:
@@ -101,5 +101,4 @@ def export_pair_files(pairs: DataFrame, out_dir: str, single_file: bool = False)
 
 def read_back(spark: SparkSession, paths: Paths) -> DataFrame:
     """Every record of the files, sound or not, with its position in its split."""
-    placed = with_row_index(read_pairs(spark, paths), file_order(), by=["split"])
-    return placed.select("split", "row_idx", "id", *TEXT_COLUMNS, "label")
+    return read_pairs(spark, paths).select("split", "row_idx", "id", *TEXT_COLUMNS, "label")

@@ -101,7 +101,7 @@ def with_running_totals(
     """Add, for each `name: weight`, the sum of an integer weight over the earlier rows of the `by` group.
 
     A column name as `order` means `sequence_order`. `total` names a column for the first weight's sum over
-    the whole group.
+    the whole group. A column that `df` already has under a `name` is replaced.
     """
     order = sequence_order(order) if isinstance(order, str) else order
     blocks = {f"_block_{level}": block for level, block in enumerate(order.blocks)}
@@ -114,7 +114,8 @@ def with_running_totals(
     within = rows.withColumns({name: _sum_before(name, in_block) for name in weights})
     joined = within.join(starts.withColumnsRenamed({name: f"_start_{name}" for name in weights}), place, "left")
     totals = [(F.col(f"_start_{name}") + F.col(name)).alias(name) for name in weights]
-    return joined.select(*quoted(df.columns), *totals, *([F.col("_total").alias(total)] if total else []))
+    kept = quoted(name for name in df.columns if name not in weights)
+    return joined.select(*kept, *totals, *([F.col("_total").alias(total)] if total else []))
 
 
 def with_row_index(

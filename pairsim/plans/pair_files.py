@@ -24,7 +24,8 @@ def validate_pair_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_pair_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load delivered files into one typed table, setting faulty records aside."""
-    return jobs.ingest_pair_files(spark, _delivery(spark, data_dir), output_folder(spark, out_dir)).drop("file_path")
+    sound = jobs.ingest_pair_files(spark, _delivery(spark, data_dir), output_folder(spark, out_dir))
+    return sound.drop("file_path", "row_idx")
 
 
 def load_stage_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -87,7 +87,10 @@ def _unescape(name: Column) -> Column:
 
 
 def _settle_chunks(lines: DataFrame) -> DataFrame:
-    """One row per chunk: its file and number, the `state` at its start, and the `earlier` records."""
+    """One row per chunk: its file and number, the `state` at its start, and the records before it.
+
+    `earlier` counts those of its file, with the header, and `file_start` those of the split's earlier files.
+    """
     tallies = lines.groupBy("chunk", "split", "path", "start").agg(
         F.expr("array(max_by(ends[before[0]], line_no), max_by(ends[before[1]], line_no)) AS ends"),
         F.expr("array(max(started[0]), max(started[1])) AS started"),
@@ -103,13 +106,17 @@ def _settle_chunks(lines: DataFrame) -> DataFrame:
     # A quote that is never closed would turn the rest of its file into one enormous record.
     unclosed = (F.col("after") == 1) & F.isnull(F.lead("chunk").over(in_file))
     refusal = F.raise_error(F.concat(F.lit("a quote is never closed in "), "file_path"))
+    n_records = F.sum(started - ((F.col("earlier") == 0) & (started > 0)).cast("int"))
+    up_to_file = n_records.over(Window.partitionBy("split").orderBy("file_name", "file_path"))
     return (
-        tallies.withColumns({"file_name": _unescape(file_name), "file_path": _unescape(file_path)})
+        tallies.repartition("split")
+        .withColumns({"file_name": _unescape(file_name), "file_path": _unescape(file_path)})
         .withColumn("flips", F.sum((ends[0] > ends[1]).cast("int")).over(in_file))
         .withColumn("after", ((F.coalesce(settled, F.lit(0)) + F.col("flips")) % 2).cast("int"))
         .withColumn("state", F.when(unclosed, refusal).otherwise(F.lag("after", 1, 0).over(in_file)))
         .withColumns({"chunk_no": F.row_number().over(in_file), "earlier": F.sum(started).over(in_file) - started})
-        .select("chunk", *FILE, "chunk_no", "state", "earlier")
+        .withColumn("file_start", up_to_file - n_records.over(Window.partitionBy(*FILE)))
+        .select("chunk", *FILE, "chunk_no", "state", "earlier", "file_start")
     )
 
 
@@ -151,8 +158,9 @@ def _unquote(raw: Column) -> Column:
 def read_records(spark: SparkSession, paths: Paths) -> DataFrame:
     """All records under each `split: path`, where a path is a file, a folder, a glob or a list of those.
 
-    Columns: split, file_name, file_path, record_no (from 0 in each file; the header is `HEADER_NO`),
-    header (the file's column names), record (its text) and fields (still quoted; see `field`).
+    Columns: split, file_name, file_path, record_no (from 0 in each file; the header is `HEADER_NO`), row_idx
+    (from 0 over all records of the split, in `file_order`), header (the file's column names), record (its text)
+    and fields (still quoted; see `field`).
     """
     scanned = union_all(_scan_lines(spark, split, path) for split, path in paths.items())
     lines = materialize(_mark_lines(scanned), "csv-lines")
@@ -165,8 +173,9 @@ def read_records(spark: SparkSession, paths: Paths) -> DataFrame:
         .select(*FILE, F.transform(_raw_fields(), _unquote).alias("header"))
     )
     numbered = _number_lines(lines, materialize(chunks.join(headers, FILE), "csv-headers"))
+    numbered = numbered.withColumn("row_idx", F.col("file_start") + F.col("record_no"))
 
-    key = [*FILE, "record_no", "header"]
+    key = [*FILE, "record_no", "row_idx", "header"]
     records = numbered.where("whole").select(*key, "line").union(_join_lines(numbered.where("NOT whole"), *key))
     return records.select(*key, _record().alias("record"), _raw_fields().alias("fields"))
 

@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsim.defaults import TEXT_COLUMNS
-from pairsim.operators.ordering import with_row_index
-from pairsim.sources.csv_records import FILE, HEADER_NO, Paths, field, file_order, read_records
+from pairsim.sources.csv_records import FILE, HEADER_NO, Paths, field, read_records
 from pairsim.sources.sinks import write_table
 
 REQUIRED_COLUMNS = ("id", *TEXT_COLUMNS)
@@ -55,6 +54,7 @@ def parse_pairs(records: DataFrame, columns: PairColumns = PairColumns()) -> Dat
     return _with_pair_fields(records.where(is_record()), columns).select(
         *FILE,
         "record_no",
+        "row_idx",
         *REQUIRED_COLUMNS,
         F.col("label").try_cast("double").alias("label"),
         "fault",
@@ -111,9 +111,7 @@ def parse_template(records: DataFrame, columns: Sequence[str] | None = None) ->
     if columns is None:
         first = records.where(~is_record()).orderBy("file_name", "file_path").select("header").first()
         columns = first.header if first else TEMPLATE_COLUMNS
-    values = F.struct(*[field(name).alias(name) for name in columns]).alias("values")
-    rows = records.where(is_record()).select(*FILE, "record_no", values)
-    return with_row_index(rows, file_order(), by=["split"]).select("row_idx", "values.*")
+    return records.where(is_record()).select("row_idx", *[field(name).alias(name) for name in columns])
 
 
 def read_template(
