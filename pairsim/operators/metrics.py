@@ -45,6 +45,25 @@ def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def evaluate_in_batches(batched: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Like `evaluate` for rows with a `batch_id`, plus the `pearson_batch_mean` that a training log reports.
+
+    That is the mean of the batches' correlations, weighted by size; `undefined_batches` have none.
+    """
+    is_whole = F.isnull("batch_id")
+    twice = batched.withColumn("batch_id", F.explode(F.array("batch_id", F.lit(None))))
+    weight = F.when(~is_whole & F.isnotnull("pearson"), F.col("n"))
+    return (
+        evaluate(twice, [*by, "batch_id"])
+        .groupBy(*by)
+        .agg(
+            *[F.max(F.when(is_whole, F.col(name))).alias(name) for name in ("n", "l1", "pearson")],
+            (F.sum(weight * F.col("pearson")) / F.sum(weight)).alias("pearson_batch_mean"),
+            F.count_if(~is_whole & F.isnull("pearson")).alias("undefined_batches"),
+        )
+    )
+
+
 def best_first() -> list[Column]:
     """The order of evaluated models: highest correlation, then lowest loss."""
     return [comparable("pearson").desc_nulls_last(), comparable("l1")]

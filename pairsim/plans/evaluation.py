@@ -7,6 +7,8 @@ from pairsim.functions.features import overlap_score
 from pairsim.jobs.publishing import publish_standings
 from pairsim.operators import bootstrap, comparison, metrics
 from pairsim.operators import leaderboard as boards
+from pairsim.operators.batching import make_batches
+from pairsim.operators.ordering import with_row_index
 from pairsim.operators.pairs import usable
 from pairsim.operators.predictions import judged_predictions
 from pairsim.operators.scoring import score_pairs
@@ -25,8 +27,8 @@ def _judged(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
 def evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the word-overlap scorer on each labelled split, by true and by batch-averaged correlation."""
     pairs = usable(read_table(spark, data_dir, "sentence_pairs", spread=True), *LABELLED_SPLITS)
-    batches = metrics.batch_metrics(score_pairs(pairs, overlap_score()), "pair_no", by=["split"])
-    return metrics.epoch_metrics(batches, by=["split"]).drop("n_batches")
+    batched = make_batches(with_row_index(score_pairs(pairs, overlap_score()), "pair_no", by=["split"]))
+    return metrics.evaluate_in_batches(batched, by=["split"])
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # One job compiles more than the default 100 classes, so repeated steps would be compiled again each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column makes large expressions slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
