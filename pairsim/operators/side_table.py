@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from pairsim.functions.columns import quoted, unused_name
 from pairsim.operators.lookup import SALTS_PER_TASK, hot_keys
@@ -22,6 +22,9 @@ def _bytes_in_memory(value: Column, kind: DataType) -> Column:
     elif isinstance(kind, ArrayType):
         zero = F.lit(0).cast("long")
         content = F.aggregate(value, zero, lambda total, item: total + _bytes_in_memory(item, kind.elementType))
+    elif isinstance(kind, MapType):
+        keys = _bytes_in_memory(F.map_keys(value), ArrayType(kind.keyType))
+        content = keys + _bytes_in_memory(F.map_values(value), ArrayType(kind.valueType))
     elif isinstance(kind, StringType | BinaryType):
         content = F.octet_length(value)
     else:

@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -138,3 +139,16 @@ def largest_task_share(df: DataFrame, *columns: str) -> float:
     """The share of the rows in the fullest task that computes `columns`."""
     tasks = df.select(F.spark_partition_id(), *columns).toArrow()[0].to_numpy()
     return np.bincount(tasks).max() / len(tasks)
+
+
+def unreliable(df: DataFrame) -> DataFrame:
+    """The same rows, from tasks that die partway through their first attempt."""
+
+    def die_once(batches):
+        for batch in batches:
+            yield batch[:50]
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+            yield batch[50:]
+
+    return df.mapInArrow(die_once, df.schema)

@@ -7,6 +7,7 @@ from tests.support import largest_task_share, rows_of
 def test_nested_values_are_measured(spark):
     table = SideTable(spark.sql("SELECT 1 AS key, array('abc', NULL) AS texts, struct('de' AS text) AS inner"), "test")
     assert (table.n_rows, table.n_bytes) == (1, 8 + 8 + (8 + 11 + 8) + (8 + 10))
+    assert SideTable(spark.sql("SELECT map(1, repeat('x', 1000)) AS texts"), "test").n_bytes > 1000
     assert SideTable(spark.range(0), "test").n_bytes == 0
 
 
