@@ -31,6 +31,10 @@ from pairsim.llm.words import Memo, cut_into_words, encode_words
 BLANK = "▁"
 UNKNOWN_PENALTY = 10.0
 
+# These keep a worker under 200 MB, with its two caches and the arrays of one batch.
+CACHE_ENTRIES = 300_000
+BATCH_BYTES = 2**19
+
 
 class PieceLattice:
     """Finds the best way to cut normalized text into the pieces of `scores`, or single unknown characters."""
@@ -39,7 +43,7 @@ class PieceLattice:
         self.scores = scores
         self.longest = max(map(len, scores))
         self.unknown_score = 0.0 if merges else min(scores.values()) - UNKNOWN_PENALTY
-        self.may_follow = Memo(self._survives_merging) if merges else None
+        self.may_follow = Memo(self._survives_merging, max_entries=CACHE_ENTRIES) if merges else None
         self.matcher = ahocorasick.Automaton()
         for piece, score in scores.items():
             self.matcher.add_word(piece, (piece, 0.0 if merges else score))
@@ -140,15 +144,15 @@ class PieceModel:
 
     @cached_property
     def _encoded(self) -> Memo:
-        return Memo(self._encode_word)
+        return Memo(self._encode_word, max_entries=CACHE_ENTRIES)
 
     @cached_property
     def _surfaces(self) -> pa.BinaryArray:
         return pa.array(self.surfaces, pa.binary())
 
-    def _encode_word(self, word: str) -> bytes:
+    def _encode_word(self, word: bytes) -> bytes:
         ids = array("i")
-        for known, pieces in groupby(self._lattice.segment(word), self.ids.__contains__):
+        for known, pieces in groupby(self._lattice.segment(word.decode()), self.ids.__contains__):
             if known:
                 ids.extend(map(self.ids.get, pieces))
             else:
@@ -168,7 +172,8 @@ class PieceModel:
             known = np.isin(points, self._alphabet)
             cut[1:-1] &= known[:-1] | known[1:]
         cut[offsets] = True
-        return encode_words(cut_into_words(points, offsets, cut), self._encoded.__getitem__)
+        words = cut_into_words(points, offsets, cut).cast(pa.large_list(pa.large_binary()))
+        return encode_words(words, self._encoded.__getitem__)
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids. Control ids give nothing, and bytes that are not UTF-8 give U+FFFD."""
@@ -218,7 +223,7 @@ def with_piece_ids(docs: DataFrame, model: PieceModel) -> DataFrame:
         ids = model.encode(texts)
         return pa.StructArray.from_arrays([ids, pc.equal(model.decode(ids), texts)], ["ids", "round_trip"])
 
-    encoded = text_udf(encode, "STRUCT<ids: ARRAY<INT>, round_trip: BOOLEAN>")("text")
+    encoded = text_udf(encode, "STRUCT<ids: ARRAY<INT>, round_trip: BOOLEAN>", BATCH_BYTES)("text")
     n_tokens = F.size(encoded["ids"]).cast("long")
     return docs.withColumns({"ids": encoded["ids"], "n_tokens": n_tokens, "round_trip": encoded["round_trip"]})
 

@@ -15,6 +15,7 @@ from pairsim.functions.columns import ColumnOrName, quoted
 from pairsim.operators.side_table import SideTable
 
 BATCH_BYTES = 2**21
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(text: ColumnOrName = "text") -> Column:
@@ -29,20 +30,26 @@ def slices(weights: np.ndarray, budget: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(cuts))
 
 
-def text_udf(function: Callable[[pa.StringArray], pa.Array], returns: str) -> Callable[[ColumnOrName], Column]:
+def text_udf(
+    function: Callable[[pa.StringArray], pa.Array], returns: str, batch_bytes: int = BATCH_BYTES
+) -> Callable[[ColumnOrName], Column]:
     """Make a column function of one that maps a batch of texts to a value each.
 
-    A batch holds `BATCH_BYTES` and at most one more text, so working memory does not depend on Arrow's settings.
+    A batch holds `batch_bytes` and at most one more text, so working memory does not depend on Arrow's settings.
     A worker unpacks `function` once, so a model that it holds keeps its tables and caches from task to task.
     """
-    shared = SparkSession.active().sparkContext.broadcast({"packed": cloudpickle.dumps(function)})
+    spark = SparkSession.active()
+    # By default the JVM buffers up to 64 MB of text per task, outside its heap. A session's own choice stays.
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, BATCH_BYTES)
+    shared = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(function)})
 
     @F.arrow_udf(returns)
     def in_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         if "function" not in shared.value:
             shared.value["function"] = cloudpickle.loads(shared.value["packed"])
         for texts in batches:
-            for part in slices(pc.binary_length(texts).to_numpy(), BATCH_BYTES):
+            for part in slices(pc.binary_length(texts).to_numpy(), batch_bytes):
                 yield shared.value["function"](texts[part])
 
     return lambda text: in_batches(whole_text(text))

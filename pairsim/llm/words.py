@@ -28,14 +28,14 @@ class Memo(dict):
     Computed values of short keys are remembered, and are all forgotten when there are too many.
     """
 
-    def __init__(self, compute: Callable, known: Mapping | None = None):
-        self.compute, self.known = compute, known or {}
+    def __init__(self, compute: Callable, known: Mapping | None = None, max_entries: int = MAX_ENTRIES):
+        self.compute, self.known, self.max_entries = compute, known or {}, max_entries
         super().__init__(self.known)
 
     def __missing__(self, key: Sized):
         value = self.compute(key)
         if len(key) <= MAX_KEY_LENGTH:
-            if len(self) >= len(self.known) + MAX_ENTRIES:
+            if len(self) >= len(self.known) + self.max_entries:
                 self.clear()
                 self.update(self.known)
             self[key] = value
@@ -51,7 +51,7 @@ def cut_into_words(points: np.ndarray, offsets: np.ndarray, cut: np.ndarray) ->
     return pa.LargeListArray.from_arrays(np.searchsorted(cuts, offsets), words)
 
 
-def encode_words(words: pa.LargeListArray, encode: Callable[[str], bytes]) -> pa.ListArray:
+def encode_words(words: pa.LargeListArray, encode: Callable[[str | bytes], bytes]) -> pa.ListArray:
     """The ids of each text's words, end to end. `encode` gives the ids of one word as packed 32-bit integers."""
     distinct = pc.dictionary_encode(words.values)
     packed = [*map(encode, distinct.dictionary.to_numpy(zero_copy_only=False))]
