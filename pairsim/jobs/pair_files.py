@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pairsim.defaults import SEP, SPLITS, TEXT_COLUMNS
 from pairsim.functions.numbers import plain_decimal
 from pairsim.operators.examples import drop_columns, extract_targets, join_text
-from pairsim.operators.ordering import with_row_index
+from pairsim.operators.ordering import position_order, with_row_index
 from pairsim.operators.pairs import known_label
 from pairsim.sources import files
-from pairsim.sources.csv_records import FILE, Paths, field, file_order, read_records
+from pairsim.sources.csv_records import FILE, Paths, field, read_records
 from pairsim.sources.pair_files import (
     PAIR_COLUMNS,
     PairColumns,
@@ -47,7 +47,7 @@ def load_stage(spark: SparkSession, paths: Paths, stage: str, out_dir: str) -> D
     records = read_records(spark, stage_paths(paths, stage))
     write_table(missing_columns(records), f"{out_dir}/unreadable_files")
     sound = drop_columns(sound_only(store_pairs(parse_pairs(records), f"{out_dir}/records")), ["id"])
-    placed = with_row_index(sound, file_order(), by=["split"])
+    placed = with_row_index(sound, position_order(), by=["split"])
     return extract_targets(join_text(placed)).select("split", "row_idx", "text", "targets")
 
 

@@ -40,6 +40,11 @@ def sequence_order(number: str, after: Sequence[str] = ()) -> Order:
     return Order([F.struct(*after, outer), middle, inner], [number])
 
 
+def position_order(position: str = "row_idx") -> Order:
+    """Ascending by an earlier position, to close the gaps that a filter left. Being dense, it needs only one level."""
+    return Order([F.shiftright(position, SIBLING_BITS)], [position])
+
+
 def value_order(value: str, number: str) -> Order:
     """Ascending by a finite value that any share of the rows may have in common, then by a unique integer."""
     ties = sequence_order(number, after=[value])

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairsim.arrays import from_matrix, to_matrix
-from pairsim.operators.ordering import Order, sequence_order
 from pairsim.operators.selection import union_all
 from pairsim.sources.scratch import materialize
 
@@ -159,7 +158,7 @@ def read_records(spark: SparkSession, paths: Paths) -> DataFrame:
     """All records under each `split: path`, where a path is a file, a folder, a glob or a list of those.
 
     Columns: split, file_name, file_path, record_no (from 0 in each file; the header is `HEADER_NO`), row_idx
-    (from 0 over all records of the split, in `file_order`), header (the file's column names), record (its text)
+    (from 0 over all records of the split, by file name), header (the file's column names), record (its text)
     and fields (still quoted; see `field`).
     """
     scanned = union_all(_scan_lines(spark, split, path) for split, path in paths.items())
@@ -184,8 +183,3 @@ def field(name: str) -> Column:
     """A record's text under the header's column `name`; null if it is empty or absent."""
     raw = F.get("fields", F.array_position("header", name).cast("int") - 1)
     return F.when(~raw.isin("", '""'), _unquote(raw))
-
-
-def file_order() -> Order:
-    """Records by file name, then by position in the file."""
-    return sequence_order("record_no", after=["file_name", "file_path"])
