@@ -112,13 +112,14 @@ def with_running_totals(
     blocks = {f"_block_{level}": block for level, block in enumerate(order.blocks)}
     # Inside a struct, a null is a group like any other when the tallies are joined back.
     group = {"_group": F.struct(*by)} if by else {}
-    rows = df.withColumns({name: column(value) for name, value in {**group, **blocks, **weights}.items()})
+    sums = {f"_sum_{name}": weight for name, weight in weights.items()}
+    rows = df.withColumns({name: column(value) for name, value in {**group, **blocks, **sums}.items()})
     place = [*group, *blocks]
-    starts = _block_starts(rows, list(weights), list(group), list(blocks))
+    starts = _block_starts(rows, list(sums), list(group), list(blocks))
     in_block = Window.partitionBy(*place).orderBy(*order.keys)
-    within = rows.withColumns({name: _sum_before(name, in_block) for name in weights})
-    joined = within.join(starts.withColumnsRenamed({name: f"_start_{name}" for name in weights}), place, "left")
-    totals = [(F.col(f"_start_{name}") + F.col(name)).alias(name) for name in weights]
+    within = rows.withColumns({name: _sum_before(name, in_block) for name in sums})
+    joined = within.join(starts.withColumnsRenamed({name: f"_start{name}" for name in sums}), place, "left")
+    totals = [(F.col(f"_start{summed}") + F.col(summed)).alias(name) for name, summed in zip(weights, sums)]
     kept = quoted(name for name in df.columns if name not in weights)
     return joined.select(*kept, *totals, *([F.col("_total").alias(total)] if total else []))
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pairsim.operators.lookup import hot_keys, lookup
 from pairsim.operators.ordering import (
+    position_order,
     sequence_order,
     value_order,
     with_mean_ranks,
@@ -95,3 +96,8 @@ def test_latest_and_top_k(spark):
     assert rows_of(latest(df, ["key"], ["day", "number"])) == [(None, 0, 0, "x"), ("a", 2, 1, None)]
     best = top_k(df, ["key"], ["day", "number"], 2)
     assert rows_of(best, "key", "place", "value") == [(None, 1, "x"), ("a", 1, "old"), ("a", 2, "tie")]
+
+
+def test_positions_can_be_renumbered_in_place(spark):
+    rows = spark.range(50).selectExpr("id", "(49 - id) * 30000 AS row_idx")
+    assert rows_of(with_row_index(rows, position_order())) == [(number, 49 - number) for number in range(50)]
