@@ -31,6 +31,9 @@ TRIAL_ROWS = 512
 # The search keeps this many times the wanted neighbours; the spare ones lead to better ones.
 BREADTH = 3
 
+# The search has settled once a pass changes less than this share of the links.
+SETTLED = 0.03
+
 # Cosines this close count as a tie when recall is measured.
 TIE = 1e-5
 
@@ -122,7 +125,7 @@ def nearest_neighbours(vectors: DataFrame, k: int, recall: float = 0.93, seed: i
     """For each `id` with a non-zero `vector`, up to `k` others by cosine: id, neighbour, cosine, place.
 
     Any vector can be chosen. Passes go on until a sample, searched exactly against all vectors, shows `recall`, or
-    until a pass improves none of the sample's neighbours. Cosines are computed, not estimated.
+    until a pass hardly changes the sample's neighbours. Cosines are computed, not estimated.
     """
     unit = unit_vector("vector").cast("array<float>").alias("vector")
     points = SideTable(vectors.where(has_direction("vector")).select("id", unit), "points")
@@ -131,13 +134,13 @@ def nearest_neighbours(vectors: DataFrame, k: int, recall: float = 0.93, seed: i
     trial = points.rows.orderBy(Draws(seed, ["id"]).number("trial")).limit(TRIAL_ROWS).toArrow()
     bars, breadth = _exact_bars(points.rows, trial, k), BREADTH * k
 
-    matches, earlier = _compare_within_groups(_leaves(points, to_matrix(trial["vector"]), seed), breadth), None
+    matches, earlier = _compare_within_groups(_leaves(points, to_matrix(trial["vector"]), seed), breadth), set()
     while True:
         graph = materialize(_ranked(matches, breadth), "neighbours")
         found = graph.where(F.col("id").isin(list(bars))).collect()
         hits = sum(row.place <= k and row.cosine >= bars[row.id] - TIE for row in found)
         links = {(row.id, row.neighbour) for row in found}
-        if hits >= recall * len(bars) * min(k, points.n_rows - 1) or links == earlier:
+        if hits >= recall * len(bars) * min(k, points.n_rows - 1) or len(links - earlier) <= SETTLED * len(links):
             return graph.where(F.col("place") <= k)
         better = _compare_within_groups(_neighbourhoods(graph, points.rows, breadth), breadth)
         matches, earlier = graph.drop("place").union(better), links
