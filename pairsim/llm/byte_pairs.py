@@ -6,7 +6,6 @@ Pre-tokens that equal a string which came out as itself are looked up, and only
 """
 
 import json
-from array import array
 from functools import cached_property
 from pathlib import Path
 
@@ -18,17 +17,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from pairsim.llm.merges import MergeTable
 from pairsim.llm.texts import CharacterClasses, code_points, offsets_of, text_udf, whole_text
-from pairsim.llm.words import Memo, cut_into_words, encode_words
+from pairsim.llm.words import cut_into_words, encode_once
 
 LETTER, NUMBER, OTHER, BLANK = range(4)
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 
-# A vocabulary spells each printable Latin-1 byte as itself, and the other bytes, in order, as U+0100 and onwards.
-UNPRINTABLE = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
-TO_SPELLING = [256 + UNPRINTABLE.index(byte) if byte in UNPRINTABLE else byte for byte in range(256)]
-FROM_SPELLING = {spelling: byte for byte, spelling in enumerate(TO_SPELLING)}
-
 
 def _character_class(character: str) -> int:
     """Asks the tokenizers library, whose Unicode version may differ from Python's."""
@@ -74,7 +69,7 @@ class BytePairEncoder:
         self.special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
         vocabulary = settings["model"]["vocab"]
         self.n_ids = max([*vocabulary.values(), *self.special_ids.values()]) + 1
-        self.whole_tokens = _prove_whole_tokens(Tokenizer.from_str(self.definition), vocabulary)
+        self.whole_tokens, self.whole_ids = _prove_whole_tokens(self._merges)
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if not name.startswith("_")}
@@ -84,19 +79,20 @@ class BytePairEncoder:
         return Tokenizer.from_str(self.definition)
 
     @cached_property
-    def _ids(self) -> Memo:
-        """The ids of a pre-token: at once if it is a proven whole token, and else by merging."""
-        tokenize = self._tokenizer.model.tokenize
-
-        def merge(word: str) -> bytes:
-            spelling = word.encode().decode("latin-1").translate(TO_SPELLING)
-            return array("i", [token.id for token in tokenize(spelling)]).tobytes()
+    def _merges(self) -> MergeTable:
+        return MergeTable(self._tokenizer)
 
-        return Memo(merge, known=self.whole_tokens)
+    def _encode_pre_tokens(self, words: pa.LargeStringArray) -> pa.ListArray:
+        """The ids of each pre-token: at once if it is a proven whole token, and else by merging."""
+        rows = pc.index_in(words, self.whole_tokens)
+        unproven = rows.is_null()
+        merged = self._merges.encode(words.filter(unproven))
+        merged_rows = pa.array(len(self.whole_ids) + np.arange(len(merged)), rows.type)
+        return pa.concat_arrays([self.whole_ids, merged]).take(pc.replace_with_mask(rows, unproven, merged_rows))
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The token ids of each text. Special strings are ordinary text here, so a document cannot forge one."""
-        return encode_words(pre_tokenize(texts), self._ids.__getitem__)
+        return encode_once(pre_tokenize(texts), self._encode_pre_tokens)
 
     def count(self, texts: pa.StringArray) -> pa.Int64Array:
         """The number of tokens in each text, where a special string such as `<|endoftext|>` is one token."""
@@ -117,21 +113,20 @@ def _require_plain_byte_level(settings: dict) -> None:
     if (
         (model["type"], splitter.get("type")) != ("BPE", "ByteLevel")
         or any([settings["normalizer"], model.get("dropout"), splitter["add_prefix_space"]])
+        or any([model.get("continuing_subword_prefix"), model.get("end_of_word_suffix")])
         or not splitter.get("use_regex", True)
         or any(token[option] for token in settings["added_tokens"] for option in options)
     ):
         raise ValueError("only byte-level BPE with the standard split and no normalizer or dropout is supported")
 
 
-def _prove_whole_tokens(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> dict[str, bytes]:
-    """The vocabulary strings that are complete UTF-8 and that the merges turn into just themselves, with their ids."""
-    merge, proven = tokenizer.model.tokenize, {}
-    for spelling, token_id in vocabulary.items():
-        if [token.id for token in merge(spelling)] == [token_id]:
-            raw = spelling.translate(FROM_SPELLING).encode("latin-1")
-            if (text := raw.decode(errors="ignore")).encode() == raw:
-                proven[text] = array("i", [token_id]).tobytes()
-    return proven
+def _prove_whole_tokens(merges: MergeTable) -> tuple[pa.LargeStringArray, pa.ListArray]:
+    """The vocabulary strings that are complete UTF-8 and that the merges turn into just themselves, and their ids."""
+    complete = [raw for raw in merges.tokens if raw.decode(errors="ignore").encode() == raw]
+    strings = pa.array(complete, pa.large_string())
+    ids = merges.merge_each(strings)
+    is_whole = [merged == [merges.tokens[raw]] for raw, merged in zip(complete, ids.to_pylist())]
+    return strings.filter(is_whole), ids.filter(is_whole)
 
 
 def with_token_count(docs: DataFrame, encoder: BytePairEncoder) -> DataFrame:

@@ -60,9 +60,15 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def joined_bytes(texts: pa.StringArray) -> pa.Buffer:
+    """The UTF-8 of all texts end to end."""
+    together = pa.LargeListArray.from_arrays([0, len(texts)], texts)
+    return pc.binary_join(together, pa.scalar("", texts.type))[0].as_buffer()
+
+
 def code_points(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all texts end to end, and the offsets of the texts among them."""
-    points = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), "<u4")
+    points = np.frombuffer(str(joined_bytes(texts), "utf-8").encode("utf-32-le"), "<u4")
     return points, offsets_of(pc.utf8_length(texts).to_numpy())
 
 

@@ -58,3 +58,10 @@ def encode_words(words: pa.LargeListArray, encode: Callable[[str | bytes], bytes
     offsets = offsets_of(np.fromiter(map(len, packed), np.int64, len(packed)) // 4)
     in_order = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32)).take(distinct.indices)
     return pa.ListArray.from_arrays(in_order.offsets.take(words.offsets), in_order.values)
+
+
+def encode_once(words: pa.LargeListArray, encode: Callable[[pa.LargeStringArray], pa.ListArray]) -> pa.ListArray:
+    """The ids of each text's words, end to end. `encode` gets the distinct words, and gives the ids of each."""
+    distinct = pc.dictionary_encode(words.values)
+    in_order = encode(distinct.dictionary).take(distinct.indices)
+    return pa.ListArray.from_arrays(in_order.offsets.take(words.offsets), in_order.values)

@@ -7,6 +7,7 @@ from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from pairsim.llm.byte_pairs import BytePairEncoder, with_token_count
+from pairsim.llm.merges import MAX_WORD_BYTES, MergeTable
 from pairsim.llm.queries import BYTE_PAIR_FILE, token_counts
 from pairsim.llm.words import tokenizer_file
 from tests.llm.support import documents, prose, stored_texts, with_clutter
@@ -26,6 +27,11 @@ def library():
     return Tokenizer.from_file(str(tokenizer_file(BYTE_PAIR_FILE)))
 
 
+@pytest.fixture(scope="module")
+def merges(library):
+    return MergeTable(library)
+
+
 @settings(max_examples=500, deadline=None)
 @given(texts=TEXTS)
 def test_ids_and_counts_equal_the_librarys(encoder, library, texts):
@@ -34,15 +40,25 @@ def test_ids_and_counts_equal_the_librarys(encoder, library, texts):
     assert encoder.encode(pa.array(plain)).to_pylist() == [library.encode(text).ids for text in plain]
 
 
+@settings(max_examples=200, deadline=None)
+@given(words=st.lists(st.text("aaabnestr=é", max_size=2 * MAX_WORD_BYTES), max_size=20))
+def test_merging_words_together_equals_merging_each_alone(merges, words):
+    batch = pa.array(words, pa.large_string())
+    assert merges.encode(batch) == merges.merge_each(batch)
+
+
 def test_a_listed_string_that_the_merges_do_not_reach_is_no_shortcut(tmp_path):
     vocabulary = {token: number for number, token in enumerate(["a", "b", "c", "Ġ", "bc", "ab", "abc"])}
     library = Tokenizer(BPE(vocabulary, [("b", "c"), ("a", "b"), ("ab", "c")]))
     library.pre_tokenizer = ByteLevel(add_prefix_space=False)
     library.save(str(tmp_path / "tokenizer.json"))
     encoder = BytePairEncoder(tmp_path / "tokenizer.json")
-    assert set(encoder.whole_tokens) == {"a", "b", "c", " ", "ab", "bc"}
+    assert set(encoder.whole_tokens.to_pylist()) == {"a", "b", "c", " ", "ab", "bc"}
+    merge, merged = encoder._merges.encode, []
+    encoder._merges.encode = lambda words: merged.extend(words.to_pylist()) or merge(words)
     assert encoder.count(pa.array(["abc", "ab", "bc"])).to_pylist() == [2, 1, 1]
-    assert encoder._ids.keys() - encoder.whole_tokens == {"abc"}
+    assert merged == ["abc"]
+    assert encoder.encode(pa.array(["axbc"])).to_pylist() == [library.encode("axbc").ids]
 
 
 def test_other_kinds_of_tokenizer_are_refused():
