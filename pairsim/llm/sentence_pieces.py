@@ -1,22 +1,10 @@
-"""Encoding and decoding with a SentencePiece model, by a streaming Viterbi search over the lattice of pieces.
+"""Encoding and decoding with a SentencePiece model. Unigram and BPE models both get the library's ids."""
 
-In a unigram model the best path has the highest total score. The scores of a BPE model are merge ranks, whose sum
-means nothing. There the search scores steps instead: one piece may follow another only if merging their joined
-text gives those two pieces again. Exactly one path is made of such steps, and it is the BPE encoding. So both
-kinds of model get the ids that the sentencepiece library gives.
-"""
-
-import math
-from array import array
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
-from heapq import merge
-from itertools import groupby, pairwise
-from operator import itemgetter
+from itertools import pairwise
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,87 +13,17 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
+from pairsim.llm.piece_lattice import NO_PIECE, PieceLattice
 from pairsim.llm.texts import code_points, offsets_of, text_udf
-from pairsim.llm.words import Memo, cut_into_words, encode_words
+from pairsim.llm.words import cut_into_words, encode_once
 
 BLANK = "▁"
-UNKNOWN_PENALTY = 10.0
-
-# These keep a worker under 200 MB, with its two caches and the arrays of one batch.
-CACHE_ENTRIES = 300_000
-BATCH_BYTES = 2**19
-
-
-class PieceLattice:
-    """Finds the best way to cut normalized text into the pieces of `scores`, or single unknown characters."""
-
-    def __init__(self, scores: dict[str, float], merges: bool):
-        self.scores = scores
-        self.longest = max(map(len, scores))
-        self.unknown_score = 0.0 if merges else min(scores.values()) - UNKNOWN_PENALTY
-        self.may_follow = Memo(self._survives_merging, max_entries=CACHE_ENTRIES) if merges else None
-        self.matcher = ahocorasick.Automaton()
-        for piece, score in scores.items():
-            self.matcher.add_word(piece, (piece, 0.0 if merges else score))
-        self.matcher.make_automaton()
-
-    def _survives_merging(self, pair: tuple[str, str]) -> bool:
-        symbols = list("".join(pair))
-        while True:
-            ranks = [self.scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]
-            if max(ranks, default=-math.inf) == -math.inf:
-                return symbols == [piece for piece in pair if piece]
-            at = ranks.index(max(ranks))
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-
-    def _steps(self, text: str) -> Iterator[tuple[int, tuple[str, float]]]:
-        """Every piece in `text` with its score, ordered by the index of its last character, longest first."""
-        found = self.matcher.iter(text)
-        if self.scores.keys() >= set(text):
-            return found
-        unknown = ((at, (letter, self.unknown_score)) for at, letter in enumerate(text) if letter not in self.scores)
-        return merge(found, unknown, key=itemgetter(0))
-
-    def segment(self, text: str) -> Iterator[str]:
-        """Yield the pieces of the best path, each as soon as no later text can change it.
-
-        `best` maps a boundary to the score and the last piece of the best path to it. Later pieces can only start
-        in a window of the last `longest` boundaries. Once the paths to all of those meet in one boundary, what lies
-        before it is committed and forgotten.
-        """
-        best, committed, next_check = {0: (0.0, "")}, 0, 2 * self.longest
-        may_follow = self.may_follow
-        for last, (piece, score) in self._steps(text):
-            if last >= next_check:
-                meeting = _meeting_point(best, range(last + 1 - self.longest, last + 1))
-                yield from _path(best, committed, meeting)
-                if meeting > committed:
-                    best = {boundary: step for boundary, step in best.items() if boundary >= meeting}
-                committed, next_check = meeting, last + max(self.longest, last - meeting)
-            end = last + 1
-            if (before := best.get(end - len(piece))) is None:
-                continue
-            total = before[0] + score
-            if (end not in best or total > best[end][0]) and (may_follow is None or may_follow[before[1], piece]):
-                best[end] = total, piece
-        yield from _path(best, committed, len(text))
-
-
-def _meeting_point(best: dict[int, tuple[float, str]], window: range) -> int:
-    """The last boundary that the paths to all boundaries of `window` pass through."""
-    heads = best.keys() & window
-    while len(heads) > 1:
-        heads.remove(furthest := max(heads))
-        heads.add(furthest - len(best[furthest][1]))
-    return heads.pop()
-
-
-def _path(best: dict[int, tuple[float, str]], start: int, end: int) -> list[str]:
-    pieces = []
-    while end > start:
-        pieces.append(best[end][1])
-        end -= len(pieces[-1])
-    return pieces[::-1]
+
+# The search holds several arrays per character, so it takes smaller batches than the other operators.
+BATCH_BYTES = 2**20
+
+# The first code points that take one, two, three and four bytes in UTF-8.
+UTF8_STEPS = (0, 0x80, 0x800, 0x10000)
 
 
 @dataclass
@@ -143,21 +61,30 @@ class PieceModel:
         return [ord(piece) for piece in self.ids if len(piece) == 1]
 
     @cached_property
-    def _encoded(self) -> Memo:
-        return Memo(self._encode_word, max_entries=CACHE_ENTRIES)
+    def _lattice_ids(self) -> np.ndarray:
+        return np.array([self.ids.get(piece, self.unknown_id) for piece in self._lattice.pieces], np.int32)
 
     @cached_property
     def _surfaces(self) -> pa.BinaryArray:
         return pa.array(self.surfaces, pa.binary())
 
-    def _encode_word(self, word: bytes) -> bytes:
-        ids = array("i")
-        for known, pieces in groupby(self._lattice.segment(word.decode()), self.ids.__contains__):
-            if known:
-                ids.extend(map(self.ids.get, pieces))
-            else:
-                ids.extend(map(self.byte_ids.get, "".join(pieces).encode()) if self.byte_ids else [self.unknown_id])
-        return ids.tobytes()
+    def _encode_stretches(self, stretches: pa.LargeStringArray) -> pa.ListArray:
+        """Unknown characters become their bytes if the model has pieces for those, and else one id for each run."""
+        points, offsets = code_points(stretches)
+        chosen = np.full(len(points), NO_PIECE, np.int32)
+        for last_characters, pieces in self._lattice.search(points, offsets):
+            chosen[last_characters] = pieces
+        ids, counts = self._lattice_ids[chosen], (chosen != NO_PIECE).astype(np.int64)
+        unknown = np.flatnonzero((ids == self.unknown_id) & (chosen != NO_PIECE))
+        if self.byte_ids:
+            counts[unknown] = np.searchsorted(UTF8_STEPS, points[unknown], side="right")
+            ids = np.repeat(ids, counts)
+            spelt = points[unknown].tobytes().decode("utf-32-le").encode()
+            ids[ids == self.unknown_id] = [*map(self.byte_ids.get, spelt)]
+        else:
+            counts[unknown] = np.isin(unknown, offsets) | ~np.isin(unknown - 1, unknown)
+            ids = np.repeat(ids, counts)
+        return pa.ListArray.from_arrays(offsets_of(counts)[offsets], ids)
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of each text, with no begin or end token."""
@@ -172,8 +99,7 @@ class PieceModel:
             known = np.isin(points, self._alphabet)
             cut[1:-1] &= known[:-1] | known[1:]
         cut[offsets] = True
-        words = cut_into_words(points, offsets, cut).cast(pa.large_list(pa.large_binary()))
-        return encode_words(words, self._encoded.__getitem__)
+        return encode_once(cut_into_words(points, offsets, cut), self._encode_stretches)
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids. Control ids give nothing, and bytes that are not UTF-8 give U+FFFD."""

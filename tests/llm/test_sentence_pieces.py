@@ -1,5 +1,5 @@
 import random
-from itertools import islice, product
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -9,8 +9,10 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from pairsim.arrays import small_table
+from pairsim.llm.piece_lattice import PieceLattice
 from pairsim.llm.queries import SENTENCE_PIECE_FILE, sentence_piece_ids
-from pairsim.llm.sentence_pieces import PieceLattice, load_piece_model, with_decoded_text, with_piece_ids
+from pairsim.llm.sentence_pieces import load_piece_model, with_decoded_text, with_piece_ids
+from pairsim.llm.texts import code_points
 from pairsim.llm.words import tokenizer_file
 from tests.llm.support import documents, prose, stored_texts, with_clutter, words
 
@@ -59,12 +61,33 @@ def test_a_unigram_model_gives_the_librarys_ids(tmp_path):
     assert model.decode(ids).to_pylist() == library.decode(ids.to_pylist())
 
 
-def test_pieces_come_out_before_the_text_has_been_read():
-    lattice, read = PieceLattice({"a": -3.0, "b": -3.0, "ab": -1.0, "c": -1.0}, merges=False), []
-    steps = lattice._steps
-    lattice._steps = lambda text: (read.append(step[0]) or step for step in steps(text))
-    assert list(islice(lattice.segment("abc" * 100_000), 20)) == ["ab", "c"] * 10
-    assert max(read) <= 30 + 3 * lattice.longest
+def watched_search(scores: dict[str, float], text: str) -> tuple[list[str], int, int]:
+    """The pieces, the most characters read beyond a piece before it came out, and the most boundaries retained."""
+    lattice, steps, found, delays = PieceLattice(scores, merges=False), [], {}, []
+    extend = lattice._extend
+
+    def watch(window, boundary, longest_pieces):
+        steps.append((boundary, len(window.pieces)))
+        extend(window, boundary, longest_pieces)
+
+    lattice._extend = watch
+    for (last_character,), (piece,) in lattice.search(*code_points(pa.array([text]))):
+        found[last_character] = lattice.pieces[piece]
+        delays.append(steps[-1][0] - 1 - last_character)
+    return [found[at] for at in sorted(found)], max(delays), max(retained for _, retained in steps)
+
+
+def test_pieces_come_out_before_the_text_has_been_read_and_the_window_stays_small():
+    longest = 2
+    pieces, delay, retained = watched_search({"a": -3.0, "b": -3.0, "ab": -1.0, "c": -1.0}, "abc" * 2000)
+    assert pieces == ["ab", "c"] * 2000
+    assert delay <= 3 * longest and retained <= 3 * longest
+
+
+@pytest.mark.parametrize(("ending", "expected"), [("", ["ab"] * 500), ("a", ["a", *["ba"] * 500])])
+def test_nothing_is_committed_while_the_end_of_the_text_can_still_change_it(ending, expected):
+    pieces, delay, _ = watched_search({"a": -3.0, "b": -3.0, "ab": -1.0, "ba": -1.0}, "ab" * 500 + ending)
+    assert pieces == expected and delay >= 998
 
 
 def test_odd_rows(spark, model, library):
