@@ -1,7 +1,8 @@
 """Filtering crawled pages by block and allow lists as they stood when each page was fetched.
 
 A list is a log of dated changes to rules. A rule is a domain, which covers its subdomains, optionally followed by
-whole path segments: `example.org` or `example.org/forum/spam`.
+whole path segments: `example.org` or `example.org/forum/spam`. Rules and URLs are compared in one spelling: lower
+case, with percent escapes decoded and the segments `.` and `..` resolved, as a server would read them.
 
 The as-of join is an equi-join. Time is cut into cells at several levels, each with cells 64 times as long as the
 level below, and an interval is filed under the one or two cells that it touches on the lowest level whose cells
@@ -26,12 +27,28 @@ TOP_LEVEL = 10
 
 
 def _parts(address: str, group: int, separator: str) -> Column:
-    found = F.lower(F.regexp_extract(F.make_valid_utf8(address), ADDRESS, group))
-    return F.array_remove(F.split(found, separator), "")
+    """The labels of the host or the segments of the path. A percent sign that starts no escape is text."""
+    found = F.regexp_extract(F.translate(F.make_valid_utf8(address), "\\", "/"), ADDRESS, group)
+    escaped = F.replace(F.regexp_replace(found, "%(?![0-9A-Fa-f]{2})", "%25"), F.lit("+"), F.lit("%2B"))
+    return F.array_remove(F.split(F.lower(F.url_decode(escaped)), separator), "")
 
 
-def _with_labels_and_segments(df: DataFrame, address: str) -> DataFrame:
-    return df.withColumns({"labels": _parts(address, 1, r"\."), "segments": _parts(address, 2, "/")})
+def _resolved(segments: Column, depth: Column) -> Column:
+    """At least the first `depth` segments of the path that is left when each `..` cancels the segment before it."""
+
+    def follow(path: Column, segment: Column) -> Column:
+        size = F.when(segment == "..", F.greatest(path["size"] - 1, F.lit(0))).otherwise(path["size"] + 1)
+        head = F.slice(F.array_append(path["head"], segment), 1, F.least(size, depth))
+        return F.struct(size.alias("size"), head.alias("head"))
+
+    root = F.struct(F.lit(0).alias("size"), F.array().cast("array<string>").alias("head"))
+    return F.when(F.array_contains(segments, ".."), F.aggregate(segments, root, follow)["head"]).otherwise(segments)
+
+
+def _with_labels_and_segments(df: DataFrame, address: str, most_segments: int | None = None) -> DataFrame:
+    parts = {"labels": _parts(address, 1, r"\."), "segments": F.array_remove(_parts(address, 2, "/"), ".")}
+    depth = F.size("segments") if most_segments is None else F.lit(most_segments)
+    return df.withColumns(parts).withColumn("segments", _resolved(F.col("segments"), depth))
 
 
 def _rule() -> Column:
@@ -85,7 +102,7 @@ def _in_cells(intervals: DataFrame) -> DataFrame:
 def _covering_rules(captures: DataFrame, most_labels: int, most_segments: int) -> DataFrame:
     """One row for each rule that would cover the URL, up to the depth of the deepest listed rule."""
     return (
-        _with_labels_and_segments(captures, "url")
+        _with_labels_and_segments(captures, "url", most_segments)
         .where(F.size("labels") > 0)
         .withColumn("n_labels", F.explode(F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(most_labels)))))
         .withColumn("n_segments", F.explode(F.sequence(F.lit(0), F.least(F.size("segments"), F.lit(most_segments)))))

@@ -65,6 +65,32 @@ def test_the_most_specific_active_rule_decides(spark):
     ]
 
 
+def test_another_spelling_of_an_address_gets_the_same_verdict(spark):
+    changes = [
+        ("bad.example", "block", at(0)),
+        ("bad.example/blog", "allow", at(0)),
+        ("good.example/forum/old/../sp%61m", "block", at(0)),
+        ("good.example/c++/100%", "block", at(0)),
+    ]
+    cases = {
+        "http://b%61d%2Eexample/": True,
+        "http://bad.example\\@good.example/": True,
+        "http://bad.example/blog/../pills": True,
+        "http://bad.example/blog/%2e%2E/pills": True,
+        "http://bad.example/../../blog/a/b/c/../..": False,
+        "http://good.example/forum/./%53pam/50%": True,
+        "http://good.example/a/b/c/d/../../../../forum//spam": True,
+        "http://good.example/forum/spam/a/b/../../../ham": False,
+        "http://good.example/c%2B+/100%25": True,
+        "http://good.example/c%20%20/100%": False,
+        "http://good.example/%ff%-1%": False,
+        "http://good.example" + "/a" * 100_000 + "/.." * 100_000 + "/forum/spam": True,
+    }
+    pages = captures(spark, [(page_id, url, at(1)) for page_id, url in enumerate(cases)])
+    judged = judge_captures(pages, entries(spark, changes))
+    assert rows_of(judged, "page_id", "blocked") == list(enumerate(cases.values()))
+
+
 def test_a_busy_rule_on_a_hot_host_matches_a_replay_of_the_list(spark, either_join):
     draw = random.Random(1)
 
