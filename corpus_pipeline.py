@@ -5,6 +5,9 @@ Each stage takes all documents that the one before it kept. `sf_dir` is the fold
 gives an empty result. Nulls in other columns pass through, and columns that `documents` does not have are dropped.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from pairsim.llm.queries import MIN_QUALITY_SCORE, SENTENCE_PIECE_FILE, quality_
 from pairsim.llm.secret_scan import SecretLedger
 from pairsim.llm.sentence_pieces import load_piece_model, with_piece_ids
 from pairsim.llm.words import tokenizer_file
-from pairsim.sources.commits import Commits
+from pairsim.session import build_session
+from pairsim.sources.commits import Commits, keep_settings
 from pairsim.sources.scratch import output_folder, scratch_folder, temporary_scratch
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -69,9 +73,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to `documents`, storing each result as Parquet, and return the last.
 
-    A run that is given the `out_dir` of a stopped one carries on after the last stage that finished.
+    A run that is given the `out_dir` of a stopped one carries on after the last stage that finished. It is refused
+    if that run read another folder.
     """
     commits = Commits(spark, f"{output_folder(spark, out_dir)}/stages")
+    keep_settings(commits, {"data_dir": str(sf_dir).rstrip("/")})
     docs = read_corpus_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         if number not in commits.finished():
@@ -79,3 +85,18 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
                 stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(commits.finished()[number])
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline under spark-submit, and print how many documents each stage kept, and where they are."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="the folder with documents, labels and benchmark")
+    parser.add_argument("--out-dir", required=True, help="a new folder, or that of a stopped run")
+    options, spark = parser.parse_args(arguments), build_session()
+    run(spark, options.data_dir, options.out_dir)
+    for (name, _), folder in zip(STAGES, Commits(spark, f"{options.out_dir}/stages").finished().values()):
+        print(name, spark.read.parquet(folder).count(), folder, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
