@@ -102,6 +102,25 @@ def test_draws_are_uniform_and_independent_between_sides(spark, method, rate, te
     assert seen == pytest.approx({(a, b): shares[a] * shares[b] for a in shares for b in shares}, abs=0.02)
 
 
+@pytest.mark.parametrize(
+    ("method", "shares"),
+    [
+        ("replace", {"x z": 1}),
+        (
+            "insert",
+            dict.fromkeys(["x a z b", "x a b z", "a x b z", "z a x b", "z a b x", "a z b x"], 1 / 9)
+            | dict.fromkeys(["x z a b", "z x a b", "a x z b", "a z x b", "a b x z", "a b z x"], 1 / 18),
+        ),
+    ],
+)
+def test_several_edits_of_one_sentence_may_touch_or_share_a_gap(spark, method, shares):
+    synonyms = frame(spark, "synonyms", [("a", "x"), ("b", "z")])
+    pairs = spark.range(COPIES).selectExpr("id AS pair_no", "'a b' AS sentence_1")
+    edited = augment.edit_sentences(pairs, method, synonyms, rate=1, cols=["sentence_1"])
+    results = Counter(text for (text,) in rows_of(edited, "augmented"))
+    assert {text: count / COPIES for text, count in results.items()} == pytest.approx(shares, abs=0.015)
+
+
 @pytest.mark.parametrize("method", augment.WORD_METHODS)
 def test_a_very_long_text_is_edited_to_its_end(spark, method):
     words = [f"w{number}" for number in range(20_000)]
