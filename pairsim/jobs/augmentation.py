@@ -59,9 +59,9 @@ def augment_training_set(
 class BackTranslation:
     """Paraphrases sentences through a pivot language, paying the translator only for texts not yet stored.
 
-    The first run copies the given current translations to `out_dir/store`. New answers are added there
-    every `texts_per_commit` texts, so a stop loses at most that many. A failed call is stored without a
-    translation, and is tried again by the next run.
+    `out_dir/store` has a folder for each direction, so a hop reads only its own. The first hop in a direction
+    copies the given current translations there. New answers are added every `texts_per_commit` texts, so a stop
+    loses at most that many. A failed call is stored without a translation, and is tried again by the next run.
     """
 
     def __init__(
@@ -77,7 +77,11 @@ class BackTranslation:
         self.translations, self.translator, self.out_dir = translations, translator, out_dir
         self.outward, self.homeward = (home, pivot), (pivot, home)
         self.batch_size, self.texts_per_commit = batch_size, texts_per_commit
-        self.store = TableCommits(translations.sparkSession, f"{out_dir}/store", STORE_SCHEMA)
+
+    def store(self, from_lang: str, to_lang: str) -> TableCommits:
+        """The job's own copy of the translations in one direction."""
+        path = f"{self.out_dir}/store/{from_lang}/{to_lang}"
+        return TableCommits(self.translations.sparkSession, path, STORE_SCHEMA)
 
     @temporary_scratch()
     def run(self, pairs: DataFrame) -> DataFrame:
@@ -86,9 +90,6 @@ class BackTranslation:
         Columns: sentence, pivot_text, paraphrase, and in forward_stored and backward_stored whether the
         given table answered that hop. Where a call failed, the hop's text is null.
         """
-        if not self.store.finished():
-            both = in_direction(self.translations, *self.outward).union(in_direction(self.translations, *self.homeward))
-            self.store.append(current_translations(both).withColumn("given", F.lit(True)))
         outward = self._hop(sentences(in_splits(pairs, "train")), *self.outward)
         homeward = self._hop(outward.select("translation").dropna(), *self.homeward)
         ways_back = homeward.select("text", F.struct("translation", "given"))
@@ -103,11 +104,15 @@ class BackTranslation:
 
     def _hop(self, texts: DataFrame, from_lang: str, to_lang: str) -> DataFrame:
         """text, translation and given for each distinct text, translating and storing the missing ones."""
-        known = in_direction(self.store.read(), from_lang, to_lang).select(*ANSWER).dropna()
+        store = self.store(from_lang, to_lang)
+        if not store.finished():
+            given = current_translations(in_direction(self.translations, from_lang, to_lang))
+            store.append(given.withColumn("given", F.lit(True)))
+        known = store.read().select(*ANSWER).dropna()
         matched = materialize(texts.toDF("text").distinct().join(known, "text", "left"), "hop")
         missing = matched.where(F.isnull("translation")).select("text")
 
-        last_commit = self.store.last()
+        last_commit = store.last()
         n_parts = math.ceil(missing.count() / self.texts_per_commit)
         dealt = missing.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(n_parts)))
         for part in in_parts(dealt, n_parts, "text"):
@@ -118,8 +123,8 @@ class BackTranslation:
                 self._translation(from_lang, to_lang).alias("translation"),
                 F.lit(False).alias("given"),
             )
-            self.store.append(answers.withColumn("translation", F.when(has_words("translation"), F.col("translation"))))
-        return matched.dropna().union(self.store.read(after=last_commit).select(*ANSWER))
+            store.append(answers.withColumn("translation", F.when(has_words("translation"), F.col("translation"))))
+        return matched.dropna().union(store.read(after=last_commit).select(*ANSWER))
 
     def _translation(self, from_lang: str, to_lang: str) -> Column:
         translator, batch_size = self.translator, self.batch_size

@@ -50,13 +50,17 @@ def _job(spark, translator, out_dir: str, **settings) -> BackTranslation:
     return BackTranslation(frame(spark, "translations", STORED), translator, out_dir, **settings)
 
 
+def _stored(job: BackTranslation):
+    return job.store("ko", "en").read().union(job.store("en", "ko").read())
+
+
 def test_each_missing_text_is_translated_once_and_a_rerun_translates_nothing(spark, tmp_path, out_dir):
     job = _job(spark, _translator(tmp_path / "calls"), out_dir, batch_size=2)
     for _ in range(2):
         assert rows_of(job.run(frame(spark, "sentence_pairs", PAIRS))) == EXPECTED
     missing = [f"s{n}" for n in range(1, 10)] + [f"en:s{n}" for n in range(1, 10) if n != 3]
     assert _calls(tmp_path / "calls") == sorted(missing)
-    assert rows_of(job.store.read().where("NOT given"), "text") == [(text,) for text in sorted(missing)]
+    assert rows_of(_stored(job).where("NOT given"), "text") == [(text,) for text in sorted(missing)]
 
 
 def test_a_restart_does_not_pay_again_for_stored_answers(spark, tmp_path, out_dir):
@@ -64,13 +68,22 @@ def test_a_restart_does_not_pay_again_for_stored_answers(spark, tmp_path, out_di
     broken = _job(spark, _translator(tmp_path / "first", crash_on="en:s7"), out_dir, texts_per_commit=3)
     with pytest.raises(Exception, match="the service is down"):
         broken.run(pairs)
-    stored = {text for (text,) in rows_of(broken.store.read(), "text")}
+    stored = {text for (text,) in rows_of(_stored(broken), "text")}
     assert {f"s{n}" for n in range(10)} <= stored
 
     assert rows_of(_job(spark, _translator(tmp_path / "second"), out_dir).run(pairs)) == EXPECTED
     assert not stored & set(_calls(tmp_path / "second"))
 
 
+def test_a_second_pivot_in_the_same_folder_uses_its_own_given_answers(spark, tmp_path, out_dir):
+    pairs = frame(spark, "sentence_pairs", [pair(0, "train", "s2", None)])
+    _job(spark, _translator(tmp_path / "first"), out_dir).run(pairs)
+    second = _job(spark, _translator(tmp_path / "second"), out_dir, pivot="ja")
+    assert rows_of(second.run(pairs)) == [("s2", "elsewhere", "ko:elsewhere", True, False)]
+    assert _calls(tmp_path / "second") == ["elsewhere"]
+    assert rows_of(second.store("ko", "ja").read()) == [("ko", "ja", "s2", "elsewhere", True)]
+
+
 def test_a_failed_call_leaves_a_gap_that_the_next_run_fills(spark, tmp_path, out_dir):
     pairs = frame(spark, "sentence_pairs", PAIRS)
     first = _job(spark, _translator(tmp_path / "first", fail_on="s5"), out_dir).run(pairs)
