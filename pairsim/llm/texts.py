@@ -107,7 +107,8 @@ def letter_class(character: str) -> int:
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `doc_id` is not in `unwanted`. Null counts as an id like any other."""
+    """The rows of `docs` whose `doc_id` is not in `unwanted`. Null counts as an id, and many texts may share one."""
     ids = SideTable(unwanted.select(F.struct("doc_id").alias("doc_id")), "unwanted")
-    wrapped = docs.select(F.struct("doc_id").alias("doc_id"), F.struct(*quoted(docs.columns)).alias("row"))
-    return ids.join_to(wrapped, ["doc_id"], "anti").select("row.*")
+    row = F.struct(*quoted(docs.columns)).alias("row")
+    wrapped = docs.select(F.struct("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"), row)
+    return ids.join_to(wrapped, ["doc_id"], "anti", spread_by=["text_hash"]).select("row.*")
