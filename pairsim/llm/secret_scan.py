@@ -74,6 +74,10 @@ def _blob() -> Column:
     return F.unhex(F.sha2(whole_text(), 256)).alias("blob")
 
 
+def _name(keys: Sequence[str]) -> Column:
+    return F.struct(*quoted(keys)).alias("name")
+
+
 def _scanner(rules: Sequence[Rule]):
     """A column function of a text and the numbers of the rules to run on it."""
     findings_type = to_arrow_type(DataType.fromDDL(FINDINGS))
@@ -123,8 +127,7 @@ class SecretLedger:
 
         Most blobs need the same rules: all in a first run, none in a later one. Only the exceptions are joined.
         """
-        name = F.struct(*quoted(keys)).alias("name")
-        addresses = materialize(versions.select(name, _blob()), "addresses")
+        addresses = materialize(versions.select(_name(keys), _blob()), "addresses")
         work = materialize(self._work(addresses), "work")
         is_due = F.size("rule_nos") > 0
         if work.where(is_due).isEmpty():
@@ -132,7 +135,7 @@ class SecretLedger:
         commonest = work.groupBy("rule_nos").count().orderBy(F.desc("count")).first().rule_nos
         usual = F.lit(commonest).cast("array<bigint>")
         exceptions = SideTable(work.where((F.col("rule_nos") != usual) | (is_due & F.isnotnull("holder"))), "unusual")
-        texts = versions.select(name, _blob(), whole_text().alias("text"))
+        texts = versions.select(_name(keys), _blob(), whole_text().alias("text"))
         self.commits.append(
             exceptions.join_to(texts, ["blob"], "left", spread_by=["name"])
             .withColumn("rule_nos", F.coalesce("rule_nos", usual))
@@ -170,8 +173,8 @@ class SecretLedger:
             return pa.array([text and redact(text, zip(start, end)) for text, start, end in rows], pa.string())
 
         self._update(versions, keys)
-        rows = versions.select(_blob(), F.struct(*quoted(versions.columns)).alias("row"))
-        found = self._findings().join_to(rows, ["blob"], "left", spread_by=["row"])
+        rows = versions.select(_blob(), _name(keys), F.struct(*quoted(versions.columns)).alias("row"))
+        found = self._findings().join_to(rows, ["blob"], "left", spread_by=["name"])
         affected = F.when(F.isnotnull("findings"), whole_text("row.text"))
         text = F.coalesce(blank_out(affected, "findings.secret_start", "findings.secret_end"), "row.text")
         return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -79,6 +79,12 @@ def test_nulls_repeats_long_texts_and_clashing_columns(spark, out_dir, either_jo
     assert [text for _, text in rows_of(redacted, "doc_id", "text")] == [gone, None, "", gone, gone, long + gone, gone]
 
 
+def test_a_flood_of_copies_is_redacted_whatever_its_other_columns_hold(spark, out_dir, either_join):
+    docs = spark.range(3000).selectExpr("id AS doc_id", f"'{HEX}' AS text", "map('no', id) AS tags")
+    rows = SecretLedger(spark, out_dir).redact(docs).collect()
+    assert sorted(rows) == [(doc_id, "[REDACTED]", {"no": doc_id}) for doc_id in range(3000)]
+
+
 def test_an_empty_table(spark, out_dir):
     ledger = SecretLedger(spark, out_dir)
     assert ledger.scan(documents(spark, {})).count() == ledger.redact(documents(spark, {})).count() == 0
