@@ -4,13 +4,14 @@ In a unigram model the best path has the highest total score. The scores of a BP
 means nothing. There the search scores steps instead: one piece may follow another only if merging their joined
 text gives those two pieces again. Exactly one path is made of such steps, and it is the BPE encoding.
 
-Many stretches of text are searched side by side, one character of each at a time. So ordinary words are cheap, and
-a lone unbroken run, although it takes linear time, is far slower per character.
+Many stretches of text are searched side by side, one character of each at a time. The few that are far longer than
+the rest would have no company for most of the way, and are searched alone, which finds the same path.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache, lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +22,10 @@ UNKNOWN_PENALTY = 10.0
 # Verdicts on steps are remembered in a table of fixed size, 16 MB. A prime spreads the steps evenly over it.
 STEP_SLOTS = 4_194_301
 
+# A step side by side costs as much as about this many steps alone. Short stretches are not worth taking out.
+MIN_COMPANY, SHORT_STRETCH = 12, 256
+STEPS_REMEMBERED_ALONE = 2**17
+
 # The numbers in `PieceLattice.pieces` that stand for no piece, and for a character that is in none.
 NO_PIECE, FOREIGN = range(2)
 
@@ -41,8 +46,9 @@ class _Window:
     first: int = 0
 
     @classmethod
-    def before(cls, offsets: np.ndarray) -> "_Window":
+    def before(cls, offsets: np.ndarray, max_size: float) -> "_Window":
         sizes = np.diff(offsets)
+        sizes[sizes > max_size] = 0
         order, row = np.argsort(-sizes), (1, len(sizes))
         return cls(offsets[order], sizes[order], np.zeros_like(sizes), np.zeros(row), np.full(row, NO_PIECE, np.int32))
 
@@ -85,6 +91,13 @@ class PieceLattice:
         # A trie of the pieces: branch n is a node and a character, and leads to node n + 1.
         self.branches = pd.Index([nodes[prefix[:-1]] << 21 | ord(prefix[-1]) for prefix in nodes if prefix])
         self.node_pieces = np.array([numbers.get(prefix, NO_PIECE) for prefix in nodes], np.int32)
+        self._known_choices = cache(self._choices)
+        self._known_to_survive = lru_cache(STEPS_REMEMBERED_ALONE)(self._survives_merging)
+
+    def _choices(self, longest_piece: int) -> list[tuple[int, int, float]]:
+        """The number, length and gain of each piece that `longest_piece` ends in, by falling length."""
+        pieces = [piece for piece in self.endings[:, longest_piece].tolist() if piece != NO_PIECE]
+        return list(zip(pieces, self.lengths[pieces].tolist(), self.gains[pieces].tolist()))
 
     def _survives_merging(self, step: int) -> bool:
         """Whether the two pieces that `step` numbers come out again when their joined text is merged."""
@@ -150,14 +163,16 @@ class PieceLattice:
             yield window.starts[columns] + ends - 1, pieces
             ends = ends - self.lengths[pieces]
 
-    def search(self, points: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield the best path through each stretch of `code_points`, as its pieces' last characters and numbers.
+    def search(
+        self, points: np.ndarray, offsets: np.ndarray, max_size: float = math.inf
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield the best path through each stretch up to `max_size`, as its pieces' last characters and numbers.
 
         A later piece can only start at one of the last `longest` boundaries. Once the paths to all of those meet in
         one boundary, no later text can change what lies before it, so that is yielded and forgotten. Where they
         stay apart, the window doubles before the next look, which keeps the time linear.
         """
-        longest_pieces, window = self._longest_pieces(points, offsets), _Window.before(offsets)
+        longest_pieces, window = self._longest_pieces(points, offsets), _Window.before(offsets, max_size)
         while len(window.sizes):
             read = window.last
             window.grow(max(self.longest, read - window.first))
@@ -166,3 +181,45 @@ class PieceLattice:
             meetings = self._meeting_points(window)
             yield from self._trace_back(window, np.concatenate([meetings, window.sizes[len(meetings) :]]))
             window = window.after(meetings)
+
+    def search_alone(self, longest_pieces: Iterable[int]) -> Iterator[int]:
+        """Yield the pieces that `search` finds in one stretch, given the longest that ends with each character."""
+        window, next_look = [(0.0, NO_PIECE, 1)], 2 * self.longest
+
+        def path_to(row: int) -> list[int]:
+            path = []
+            while row:
+                _, piece, length = window[row]
+                path.append(piece)
+                row -= length
+            return path[::-1]
+
+        for longest_piece in longest_pieces:
+            best = -math.inf, NO_PIECE, 1
+            for piece, length, gain in self._known_choices(longest_piece):
+                score, before, _ = window[-length]
+                step = before * len(self.pieces) + piece
+                if score + gain > best[0] and (not self.merges or self._known_to_survive(step)):
+                    best = score + gain, piece, length
+            window.append(best)
+            if len(window) >= next_look:
+                heads = set(range(len(window) - self.longest, len(window)))
+                while len(heads) > 1:
+                    heads.remove(ahead := max(heads))
+                    heads.add(ahead - window[ahead][2])
+                yield from path_to(meeting := heads.pop())
+                del window[:meeting]
+                next_look = 2 * len(window)
+        yield from path_to(len(window) - 1)
+
+    def best_pieces(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each character of `code_points`, the piece of its stretch's best path that ends with it, if any does."""
+        chosen, sizes = np.full(len(points), NO_PIECE, np.int32), np.diff(offsets)
+        max_size = np.sort(sizes[sizes > SHORT_STRETCH])[:-MIN_COMPANY].max(initial=SHORT_STRETCH)
+        for last_characters, pieces in self.search(points, offsets, max_size):
+            chosen[last_characters] = pieces
+        for start, size in zip(offsets[:-1][sizes > max_size], sizes[sizes > max_size]):
+            longest_pieces = self._longest_pieces(points[start : start + size], np.array([0, size]))
+            pieces = np.fromiter(self.search_alone(memoryview(longest_pieces)), np.int32)
+            chosen[start + np.cumsum(self.lengths[pieces]) - 1] = pieces
+        return chosen

@@ -71,9 +71,7 @@ class PieceModel:
     def _encode_stretches(self, stretches: pa.LargeStringArray) -> pa.ListArray:
         """Unknown characters become their bytes if the model has pieces for those, and else one id for each run."""
         points, offsets = code_points(stretches)
-        chosen = np.full(len(points), NO_PIECE, np.int32)
-        for last_characters, pieces in self._lattice.search(points, offsets):
-            chosen[last_characters] = pieces
+        chosen = self._lattice.best_pieces(points, offsets)
         ids, counts = self._lattice_ids[chosen], (chosen != NO_PIECE).astype(np.int64)
         unknown = np.flatnonzero((ids == self.unknown_id) & (chosen != NO_PIECE))
         if self.byte_ids:

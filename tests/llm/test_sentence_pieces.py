@@ -1,5 +1,5 @@
 import random
-from itertools import product
+from itertools import cycle, islice, product
 
 import pyarrow as pa
 import pytest
@@ -90,6 +90,29 @@ def test_nothing_is_committed_while_the_end_of_the_text_can_still_change_it(endi
     assert pieces == expected and delay >= 998
 
 
+@settings(max_examples=200, deadline=None)
+@given(
+    scores=st.dictionaries(st.text("abc", min_size=1, max_size=4), st.integers(-4, -1).map(float), min_size=1),
+    text=st.text("abcx", min_size=1, max_size=200),
+    merges=st.booleans(),
+)
+def test_a_stretch_gets_the_same_pieces_alone_and_side_by_side(scores, text, merges):
+    lattice, stretch = PieceLattice(scores, merges), code_points(pa.array([text]))
+    side_by_side = sorted((last_character, piece) for (last_character,), (piece,) in lattice.search(*stretch))
+    assert [*lattice.search_alone(lattice._longest_pieces(*stretch).tolist())] == [piece for _, piece in side_by_side]
+
+
+def test_an_endless_stretch_yields_its_pieces_on_the_way():
+    lattice = PieceLattice({"a": -3.0, "b": -3.0, "ab": -1.0, "c": -1.0}, merges=False)
+    found = lattice.search_alone(cycle(map(lattice.pieces.index, ["a", "ab", "c"])))
+    assert [lattice.pieces[piece] for piece in islice(found, 1000)] == ["ab", "c"] * 500
+
+
+def test_a_batch_with_many_long_runs_and_one_huge_one(model, library):
+    texts = ["".join(words(60 + seed, seed)) + " and " + "a" * (300 + seed) for seed in range(30)] + ["x" * 200_001]
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_odd_rows(spark, model, library):
     rows = [(None, " né "), (1, None), (2, ""), (3, "twice"), (3, "twice"), (4, prose(350_000, 1)), (5, "a▁b")]
     docs = with_clutter(documents(spark, rows), "ids", "n_tokens", "round_trip")
