@@ -7,6 +7,11 @@ import numpy as np
 
 from pairsim.llm.texts import offsets_of
 
+# The scores of this many tokens stay in the processor's cache.
+TOKENS_AT_ONCE = 2**12
+
+UNSETTLED = -1
+
 
 class Chains:
     """Sequences laid out step by step, longest first, so that one NumPy call advances all of them.
@@ -29,6 +34,10 @@ class Chains:
         """For each step but the first, the tokens before its own, and its own."""
         return [(slice(last.start, last.start + step.stop - step.start), step) for last, step in pairwise(self.steps)]
 
+    def lay_out(self, scores: np.ndarray) -> np.ndarray:
+        """Turn one row per token into one column per token, in this layout."""
+        return np.ascontiguousarray(scores.take(self.order, axis=0).T)
+
 
 @dataclass
 class Crf:
@@ -37,17 +46,45 @@ class Crf:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def _emissions(self, features: np.ndarray, chains: Chains) -> np.ndarray:
-        """Tags by tokens, from `features`, which has one row of feature numbers per template."""
+    def _emissions(self, features: np.ndarray) -> np.ndarray:
+        """Tokens by tags, from `features`, which has one row of feature numbers per template."""
         total = self.weights.take(features[0], axis=0)
         for template in features[1:]:
             total += self.weights.take(template, axis=0)
-        return np.ascontiguousarray(total.take(chains.order, axis=0).T)
+        return total
+
+    def _settled_tags(self, features: np.ndarray) -> np.ndarray:
+        """Each token's best tag if it leads by more than any neighbours could make up, and else `UNSETTLED`."""
+        moves, tags = self.transitions, np.empty(features.shape[1], np.int64)
+        # The most that changing a token's tag from `row` to `column` can gain on the way in and on the way out.
+        swing = sum((side[:, None, :] - side[:, :, None]).max(axis=0, initial=0) for side in (moves, moves.T))
+        for start in range(0, len(tags), TOKENS_AT_ONCE):
+            part = slice(start, start + TOKENS_AT_ONCE)
+            emissions = self._emissions(features[:, part])
+            best = emissions.argmax(axis=1)
+            tags[part] = np.where((emissions + swing.take(best, axis=0)).argmax(axis=1) == best, best, UNSETTLED)
+        return tags
 
     def decode(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Viterbi: the most probable tag sequences, for sequences of `lengths` tokens given end to end."""
+        """The most probable tag sequences, for sequences of `lengths` tokens given end to end.
+
+        A best path passes through every settled tag, so Viterbi searches the runs between those side by side. That
+        is exact, and a very long sequence costs no more per token than many short ones, unless nothing in it settles.
+        """
+        tags, is_edge = self._settled_tags(features), np.zeros(features.shape[1] + 1, bool)
+        is_edge[offsets_of(lengths)] = True
+        at = np.flatnonzero(tags == UNSETTLED)
+        before, after = (tags.take(at + step, mode="clip") for step in (-1, 1))
+        follows, precedes = ~is_edge[at] & (before != UNSETTLED), ~is_edge[at + 1] & (after != UNSETTLED)
+        emissions = self._emissions(features[:, at])
+        emissions[follows] += self.transitions[before[follows]]
+        emissions[precedes] += self.transitions.T[after[precedes]]
+        tags[at] = self._viterbi(emissions, np.diff(np.flatnonzero(is_edge[at] | follows), append=len(at)))
+        return tags
+
+    def _viterbi(self, emissions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         chains = Chains(lengths)
-        best, links = self._emissions(features, chains), chains.links
+        best, links = chains.lay_out(emissions), chains.links
         for before, step in links:
             best[:, step] += (best[:, None, before] + self.transitions[:, :, None]).max(axis=0)
         tags = np.empty(best.shape[1], np.int64)
@@ -59,7 +96,7 @@ class Crf:
 
     def expectations(self, features: np.ndarray, chains: Chains) -> tuple[np.ndarray, np.ndarray]:
         """Forward-backward: each tag's probability at each token, and the expected count of each transition."""
-        emissions = self._emissions(features, chains).astype(np.float64)
+        emissions = chains.lay_out(self._emissions(features)).astype(np.float64)
         local, moves, links = np.exp(emissions - emissions.max(axis=0)), np.exp(self.transitions), chains.links
         forward, backward, flow = local.copy(), np.ones_like(local), np.zeros(moves.shape)
         scales = np.ones(local.shape[1])

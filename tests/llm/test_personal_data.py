@@ -73,6 +73,14 @@ def test_viterbi_and_marginals_match_an_enumeration_of_all_paths():
         assert computed == pytest.approx(enumerated)
 
 
+@pytest.mark.parametrize("sharpness", [0.01, 2, 8, 10_000])
+def test_cutting_at_settled_tags_gives_the_paths_of_a_whole_search(sharpness):
+    draw, lengths = np.random.default_rng(2), np.array([1, 5000, *range(1, 60), 1])
+    crf = Crf(sharpness * draw.normal(size=(50, 4)), draw.normal(size=(4, 4)))
+    features = draw.integers(50, size=(2, lengths.sum()))
+    assert crf.decode(features, lengths).tolist() == crf._viterbi(crf.weights[features].sum(0), lengths).tolist()
+
+
 def test_held_out_spans_are_found_and_plain_prose_is_left_alone(tagger):
     texts, spans = zip(*examples(range(1000, 1400)))
     assert np.mean([found == wanted for found, wanted in zip(tagger.find(pa.array(texts)), spans)]) >= 0.98
