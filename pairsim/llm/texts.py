@@ -1,7 +1,7 @@
 """Handing texts to Python workers in batches of bounded size, and viewing a batch as one array of code points."""
 
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -30,6 +30,18 @@ def slices(weights: np.ndarray, budget: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(cuts))
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """By default the JVM buffers up to 64 MB of text per task, outside its heap. A session's own choice stays."""
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, BATCH_BYTES)
+
+
+def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of `BATCH_BYTES` of `text` and at most one more row."""
+    for batch in batches:
+        yield from (batch[part] for part in slices(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES))
+
+
 def text_udf(
     function: Callable[[pa.StringArray], pa.Array], returns: str, batch_bytes: int = BATCH_BYTES
 ) -> Callable[[ColumnOrName], Column]:
@@ -39,9 +51,7 @@ def text_udf(
     A worker unpacks `function` once, so a model that it holds keeps its tables and caches from task to task.
     """
     spark = SparkSession.active()
-    # By default the JVM buffers up to 64 MB of text per task, outside its heap. A session's own choice stays.
-    if spark.conf.get(TRANSFER_SETTING, None) is None:
-        spark.conf.set(TRANSFER_SETTING, BATCH_BYTES)
+    limit_transfers(spark)
     shared = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(function)})
 
     @F.arrow_udf(returns)
