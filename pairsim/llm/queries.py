@@ -1,13 +1,16 @@
 """Ready-made corpus reports over `<data_dir>/documents.parquet` and the tables beside it."""
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsim.llm.byte_pairs import BytePairEncoder, with_token_count
+from pairsim.llm.collocations import mine_collocations
 from pairsim.llm.decontamination import find_contamination
 from pairsim.llm.jaccard_join import JaccardJoin
+from pairsim.llm.lm_scoring import fit_and_score
 from pairsim.llm.packing import Layout, pack_documents, write_packed
 from pairsim.llm.personal_data import BASE_KINDS, with_personal_data
 from pairsim.llm.quality_classifier import QualityModel, fit_quality_model, with_quality_score
@@ -15,8 +18,9 @@ from pairsim.llm.quality_rules import judge_by_rules
 from pairsim.llm.secret_scan import BASE_RULES, RULES, SecretLedger
 from pairsim.llm.sentence_pieces import load_piece_model, with_piece_ids
 from pairsim.llm.span_tagger import fit_span_tagger
+from pairsim.llm.whitening import fit_whitening, identity_error, with_whitened
 from pairsim.llm.words import tokenizer_file
-from pairsim.sources.scratch import output_folder
+from pairsim.sources.scratch import materialize, output_folder
 from pairsim.sources.tables import read_table
 
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
@@ -24,15 +28,19 @@ SENTENCE_PIECE_FILE = "piece_bpe_32k.model"
 MIN_QUALITY_SCORE = 0.7
 TOKEN_LIMIT = 512
 
+# Embeddings are put on a grid of whole numbers, on which copies are exact and sums have no rounding.
+GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
+MAX_GRID_ENTRY = 2.0**56
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `documents`, `labels`, `benchmark` or `pages`. Documents in too few files are dealt out to all cores."""
+    """Read `documents` or a table beside it. Documents in too few files are dealt out to all cores."""
     return read_table(spark, data_dir, name, spread=name == "documents", as_stored=True)
 
 
-def is_held_out() -> Column:
-    """The quarter of the documents whose labels are kept back to test the quality model."""
-    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+def is_held_out(folds: int = 4) -> Column:
+    """The one document in `folds` that is kept back from training, to test a model on."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == 2
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
@@ -147,3 +155,62 @@ def personal_data_report(docs: DataFrame, labelled: DataFrame) -> DataFrame:
         F.sha2(_listing(base, order), 256).alias("base_sha256"),
         _listing(F.col("spans"), order).alias("spans"),
     )
+
+
+def _on_grid(embeddings: DataFrame) -> DataFrame:
+    """`vec_id` and the grid vector `x`, padded to the longest, of the rows whose entries are all finite numbers."""
+    usable = embeddings.where(F.forall("embedding", lambda entry: F.abs(entry) < MAX_GRID_ENTRY))
+    width = usable.agg(F.max(F.array_size("embedding"))).first()[0] or 0
+    steps = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * GRID_STEPS) + GRID_ORIGIN)
+    padding = F.array_repeat(F.lit(GRID_ORIGIN).cast("long"), width - F.array_size("embedding"))
+    return usable.select("vec_id", F.concat(steps, padding).alias("x"))
+
+
+def _deviation(fit_list: DataFrame, n: int) -> Column:
+    """The exact sum of (n * x - S)^2, where S sums the fit list; null if that does not fit 64 bits.
+
+    With S = n * q + r, a term is n * (x - q) - r, which stays small even where n * x would not.
+    """
+    sums = fit_list.select(F.posexplode("x")).groupBy("pos").agg(F.sum(F.col("col").cast("decimal(28, 0)"))).collect()
+    parts = [divmod(int(total), n) for _, total in sorted(sums)]
+
+    def square(x: Column, part: Column) -> Column:
+        term = F.try_subtract(F.try_multiply(F.lit(n), F.try_subtract(x, part[0])), part[1])
+        return F.try_multiply(term, term)
+
+    squares = F.zip_with("x", F.from_json(F.lit(json.dumps(parts)), "array<array<bigint>>"), square)
+    return F.aggregate(squares, F.lit(0).cast("long"), F.try_add)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's 16 leading whitened components, fitted to the distinct vectors on a grid of 1/64.
+
+    Rows go whose vector is null, or holds a null, a non-finite entry or one beyond 2^56, which the grid cannot hold.
+    `deviation` is n^2 times the squared distance from the mean of the `n` distinct vectors, `explained` the
+    component's share of their variance, and `identity_error` how far their whitened covariance is from the identity.
+    """
+    rows = _on_grid(read_corpus_table(spark, data_dir, "embeddings"))
+    fit_list = materialize(rows.select("x").distinct(), "distinct-vectors")
+    whitening = fit_whitening(fit_list, "x")
+    whitened = with_whitened(rows, whitening, "x").withColumn("deviation", _deviation(fit_list, whitening.n))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(whitening.n).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(whitening.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(identity_error(fit_list, whitening, "x")).alias("identity_error"),
+    )
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations of two to five words, among those that occur 100 times."""
+    return mine_collocations(read_corpus_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to models that learned from all but the `held_out` seventh. A null id is not."""
+    held_out = F.coalesce(is_held_out(folds=7), F.lit(False))
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    return fit_and_score(docs, docs.where(~F.col("held_out")), keep=["doc_id", "held_out"])

@@ -66,3 +66,40 @@ SELECT doc_id, min(other) AS class_id, (SELECT count(*) FROM links WHERE links.d
 FROM reached
 GROUP BY doc_id
 """
+
+COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+    )) AS piece
+    FROM documents
+),
+worded AS (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM worded GROUP BY lang),
+occurrences AS (
+    SELECT lang, size,
+        unnest([array_to_string(words[i : i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS phrase
+    FROM worded, range(1, 6) AS sizes(size)
+),
+counts AS (SELECT lang, size, phrase, count(*) AS f FROM occurrences GROUP BY ALL HAVING f >= 100),
+candidates AS (
+    SELECT lang, phrase, f AS a, string_split(phrase, ' ') AS words, unnest(range(1, size)) AS k
+    FROM counts
+    WHERE NOT EXISTS (
+        FROM counts longer
+        WHERE longer.lang = counts.lang AND longer.size > counts.size AND longer.f >= counts.f
+            AND contains(' ' || longer.phrase || ' ', ' ' || counts.phrase || ' ')
+    )
+),
+cuts AS (
+    SELECT c.lang, c.phrase, a, head.f AS l, tail.f AS r, n, (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM candidates c
+    JOIN counts head ON head.lang = c.lang AND head.phrase = array_to_string(words[:k], ' ')
+    JOIN counts tail ON tail.lang = c.lang AND tail.phrase = array_to_string(words[k + 1:], ' ')
+    JOIN totals ON totals.lang = c.lang
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+FROM cuts
+QUALIFY rank <= 2000
+"""
