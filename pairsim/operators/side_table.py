@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from pairsim.functions.columns import quoted, unused_name
 from pairsim.operators.lookup import SALTS_PER_TASK, hot_keys
+from pairsim.operators.sieve import Sieve
 from pairsim.session import shuffle_width
 from pairsim.sources.scratch import materialize
 
@@ -64,3 +65,24 @@ class SideTable:
         dealt = df.withColumn(salt, F.when(is_hot, F.pmod(F.hash(*quoted(spread_by)), F.lit(n_salts))).otherwise(0))
         repeated = self.rows.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
         return dealt.join(repeated, [*on, salt], how).drop(salt)
+
+    def join_sparsely(
+        self, df: DataFrame, on: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """`join_to` for wide rows of which few have a partner. Of those without one, hardly any are ever shuffled.
+
+        If the table is too large to broadcast, a sieve of its keys is broadcast instead. A left or anti join then
+        reads `df` twice: for the rows that may match, and for those that stay where they are.
+        """
+        if self.is_small:
+            return self.join_to(df, on, how)
+        listed = self.rows.select(F.struct(*quoted(on)).alias("key"))
+        key = F.struct(*quoted(on)).try_cast(listed.schema["key"].dataType)
+        passes, first = unused_name("passes", df), F.col(quoted(on)[0])
+        marked = Sieve(listed, "key", self.n_rows).mark(df, key, passes)
+        # Unless its key depends on the sieve, Spark moves a semi or anti join ahead of it.
+        possible = marked.where(F.col(passes)).withColumn(on[0], F.when(F.col(passes), first)).drop(passes)
+        joined = self.join_to(possible, on, how, spread_by)
+        if how in ("inner", "semi"):
+            return joined
+        return joined.unionByName(marked.where(~F.col(passes)).drop(passes), allowMissingColumns=True)

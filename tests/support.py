@@ -152,3 +152,21 @@ def unreliable(df: DataFrame) -> DataFrame:
             yield batch[50:]
 
     return df.mapInArrow(die_once, df.schema)
+
+
+def shuffled_rows(df: DataFrame, column: str = "") -> int:
+    """Run `df`, and count the rows that its shuffles wrote; with `column`, only in shuffles that carried it."""
+
+    def count(plan) -> int:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return count(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return count(plan.plan())
+        below = sum(count(plan.children().apply(place)) for place in range(plan.children().size()))
+        if plan.nodeName() == "Exchange" and f"{column}:" in plan.schema().catalogString():
+            return below + plan.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    fresh = df.select("*")
+    fresh.collect()
+    return count(fresh._jdf.queryExecution().executedPlan())

@@ -1,7 +1,8 @@
 import pytest
 
 from pairsim.operators.side_table import BROADCAST_SETTING, SideTable
-from tests.support import largest_task_share, rows_of
+from pairsim.operators.sieve import SIEVE_SETTING, Sieve
+from tests.support import largest_task_share, rows_of, shuffled_rows
 
 
 def test_nested_values_are_measured(spark):
@@ -25,3 +26,21 @@ def test_a_table_over_the_limit_gives_the_same_rows_and_spreads_a_hot_key(spark,
     assert "Broadcast" not in capsys.readouterr().out
     assert rows_of(shuffled) == broadcast == rows_of(rows.join(table.rows, "key", how))
     assert largest_task_share(shuffled, "id") < 0.25
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_past_the_broadcast_limit_only_possible_matches_are_shuffled(spark, setting, how):
+    setting(BROADCAST_SETTING, -1)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = spark.range(30_000).selectExpr("int(nullif(id, 7)) AS key", "string(id) AS text", "0 AS passes")
+    table = SideTable(spark.range(0, 60_000, 20).selectExpr("nullif(id, 20) AS key", "id AS value"), "listed")
+    sparse = table.join_sparsely(rows, ["key"], how)
+    assert rows_of(sparse) == rows_of(rows.join(table.rows, "key", how))
+    assert 1499 <= shuffled_rows(sparse, "text") < 1600
+
+
+def test_an_overfull_sieve_keeps_its_size_and_loses_no_key(spark, setting):
+    setting(SIEVE_SETTING, 720)
+    sieve = Sieve(spark.range(0, 2000, 2), "id", 1000)
+    passing = {number for number, passes in sieve.mark(spark.range(2000), "id", "passes").collect() if passes}
+    assert sieve.blocks.count() == 10 and passing > set(range(0, 2000, 2)) and len(passing) < 1300
