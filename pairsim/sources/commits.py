@@ -15,11 +15,15 @@ MARKER = ".done"
 KEPT_VERSIONS = 10
 
 
+class ConflictingCommit(RuntimeError):
+    """Two writers took the same number in one folder."""
+
+
 class Commits:
     """A folder with one subfolder per attempt, and a marker file beside each attempt that finished.
 
     Nothing is renamed or overwritten, so this is safe on object stores, and a stop at any moment leaves all
-    finished work readable. One job writes at a time.
+    finished work readable. Of two writers that take the same number, at most one succeeds.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -29,8 +33,13 @@ class Commits:
 
     def finished(self) -> dict[int, str]:
         """The folder of each finished number, in ascending order."""
-        markers = [name for name in files.children(self.spark, self.path) if name.endswith(MARKER)]
-        return {int(name.split("-")[0]): f"{self.path}/{name.removesuffix(MARKER)}" for name in markers}
+        folders = {}
+        for name in files.children(self.spark, self.path):
+            if name.endswith(MARKER):
+                number, folder = int(name.split("-")[0]), f"{self.path}/{name.removesuffix(MARKER)}"
+                if folders.setdefault(number, folder) != folder:
+                    raise ConflictingCommit(f"two writers took number {number}: {folders[number]} and {folder}")
+        return folders
 
     def last(self) -> int:
         """The greatest finished number, or -1."""
@@ -38,10 +47,18 @@ class Commits:
 
     @contextmanager
     def attempt(self, number: int) -> Iterator[str]:
-        """Give a new folder to write into, and mark it finished if the block ends without an error."""
+        """Give a new folder to write into, and mark it finished if the block ends without an error.
+
+        A writer looks for a rival only after setting its own marker, so two can never both overlook each other.
+        """
         folder = f"{self.path}/{number:012d}-{uuid.uuid4().hex}"
         yield folder
         files.write_bytes(self.spark, folder + MARKER, b"")
+        try:
+            self.finished()
+        except ConflictingCommit:
+            files.remove_own(self.spark, folder + MARKER)
+            raise
         self._written.append((number, folder))
 
     def retire(self, before: int) -> None:
