@@ -1,22 +1,35 @@
 """A stored table that takes upserts and keeps the newest row of each key."""
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pairsim.functions.columns import unused_name
+from pairsim.guards import require_positive
 from pairsim.operators.selection import latest
 from pairsim.operators.side_table import SideTable
-from pairsim.sources.commits import TableCommits
-from pairsim.sources.scratch import temporary_scratch
+from pairsim.sources import buckets, files
+from pairsim.sources.buckets import Manifest, Piece, count_rows
+from pairsim.sources.commits import KEPT_VERSIONS, Commits
+
+BUCKET_ROWS = 2**24
+MAX_PIECES = 6
 
 
 class KeyedTable:
     """The row with the greatest `version` wins, so late and repeated deliveries change nothing.
 
-    A merge writes only the delivery's own winners. Readers fold those into the last full copy, which is
-    rewritten every `compact_every` merges. A stop during either write leaves the previous table readable.
+    A manifest lists the pieces of each hash bucket, and a merge adds a piece to the buckets that it touches. Once a
+    bucket has over `max_pieces`, its newest are folded into one; a large old piece joins in only when they have grown
+    to half its size. So the cost of a merge follows the deliveries, not the table. A bucket that outgrows
+    `bucket_rows` is split, alone. With `max_pieces=1` every touched bucket is rewritten, and reads are plain scans.
+
+    Only a new manifest makes new pieces visible, so a stop at any moment leaves the previous table readable. Of two
+    writers that start from the same manifest, one fails with `ConflictingCommit` and can merge again.
     """
 
     def __init__(
@@ -26,38 +39,113 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         version: Sequence[str],
-        compact_every: int = 16,
+        bucket_rows: int = BUCKET_ROWS,
+        max_pieces: int = MAX_PIECES,
     ):
-        self.key = key
-        self.version = version
-        self.compact_every = compact_every
-        self.changes = TableCommits(spark, f"{path}/changes", schema)
-        self.copies = TableCommits(spark, f"{path}/copies", schema)
+        require_positive(bucket_rows=bucket_rows, max_pieces=max_pieces)
+        self.spark, self.path, self.schema = spark, path, StructType.fromDDL(schema)
+        self.key, self.version = list(key), list(version)
+        self.bucket_rows, self.max_pieces = bucket_rows, max_pieces
+        self.manifests = Commits(spark, f"{path}/manifests")
+        # The pieces that this object wrote, each with the last manifest that it knows to list them.
+        self._written: dict[Piece, int] = {}
+
+    def exists(self) -> bool:
+        """Whether any merge has finished, even one without rows."""
+        return bool(self.manifests.finished())
+
+    def manifest(self) -> Manifest:
+        return self._current()[1]
 
     def merge(self, rows: DataFrame) -> None:
-        self.changes.append(latest(rows, self.key, self.version))
-        if self.changes.last() - self.copies.last() >= self.compact_every:
-            self.compact()
+        """Apply a delivery, which is computed once."""
+        number, manifest = self._current()
+        manifest = self._commit(number + 1, manifest, self._typed(rows, self.schema.names))
+        kept = {}
+        for bucket, pieces in manifest.items():
+            if count_rows(pieces) > 2 * self.bucket_rows:
+                kept[bucket] = 0
+            elif len(pieces) > self.max_pieces:
+                kept[bucket] = buckets.pieces_to_keep(pieces, self.max_pieces)
+        self._fold(number + 2, manifest, kept)
 
-    @temporary_scratch()
     def compact(self) -> None:
-        """Write a full copy, numbered after the last change that it includes. The one before stays for readers."""
-        last_change, last_copy = self.changes.last(), self.copies.last()
-        if last_change > last_copy:
-            self.copies.write(last_change, self.read())
-            self.copies.retire(before=last_copy)
-            self.changes.retire(before=last_copy + 1)
+        """Rewrite the buckets that have several pieces, so that reads are plain scans."""
+        number, manifest = self._current()
+        self._fold(number + 1, manifest, {bucket: 0 for bucket, pieces in manifest.items() if len(pieces) > 1})
 
     def read(self) -> DataFrame:
-        """The current rows. While the changed keys are few, only their rows of the full copy are shuffled."""
-        last_copy = self.copies.last()
-        stored, changes = self.copies.read_one(last_copy), self.changes.read(after=last_copy)
-        if self.changes.last() <= last_copy:
-            return stored
-        if last_copy < 0:
-            return latest(changes, self.key, self.version)
-        key = unused_name("key", stored)
-        changed = SideTable(changes.select(F.struct(*self.key).alias(key)).distinct(), "changed-keys")
-        keyed = stored.withColumn(key, F.struct(*self.key))
-        untouched, touched = (changed.join_to(keyed, [key], how).drop(key) for how in ("anti", "semi"))
-        return untouched.unionByName(latest(touched.unionByName(changes), self.key, self.version))
+        """The current rows. Of a bucket's oldest piece, only the rows that newer ones may replace are shuffled."""
+        all_pieces = self.manifest().values()
+        settled = self._scan(pieces[0] for pieces in all_pieces if len(pieces) == 1)
+        oldest = [pieces[0] for pieces in all_pieces if len(pieces) > 1]
+        newer = [piece for pieces in all_pieces for piece in pieces[1:]]
+        if not newer:
+            return settled
+        if count_rows(newer) >= buckets.FOLD_SHARE * count_rows(oldest):
+            return settled.union(self._winners(self._scan(oldest + newer)))
+        key = unused_name("key", settled)
+        changed = SideTable(self._scan(newer).select(F.struct(*self.key).alias(key)), "changed-keys")
+        keyed = self._scan(oldest).withColumn(key, F.struct(*self.key))
+        untouched, touched = (changed.join_sparsely(keyed, [key], how).drop(key) for how in ("anti", "semi"))
+        return settled.union(untouched).union(self._winners(touched.union(self._scan(newer))))
+
+    def find(self, wanted: SideTable) -> DataFrame:
+        """The current rows for the keys in `wanted`. Other buckets are not read, and other rows are not shuffled."""
+        manifest = self.manifest()
+        if len(manifest) > 1:
+            touched = self._typed(wanted.rows, self.key).select(buckets.bucket_of(self.key, manifest)).distinct()
+            manifest = {bucket: manifest[bucket] for (bucket,) in touched.collect()}
+        stored = self._scan(piece for pieces in manifest.values() for piece in pieces)
+        return self._winners(wanted.join_sparsely(stored, self.key, "semi")).select(self.schema.names)
+
+    def _current(self) -> tuple[int, Manifest]:
+        if not (finished := self.manifests.finished()):
+            return -1, {buckets.ALL_KEYS: []}
+        return max(finished), buckets.parse_manifest(files.read_bytes(self.spark, finished[max(finished)]))
+
+    def _typed(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """A key's hash depends on its type, so rows take the table's types first."""
+        return rows.select([F.col(name).cast(self.schema[name].dataType) for name in names])
+
+    def _scan(self, pieces: Iterable[Piece]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{piece.folder}" for piece in pieces))
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, self.key, self.version)
+
+    def _fold(self, number: int, manifest: Manifest, kept: Mapping[int, int]) -> None:
+        """In each bucket of `kept`, make one piece of all but that many. A bucket that keeps none may be split."""
+        staying, folded = dict(manifest), []
+        for bucket, n_kept in kept.items():
+            pieces = staying.pop(bucket)
+            heirs = [bucket] if n_kept else buckets.split(bucket, count_rows(pieces), self.bucket_rows)
+            staying |= {heir: pieces[:n_kept] for heir in heirs}
+            folded += pieces[n_kept:]
+        if folded:
+            self._commit(number, staying, self._scan(folded))
+
+    def _commit(self, number: int, manifest: Manifest, rows: DataFrame) -> Manifest:
+        """Write the winners among `rows` as the newest pieces of their buckets, and publish the result."""
+        folder, bucket = f"pieces/{number:012d}-{uuid.uuid4().hex}", unused_name("bucket", rows)
+        dealt = self._winners(rows).withColumn(bucket, buckets.bucket_of(self.key, manifest))
+        gathered = dealt.hint("rebalance", bucket) if len(manifest) > 1 else dealt
+        gathered.write.partitionBy(bucket).parquet(f"{self.path}/{folder}")
+
+        sizes = self.spark.read.schema(dealt.schema).parquet(f"{self.path}/{folder}").groupBy(bucket).count()
+        added = {each: Piece(f"{folder}/{bucket}={each}", n_rows) for each, n_rows in sizes.collect()}
+        manifest = manifest | {each: [*manifest[each], piece] for each, piece in added.items()}
+        with self.manifests.attempt(number) as path:
+            files.write_bytes(self.spark, path, json.dumps(manifest).encode())
+        self._written |= dict.fromkeys(added.values(), number)
+        self._retire(number, manifest)
+        return manifest
+
+    def _retire(self, number: int, manifest: Manifest) -> None:
+        """Remove what this object wrote and no recent manifest lists. The pieces of earlier runs stay."""
+        listed = {piece for pieces in manifest.values() for piece in pieces}
+        self._written |= dict.fromkeys(listed & self._written.keys(), number)
+        self.manifests.retire(before=number - KEPT_VERSIONS)
+        for piece in [piece for piece, last in self._written.items() if last < number - KEPT_VERSIONS]:
+            files.remove_own(self.spark, f"{self.path}/{piece.folder}")
+            del self._written[piece]
