@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsim.functions.numbers import finite
+from pairsim.models.calibration import calibrate, fit_calibration
 from pairsim.operators.ensemble import Weights, ensemble
 from pairsim.operators.leaderboard import standings
-from pairsim.operators.predictions import KEY, VERSION
+from pairsim.operators.pairs import labelled
+from pairsim.operators.predictions import KEY, VERSION, current_predictions
 from pairsim.operators.steps import prediction_counts, run_predictions
 from pairsim.operators.submission import (
     fill_submission,
@@ -24,13 +26,23 @@ from pairsim.sources.tables import SCHEMAS
 class PredictionTable(KeyedTable):
     """The newest score per model and pair. A value that is not finite is stored as null, and still wins."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, SCHEMAS["model_predictions"], KEY, VERSION)
+    def __init__(self, spark: SparkSession, path: str, **layout: int):
+        super().__init__(spark, path, SCHEMAS["model_predictions"], KEY, VERSION, **layout)
 
     def merge(self, rows: DataFrame) -> None:
         super().merge(rows.withColumn("prediction", finite("prediction")))
 
 
+def publish_calibrated(log: DataFrame, pairs: DataFrame, out_dir: str) -> DataFrame:
+    """Fit each model's map onto the label scale on dev, and apply it to its current predictions for all known pairs.
+
+    The maps are saved as `out_dir/calibration`, a table that `calibrate` takes to treat later scores alike.
+    """
+    scores = materialize(current_predictions(log).join(pairs.select("pair_no", "split", "label"), "pair_no"), "scores")
+    maps = write_table(fit_calibration(labelled(scores, "dev")), f"{out_dir}/calibration")
+    return calibrate(scores.drop("label"), maps)
+
+
 def publish_ensemble(log: DataFrame, weights: Weights, out_dir: str) -> DataFrame:
     """Write the members' blend to `out_dir/ensemble`, and return the pairs that every member scored.
 

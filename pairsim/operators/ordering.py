@@ -51,6 +51,11 @@ def value_order(value: str, number: str) -> Order:
     return Order([_value_band(value), *ties.blocks], ties.keys)
 
 
+def distinct_value_order(value: str) -> Order:
+    """Ascending by a finite value that no two rows of a group share."""
+    return Order([_value_band(value)], [value])
+
+
 def draw_order(spark: SparkSession, draw: Column, ties: Sequence[str]) -> Order:
     """Ascending by a uniform 64-bit draw, whose leading bits make even blocks."""
     return Order([F.shiftright(draw, 64 - _hash_bits(spark))], [draw, *ties])

@@ -43,6 +43,13 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.model_agreement(read_table(spark, data_dir, "model_predictions"))
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Put each model's unbounded scores on the label scale, by an order-keeping map learned on dev."""
+    log, pairs = (read_table(spark, data_dir, name) for name in ("model_predictions", "sentence_pairs"))
+    scores = publishing.publish_calibrated(log, pairs, output_folder(spark, out_dir))
+    return scores.selectExpr("model", "pair_no", "split", "float(prediction) AS prediction", "calibrated")
+
+
 def ensemble_mean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Blend the members' predictions per pair by plain and by weighted mean."""
     blended = publishing.publish_ensemble(*_log_and_weights(spark, data_dir), output_folder(spark, out_dir))
