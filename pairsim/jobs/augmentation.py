@@ -13,9 +13,10 @@ from pairsim.functions.text import has_words
 from pairsim.operators.augment import METHODS, RATE, augment_pairs
 from pairsim.operators.lookup import lookup
 from pairsim.operators.pairs import in_splits, sentences, usable
+from pairsim.operators.side_table import SideTable
 from pairsim.operators.translation import HOME_LANG, PIVOT_LANGS, current_translations, in_direction
 from pairsim.session import shuffle_width
-from pairsim.sources.commits import TableCommits
+from pairsim.sources.keyed_table import KeyedTable
 from pairsim.sources.scratch import in_parts, materialize, temporary_scratch
 from pairsim.sources.sinks import write_csv, write_table
 
@@ -59,9 +60,10 @@ def augment_training_set(
 class BackTranslation:
     """Paraphrases sentences through a pivot language, paying the translator only for texts not yet stored.
 
-    `out_dir/store` has a folder for each direction, so a hop reads only its own. The first hop in a direction
-    copies the given current translations there. New answers are added every `texts_per_commit` texts, so a stop
-    loses at most that many. A failed call is stored without a translation, and is tried again by the next run.
+    `out_dir/store` has a table for each direction, keyed by text, which compacts itself as it grows. The first hop in
+    a direction copies the given current translations there. After that a hop reads only the buckets of its own texts,
+    and moves only their rows. New answers are added every `texts_per_commit` texts, so a stop loses at most that
+    many. A failed call is stored without a translation, until a later run gets one.
     """
 
     def __init__(
@@ -73,15 +75,16 @@ class BackTranslation:
         home: str = HOME_LANG,
         batch_size: int = 64,
         texts_per_commit: int = 10_000_000,
+        texts_per_bucket: int = 2_000_000,
     ):
         self.translations, self.translator, self.out_dir = translations, translator, out_dir
         self.outward, self.homeward = (home, pivot), (pivot, home)
-        self.batch_size, self.texts_per_commit = batch_size, texts_per_commit
+        self.batch_size, self.texts_per_commit, self.texts_per_bucket = batch_size, texts_per_commit, texts_per_bucket
 
-    def store(self, from_lang: str, to_lang: str) -> TableCommits:
-        """The job's own copy of the translations in one direction."""
-        path = f"{self.out_dir}/store/{from_lang}/{to_lang}"
-        return TableCommits(self.translations.sparkSession, path, STORE_SCHEMA)
+    def store(self, from_lang: str, to_lang: str) -> KeyedTable:
+        """The job's own copy of the translations in one direction. Any answer displaces a failed call's null."""
+        spark, path = self.translations.sparkSession, f"{self.out_dir}/store/{from_lang}/{to_lang}"
+        return KeyedTable(spark, path, STORE_SCHEMA, ["text"], ["translation"], self.texts_per_bucket)
 
     @temporary_scratch()
     def run(self, pairs: DataFrame) -> DataFrame:
@@ -90,7 +93,7 @@ class BackTranslation:
         Columns: sentence, pivot_text, paraphrase, and in forward_stored and backward_stored whether the
         given table answered that hop. Where a call failed, the hop's text is null.
         """
-        outward = self._hop(sentences(in_splits(pairs, "train")), *self.outward)
+        outward = materialize(self._hop(sentences(in_splits(pairs, "train")), *self.outward), "outward")
         homeward = self._hop(outward.select("translation").dropna(), *self.homeward)
         ways_back = homeward.select("text", F.struct("translation", "given"))
         paraphrases = lookup(outward, ways_back, {"back": "translation"}, "text").selectExpr(
@@ -105,16 +108,14 @@ class BackTranslation:
     def _hop(self, texts: DataFrame, from_lang: str, to_lang: str) -> DataFrame:
         """text, translation and given for each distinct text, translating and storing the missing ones."""
         store = self.store(from_lang, to_lang)
-        if not store.finished():
+        if not store.exists():
             given = current_translations(in_direction(self.translations, from_lang, to_lang))
-            store.append(given.withColumn("given", F.lit(True)))
-        known = store.read().select(*ANSWER).dropna()
-        matched = materialize(texts.toDF("text").distinct().join(known, "text", "left"), "hop")
-        missing = matched.where(F.isnull("translation")).select("text")
-
-        last_commit = store.last()
-        n_parts = math.ceil(missing.count() / self.texts_per_commit)
-        dealt = missing.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(n_parts)))
+            store.merge(given.withColumn("given", F.lit(True)))
+        wanted = SideTable(texts.toDF("text").distinct(), "wanted")
+        missing = SideTable(wanted.rows.join(store.find(wanted).dropna(), "text", "anti"), "missing")
+
+        n_parts = math.ceil(missing.n_rows / self.texts_per_commit)
+        dealt = missing.rows.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(n_parts)))
         for part in in_parts(dealt, n_parts, "text"):
             answers = part.repartition(shuffle_width(texts.sparkSession), "text").select(
                 F.lit(from_lang).alias("from_lang"),
@@ -123,8 +124,8 @@ class BackTranslation:
                 self._translation(from_lang, to_lang).alias("translation"),
                 F.lit(False).alias("given"),
             )
-            store.append(answers.withColumn("translation", F.when(has_words("translation"), F.col("translation"))))
-        return matched.dropna().union(store.read(after=last_commit).select(*ANSWER))
+            store.merge(answers.withColumn("translation", F.when(has_words("translation"), F.col("translation"))))
+        return store.find(wanted).select(*ANSWER)
 
     def _translation(self, from_lang: str, to_lang: str) -> Column:
         translator, batch_size = self.translator, self.batch_size

@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 
 from pairsim.jobs.augmentation import BackTranslation
-from tests.support import frame, pair, rows_of
+from pairsim.operators.side_table import BROADCAST_SETTING, SideTable
+from tests.support import frame, pair, rows_of, shuffled_rows
 
 # The languages and answers below are made up for the tests.
 STORED = [
@@ -90,3 +91,19 @@ def test_a_failed_call_leaves_a_gap_that_the_next_run_fills(spark, tmp_path, out
     assert ("s5", None, None, False, False) in rows_of(first)
     assert rows_of(_job(spark, _translator(tmp_path / "second"), out_dir).run(pairs)) == EXPECTED
     assert _calls(tmp_path / "second") == ["en:s5", "s5"]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, -1])
+def test_a_small_run_moves_only_its_own_rows_of_a_large_store(spark, tmp_path, out_dir, setting, broadcast_bytes):
+    setting(BROADCAST_SETTING, broadcast_bytes)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    many = spark.range(100, 20_100).selectExpr("id", "'ko'", "'en'", "'s' || id", "'e' || id")
+    given = frame(spark, "translations", STORED).union(many)
+    job = BackTranslation(given, _translator(tmp_path / "calls"), out_dir, texts_per_bucket=3000)
+    pairs = frame(spark, "sentence_pairs", [pair(0, "train", "s5", "s500")])
+    assert rows_of(job.run(pairs), "sentence", "paraphrase") == [("s5", "ko:en:s5"), ("s500", "ko:e500")]
+
+    store = job.store("ko", "en")
+    found = store.find(SideTable(pairs.selectExpr("explode(array(sentence_1, sentence_2)) AS text"), "wanted"))
+    assert len(store.manifest()) == 8 and sum("bucket=" in path for path in found.inputFiles()) <= 3
+    assert shuffled_rows(found, "text") < 10
