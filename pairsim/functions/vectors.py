@@ -40,3 +40,13 @@ def unit_vector(vector: ColumnOrName) -> Column:
         lambda total, x: total + x * x,
         lambda total: F.transform(vector, lambda x: x / F.sqrt(total)),
     )
+
+
+def angle_between(one: ColumnOrName, other: ColumnOrName) -> Column:
+    """The angle of two unit vectors. Unlike the arc cosine of their product, it stays accurate near 0 and pi."""
+
+    def length(sign: int) -> Column:
+        combined = F.zip_with(one, other, lambda x, y: x.cast("double") + sign * y)
+        return F.sqrt(F.aggregate(combined, F.lit(0.0), lambda total, x: total + x * x))
+
+    return 2 * F.atan2(length(-1), length(1))

@@ -3,36 +3,45 @@
 Random planes first cut the space, several times over, into leaves of bounded size, within which all vectors are
 compared. Then, pass by pass, the neighbours of each vector are compared with each other, since a neighbour's
 neighbour is likely to be near too. A pass costs each vector a bounded number of comparisons at any scale.
+
+Descent can stall short of the wanted recall. It then goes on with more spare neighbours, and if it stalls again, an
+exact search finishes the job. The neighbours found so far are the bars by which that search skips blocks.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pairsim.arrays import from_matrix, to_matrix
 from pairsim.defaults import SEED
 from pairsim.functions.draws import Draws
 from pairsim.functions.vectors import has_direction, unit_vector
+from pairsim.operators.ball_tree import BLOCK_ROWS, MATCHES_SCHEMA, BallTree, best_matches
 from pairsim.operators.lookup import hot_keys, lookup
 from pairsim.operators.selection import top_k
 from pairsim.operators.side_table import SideTable
 from pairsim.session import shuffle_width
 from pairsim.sources.scratch import materialize
 
+RECALL = 0.93
 TREES = 4
 LEAF_ROWS = 256
 TRIAL_ROWS = 512
 
-# The search keeps this many times the wanted neighbours; the spare ones lead to better ones.
-BREADTH = 3
+# Descent keeps this many times the wanted neighbours, first the one and after a stall the other.
+BREADTHS = (3, 6)
+
+# Descent has stalled once a pass changes less than this share of the links.
+STALLED = 0.03
 
-# The search has settled once a pass changes less than this share of the links.
-SETTLED = 0.03
+# The sample's recall must exceed the wanted one by this many standard errors.
+MARGIN_ERRORS = 2
 
 # Cosines this close count as a tie when recall is measured.
 TIE = 1e-5
@@ -40,18 +49,6 @@ TIE = 1e-5
 # Entries of similarity matrices that a task holds at a time.
 MATRIX_ENTRIES = 2**20
 
-MATCHES_SCHEMA = "id BIGINT, neighbour BIGINT, cosine DOUBLE"
-
-
-def _best_matches(cosines: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int) -> pa.RecordBatch:
-    """From cosines[group, id, candidate], each id's `k` best other candidates. Minus infinity rules one out."""
-    cosines[ids[:, :, None] == candidates[:, None, :]] = -np.inf
-    best = np.argpartition(-cosines, min(k, cosines.shape[2] - 1), axis=2)[:, :, :k]
-    values = np.take_along_axis(cosines, best, axis=2)
-    group, row, _ = found = np.nonzero(values > -np.inf)
-    neighbours = candidates[group, best[found]]
-    return pa.record_batch({"id": ids[group, row], "neighbour": neighbours, "cosine": values[found]})
-
 
 def _compare_within_groups(memberships: DataFrame, k: int) -> DataFrame:
     """For rows of `group` and `member` (id, vector, bar), each member's best others there that beat its bar."""
@@ -67,7 +64,7 @@ def _compare_within_groups(memberships: DataFrame, k: int) -> DataFrame:
                     units = to_matrix(vectors).reshape(len(ids), size, -1).astype(float)
                     cosines = units @ units.transpose(0, 2, 1)
                     cosines[cosines <= bars.fill_null(-np.inf).to_numpy().reshape(-1, size, 1)] = -np.inf
-                    yield _best_matches(cosines, ids, ids, k)
+                    yield best_matches(cosines, ids, ids, k)
 
     groups = memberships.repartition(shuffle_width(memberships.sparkSession), "group").groupBy("group")
     return groups.agg(F.collect_set("member").alias("members")).drop("group").mapInArrow(compare, MATCHES_SCHEMA)
@@ -98,12 +95,16 @@ def _leaves(points: SideTable, sample: np.ndarray, seed: int) -> DataFrame:
     return dealt.select(F.xxhash64("tree", "leaf", lot).alias("group"), member.alias("member"))
 
 
+def _with_bars(points: DataFrame, graph: DataFrame, k: int) -> DataFrame:
+    """Add `bar`, the cosine of each point's `k`-th neighbour so far; null while it has fewer."""
+    return points.join(graph.where(F.col("place") == k).select("id", F.col("cosine").alias("bar")), "id", "left")
+
+
 def _neighbourhoods(graph: DataFrame, points: DataFrame, k: int) -> DataFrame:
     """Each point with its `k` neighbours, and the `k` nearest of the points whose neighbour it is."""
     admirers = top_k(graph, ["neighbour"], [F.desc("cosine"), "id"], k).select("neighbour", "id")
     memberships = graph.select("id", "neighbour").union(admirers).union(points.select("id", "id")).toDF("group", "id")
-    bars = graph.where(F.col("place") == k).select("id", F.col("cosine").alias("bar"))
-    members = points.join(bars, "id", "left").select("id", F.struct("id", "vector", "bar"))
+    members = _with_bars(points, graph, k).select("id", F.struct("id", "vector", "bar"))
     return lookup(memberships, members, {"member": "id"}, "group", "inner", hot_keys(graph, ["neighbour"]))
 
 
@@ -115,32 +116,50 @@ def _exact_bars(points: DataFrame, trial: pa.Table, k: int) -> dict[int, float]:
         for batch in batches:
             for start in range(0, len(batch), step := MATRIX_ENTRIES // TRIAL_ROWS):
                 part = batch.slice(start, step)
-                yield _best_matches((units @ to_matrix(part["vector"]).T)[None], ids, part["id"].to_numpy()[None], k)
+                yield best_matches((units @ to_matrix(part["vector"]).T)[None], ids, part["id"].to_numpy()[None], k)
 
     exact = top_k(points.mapInArrow(compare, MATCHES_SCHEMA), ["id"], [F.desc("cosine")], k)
     return dict(exact.groupBy("id").agg(F.min("cosine")).collect())
 
 
-def nearest_neighbours(vectors: DataFrame, k: int, recall: float = 0.93, seed: int = SEED) -> DataFrame:
+def _recall_floor(found: list[Row], bars: dict[int, float], k: int, n_points: int) -> float:
+    """The recall of all points that the trial points' neighbours vouch for, allowing for the luck of the draw."""
+    hits = Counter(row.id for row in found if row.place <= k and row.cosine >= bars[row.id] - TIE)
+    shares = np.array([hits[number] for number in bars]) / min(k, n_points - 1)
+    # Even a sample without a miss leaves room for three in its size.
+    margin = MARGIN_ERRORS * shares.std() / math.sqrt(len(bars)) + 3 / len(bars)
+    return shares.mean() - margin * math.sqrt(1 - len(bars) / n_points)
+
+
+def nearest_neighbours(
+    vectors: DataFrame, k: int, recall: float = RECALL, seed: int = SEED, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """For each `id` with a non-zero `vector`, up to `k` others by cosine: id, neighbour, cosine, place.
 
-    Any vector can be chosen. Passes go on until a sample, searched exactly against all vectors, shows `recall`, or
-    until a pass hardly changes the sample's neighbours. Cosines are computed, not estimated.
+    The search ends in one of two ways: a sample, compared with all vectors, shows `recall` with a margin for its own
+    error, or all vectors have been searched exactly. So `recall=1` equals brute force, but for the choice among
+    cosines that differ by rounding. Any vector can be chosen, and cosines are computed, not estimated.
     """
+    if not 0 < recall <= 1:
+        raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
     unit = unit_vector("vector").cast("array<float>").alias("vector")
     points = SideTable(vectors.where(has_direction("vector")).select("id", unit), "points")
     if points.n_rows < 2:
         return vectors.sparkSession.createDataFrame([], f"{MATCHES_SCHEMA}, place INT")
     trial = points.rows.orderBy(Draws(seed, ["id"]).number("trial")).limit(TRIAL_ROWS).toArrow()
-    bars, breadth = _exact_bars(points.rows, trial, k), BREADTH * k
+    bars, breadths = _exact_bars(points.rows, trial, k), [breadth * k for breadth in BREADTHS]
 
-    matches, earlier = _compare_within_groups(_leaves(points, to_matrix(trial["vector"]), seed), breadth), set()
-    while True:
-        graph = materialize(_ranked(matches, breadth), "neighbours")
+    matches = _compare_within_groups(_leaves(points, to_matrix(trial["vector"]), seed), breadths[0])
+    graph, earlier = materialize(_ranked(matches, breadths[0]), "neighbours"), set()
+    while recall < 1:
         found = graph.where(F.col("id").isin(list(bars))).collect()
-        hits = sum(row.place <= k and row.cosine >= bars[row.id] - TIE for row in found)
-        links = {(row.id, row.neighbour) for row in found}
-        if hits >= recall * len(bars) * min(k, points.n_rows - 1) or len(links - earlier) <= SETTLED * len(links):
+        if _recall_floor(found, bars, k, points.n_rows) >= recall:
             return graph.where(F.col("place") <= k)
-        better = _compare_within_groups(_neighbourhoods(graph, points.rows, breadth), breadth)
-        matches, earlier = graph.drop("place").union(better), links
+        links = {(row.id, row.neighbour) for row in found}
+        if len(links - earlier) <= STALLED * len(links) and not (breadths := breadths[1:]):
+            break
+        better = _compare_within_groups(_neighbourhoods(graph, points.rows, breadths[0]), breadths[0])
+        graph, earlier = materialize(_ranked(graph.drop("place").union(better), breadths[0]), "neighbours"), links
+
+    better = BallTree(_with_bars(points.rows, graph, k), block_rows, seed).matches(k)
+    return _ranked(graph.where(F.col("place") <= k).drop("place").union(better), k)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pairsim.arrays import from_matrix, to_matrix
 from pairsim.operators import neighbours
+from pairsim.operators.ball_tree import BallTree
 from pairsim.operators.neighbours import nearest_neighbours
 from pairsim.plans.vectors import suggest_from_pooled_vectors
 from pairsim.plans.vectors_sql import MEAN_POOL
@@ -25,10 +26,10 @@ def _recall(rows: list[tuple], ids: np.ndarray, vectors: np.ndarray) -> float:
     return sum(cosine >= bar[index[number]] - 1e-5 for number, _, _, cosine in rows) / (k * len(ids))
 
 
-def _search(spark, vectors: np.ndarray) -> float:
+def _search(spark, vectors: np.ndarray, **settings) -> float:
     ids = 3 * np.arange(len(vectors))
     table = spark.createDataFrame(pa.table({"id": ids, "vector": from_matrix(vectors)}))
-    return _recall(rows_of(nearest_neighbours(table, 5), "id", "place", "neighbour", "cosine"), ids, vectors)
+    return _recall(rows_of(nearest_neighbours(table, 5, **settings), "id", "place", "neighbour", "cosine"), ids, vectors)
 
 
 @pytest.mark.parametrize(("tables", "least"), [("small_dir", 0.88), ("odd_dir", 1.0)])
@@ -90,3 +91,31 @@ def test_a_pass_costs_each_vector_the_same_at_ten_times_the_size(spark, comparis
         per_vector.append(max(comparisons) / size)
         comparisons.clear()
     assert per_vector[1] < 1.5 * per_vector[0]
+
+
+def test_full_recall_equals_brute_force_on_clusters_floods_and_scattered_vectors(spark):
+    random = np.random.default_rng(5)
+    vectors = random.normal(size=(4000, 24))
+    vectors[:1300] = vectors[0]
+    vectors[1300:2600] = vectors[1300:1313].repeat(100, axis=0) + 0.2 * random.normal(size=(1300, 24))
+    assert _search(spark, vectors, recall=1, block_rows=150) == 1
+
+
+def test_a_descent_that_stalls_is_widened_and_then_finished_exactly(spark, monkeypatch):
+    breadths, gather = [], neighbours._neighbourhoods
+    monkeypatch.setattr(neighbours, "_neighbourhoods", lambda *given: breadths.append(given[-1]) or gather(*given))
+    monkeypatch.setattr(neighbours, "BREADTHS", (1, 2))
+    monkeypatch.setattr(neighbours, "STALLED", 0.5)
+    assert _search(spark, np.random.default_rng(6).normal(size=(3000, 200))) == 1
+    assert (breadths[0], breadths[-1]) == (5, 10)
+
+
+def test_bounds_skip_the_blocks_of_other_clusters_and_a_flood_asks_nothing(spark):
+    random = np.random.default_rng(7)
+    vectors = random.normal(size=(30, 16)).repeat(150, axis=0) + 0.02 * random.normal(size=(4500, 16))
+    vectors[:1500] = vectors[0]
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    points = {"id": range(4500), "vector": from_matrix(units.astype("f")), "bar": np.sort(units @ units.T)[:, -6]}
+    tree = BallTree(spark.createDataFrame(pa.table(points)), block_rows=200)
+    largest, cosines = tree.block_pairs().selectExpr("max(asked.size)", "sum(asking.size * asked.size)").first()
+    assert largest <= 200 and cosines < 0.05 * 4500**2
