@@ -1,9 +1,15 @@
+import random
+import time
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from pairsim.arrays import small_table
+from pairsim.functions.permutations import compose_exchanges
 from pairsim.jobs.augmentation import augment_training_set
 from pairsim.operators import augment
+from pairsim.operators.side_table import BROADCAST_SETTING
 from pairsim.plans import augmentation
 from pairsim.plans.augmentation_sql import BACK_TRANSLATE
 from tests.support import frame, load, pair, read_csv_folder, rows_of, run_sql, split_words, usable_pairs
@@ -131,6 +137,30 @@ def test_a_very_long_text_is_edited_to_its_end(spark, method):
     assert row.augmented.split()[-200:] != words[-200:] and set(row.augmented.split()[-200:]) & set(words[-20:])
 
 
+def test_composed_exchanges_equal_the_same_ones_made_in_turn(spark):
+    draw = random.Random(1)
+    cases = [[draw.sample(range(size), 2) for _ in range(count)] for size in (2, 3, 40) for count in range(1, 35)]
+    cases += [[[at, at + 1] for at in range(count)] for count in range(1, 35)]
+    table = small_table(spark, [(no, sum(case, [])) for no, case in enumerate(cases)], "no INT, visits ARRAY<INT>")
+    for no, moves in table.select("no", compose_exchanges(F.col("visits"))).collect():
+        held = {}
+        for one, other in cases[no]:
+            held[one], held[other] = held.get(other, other), held.get(one, one)
+        assert moves == sorted(held.items())
+
+
+def test_one_long_text_is_swapped_about_as_fast_as_many_short_ones(spark):
+    def seconds(n_texts: int, n_words: int) -> float:
+        words = [str(number) for number in range(n_words)]
+        pairs = frame(spark, "sentence_pairs", [pair(no, "train", " ".join(words), None) for no in range(n_texts)])
+        start = time.perf_counter()
+        rows = augment.random_swap(pairs.repartition(1), rate=0.5).collect()
+        assert sorted(rows[0].augmented.split(), key=int) == words
+        return time.perf_counter() - start
+
+    assert 5 * seconds(100, 1000) > seconds(1, 100_000)
+
+
 def test_variants_depend_on_the_seed_but_not_on_layout_or_join_strategy(spark, tiny_dir, setting):
     pairs = spark.read.parquet(f"{tiny_dir}/sentence_pairs.parquet").select("pair_no", "sentence_1", "sentence_2")
     synonyms = spark.read.parquet(f"{tiny_dir}/synonyms.parquet")
@@ -141,6 +171,7 @@ def test_variants_depend_on_the_seed_but_not_on_layout_or_join_strategy(spark, t
     first = variants(pairs, synonyms, 1)
     assert variants(pairs, synonyms, 2) != first
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting(BROADCAST_SETTING, -1)
     assert variants(pairs.repartition(5), synonyms.repartition(3), 1) == first
 
 

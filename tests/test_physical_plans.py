@@ -72,10 +72,9 @@ def test_top_k_is_limited_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
 
 
-def test_synonym_edits_shuffle_only_the_pairs_and_broadcast_only_a_measured_lexicon(plan_of, setting):
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    nodes = _nodes(plan_of("synonym_replace"))
-    assert nodes.count("Exchange") == nodes.count("BroadcastExchange") == 1
+@pytest.mark.parametrize("name", ["synonym_replace", "random_insert"])
+def test_synonym_edits_look_words_up_within_the_row(plan_of, name):
+    assert not [node for node in _nodes(plan_of(name)) if re.search("Exchange|Join|Aggregate", node)]
 
 
 def test_augmenting_never_shuffles_by_word_and_moves_whole_pairs_once(spark, tiny_dir, setting, capsys):
