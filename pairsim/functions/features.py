@@ -1,9 +1,10 @@
-"""Numeric descriptions of a pair, all symmetric in its two sides.
+"""Numeric descriptions of a pair, all symmetric in its two sides, and of longer lists of texts.
 
 Features are SQL text rather than Columns so that a saved scorer can carry its own input preparation.
 """
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,17 +28,26 @@ def _cosine(a: str, b: str) -> str:
     return f"try_divide({_dot(a, b)}, sqrt({_dot(a, a)} * {_dot(b, b)}))"
 
 
-_LENGTHS = ", ".join(f"length({name})" for name in TEXT_COLUMNS)
+def _length_ratio(cols: Sequence[str] = TEXT_COLUMNS) -> str:
+    lengths = ", ".join(f"length({name})" for name in cols)
+    return f"least({lengths}) / greatest({lengths}, 1)"
+
+
+# Korean attaches particles and endings to a stem, so two forms of a word share their opening syllable.
+STEM = r"([\p{L}\p{N}])[\p{L}\p{N}]*"
+
+# A text of this many characters is halfway up the scale of lengths, which runs from 0 to 1.
+MIDDLE_LENGTH = 50
+
 _SQUARED_NORMS = ", ".join(_dot(name, name) for name in ("vector_1", "vector_2"))
 
 OVERLAP_FEATURES = {
     "word_jaccard": _jaccard(f"({WORD})"),
     "trigram_jaccard": _jaccard("(?s)(?=(...))."),
-    "length_ratio": f"least({_LENGTHS}) / greatest({_LENGTHS}, 1)",
+    "length_ratio": _length_ratio(),
 }
 
-# Korean attaches particles and endings to a stem, so two forms of a word share their opening syllable.
-TEXT_FEATURES = {**OVERLAP_FEATURES, "stem_jaccard": _jaccard(r"([\p{L}\p{N}])[\p{L}\p{N}]*")}
+TEXT_FEATURES = {**OVERLAP_FEATURES, "stem_jaccard": _jaccard(STEM)}
 
 # Trigrams cost as much as all the rest, and add little where words are set apart by spaces.
 WORD_FEATURES = {name: sql for name, sql in TEXT_FEATURES.items() if name != "trigram_jaccard"}
@@ -48,6 +58,26 @@ VECTOR_FEATURES = {
 }
 
 
+def text_list_features(n_texts: int) -> dict[str, str]:
+    """For a list of `texts`: the length of each, and the `WORD_FEATURES` of every two."""
+    texts = [f"texts[{place}]" for place in range(n_texts)]
+    features = {
+        f"length_{place}": f"length({text}) / (length({text}) + {MIDDLE_LENGTH})" for place, text in enumerate(texts)
+    }
+    for one, other in combinations(range(n_texts), 2):
+        both = texts[one], texts[other]
+        features[f"word_jaccard_{one}_{other}"] = _jaccard(f"({WORD})", both)
+        features[f"length_ratio_{one}_{other}"] = _length_ratio(both)
+        features[f"stem_jaccard_{one}_{other}"] = _jaccard(STEM, both)
+    return features
+
+
+def cue_feature(place: int, word: str) -> str:
+    """1 if one of the `texts` has the word, and else 0. The word is spelt in hex, so any is safe in SQL."""
+    literal = f"string(x'{word.encode().hex()}')"
+    return f"double(array_contains(regexp_extract_all(texts[{place}], r'({WORD})', 1), {literal}))"
+
+
 def word_overlap(a: str, b: str) -> Column:
     """The distinct words in both texts over those in either; 0 without words, null if a text is null."""
     return F.expr(_jaccard(f"({WORD})", (a, b)))

@@ -32,8 +32,8 @@ MIN_TASK_ROWS = 20_000
 class Problem:
     """Predict `label` from `features` on the rows where the SQL predicate `rows` holds.
 
-    The weights are an intercept, then for each feature its slope and a change of slope at each knot. With
-    `convex` there is no intercept, and the weights are at least 0 and add up to 1.
+    The weights are an intercept, then for each feature its slope and a change of slope at each knot; features that
+    are `straight` have no knots. With `convex` there is no intercept, and the weights are at least 0 and add up to 1.
     """
 
     features: Sequence[str]
@@ -42,15 +42,17 @@ class Problem:
     rate: float = 1.0
     ridge: float = 0.0
     convex: bool = False
+    straight: Sequence[str] = ()
 
     def start(self) -> np.ndarray:
-        size = len(self.features) * (1 + len(self.knots))
+        size = len(self.features) + (len(self.features) - len(self.straight)) * len(self.knots)
         return np.full(size, 1 / size) if self.convex else np.zeros(size + 1)
 
     def design(self, columns: Mapping[str, np.ndarray]) -> np.ndarray:
         terms = [] if self.convex else [np.ones(len(columns["label"]))]
         for name in self.features:
-            terms += [columns[name], *(np.maximum(columns[name] - knot, 0) for knot in self.knots)]
+            knots = () if name in self.straight else self.knots
+            terms += [columns[name], *(np.maximum(columns[name] - knot, 0) for knot in knots)]
         return np.array(terms)
 
 

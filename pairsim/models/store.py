@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from pairsim.models.additive import AdditiveScorer
 from pairsim.models.boosted import BoostedScorer
+from pairsim.models.text_columns import TextColumnsScorer
 from pairsim.models.token_vectors import TokenVectorModel
 from pairsim.operators.scoring import Model
 from pairsim.sources import files
@@ -14,6 +15,7 @@ from pairsim.sources.commits import Commits
 KINDS = {
     "additive": AdditiveScorer,
     "boosted": BoostedScorer,
+    "text_columns": TextColumnsScorer,
     "token_vectors": TokenVectorModel,
 }
 
