@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from pairsim.defaults import TEXT_COLUMNS
 from pairsim.guards import require_positive
+from pairsim.jobs.pair_files import ingest_by_roles
 from pairsim.models.store import load_scorer
+from pairsim.models.text_columns import TextColumnsScorer
 from pairsim.operators.pairs import in_splits
 from pairsim.operators.pooling import pooled_cosines, sentence_vectors
 from pairsim.operators.scoring import Scorer, score_pairs
@@ -21,7 +23,7 @@ from pairsim.operators.submission import (
 )
 from pairsim.sources import files
 from pairsim.sources.commits import Commits, TableCommits
-from pairsim.sources.csv_records import FILE, read_records
+from pairsim.sources.csv_records import FILE, CsvFiles
 from pairsim.sources.pair_files import TEMPLATE_COLUMNS, PairColumns, parse_pairs, parse_template
 from pairsim.sources.scratch import materialize
 from pairsim.sources.sinks import write_table
@@ -49,9 +51,9 @@ def inference_job(
     predict files.
     """
     scorer = load_scorer(spark, scorer) if isinstance(scorer, str) else scorer
-    records = read_records(spark, {"predict": predict_path, "template": template_path})
-    template = parse_template(records.where(F.col("split") == "template"), template_columns)
-    pairs = round_scores(score_pairs(parse_pairs(records.where(F.col("split") == "predict"), columns), scorer))
+    delivery = CsvFiles(spark, {"predict": predict_path, "template": template_path})
+    template = parse_template(delivery, template_columns)
+    pairs = round_scores(score_pairs(parse_pairs(delivery.records("predict"), columns), scorer))
 
     target = F.when(F.isnull("fault"), F.col("target")).alias("target")
     scored = materialize(pairs.select(*FILE, "record_no", "row_idx", "fault", "record", target), "scored")
@@ -61,6 +63,29 @@ def inference_job(
     return filled
 
 
+def predict_by_columns(
+    spark: SparkSession,
+    scorer: TextColumnsScorer | str,
+    predict_path: str,
+    template: DataFrame,
+    out_dir: str,
+    single_file: bool = False,
+) -> DataFrame:
+    """`inference_job` for a scorer from `train_on_columns`, or its path. It reads the columns that it was saved with.
+
+    `template` has a `row_idx`, as from `read_template`, and its other columns go to `out_dir/submission`. Returns its
+    rows with `target` and the unrounded `prediction`. Records that are quarantined in `out_dir/records` have neither.
+    """
+    scorer = load_scorer(spark, scorer) if isinstance(scorer, str) else scorer
+    roles = scorer.text_columns, [], scorer.dropped_columns
+    records = ingest_by_roles(spark, {"predict": predict_path}, out_dir, *roles)
+    sound_texts = records.select("row_idx", F.when(F.isnull("fault"), F.col("texts")).alias("texts"))
+    filled = fill_submission(template, round_scores(score_pairs(sound_texts, scorer)).drop("texts"))
+    columns = filled.drop("row_idx", "prediction").columns
+    write_submission(filled, f"{out_dir}/submission", columns, single_file=single_file)
+    return filled
+
+
 def submit_pairs(pairs: DataFrame, template: DataFrame, scorer: Scorer, out_dir: str) -> DataFrame:
     """Score the loaded predict pairs, fill the template table by position, and write `out_dir/submission`."""
     scored = number_predict_pairs(round_scores(score_pairs(in_splits(pairs, "predict"), scorer)))

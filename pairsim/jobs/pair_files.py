@@ -11,11 +11,10 @@ from pairsim.operators.examples import drop_columns, extract_targets, join_text
 from pairsim.operators.ordering import position_order, with_row_index
 from pairsim.operators.pairs import known_label
 from pairsim.sources import files
-from pairsim.sources.csv_records import FILE, Paths, field, read_records
+from pairsim.sources.csv_records import FILE, CsvFiles, Paths, field
 from pairsim.sources.pair_files import (
     PAIR_COLUMNS,
     PairColumns,
-    is_record,
     missing_columns,
     parse_pairs,
     read_pairs,
@@ -44,45 +43,54 @@ def load_stage(spark: SparkSession, paths: Paths, stage: str, out_dir: str) -> D
 
     Files whose header lacks a required column are reported in `out_dir/unreadable_files`.
     """
-    records = read_records(spark, stage_paths(paths, stage))
-    write_table(missing_columns(records), f"{out_dir}/unreadable_files")
-    sound = drop_columns(sound_only(store_pairs(parse_pairs(records), f"{out_dir}/records")), ["id"])
+    delivery = CsvFiles(spark, stage_paths(paths, stage))
+    write_table(missing_columns(delivery), f"{out_dir}/unreadable_files")
+    sound = drop_columns(sound_only(store_pairs(parse_pairs(delivery.records()), f"{out_dir}/records")), ["id"])
     placed = with_row_index(sound, position_order(), by=["split"])
     return extract_targets(join_text(placed)).select("split", "row_idx", "text", "targets")
 
 
 @temporary_scratch()
-def load_by_roles(
+def ingest_by_roles(
     spark: SparkSession,
     paths: Paths,
     out_dir: str,
-    text_columns: Sequence[str] = TEXT_COLUMNS,
-    target_columns: Sequence[str] = ("label",),
-    dropped_columns: Sequence[str] = ("id",),
+    text_columns: Sequence[str],
+    target_columns: Sequence[str],
+    dropped_columns: Sequence[str],
 ) -> DataFrame:
-    """Load CSV files with any columns as split, row_idx, `text` (joined in the given order) and `targets`.
+    """Store every record of CSV files with any columns in `out_dir/records`, with its `texts` and `targets`.
 
     A file that lacks a text or a dropped column is an error. `targets` is null for predict, and unless every target
-    column holds a finite number. Records with a null text or a wrong number of fields keep their position, and are
-    stored under `out_dir/records/status=quarantined` instead of being returned.
+    column holds a finite number. Records with a null text or a wrong number of fields keep their position, and have
+    the `status` 'quarantined'.
     """
-    records = read_records(spark, paths)
-    if unfit := missing_columns(records, [*text_columns, *dropped_columns]).first():
+    if not text_columns:
+        raise ValueError("name at least one text column")
+    delivery = CsvFiles(spark, paths)
+    if unfit := missing_columns(delivery, [*text_columns, *dropped_columns]).first():
         raise ValueError(f"{unfit.file_path} lacks the columns {unfit.missing}")
     texts = F.array(*map(field, text_columns))
-    fault = F.when(F.size("fields") != F.size("header"), "bad_fields").when(F.exists(texts, F.isnull), "bad_sentence")
+    fault = F.when(F.size("fields") != F.size("header"), "bad_fields").when(F.exists("texts", F.isnull), "bad_sentence")
     targets = {f"target_{place}": field(name).try_cast("double") for place, name in enumerate(target_columns)}
-    judged = records.where(is_record()).withColumns({**targets, "fault": fault})
-    parsed = extract_targets(judged, list(targets)).select(
-        *FILE,
-        "record_no",
-        "row_idx",
-        F.array_join(texts, SEP).alias("text"),
-        "targets",
-        "fault",
-        F.when(F.isnotnull("fault"), F.col("record")).alias("record"),
-    )
-    return sound_only(store_pairs(parsed, f"{out_dir}/records")).select("split", "row_idx", "text", "targets")
+    judged = delivery.records().withColumns({**targets, "texts": texts}).withColumn("fault", fault)
+    record = F.when(F.isnotnull("fault"), F.col("record")).alias("record")
+    parsed = extract_targets(judged, list(targets))
+    parsed = parsed.select(*FILE, "record_no", "row_idx", "texts", "targets", "fault", record)
+    return store_pairs(parsed, f"{out_dir}/records")
+
+
+def load_by_roles(
+    spark: SparkSession,
+    paths: Paths,
+    out_dir: str,
+    text_columns: Sequence[str] = TEXT_COLUMNS,
+    target_columns: Sequence[str] = ("label",),
+    dropped_columns: Sequence[str] = ("id",),
+) -> DataFrame:
+    """The sound records of `ingest_by_roles` as split, row_idx, `text` (joined in the given order) and `targets`."""
+    sound = sound_only(ingest_by_roles(spark, paths, out_dir, text_columns, target_columns, dropped_columns))
+    return sound.select("split", "row_idx", F.array_join("texts", SEP).alias("text"), "targets")
 
 
 def export_pair_files(pairs: DataFrame, out_dir: str, single_file: bool = False) -> dict[str, str]:

@@ -5,23 +5,21 @@ files, and cannot tell a short record from one that ends in empty fields. So the
 the usual splits ("chunks" here).
 
 A quote opens a field only at the field's start, and is text anywhere else. A task cannot know whether its chunk
-begins inside a quoted field, so it follows the lines both ways. One tally row per chunk then settles which way is
-right. The files are read once, and only records that span lines are ever shuffled.
-
-A state is 0 outside quotes and 1 inside. Arrays of two values hold what is true if the state before is 0, and 1.
+begins inside a quoted field, so a first pass follows the lines both ways and keeps one tally row per chunk. The
+tallies settle which way is right, and hold the headers and the ends of the records that cross a border. Records are
+then read straight from the files: they are never copied to scratch storage, and no line is shuffled.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from pairsim.arrays import from_matrix, to_matrix
 from pairsim.operators.selection import union_all
-from pairsim.sources.scratch import materialize
+from pairsim.operators.side_table import SideTable
+from pairsim.sources.csv_chunks import RECORD_SCHEMA, TALLY, cut_records, tally_chunks
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -34,110 +32,86 @@ ENDS_IN_OPEN_FIELD = rf'\A{BYTE_ORDER_MARK}?+(?:(?:{OPEN_FIELD}"[^,]*+|[^",][^,]
 PIECES_FOLDER = r"/file_name=([^/]+)/[^/]+$"
 
 FILE = ["split", "file_name", "file_path"]
-HEADER_NO = -1
 
 Paths = Mapping[str, str | list[str]]
 
 
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """Plan a scan now, once. Otherwise each pass would split the files anew, by the cores that are alive by then."""
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.javaRDD(), scan._jdf.schema()), spark)
+
+
 def _scan_lines(spark: SparkSession, split: str, path: str | list[str]) -> DataFrame:
+    line, file, start = F.col("value"), F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    described = {
+        "chunk": F.xxhash64(F.lit(split), file, start),
+        "path": file.cast("binary"),
+        "start": start,
+        "line": line.cast("binary"),
+        "filled": ~line.isin("", "\r"),
+        "opens": line.contains('"') & line.rlike(ENDS_IN_OPEN_FIELD),
+        "stays_open": ~line.contains('"') | F.concat(F.lit('"'), line).rlike(ENDS_IN_OPEN_FIELD),
+    }
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    located = lines.select(F.lit(split), "_metadata.file_path", "_metadata.file_block_start", "value")
-    return located.toDF("split", "path", "start", "line")
-
-
-def _states_after(ends: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """The state after each line. A line keeps the state, flips it, or settles it whatever it was."""
-    flips = np.cumsum(ends[:, :1] > ends[:, 1:], axis=0)
-    last_settling = np.maximum.accumulate(np.where(ends[:, 0] == ends[:, 1], np.arange(len(ends)), -1))
-    return (np.where(last_settling[:, None] < 0, before, (ends - flips)[last_settling]) + flips) % 2
-
-
-def _count_both_ways(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """For either state at a chunk's start, the state `before` each line, and the records `started` up to it."""
-    carried = defaultdict(lambda: (np.array([0, 1]), 0))
-    for chunks, ends, filled in batches:
-        chunks, ends, filled = chunks.to_numpy(), to_matrix(ends), filled.to_numpy(zero_copy_only=False)
-        before, started = np.empty(ends.shape, np.int32), np.empty(ends.shape, np.int64)
-        for chunk in np.unique(chunks):
-            rows, (state, started_before) = chunks == chunk, carried[chunk]
-            after = _states_after(ends[rows], state)
-            before[rows] = np.vstack([state, after[:-1]])
-            started[rows] = started_before + (filled[rows, None] & (before[rows] == 0)).cumsum(axis=0)
-            carried[chunk] = after[-1], started[rows][-1]
-        yield pa.StructArray.from_arrays([from_matrix(before), from_matrix(started)], ["before", "started"])
-
-
-def _mark_lines(lines: DataFrame) -> DataFrame:
-    line, has_quote = F.col("line"), F.col("line").contains('"')
-    opens = has_quote & line.rlike(ENDS_IN_OPEN_FIELD)
-    stays_open = ~has_quote | F.concat(F.lit('"'), line).rlike(ENDS_IN_OPEN_FIELD)
-    marked = lines.withColumn("ends", F.array(opens, stays_open).cast("array<int>")).selectExpr(
-        "*",
-        "xxhash64(split, path, start) AS chunk",
-        "monotonically_increasing_id() AS line_no",
-        "line NOT IN ('', chr(13)) AS filled",
-    )
-    count = F.arrow_udf(_count_both_ways, "before ARRAY<INT>, started ARRAY<BIGINT>").asNondeterministic()
-    return marked.withColumn("counts", count("chunk", "ends", "filled")).select(*marked.columns, "counts.*")
+    return _with_fixed_splits(lines.select(*described.values()).toDF(*described)).withColumn("split", F.lit(split))
 
 
 def _unescape(name: Column) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def _settle_chunks(lines: DataFrame) -> DataFrame:
-    """One row per chunk: its file and number, the `state` at its start, and the records before it.
+def _joined_leads(wanted: Column, chunks: WindowSpec) -> Column:
+    whole = chunks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.array_join(F.collect_list(F.when(wanted, F.col("lead").cast("string"))).over(whole), "\n")
+
 
-    `earlier` counts those of its file, with the header, and `file_start` those of the split's earlier files.
+def _settle_chunks(tallies: DataFrame) -> DataFrame:
+    """One row per chunk: its file and `header`, whether it starts `inside` quotes, and the `rest` of its last record.
+
+    `earlier` counts the records of its file that start before it, with the header, and `file_start` those of the
+    split's earlier files. A chunk `lacks_lead` if that is needed, and was too long for its tally.
     """
-    tallies = lines.groupBy("chunk", "split", "path", "start").agg(
-        F.expr("array(max_by(ends[before[0]], line_no), max_by(ends[before[1]], line_no)) AS ends"),
-        F.expr("array(max(started[0]), max(started[1])) AS started"),
-    )
-    pieces_of = F.regexp_extract("path", PIECES_FOLDER, 1)
-    file_name = F.when(pieces_of != "", _unescape(pieces_of)).otherwise(F.substring_index("path", "/", -1))
-    file_path = F.regexp_replace("path", PIECES_FOLDER, "/file_name=$1")
-    in_file = Window.partitionBy(*FILE).orderBy(F.length("path"), "path", "start")
-
-    # Chunks follow each other as the lines in `_states_after` do.
-    ends, started = F.col("ends"), F.get("started", "state")
-    settled = F.last(F.when(ends[0] == ends[1], ends[0] - F.col("flips")), ignorenulls=True).over(in_file)
+    path = F.col("path").cast("string")
+    pieces_of = F.regexp_extract(path, PIECES_FOLDER, 1)
+    file_name = F.when(pieces_of != "", _unescape(pieces_of)).otherwise(F.substring_index(path, "/", -1))
+    file_path = F.regexp_replace(path, PIECES_FOLDER, "/file_name=$1")
+    in_file = Window.partitionBy(*FILE).orderBy("order")
+
+    # Like a line, a chunk keeps the state, flips it, or settles it whatever it was.
+    opens, stays_open = (F.col(way)["ends_inside"].cast("int") for way in ("if_outside", "if_inside"))
+    settled = F.last(F.when(opens == stays_open, opens - F.col("flips")), ignorenulls=True).over(in_file)
     # A quote that is never closed would turn the rest of its file into one enormous record.
-    unclosed = (F.col("after") == 1) & F.isnull(F.lead("chunk").over(in_file))
+    unclosed = F.col("after") & F.isnull(F.lead("chunk").over(in_file))
     refusal = F.raise_error(F.concat(F.lit("a quote is never closed in "), "file_path"))
-    n_records = F.sum(started - ((F.col("earlier") == 0) & (started > 0)).cast("int"))
+
+    inside, started = F.col("inside"), F.col("n_started")
+    starts_header = (F.col("earlier") == 0) & (started > 0)
+    borders = {
+        "lacks_lead": (inside | starts_header) & F.isnull("lead"),
+        "line": _joined_leads(starts_header | (inside & (F.col("earlier") == 1)), in_file),
+        "rest": _joined_leads(inside, Window.partitionBy(*FILE, "earlier").orderBy("order")),
+    }
+    header = F.when(F.col("earlier") + started > 0, F.transform(_raw_fields(), _unquote))
+    n_records = F.sum(started - starts_header.cast("int"))
     up_to_file = n_records.over(Window.partitionBy("split").orderBy("file_name", "file_path"))
     return (
-        tallies.repartition("split")
-        .withColumns({"file_name": _unescape(file_name), "file_path": _unescape(file_path)})
-        .withColumn("flips", F.sum((ends[0] > ends[1]).cast("int")).over(in_file))
-        .withColumn("after", ((F.coalesce(settled, F.lit(0)) + F.col("flips")) % 2).cast("int"))
-        .withColumn("state", F.when(unclosed, refusal).otherwise(F.lag("after", 1, 0).over(in_file)))
-        .withColumns({"chunk_no": F.row_number().over(in_file), "earlier": F.sum(started).over(in_file) - started})
+        tallies.withColumns({"file_name": _unescape(file_name), "file_path": _unescape(file_path)})
+        .withColumn("order", F.struct(F.length("path"), "path", "start"))
+        .withColumn("flips", F.sum((opens > stays_open).cast("int")).over(in_file))
+        .withColumn("after", (F.coalesce(settled, F.lit(0)) + F.col("flips")) % 2 == 1)
+        .withColumn("inside", F.when(unclosed, refusal).otherwise(F.lag("after", 1, False).over(in_file)))
+        .withColumn("reading", F.when(inside, F.col("if_inside")).otherwise(F.col("if_outside")))
+        .select("chunk", *FILE, "order", "n_bytes", "inside", "reading.*")
+        .withColumn("earlier", F.sum(started).over(in_file) - started)
+        .withColumns(borders)
+        .withColumn("line", F.ltrim("line", F.lit(BYTE_ORDER_MARK)))
+        .withColumns({"header": header, "rest": F.when(F.col("ends_inside"), F.lead("rest").over(in_file))})
         .withColumn("file_start", up_to_file - n_records.over(Window.partitionBy(*FILE)))
-        .select("chunk", *FILE, "chunk_no", "state", "earlier", "file_start")
-    )
-
-
-def _number_lines(lines: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Drop empty lines between records; add each line's `record_no`, and whether it is a `whole` record."""
-    return (
-        lines.join(chunks, ["chunk", "split"])
-        .where("filled OR before[state] = 1")
-        .selectExpr(
-            "*",
-            f"{HEADER_NO} + earlier + started[state] - 1 AS record_no",
-            "before[state] = 0 AND ends[0] = 0 AS whole",
-        )
+        .select("chunk", *FILE, "header", "inside", "rest", "earlier", "file_start", "n_bytes", "lacks_lead")
     )
 
 
-def _join_lines(lines: DataFrame, *key: str) -> DataFrame:
-    """One `line` for each record that `key` identifies."""
-    parts = F.sort_array(F.collect_list(F.struct("chunk_no", "line_no", "line")))
-    return lines.groupBy(*key).agg(F.array_join(parts["line"], "\n").alias("line"))
-
-
 def _record() -> Column:
     """A record's `line` without the carriage return of a CRLF ending."""
     return F.expr("if(endswith(line, chr(13)), left(line, length(line) - 1), line)")
@@ -154,29 +128,52 @@ def _unquote(raw: Column) -> Column:
     return F.when(raw.startswith('"'), unquoted).otherwise(raw)
 
 
-def read_records(spark: SparkSession, paths: Paths) -> DataFrame:
-    """All records under each `split: path`, where a path is a file, a folder, a glob or a list of those.
+class CsvFiles:
+    """The files under each `split: path`, where a path is a file, a folder, a glob or a list of those.
 
-    Columns: split, file_name, file_path, record_no (from 0 in each file; the header is `HEADER_NO`), row_idx
-    (from 0 over all records of the split, by file name), header (the file's column names), record (its text)
-    and fields (still quoted; see `field`).
+    Making this object runs the first pass. The files must then stay as they are for as long as records are read.
     """
-    scanned = union_all(_scan_lines(spark, split, path) for split, path in paths.items())
-    lines = materialize(_mark_lines(scanned), "csv-lines")
-    # Once stored, the chunk table has a known size, so Spark broadcasts it if it is small. If it is not,
-    # the join is by chunk and not by file, so one huge file is still no hot key.
-    chunks = materialize(_settle_chunks(lines), "csv-chunks")
-    headers = (
-        _join_lines(_number_lines(lines, chunks.where("earlier <= 1")).where(F.col("record_no") == HEADER_NO), *FILE)
-        .withColumn("line", F.ltrim("line", F.lit(BYTE_ORDER_MARK)))
-        .select(*FILE, F.transform(_raw_fields(), _unquote).alias("header"))
-    )
-    numbered = _number_lines(lines, materialize(chunks.join(headers, FILE), "csv-headers"))
-    numbered = numbered.withColumn("row_idx", F.col("file_start") + F.col("record_no"))
 
-    key = [*FILE, "record_no", "row_idx", "header"]
-    records = numbered.where("whole").select(*key, "line").union(_join_lines(numbered.where("NOT whole"), *key))
-    return records.select(*key, _record().alias("record"), _raw_fields().alias("fields"))
+    def __init__(self, spark: SparkSession, paths: Paths):
+        self._lines = {split: _scan_lines(spark, split, path) for split, path in paths.items()}
+        self._chunks = self._first_pass({})
+        # At most one short row for each file split, of which Spark itself holds a longer description.
+        borders = self._chunks.rows.where("inside OR lacks_lead").select("chunk", "inside", "lacks_lead").collect()
+        self._starting_inside = {row.chunk for row in borders if row.inside}
+        if long_leads := {row.chunk: row.inside for row in borders if row.lacks_lead}:
+            self._chunks = self._first_pass(long_leads)
+
+    def _first_pass(self, long_leads: Mapping[int, bool]) -> SideTable:
+        lines = union_all(self._lines.values())
+        tallies = lines.mapInArrow(partial(tally_chunks, long_leads), from_arrow_schema(TALLY))
+        return SideTable(_settle_chunks(tallies), "csv-chunks")
+
+    def headers(self) -> DataFrame:
+        """split, file_name, file_path and `header`, the column names, of every file that has one. Reads no file."""
+        return self._chunks.rows.select(*FILE, "header").where(F.isnotnull("header")).distinct()
+
+    def records(self, *splits: str) -> DataFrame:
+        """The records of these splits, by default of all. Every use of the result reads their files.
+
+        Columns: those of `headers`, record_no (from 0 in each file), row_idx (from 0 over all records of the split,
+        by file name), record (its text) and fields (still quoted; see `field`).
+        """
+        lines = union_all(self._lines[split] for split in splits or self._lines).drop("split", "path", "start")
+        cut = lines.mapInArrow(partial(cut_records, self._starting_inside), RECORD_SCHEMA)
+        changed = F.raise_error(F.concat("file_path", F.lit(" changed while it was being read")))
+        start = F.col("line").cast("string")
+        line = (
+            F.when(F.isnull("bytes_read"), start)
+            .when(F.col("bytes_read") == F.col("n_bytes"), F.concat_ws("\n", start, "rest"))
+            .otherwise(changed)
+        )
+        row_idx = (F.col("file_start") + F.col("record_no")).alias("row_idx")
+        return (
+            self._chunks.join_to(cut, ["chunk"])
+            .withColumns({"line": line, "record_no": F.col("earlier") + F.col("number") - 1})
+            .where(F.col("record_no") >= 0)
+            .select(*FILE, "record_no", row_idx, "header", _record().alias("record"), _raw_fields().alias("fields"))
+        )
 
 
 def field(name: str) -> Column:

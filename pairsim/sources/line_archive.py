@@ -17,7 +17,7 @@ def restore_files(lines: DataFrame, kinds: Sequence[str], folder: str | None = N
     """Write the archived files of the given kinds into a new folder, and return the folder of each kind.
 
     A file becomes `file_name=<name>/`, with one piece per task that wrote it, so a huge file does not pass
-    through one task. `read_records` reads such a folder as the one file that it stands for.
+    through one task. `CsvFiles` reads such a folder as the one file that it stands for.
     """
     spark = lines.sparkSession
     folder = folder or f"{scratch_folder(spark, 'delivery')}/files"

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsim.defaults import TEXT_COLUMNS
-from pairsim.sources.csv_records import FILE, HEADER_NO, Paths, field, read_records
+from pairsim.sources.csv_records import FILE, CsvFiles, Paths, field
 from pairsim.sources.sinks import write_table
 
 REQUIRED_COLUMNS = ("id", *TEXT_COLUMNS)
@@ -27,10 +27,6 @@ class PairColumns(NamedTuple):
     label: str = "label"
 
 
-def is_record() -> Column:
-    return F.col("record_no") != HEADER_NO
-
-
 def _absent_from_header(required: Sequence[str]) -> Column:
     return F.array_except(F.lit(list(required)), "header")
 
@@ -51,7 +47,7 @@ def _with_pair_fields(records: DataFrame, columns: PairColumns) -> DataFrame:
 
 def parse_pairs(records: DataFrame, columns: PairColumns = PairColumns()) -> DataFrame:
     """One row per record, typed. A faulty record has its `fault` and keeps its raw text in `record`."""
-    return _with_pair_fields(records.where(is_record()), columns).select(
+    return _with_pair_fields(records, columns).select(
         *FILE,
         "record_no",
         "row_idx",
@@ -64,7 +60,7 @@ def parse_pairs(records: DataFrame, columns: PairColumns = PairColumns()) -> Dat
 
 def read_pairs(spark: SparkSession, paths: Paths, columns: PairColumns = PairColumns()) -> DataFrame:
     """Read the pair files under each `split: path`. Labels of the predict split are discarded."""
-    return parse_pairs(read_records(spark, paths), columns)
+    return parse_pairs(CsvFiles(spark, paths).records(), columns)
 
 
 def stage_paths(paths: Paths, stage: str) -> Paths:
@@ -79,9 +75,9 @@ def load_splits(spark: SparkSession, paths: Paths, stage: str, columns: PairColu
     return read_pairs(spark, stage_paths(paths, stage), columns)
 
 
-def missing_columns(records: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+def missing_columns(delivery: CsvFiles, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """The files whose header lacks required columns, which are listed in `missing`."""
-    headers = records.where(~is_record()).select(*FILE, _absent_from_header(required).alias("missing"))
+    headers = delivery.headers().select(*FILE, _absent_from_header(required).alias("missing"))
     return headers.where(F.array_size("missing") > 0)
 
 
@@ -97,25 +93,27 @@ def sound_only(stored: DataFrame) -> DataFrame:
 
 def validate_files(spark: SparkSession, paths: Paths, columns: PairColumns = PairColumns()) -> DataFrame:
     """Count each file's records by fault. A file with only a header is listed too."""
-    checked = _with_pair_fields(read_records(spark, paths), columns)
-    verdicts = checked.withColumn("verdict", F.when(is_record(), F.coalesce("fault", F.lit("n_sound"))))
+    delivery = CsvFiles(spark, paths)
+    checked = _with_pair_fields(delivery.records(), columns)
+    verdicts = checked.select(*FILE, F.coalesce("fault", F.lit("n_sound")).alias("verdict"))
+    verdicts = verdicts.unionByName(delivery.headers(), allowMissingColumns=True)
     return verdicts.groupBy(*FILE).agg(
-        F.bool_or(F.array_contains("header", "label")).alias("has_label"),
+        F.bool_or(F.array_contains("header", columns.label)).alias("has_label"),
         F.count("verdict").alias("n_records"),
         *[F.count_if(F.col("verdict") == name).alias(name) for name in (*FAULTS, "n_sound")],
     )
 
 
-def parse_template(records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """A template's columns as text, with `row_idx`. Without `columns`, the first file's header names them."""
+def parse_template(delivery: CsvFiles, columns: Sequence[str] | None = None) -> DataFrame:
+    """The 'template' split's columns as text, with `row_idx`. Without `columns`, its first header names them."""
     if columns is None:
-        first = records.where(~is_record()).orderBy("file_name", "file_path").select("header").first()
+        first = delivery.headers().where("split = 'template'").orderBy("file_name", "file_path").first()
         columns = first.header if first else TEMPLATE_COLUMNS
-    return records.where(is_record()).select("row_idx", *[field(name).alias(name) for name in columns])
+    return delivery.records("template").select("row_idx", *[field(name).alias(name) for name in columns])
 
 
 def read_template(
     spark: SparkSession, path: str | list[str], columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Read a submission template, keeping its columns, its row order and the leading zeros of its ids."""
-    return parse_template(read_records(spark, {"template": path}), columns)
+    return parse_template(CsvFiles(spark, {"template": path}), columns)

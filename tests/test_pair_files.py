@@ -9,9 +9,9 @@ from hypothesis import strategies as st
 
 from pairsim.jobs.pair_files import export_pair_files, ingest_pair_files, load_by_roles, load_stage, read_back
 from pairsim.sources.line_archive import restore_files
-from pairsim.sources.pair_files import load_splits, read_pairs, read_template
+from pairsim.sources.pair_files import PairColumns, load_splits, read_pairs, read_template, validate_files
 from tests.odd_tables import BOM, TEXTS
-from tests.support import NAN, frame, pair, read_csv_folder, rows_of
+from tests.support import NAN, frame, pair, read_csv_folder, rows_of, shuffled_rows
 
 # Made up for the tests, with one deliberately faulty record.
 SAMPLE = 'id,sentence_1,sentence_2,label\n007,"a, ""b""","x\ny",1.0\n008,NA, pad ,2\n009,"",한국어,\n'
@@ -110,6 +110,45 @@ def test_a_file_restored_in_many_pieces_reads_like_the_original(spark, setting):
     assert rows_of(read_pairs(spark, paths), *COLUMNS) == expected
 
 
+def test_scratch_storage_grows_with_the_chunks_and_no_record_is_shuffled(spark, tmp_path):
+    def scratch_bytes() -> int:
+        return sum(path.stat().st_size for path in Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*"))
+
+    draw, before = random.Random(1), scratch_bytes()
+    records = "".join(f'{number},"{draw.randbytes(40).hex()}\nmore",b\n' for number in range(20_000))
+    pairs = read_pairs(spark, {"train": _write(tmp_path / "train.csv", "id,sentence_1,sentence_2\n" + records)})
+    assert pairs.where("int(id) = row_idx AND endswith(sentence_1, 'more')").count() == 20_000
+    assert shuffled_rows(pairs) == 0 and scratch_bytes() - before < len(records) / 100
+
+
+def test_headers_and_records_that_are_longer_than_many_chunks_are_read_whole(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", 10_000)
+    long = "some words\n" * 3000
+    text = "\n" * 12_000 + f'id,"{long}",sentence_1,sentence_2\n1,,"{long}",b\n2,,{"x" * 25_000},"{long}"\n3,,a,b'
+    pairs = read_pairs(spark, {"train": _write(tmp_path / "train.csv", text)})
+    assert rows_of(pairs, *COLUMNS) == [(0, "1", long, "b"), (1, "2", "x" * 25_000, long), (2, "3", "a", "b")]
+
+
+def test_both_passes_see_the_same_chunks_and_a_changed_file_is_an_error(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", 1000)
+    text, expected = _awkward_file(2, 30)
+    pairs = read_pairs(spark, {"dev": _write(tmp_path / "dev.csv", text)})
+    setting("spark.sql.files.maxPartitionBytes", 777)
+    assert rows_of(pairs, *COLUMNS) == expected
+
+    pairs = read_pairs(spark, {"dev": _write(tmp_path / "other.csv", SAMPLE)})
+    _write(tmp_path / "other.csv", SAMPLE.replace("NA", ""))
+    with pytest.raises(Exception, match="other.csv changed while it was being read"):
+        pairs.collect()
+
+
+def test_validation_looks_for_the_label_under_its_given_name(spark, tmp_path):
+    for name, text in {"a": "id,sentence_1,sentence_2,score\n1,a,b,x\n", "b": "label\n", "c": "\n"}.items():
+        _write(tmp_path / f"{name}.csv", text)
+    report = validate_files(spark, {"train": str(tmp_path)}, PairColumns(label="score"))
+    assert rows_of(report, "file_name", "has_label", "bad_label") == [("a.csv", True, 1), ("b.csv", False, 0)]
+
+
 def test_ingest_quarantines_faulty_records_and_a_rerun_adds_nothing(spark, tmp_path, out_dir):
     paths = {"train": _write(tmp_path / "a.csv", SAMPLE), "predict": _write(tmp_path / "b.csv", SAMPLE)}
     ingest_pair_files(spark, {**paths, "dev": paths["train"]}, out_dir)
