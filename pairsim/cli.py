@@ -10,28 +10,37 @@ from pyspark.sql import SparkSession
 from pairsim.defaults import LABELLED_SPLITS, MAX_LENGTH, SEED
 from pairsim.functions.features import overlap_score
 from pairsim.jobs.augmentation import augment_training_set
-from pairsim.jobs.inference import inference_job
-from pairsim.jobs.training import train_job
+from pairsim.jobs.inference import inference_job, predict_by_columns
+from pairsim.jobs.training import train_job, train_on_columns
 from pairsim.models.additive import AdditiveTrainer
 from pairsim.models.base import Trainer
 from pairsim.models.boosted import BoostedTrainer
+from pairsim.models.epochs import EpochTrainer
 from pairsim.models.parallel_training import NetworkTrainer
-from pairsim.models.store import KINDS
+from pairsim.models.store import load_scorer
+from pairsim.models.synchronous_training import SynchronousTrainer
+from pairsim.models.text_columns import TextColumnsScorer
+from pairsim.models.token_vectors import TokenVectorModel
 from pairsim.operators.augment import METHODS, RATE, SYNONYM_METHODS
 from pairsim.plans.catalog import all_queries
 from pairsim.session import build_session
-from pairsim.sources.pair_files import PairColumns
+from pairsim.sources.pair_files import PairColumns, read_template
 from pairsim.sources.sinks import write_table
 from pairsim.sources.tables import read_table
 
-FEATURE_TRAINERS = {"additive": AdditiveTrainer, "boosted": BoostedTrainer}
+TRAINERS = {
+    "additive": AdditiveTrainer,
+    "boosted": BoostedTrainer,
+    "token_vectors": NetworkTrainer,
+    "exact_token_vectors": SynchronousTrainer,
+}
 
 
 def _trainer(spark: SparkSession, args: argparse.Namespace) -> Trainer:
     """The chosen trainer with the given settings. A setting that it has no use for is an error."""
-    trainer = FEATURE_TRAINERS.get(args.model_name, NetworkTrainer)
+    trainer = TRAINERS[args.model_name]
     given = {
-        "--max-epoch": ("epochs" if trainer is NetworkTrainer else "rounds", args.max_epoch),
+        "--max-epoch": ("epochs" if issubclass(trainer, EpochTrainer) else "rounds", args.max_epoch),
         "--learning-rate": ("learning_rate", args.learning_rate),
         "--batch-size": ("batch_size", args.batch_size),
         "--shuffle": ("shuffle", args.shuffle),
@@ -45,25 +54,39 @@ def _trainer(spark: SparkSession, args: argparse.Namespace) -> Trainer:
     if unused:
         raise SystemExit(f"the {args.model_name} model has no use for {', '.join(unused)}")
     settings = {name: value for name, value in given.values() if value is not None}
-    if trainer is NetworkTrainer:
+    if issubclass(trainer, EpochTrainer):
         if not args.vocabulary:
             raise SystemExit(f"the {args.model_name} model needs --vocabulary")
         wordpieces = spark.read.parquet(args.vocabulary)
-        settings["network"] = KINDS[args.model_name].from_table(wordpieces, args.max_length or MAX_LENGTH)
+        settings["network"] = TokenVectorModel.from_table(wordpieces, args.max_length or MAX_LENGTH)
     return trainer(**settings)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     paths = dict(zip(LABELLED_SPLITS, (args.train_path, args.dev_path, args.test_path or args.dev_path)))
-    train_job(spark, paths, args.out_dir, _trainer(spark, args), args.model_path, PairColumns(*args.columns))
+    if args.text_columns:
+        if args.model_name != "additive" or args.columns:
+            raise SystemExit("--text-columns goes with the additive model, and without --columns")
+        roles = args.text_columns, args.target_column or "label", args.dropped_columns or ()
+        train_on_columns(spark, paths, args.out_dir, *roles, _trainer(spark, args), args.model_path)
+    elif args.target_column or args.dropped_columns:
+        raise SystemExit("--target-column and --dropped-columns need --text-columns")
+    else:
+        train_job(spark, paths, args.out_dir, _trainer(spark, args), args.model_path, PairColumns(*args.columns))
     spark.read.parquet(f"{args.out_dir}/curve").orderBy("round_no").show(1000)
     spark.read.parquet(f"{args.out_dir}/metrics").orderBy("split").show()
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
-    scorer = args.model_path or overlap_score()
-    paths = args.predict_path, args.template_path, args.out_dir
-    inference_job(spark, scorer, *paths, None, args.single_file, PairColumns(*args.columns))
+    scorer = load_scorer(spark, args.model_path) if args.model_path else overlap_score()
+    if isinstance(scorer, TextColumnsScorer):
+        if args.columns:
+            raise SystemExit(f"this scorer has no use for --columns; it reads {', '.join(scorer.text_columns)}")
+        template = read_template(spark, args.template_path)
+        predict_by_columns(spark, scorer, args.predict_path, template, args.out_dir, args.single_file)
+    else:
+        paths = args.predict_path, args.template_path, args.out_dir
+        inference_job(spark, scorer, *paths, None, args.single_file, PairColumns(*args.columns))
 
 
 def _augment(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -90,11 +113,15 @@ def _parser() -> argparse.ArgumentParser:
         train.add_argument(flag, required=True)
     train.add_argument("--test-path", help="default: the dev path")
     train.add_argument("--model-path", help="where to save the scorer; default: OUT_DIR/scorer")
-    train.add_argument("--model-name", choices=KINDS, default="additive")
-    train.add_argument("--max-epoch", type=int, help="epochs of token_vectors, or rounds of the other models")
+    train.add_argument("--model-name", choices=TRAINERS, default="additive")
+    train.add_argument("--max-epoch", type=int, help="epochs of token vectors, or rounds of the other models")
     train.add_argument("--learning-rate", type=float)
     train.add_argument("--seed", type=int)
-    networks = train.add_argument_group("for token_vectors")
+    own = train.add_argument_group("for files with any number of text columns")
+    own.add_argument("--text-columns", nargs="+", metavar="NAME", help="the scorer is saved with these, for predict")
+    own.add_argument("--target-column", metavar="NAME", help="default: label")
+    own.add_argument("--dropped-columns", nargs="+", metavar="NAME", help="required, but hidden from the scorer")
+    networks = train.add_argument_group("for token vectors")
     networks.add_argument("--vocabulary", help="Parquet table of token_id, token and embedding")
     networks.add_argument("--batch-size", type=int)
     networks.add_argument("--max-length", type=int)

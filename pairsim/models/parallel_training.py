@@ -1,182 +1,98 @@
 """Fine-tuning token vectors across the cluster by local steps and averaging (McDonald et al., 2010).
 
-An epoch's examples are dealt into shards. Each task runs AdamW over the mini-batches of one shard, and Spark
-averages the changes that the tasks made. That happens every `sync_steps` steps, so copies never drift far
-apart however large the epoch. A shard depends only on the data and the settings, so a lost task is simply rerun.
+An epoch's mini-batches are dealt out to shards. Each task runs a copy of the optimizer over those of one shard, and
+Spark averages the copies, moments included. That happens every `sync_steps` steps, so they never drift far apart
+however large the epoch. A shard depends only on the data and the settings, so a lost task is simply rerun.
 """
 
-import hashlib
+import copy
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsim.arrays import from_matrix, to_matrix, to_ragged
-from pairsim.defaults import BATCH_SIZE, SEED
+from pairsim.arrays import from_matrix, to_matrix
+from pairsim.defaults import SEED
 from pairsim.functions.draws import Draws
 from pairsim.functions.numbers import div
 from pairsim.guards import require_positive
-from pairsim.models.base import NothingToLearn, Round
-from pairsim.models.store import read_scorer, write_scorer
-from pairsim.models.token_vectors import Gradient, TokenVectorModel, forward
-from pairsim.operators.ordering import with_row_index
-from pairsim.sources.commits import Commits, keep_settings
-from pairsim.sources.scratch import cached, in_parts, scratch_folder, temporary_scratch
+from pairsim.models.adamw import AdamW
+from pairsim.models.epochs import EpochTrainer, summed_error
+from pairsim.operators.ordering import Order, draw_order
+from pairsim.sources.scratch import cached, in_parts, shared
 
-STEPS_SCHEMA = "epoch INT, step BIGINT, n BIGINT, train_loss DOUBLE"
-
-
-class AdamW:
-    """AdamW (Loshchilov and Hutter, 2019) that touches only the rows of the embedding that have a gradient."""
-
-    MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-8
-
-    def __init__(self, embedding: np.ndarray, learning_rate: float, weight_decay: float):
-        self.embedding = embedding.copy()
-        self.learning_rate, self.weight_decay = learning_rate, weight_decay
-        self.means, self.squares = np.zeros((2, *embedding.shape), embedding.dtype)
-        self.steps = 0
-
-    def step(self, gradient: Gradient) -> None:
-        rows, slopes = gradient
-        self.steps += 1
-        correction = math.sqrt(1 - self.SQUARE_DECAY**self.steps) / (1 - self.MEAN_DECAY**self.steps)
-        mean = self.means[rows] = self.MEAN_DECAY * self.means[rows] + (1 - self.MEAN_DECAY) * slopes
-        square = self.squares[rows] = self.SQUARE_DECAY * self.squares[rows] + (1 - self.SQUARE_DECAY) * slopes**2
-        update = correction * mean / (np.sqrt(square) + self.EPSILON)
-        self.embedding[rows] -= self.learning_rate * (update + self.weight_decay * self.embedding[rows])
+READINGS_SCHEMA = "is_loss BOOLEAN, index BIGINT, n BIGINT, values ARRAY<DOUBLE>"
 
 
 def _readings(is_loss: bool, index: np.ndarray, n: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    """Rows of values that are averaged over the shards: the change of a token's vector, or the loss of a step."""
+    """Rows of values that are averaged over the shards: the state of a token, or the loss of a step."""
     columns = {"is_loss": np.full(len(index), is_loss), "index": index, "n": n}
-    return pa.record_batch({**columns, "values": from_matrix(values.astype(float))})
+    return pa.record_batch({**columns, "values": from_matrix(values.reshape(len(index), -1).astype(float))})
+
+
+def _train_shard(start: Broadcast, batch_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # A shard holds at most `sync_steps` mini-batches, whatever the size of the training set.
+    if not (batches := list(batches)):
+        return
+    shard, optimizer, log = pa.Table.from_batches(batches), AdamW(**copy.deepcopy(start.value)), []
+    is_used = np.zeros(len(optimizer.state), bool)
+    for offset in range(0, len(shard), batch_size):
+        batch = shard.slice(offset, batch_size)
+        error, (rows, slopes) = summed_error(optimizer.embedding, batch)
+        optimizer.step((rows, slopes / len(batch)))
+        log.append((len(batch), error / len(batch)))
+        is_used[rows] = True
+    yield _readings(True, np.arange(len(log)), *map(np.array, zip(*log)))
+    yield _readings(False, np.flatnonzero(is_used), np.full(is_used.sum(), len(shard)), optimizer.state[is_used])
 
 
 @dataclass(frozen=True)
-class NetworkTrainer:
-    """Fine-tunes `network` under absolute error. Pairs need a unique `pair_no`, which gives their file order.
+class NetworkTrainer(EpochTrainer):
+    """Takes many small steps at little cost. A step is one mini-batch on each shard, and updates only its tokens.
 
     `shards` tasks train at once; raise it for a large training set. The result depends on it like on any other
-    setting, but never on the size of the cluster. With `path`, the settings, the model and its step losses are
-    saved there after every epoch. A second call goes on from the last saved one, and refuses other settings.
+    setting, but never on the size of the cluster. One shard gives that of a single machine, for any `sync_steps`.
     """
 
-    network: TokenVectorModel
-    epochs: int = 1
-    batch_size: int = BATCH_SIZE
-    learning_rate: float = 0.003
-    shuffle: bool = True
     seed: int = SEED
-    weight_decay: float = 0.01
     shards: int = 8
     sync_steps: int = 1024
-    path: str | None = None
 
     def __post_init__(self):
-        require_positive(epochs=self.epochs, batch_size=self.batch_size, learning_rate=self.learning_rate)
+        super().__post_init__()
         require_positive(shards=self.shards, sync_steps=self.sync_steps)
 
-    def settings(self) -> dict:
-        """Everything but the data that the result of an epoch depends on."""
-        start = hashlib.sha256(repr(self.network.vocabulary).encode() + self.network.embedding.tobytes()).hexdigest()
-        own = {each.name: getattr(self, each.name) for each in fields(self) if each.name not in ("epochs", "path")}
-        return {**own, "network": start, "max_length": self.network.max_length}
-
-    def fit(self, train: DataFrame) -> list[Round]:
-        spark = train.sparkSession
-        saved = Commits(spark, self.path or scratch_folder(spark, "epochs"))
-        keep_settings(saved, self.settings())
-        networks = [read_scorer(spark, folder) for folder in saved.finished().values()][: self.epochs]
-        if len(networks) < self.epochs:
-            ordered = train if self.shuffle else with_row_index(train, "pair_no")
-            key = "pair_no" if self.shuffle else "row_idx"
-            with cached(ordered.select(key, "label", self.network.sequences().alias("sequences"))) as examples:
-                n = examples.count()
-                if not n:
-                    raise NothingToLearn
-                for epoch in range(len(networks), self.epochs):
-                    with saved.attempt(epoch) as folder:
-                        network = self._run_epoch([self.network, *networks][-1], examples, n, epoch, folder)
-                        write_scorer(spark, network, folder)
-                    networks.append(network)
-        loss = F.expr("sum(n * train_loss) / sum(n)")
-        losses = dict(read_step_losses(saved).groupBy("epoch").agg(loss).collect())
-        return [Round(network, losses[epoch]) for epoch, network in enumerate(networks)]
-
-    @temporary_scratch()
-    def _run_epoch(
-        self, network: TokenVectorModel, examples: DataFrame, n: int, epoch: int, folder: str
-    ) -> TokenVectorModel:
-        syncs = math.ceil(n / (self.batch_size * self.shards * self.sync_steps))
-        if self.shuffle:
-            draws = Draws(self.seed, ["pair_no", F.lit(epoch)])
-            place = draws.below(syncs, "part"), draws.below(self.shards, "shard"), draws.number("order")
-        else:
-            batch = div("row_idx", self.batch_size)
-            place = div(batch, self.shards * self.sync_steps), (batch % self.shards).cast("int"), F.col("row_idx")
-        dealt = examples.withColumns(dict(zip(("part", "shard", "order"), place)))
-
-        embedding, first_step = network.embedding.copy(), 0
-        for number, part in enumerate(in_parts(dealt, syncs, "order")):
-            sharded = part.repartitionById(self.shards, "shard").sortWithinPartitions("order")
-            start = examples.sparkSession.sparkContext.broadcast(embedding)
-            try:
-                with cached(self._train_shards(start, sharded.select("sequences", "label"))) as averages:
-                    losses = averages.where("is_loss")
-                    losses.selectExpr(
-                        f"{epoch} AS epoch", f"index + {first_step} AS step", "n", "values[0] AS train_loss"
-                    ).write.parquet(f"{folder}/steps/{number}")
-                    first_step += losses.count()
-                    # At most one row per token.
-                    changes = averages.where("NOT is_loss").select("index", "values").toArrow()
-            finally:
-                start.destroy()
-            if len(changes):
-                embedding[changes["index"].to_numpy()] += to_matrix(changes["values"])
-        return network.with_embedding(embedding)
-
-    def _train_shards(self, start: Broadcast, sharded: DataFrame) -> DataFrame:
-        """Train a copy of the embedding on each partition and average the results.
-
-        A token is averaged over the shards that changed it, so a rare token's update is not watered down.
+    def _shuffled(self, spark: SparkSession, epoch: int) -> Order:
+        return draw_order(spark, Draws(self.seed, ["pair_no", F.lit(epoch)]).number("order"), ["pair_no"])
+
+    def _run_epoch(self, optimizer: AdamW, examples: DataFrame, n: int, epoch: int, log: str) -> None:
+        n_steps, batch = math.ceil(n / (self.batch_size * self.shards)), div("row_idx", self.batch_size)
+        place = {"part": div(batch, self.shards * self.sync_steps), "shard": (batch % self.shards).cast("int")}
+        first_steps = range(0, n_steps, self.sync_steps)
+        for first_step, part in zip(first_steps, in_parts(examples.withColumns(place), len(first_steps), "row_idx")):
+            with shared(part.sparkSession, vars(optimizer)) as start, cached(self._averages(start, part)) as averages:
+                averages.where("is_loss").selectExpr(
+                    f"{epoch} AS epoch", f"index + {first_step} AS step", "n", "values[0] AS train_loss"
+                ).write.parquet(f"{log}/{first_step}")
+                # At most one row per token.
+                tokens, states = averages.where("NOT is_loss").select("index", "values").toArrow().columns
+            optimizer.state[tokens.to_numpy()] = to_matrix(states).reshape(-1, *optimizer.state.shape[1:])
+            optimizer.steps += min(self.sync_steps, n_steps - first_step)
+
+    def _averages(self, start: Broadcast, part: DataFrame) -> DataFrame:
+        """Train a copy of the optimizer on each shard and average the results.
+
+        A token is averaged over the shards that used it, so a rare token's update is not watered down.
         """
-        batch_size, settings = self.batch_size, (self.learning_rate, self.weight_decay)
-
-        def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # A shard holds about `sync_steps` mini-batches, whatever the size of the training set.
-            batches = list(batches)
-            if not batches:
-                return
-            shard, optimizer, log = pa.Table.from_batches(batches), AdamW(start.value, *settings), []
-            for offset in range(0, len(shard), batch_size):
-                batch = shard.slice(offset, batch_size)
-                predictions, backward = forward(optimizer.embedding, *to_ragged(pc.list_flatten(batch["sequences"])))
-                errors = np.nan_to_num(predictions) - batch["label"].to_numpy()
-                optimizer.step(backward(np.sign(errors) / len(errors)))
-                log.append((len(errors), np.abs(errors).mean()))
-            sizes, losses = map(np.array, zip(*log))
-            yield _readings(True, np.arange(len(log)), sizes, losses[:, None])
-            change = optimizer.embedding - start.value
-            changed = np.flatnonzero(change.any(axis=1))
-            yield _readings(False, changed, np.full(len(changed), len(shard)), change[changed])
-
-        width = self.network.embedding.shape[1]
-        means = [F.sum(F.col("n") * F.get("values", place)) / F.sum("n") for place in range(width)]
-        return (
-            sharded.mapInArrow(train_shard, "is_loss BOOLEAN, index BIGINT, n BIGINT, values ARRAY<DOUBLE>")
-            .groupBy("is_loss", "index")
-            .agg(F.sum("n").alias("n"), F.array(*means).alias("values"))
-        )
-
-
-def read_step_losses(epochs: Commits) -> DataFrame:
-    """The loss of every step of the saved epochs. A step is one mini-batch on each shard."""
-    folders = [f"{folder}/steps" for folder in epochs.finished().values()]
-    return epochs.spark.read.schema(STEPS_SCHEMA).parquet(*folders, recursiveFileLookup=True)
+        sharded = part.repartitionById(self.shards, "shard").sortWithinPartitions("row_idx")
+        train = partial(_train_shard, start, self.batch_size)
+        readings = sharded.select("sequences", "label").mapInArrow(train, READINGS_SCHEMA)
+        means = (f"sum(n * get(values, {place})) / sum(n)" for place in range(3 * self.network.embedding.shape[1]))
+        values = F.expr(f"array({', '.join(means)})").alias("values")
+        return readings.groupBy("is_loss", "index").agg(F.sum("n").alias("n"), values)

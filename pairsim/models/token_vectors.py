@@ -104,7 +104,7 @@ class TokenVectorModel(ColumnScorer):
         table = {
             "token_id": list(self.vocabulary.values()),
             "token": list(self.vocabulary),
-            "embedding": from_matrix(self.embedding.astype(np.float32)),
+            "embedding": from_matrix(self.embedding),
         }
         return self.spark.createDataFrame(pa.table(table))
 

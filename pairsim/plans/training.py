@@ -1,15 +1,21 @@
 """Queries that fit scorers."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pairsim.defaults import LABELLED_SPLITS
 from pairsim.jobs import experiments, training
 from pairsim.models.additive import AdditiveTrainer, fit_linear
 from pairsim.models.boosted import BoostedTrainer
+from pairsim.models.epochs import read_step_losses
 from pairsim.models.parallel_training import NetworkTrainer
+from pairsim.models.synchronous_training import SynchronousTrainer
 from pairsim.models.token_vectors import TokenVectorModel
 from pairsim.operators.pairs import held_out, usable
 from pairsim.operators.scoring import Model, score_pairs
+from pairsim.sources.commits import Commits
 from pairsim.sources.line_archive import restore_files
 from pairsim.sources.scratch import output_folder
 from pairsim.sources.tables import read_table
@@ -82,8 +88,23 @@ def fit_pooled_head(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return training.fit_pooled_head(pairs, states, output_folder(spark, out_dir))
 
 
-def train_token_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fine-tune the supplied token vectors on the train pairs for three epochs."""
+def train_token_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, shards: int = NetworkTrainer.shards
+) -> DataFrame:
+    """Fine-tune the supplied token vectors on the train pairs for three epochs, in `shards` tasks at once."""
     network = TokenVectorModel.from_table(read_table(spark, data_dir, "wordpieces"))
-    trainer = NetworkTrainer(network, epochs=3, batch_size=32, learning_rate=0.02)
+    trainer = NetworkTrainer(network, epochs=3, batch_size=32, learning_rate=0.02, shards=shards)
     return training.fine_tune(_pairs(spark, data_dir), trainer, output_folder(spark, out_dir)).token_vectors()
+
+
+def train_with_one_optimizer(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, steps_per_epoch: int = 8
+) -> DataFrame:
+    """Fine-tune the token vectors in three epochs of large batches, to the weights that one machine would reach."""
+    pairs, folder = _pairs(spark, data_dir), output_folder(spark, out_dir)
+    network = TokenVectorModel.from_table(read_table(spark, data_dir, "wordpieces"))
+    batch_size = max(math.ceil(usable(pairs, "train").count() / steps_per_epoch), 1)
+    trainer = SynchronousTrainer(network, epochs=3, batch_size=batch_size, learning_rate=0.01)
+    vectors = training.fine_tune(pairs, trainer, folder).token_vectors()
+    n_steps = read_step_losses(Commits(spark, f"{folder}/scorer")).count()
+    return vectors.select("token_id", F.lit(n_steps).alias("n_steps"), "embedding")

@@ -5,14 +5,17 @@ import pytest
 from pyspark import SparkContext
 
 from pairsim.jobs.training import fine_tune
+from pairsim.models.adamw import AdamW
+from pairsim.models.epochs import read_step_losses
 from pairsim.models.external import BatchScorer, onnx_model
-from pairsim.models.parallel_training import AdamW, NetworkTrainer, read_step_losses
+from pairsim.models.parallel_training import NetworkTrainer
 from pairsim.models.token_vectors import TokenVectorModel, forward
 from pairsim.operators.scoring import score_pairs
 from pairsim.operators.tokenizers import WholeWords
 from pairsim.plans import training as plans
 from pairsim.plans.common_sql import WORD_PIECES
 from pairsim.sources.commits import Commits
+from pairsim.sources.inputs import InputChanged
 from pairsim.sources.tables import read_table
 from tests.odd_tables import WORDPIECES
 from tests.support import frame, l1, load, pair, rows_of, run_sql
@@ -53,9 +56,9 @@ def test_sharded_training_equals_the_same_steps_and_averages_done_by_hand(spark,
     trained = trainer.fit(frame(spark, "sentence_pairs", rows[::-1]))[0]
 
     index = {token: row for row, token in enumerate(network.vocabulary)}
-    embedding, losses = network.embedding, np.zeros(4)
+    merged, losses = AdamW.starting_at(network.embedding, trainer.learning_rate, trainer.weight_decay), np.zeros(4)
     for part in range(2):
-        copies = [AdamW(embedding, trainer.learning_rate, trainer.weight_decay) for _ in range(2)]
+        copies = [replace(merged, state=merged.state.copy()) for _ in range(2)]
         for number in range(4 * part, 4 * part + 4):
             batch, copy = rows[2 * number : 2 * number + 2], copies[number % 2]
             sequences = [[index[t] for t in f"[CLS] {text} [SEP]".split()] for row in batch for text in row[4:6]]
@@ -63,9 +66,9 @@ def test_sharded_training_equals_the_same_steps_and_averages_done_by_hand(spark,
             errors = predictions - [row[6] for row in batch]
             copy.step(backward(np.sign(errors) / 2))
             losses[number // 2] += np.abs(errors).sum() / 4
-        embedding = np.mean([copy.embedding for copy in copies], axis=0)
+        merged = replace(copies[0], state=np.mean([copy.state for copy in copies], axis=0))
 
-    assert trained.scorer.embedding == pytest.approx(embedding, abs=1e-5)
+    assert trained.scorer.embedding == pytest.approx(merged.embedding, abs=1e-5)
     logged = rows_of(read_step_losses(Commits(spark, out_dir)))
     assert np.allclose(logged, [(0, step, 4, loss) for step, loss in enumerate(losses)])
     assert trained.train_loss == pytest.approx(losses.mean())
@@ -84,13 +87,15 @@ def test_training_that_resumes_equals_training_that_never_stopped(spark, odd_dir
     assert [row[0] for row in curve] == [1, 2] and np.isfinite(curve).all()
 
 
-def test_resuming_with_other_settings_is_refused(spark, odd_dir, network, out_dir):
+def test_resuming_with_other_settings_or_other_pairs_is_refused(spark, odd_dir, network, out_dir):
     pairs, trainer = read_table(spark, odd_dir, "sentence_pairs"), NetworkTrainer(network, shards=2)
     fine_tune(pairs, trainer, out_dir)
     with pytest.raises(ValueError, match="learning_rate was 0.003 and is now 0.1; shards was 2 and is now 3"):
         fine_tune(pairs, replace(trainer, learning_rate=0.1, shards=3), out_dir)
     with pytest.raises(ValueError, match="network was"):
         fine_tune(pairs, replace(trainer, network=network.with_embedding(-network.embedding)), out_dir)
+    with pytest.raises(InputChanged, match="training pairs"):
+        fine_tune(pairs.withColumn("label", pairs.label + 1), trainer, out_dir)
 
 
 def test_the_trained_vectors_do_not_depend_on_the_size_of_the_cluster(spark, network, monkeypatch, setting):

@@ -18,6 +18,7 @@ from pairsim.plans import training as plans
 from pairsim.plans.augmentation_sql import BACK_TRANSLATE
 from pairsim.plans.pair_files_sql import INGEST_PAIR_FILES
 from pairsim.plans.vectors_sql import POOLED_COSINE_SCORES
+from pairsim.sources.inputs import InputChanged
 from pairsim.sources.tables import read_table
 from tests.support import assert_same_rows, assert_useful, l1, pearson, read_csv_folder, rows_of, run_sql, usable_pairs
 
@@ -95,16 +96,20 @@ def test_training_from_files_logs_tests_and_saves(spark, small_dir, out_dir):
     assert isinstance(load_scorer(spark, f"{out_dir}/scorer"), AdditiveScorer)
 
 
-def test_after_a_stop_inference_runs_from_the_saved_scorer(spark, small_dir, labels, out_dir):
+def test_after_a_stop_inference_runs_from_the_saved_scorer(spark, small_dir, labels, out_dir, monkeypatch):
     pairs, template = (read_table(spark, small_dir, name) for name in ("sentence_pairs", "submission_template"))
     with pytest.raises(CountMismatch):
         training.train_then_submit(pairs, template.limit(5), out_dir)
     assert not Path(f"{out_dir}/submission").exists()
     with pytest.raises(ValueError, match="rounds was 5 and is now 2"):
         training.train_then_submit(pairs, template, out_dir, AdditiveTrainer(rounds=2))
+    with pytest.raises(InputChanged, match="training pairs"):
+        training.train_then_submit(pairs.withColumn("label", 5 - F.col("label")), template, out_dir)
 
     columns = ["slot_no", "id", "pair_no", "target"]
-    resumed = rows_of(training.train_then_submit(pairs.where("split != 'train'"), template, out_dir), *columns)
+    with monkeypatch.context() as patch:
+        patch.setattr(AdditiveTrainer, "fit", lambda *_: pytest.fail("the scorer was fitted again"))
+        resumed = rows_of(training.train_then_submit(pairs.where("split != 'dev'"), template, out_dir), *columns)
     assert resumed == rows_of(plans.train_then_submit(spark, small_dir))
     predict = rows_of(pairs.where("split = 'predict'"), "pair_no", "sentence_1", "sentence_2")
     assert [row[:2] for row in resumed] == rows_of(template, "slot_no", "id")
