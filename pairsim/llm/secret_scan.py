@@ -31,16 +31,18 @@ LEDGER_SCHEMA = f"blob BINARY, rules ARRAY<STRING>, findings {FINDINGS}"
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret. The pattern must mean the same to RE2 and to Python's `re` in ASCII mode.
+    """A kind of secret, as a pattern for Python's `re` in ASCII mode.
 
     Matches are leftmost and do not overlap. `group` is the secret itself; a match with a shorter one than
-    `min_length` is dropped.
+    `min_length` is dropped. Texts are first picked out by RE2, so a pattern that RE2 cannot read needs a `hint`
+    that it can, and that every text with a match holds.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    hint: str | None = None
 
     @property
     def version(self) -> str:
@@ -60,10 +62,23 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
+
+# A key covers all from its BEGIN line to its END line, however it is indented, quoted or escaped. The search for an END
+# line stops at the next BEGIN line, which keeps it linear. A key without one covers what follows for as long as that
+# is header lines, and runs of base64 that are long or end their line.
+KEY_BEGIN, KEY_END = (rf"-----{edge} [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----" for edge in ("BEGIN", "END"))
+CLOSED_KEY = rf"(?:[^-]++|(?!{KEY_BEGIN}|{KEY_END})-)*+{KEY_END}"
+KEY_HEADER = r"(?:Proc-Type|DEK-Info|Version|Comment):[^\r\n\\]*+"
+BASE64 = r"(?:[A-Za-z0-9+/=]|\\/)"
+UNCLOSED_KEY = rf"""(?:(?:\\[nrt]|[^A-Za-z0-9])*+(?:{KEY_HEADER}|{BASE64}{{16,}}+|{BASE64}++(?![^\r\n\\"'])))*+"""
+
+# A run that only begins like a token is matched too, without the group, so that no part of it is tried again.
+WEB_TOKEN = r"\b(eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]*+)|\beyJ[\w-]*+"
+
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*(?:-----END [A-Z ]*PRIVATE KEY-----)?"),
-    Rule("web_token", r"\beyJ[A-Za-z0-9_-]{8,1000}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]*"),
+    Rule("private_key", f"{KEY_BEGIN}(?:{CLOSED_KEY}|{UNCLOSED_KEY})", hint=KEY_BEGIN),
+    Rule("web_token", WEB_TOKEN, group=1, hint=r"\.eyJ"),
     Rule("service_token", r"\b(?:gh[opsur]_|glpat-|xox[abps]-|sk_live_|AIza)[A-Za-z0-9_-]{20,}"),
     Rule("bearer", r"\bBearer ([A-Za-z0-9._~+/-]{20,}=*)", group=1),
     Rule("url_password", r"://[^\x00-\x20/:@]+:([^\x00-\x20/@]+)@", group=1, min_length=3),
@@ -89,7 +104,7 @@ def _scanner(rules: Sequence[Rule]):
         for rule_no in np.unique(asked):
             rule, rows = rules[rule_no], asking[asked == rule_no]
             # RE2 passes over clean texts many times faster than Python can.
-            matching = pc.match_substring_regex(texts.take(rows), rule.pattern)
+            matching = pc.match_substring_regex(texts.take(rows), rule.hint or rule.pattern)
             for row in rows[matching.to_numpy(zero_copy_only=False)]:
                 findings[row] += rule.find(texts[row].as_py())
         return pa.array(findings, findings_type)
@@ -137,7 +152,7 @@ class SecretLedger:
         exceptions = SideTable(work.where((F.col("rule_nos") != usual) | (is_due & F.isnotnull("holder"))), "unusual")
         texts = versions.select(_name(keys), _blob(), whole_text().alias("text"))
         self.commits.append(
-            exceptions.join_to(texts, ["blob"], "left", spread_by=["name"])
+            exceptions.join_sparsely(texts, ["blob"], "left", spread_by=["name"])
             .withColumn("rule_nos", F.coalesce("rule_nos", usual))
             .where(is_due & (F.isnull("holder") | (F.col("holder") == F.xxhash64("name"))))
             .select(
@@ -174,7 +189,7 @@ class SecretLedger:
 
         self._update(versions, keys)
         rows = versions.select(_blob(), _name(keys), F.struct(*quoted(versions.columns)).alias("row"))
-        found = self._findings().join_to(rows, ["blob"], "left", spread_by=["name"])
+        found = self._findings().join_sparsely(rows, ["blob"], "left", spread_by=["name"])
         affected = F.when(F.isnotnull("findings"), whole_text("row.text"))
         text = F.coalesce(blank_out(affected, "findings.secret_start", "findings.secret_end"), "row.text")
         return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -1,18 +1,25 @@
 """Every credential in this file is made up for the tests."""
 
 import hashlib
+import json
 import random
+import textwrap
+import time
 from dataclasses import replace
 
+import pytest
+
 from pairsim.arrays import small_table
 from pairsim.llm.queries import secret_report
-from pairsim.llm.secret_scan import BASE_RULES, Rule, SecretLedger
+from pairsim.llm.secret_scan import BASE_RULES, RULES, Rule, SecretLedger
 from tests.llm import brute_force
 from tests.llm.support import documents, prose, stored_texts, with_clutter
-from tests.support import rows_of
+from tests.support import rows_of, shuffled_rows
 
 HEX = "0123456789abcdef"
 ACCESS = "AKIA" + "MADEUP01" * 2
+BEGIN, END = (f"-----{edge} TEST PRIVATE KEY-----" for edge in ("BEGIN", "END"))
+BODY = ("MADEUP+/" * 8 + "\n") * 3 + "MADEUP=="
 
 
 def spans(row) -> list[tuple]:
@@ -65,6 +72,37 @@ def test_redaction_removes_the_secret_and_keeps_the_rest(spark, out_dir):
     assert rows_of(redacted) == list(enumerate(cases.values()))
 
 
+def test_no_part_of_a_key_is_left_however_it_is_written(spark, out_dir):
+    key, headers = f"{BEGIN}\n{BODY}\n{END}", "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,MADEUP\n"
+    cases = {
+        "key: |\n" + textwrap.indent(key, "    ") + "\nnext: 1": "key: |\n    [REDACTED]\nnext: 1",
+        json.dumps({"key": key, "next": 1}).replace("/", "\\/"): '{"key": "[REDACTED]", "next": 1}',
+        f"{BEGIN}\n{headers}\n{BODY}\n{END}.".replace("\n", "\r\n"): "[REDACTED].",
+        key.replace("\n", " ").replace("KEY", "KEY BLOCK") + f" and {key}": "[REDACTED] and [REDACTED]",
+        f"{BEGIN}\n{headers}\n{BODY}\nIt was cut off. {key}": "[REDACTED]\nIt was cut off. [REDACTED]",
+        json.dumps(f"{BEGIN}\n{BODY}").replace("/", "\\/") + " is all": '"[REDACTED]" is all',
+        textwrap.indent(f"{BEGIN}\n{BODY}", "> "): "> [REDACTED]",
+        f"Such a file starts with {BEGIN} and goes on.": "Such a file starts with [REDACTED] and goes on.",
+        f"eyJ-eyJ eyJ{'madeUp' * 1000}.eyJmadeUpBody.madeUp!": "eyJ-eyJ [REDACTED]!",
+    }
+    redacted = SecretLedger(spark, out_dir).redact(documents(spark, list(enumerate(cases))))
+    assert rows_of(redacted) == list(enumerate(cases.values()))
+
+
+@pytest.mark.parametrize("unit", ["-eyJ", "eyJmadeUpHead.", BEGIN, BEGIN + " x", "-----BEGIN ", "-", "://a:", "token "])
+def test_hostile_text_is_scanned_in_linear_time(unit):
+    text, start = BEGIN + unit * (300_000 // len(unit)), time.process_time()
+    assert [found for rule in RULES for found in rule.find(text)]
+    assert time.process_time() - start < 3
+
+
+def test_redaction_moves_only_texts_that_may_hold_a_secret(spark, out_dir, either_join):
+    docs = spark.range(5000).selectExpr("id AS doc_id", f"id || if(id % 100 = 0, ' {HEX}', '') AS text")
+    redacted = SecretLedger(spark, out_dir).redact(docs)
+    assert rows_of(redacted) == [(no, str(no) + " [REDACTED]" * (no % 100 == 0)) for no in range(5000)]
+    assert shuffled_rows(redacted, "text") < 70
+
+
 def test_nulls_repeats_long_texts_and_clashing_columns(spark, out_dir, either_join):
     long = prose(200_000, 1) + " "
     rows = [(None, HEX), (1, None), (2, ""), (3, HEX), (3, HEX), (4, long + ACCESS), (5, "a" * 1_000_000)]
