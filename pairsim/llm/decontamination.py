@@ -2,7 +2,11 @@
 
 Both sides hash each run of `gram` words, and keep the smallest hash of every `span - gram + 1` consecutive ones
 as a fingerprint. Two texts that share `span` words hold the same window of hashes, and so share a fingerprint.
-Each shared fingerprint is then extended word by word, which makes the result exact: hashes only propose.
+
+A shared fingerprint is then extended to the few passages of `span` words around it. These are joined with the
+benchmark's by their words, which makes the result exact: hashes only propose. Item ids are attached last, so wording
+that many items share costs no more than that of one. An item too short for winnowing is one fingerprint as a whole,
+which a document computes only where it has that item's first word.
 """
 
 from functools import reduce
@@ -11,26 +15,22 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairsim.llm.sieve import with_may_match
 from pairsim.llm.texts import whole_text, without_documents
 from pairsim.operators.side_table import SideTable
+from pairsim.operators.sieve import Sieve
 from pairsim.sources.scratch import materialize
 
 # Digits, lower-case ASCII letters and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+DOCUMENT = ["doc_id", "text_hash", "n_words"]
+
 
 def _words() -> Column:
     return F.regexp_extract_all(F.translate(whole_text(), CAPITALS, CAPITALS.lower()), F.lit(WORD), 0).alias("words")
 
 
-def _window_sizes(items: DataFrame) -> dict[int, int]:
-    """For each gram size in use, the widest window that still fits the shortest passage to be found with it."""
-    widest = items.groupBy("gram").agg(F.min(F.col("needed") - F.col("gram") + 1))
-    return dict(widest.collect())
-
-
 def _is_window_minimum(window: int) -> Column:
     """Whether `fingerprint` is the rightmost smallest of some `window` consecutive hashes around `position`."""
 
@@ -41,39 +41,81 @@ def _is_window_minimum(window: int) -> Column:
     return reduce(or_, [reduce(and_, map(beats, range(-behind, window - behind))) for behind in range(window)])
 
 
-def _grams(texts: DataFrame, windows: dict[int, int]) -> DataFrame:
-    """One row per gram, `chosen` if winnowing keeps it. A text without grams has one row of nulls."""
-    n_grams = F.size("words") - F.col("gram") + 1
+def _winnowed(texts: DataFrame, span: int, gram: int) -> DataFrame:
+    """One row per `word` and `position`, with the `fingerprint` of the gram there if winnowing keeps it.
+
+    A text without words has one row of nulls.
+    """
+    n_grams = F.size("words") - gram + 1
     starts = F.when(n_grams > 0, F.sequence(F.lit(1), n_grams))
-    hashed = texts.withColumn("hashes", F.transform(starts, lambda at: F.xxhash64(F.slice("words", at, F.col("gram")))))
-    chosen = [(F.col("gram") == gram) & _is_window_minimum(window) for gram, window in windows.items()]
-    grams = hashed.select("*", F.posexplode_outer("hashes").alias("position", "fingerprint"))
-    return grams.withColumn("chosen", reduce(or_, chosen))
-
-
-def _context(reach: int) -> Column:
-    """The `reach` words before a gram, nearest first, and the gram with as many words after it."""
-    n_before = F.least("position", F.lit(reach))
-    return F.struct(
-        F.reverse(F.slice("words", F.col("position") - n_before + 1, n_before)).alias("before"),
-        F.slice("words", F.col("position") + 1, F.col("gram") + reach).alias("onward"),
+    return (
+        texts.withColumn("hashes", F.transform(starts, lambda at: F.xxhash64(F.slice("words", at, gram))))
+        .select("*", F.posexplode_outer("words").alias("position", "word"))
+        .withColumn("fingerprint", F.get("hashes", "position"))
+        .withColumn("fingerprint", F.when(_is_window_minimum(span - gram + 1), F.col("fingerprint")))
     )
 
 
-def _common_prefix(left: str, right: str) -> Column:
-    equal = F.zip_with(left, right, lambda a, b: a.eqNullSafe(b))
-    return (F.array_position(F.array_append(equal, False), False) - 1).cast("int")
+def _passages(rows: DataFrame) -> DataFrame:
+    """One row for each `passage` of `length` consecutive `words`, with its `offset` among them."""
+    offsets = rows.withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("length"))))
+    return offsets.withColumn("passage", F.array_join(F.slice("words", F.col("offset") + 1, F.col("length")), " "))
+
+
+class _Benchmark:
+    """The items' distinct fingerprints, and all their passages."""
+
+    def __init__(self, benchmark: DataFrame, span: int, gram: int):
+        self.span, self.gram = span, gram
+        items = benchmark.select("item_id", _words()).withColumn("length", F.least(F.size("words"), F.lit(span)))
+        self.short = items.where(F.col("length").between(1, span - 1))
+        # Fewer than `span` rows.
+        self.short_counts = dict(self.short.groupBy("length").count().collect())
+        winnowed = _winnowed(items, span, gram).select("fingerprint").dropna()
+        self.fingerprints = SideTable(winnowed.union(self.short.select(F.xxhash64("words"))).distinct(), "fingerprints")
+        passages = _passages(items.where(F.col("length") > 0))
+        self.passages = SideTable(passages.select("passage", "item_id").distinct(), "passages")
+
+    def _with_short_fingerprints(self, rows: DataFrame) -> DataFrame:
+        """Add the `length` of the passages that a fingerprint stands for, and rows for where a short item may start."""
+        if not self.short_counts:
+            return rows.withColumn("length", F.lit(self.span))
+        first_words = Sieve(self.short, F.get("words", 0), sum(self.short_counts.values()))
+        lengths = F.when(F.col("may_open"), F.lit([self.span, *self.short_counts])).otherwise(F.lit([self.span]))
+        whole = F.xxhash64(F.slice("words", F.col("position") + 1, F.col("length")))
+        fits = F.col("position") + F.col("length") <= F.col("n_words")
+        return (
+            first_words.mark(rows, "word", "may_open")
+            .withColumn("length", F.explode_outer(lengths))
+            .withColumn("fingerprint", F.when(F.col("length") == self.span, F.col("fingerprint")).when(fits, whole))
+        )
 
+    def probes(self, docs: DataFrame) -> DataFrame:
+        """The fingerprints of `docs` that may be listed, each with the `words` around it and where those `start`.
+
+        Every text also leaves a row at its first word, so that clean ones reach the result without a second scan.
+        """
+        texts = docs.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), _words())
+        texts = texts.withColumn("n_words", F.size("words").cast("long"))
+        rows = self._with_short_fingerprints(_winnowed(texts, self.span, self.gram))
+        position, length = F.zeroifnull("position"), F.col("length")
+        start = F.when(length == self.span, F.greatest(position - self.span + self.gram, F.lit(0))).otherwise(position)
+        suspect = F.isnotnull("fingerprint") & F.col("may_match")
+        around = F.when(suspect, F.slice("words", start + 1, position + length - start))
+        return (
+            Sieve(self.fingerprints.rows, "fingerprint", self.fingerprints.n_rows)
+            .mark(rows.where(F.isnotnull("fingerprint") | (position == 0)), "fingerprint", "may_match")
+            .where(suspect | (position == 0))
+            .select(*DOCUMENT, "fingerprint", "length", start.alias("start"), around.alias("words"))
+        )
 
-def _extend(matches: DataFrame) -> DataFrame:
-    """Grow each shared fingerprint to the words that really agree, and keep it if they are enough."""
-    grown = matches.withColumns(
-        {
-            "start": F.col("position") - _common_prefix("context.before", "item_context.before"),
-            "end": F.col("position") + _common_prefix("context.onward", "item_context.onward"),
-        }
-    )
-    return grown.where(F.col("end") - F.col("start") >= F.col("needed"))
+    def extend(self, probes: DataFrame) -> DataFrame:
+        """The listed passages around the listed fingerprints, with the positions that they `hit`."""
+        spread = ["doc_id", "start"]
+        shared = self.fingerprints.join_to(probes.where(F.isnotnull("words")), ["fingerprint"], "semi", spread)
+        hits = self.passages.join_to(_passages(shared), ["passage"], "semi", spread)
+        first = F.col("start") + F.col("offset")
+        return hits.select(*DOCUMENT, "passage", F.sequence(first, first + F.col("length") - 1).alias("hit"))
 
 
 def _runs(positions: Column) -> Column:
@@ -96,31 +138,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, span: int = 10, gr
     """
     if not 0 < gram <= span:
         raise ValueError(f"gram must be from 1 to span ({span}), not {gram}")
-    items = (
-        benchmark.select("item_id", _words())
-        .withColumns({"gram": F.least(F.size("words"), F.lit(gram)), "needed": F.least(F.size("words"), F.lit(span))})
-        .where(F.col("needed") > 0)
-    )
-    windows = _window_sizes(items) or {gram: span - gram + 1}
-    context = _context(span - gram)
-    item_grams = _grams(items, windows).where("chosen").withColumn("item_context", context)
-    listed = SideTable(item_grams.select("fingerprint", "item_id", "needed", "item_context").distinct(), "items")
-
-    document = ["doc_id", "text_hash", "n_words"]
-    texts = docs.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), _words())
-    texts = texts.withColumn("n_words", F.size("words").cast("long")).withColumn("gram", F.explode(F.lit([*windows])))
-    # The first gram of every text stays, so that clean documents reach the result without a second scan.
-    is_first = F.coalesce("position", F.lit(0)) == 0
-    suspect = F.col("chosen") & F.col("may_match")
-    sieved = with_may_match(_grams(texts, windows).where(F.col("chosen") | is_first), listed.rows, "fingerprint")
-    probes = sieved.where(suspect | is_first).withColumn("context", F.when(suspect, context))
-    probes = materialize(probes.select(*document, "position", "fingerprint", "context"), "probes")
-
-    matches = listed.join_to(probes.where(F.isnotnull("context")), ["fingerprint"], spread_by=["doc_id", "position"])
-    hits = _extend(matches).select(*document, "item_id", F.sequence("start", F.col("end") - 1).alias("hit"))
+    listed = _Benchmark(benchmark, span, gram)
+    probes = materialize(listed.probes(docs), "probes")
+    hits = listed.extend(probes)
+    items = listed.passages.join_to(hits.drop("hit").distinct(), ["passage"], spread_by=["doc_id"])
     per_document = (
-        hits.unionByName(probes.select(document), allowMissingColumns=True)
-        .groupBy(document)
+        hits.unionByName(items, allowMissingColumns=True)
+        .unionByName(probes.select(DOCUMENT), allowMissingColumns=True)
+        .groupBy(DOCUMENT)
         .agg(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
             F.sort_array(F.array_distinct(F.flatten(F.collect_set("hit")))).alias("hit"),

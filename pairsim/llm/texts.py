@@ -121,4 +121,4 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     ids = SideTable(unwanted.select(F.struct("doc_id").alias("doc_id")), "unwanted")
     row = F.struct(*quoted(docs.columns)).alias("row")
     wrapped = docs.select(F.struct("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"), row)
-    return ids.join_to(wrapped, ["doc_id"], "anti", spread_by=["text_hash"]).select("row.*")
+    return ids.join_sparsely(wrapped, ["doc_id"], "anti", spread_by=["text_hash"]).select("row.*")

@@ -3,12 +3,12 @@ import random
 import pytest
 
 from pairsim.arrays import small_table
-from pairsim.llm.decontamination import drop_contaminated, find_contamination
+from pairsim.llm.decontamination import _Benchmark, drop_contaminated, find_contamination
 from pairsim.llm.queries import contamination_report
 from pairsim.llm.queries_sql import CONTAMINATION_REPORT
 from tests.llm import brute_force
 from tests.llm.support import documents, prose, run_corpus_sql, with_clutter
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, shuffled_rows
 
 ITEM = "one two three four five six seven eight nine ten eleven twelve"
 
@@ -71,6 +71,18 @@ def test_nulls_repeats_and_clashing_columns(spark, either_join):
     assert rows_of(kept, "doc_id") == [(1,), (2,), (4,), (4,)]
 
 
+def test_wording_that_all_items_share_is_extended_once_and_clean_texts_stay_in_place(spark, either_join):
+    prompt = " ".join(ITEM.split()[:9])
+    items = [(number, f"{prompt} item{number} end") for number in range(2000)]
+    texts = {number: f"text{number} {prompt} {'item7' if number < 3 else number}" for number in range(1000)}
+    docs, listed = documents(spark, texts), _Benchmark(benchmark(spark, items), span=10, gram=6)
+    hits = listed.extend(listed.probes(docs))
+    assert rows_of(hits.distinct(), "doc_id", "hit") == [(number, list(range(1, 11))) for number in range(3)]
+    assert shuffled_rows(hits, "doc_id") < 20 * len(texts)
+    kept = drop_contaminated(docs, benchmark(spark, items))
+    assert kept.count() == 997 and shuffled_rows(kept, "text") < 10
+
+
 def test_empty_tables(spark):
     assert found(spark, {}, [(7, ITEM)]) == {}
     assert found(spark, {1: ITEM}, []) == {1: (12, [], [])}
