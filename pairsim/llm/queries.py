@@ -18,6 +18,7 @@ from pairsim.llm.quality_rules import judge_by_rules
 from pairsim.llm.secret_scan import BASE_RULES, RULES, SecretLedger
 from pairsim.llm.sentence_pieces import load_piece_model, with_piece_ids
 from pairsim.llm.span_tagger import fit_span_tagger
+from pairsim.llm.url_filter import judge_captures
 from pairsim.llm.whitening import fit_whitening, identity_error, with_whitened
 from pairsim.llm.words import tokenizer_file
 from pairsim.sources.scratch import materialize, output_folder
@@ -91,6 +92,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 
+def url_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the table `captures` by the dated list `url_rules`, as it stood at each fetch. See `judge_captures`."""
+    return judge_captures(*(read_corpus_table(spark, data_dir, name) for name in ("captures", "url_rules")))
+
+
 def secret_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The secrets in each document. With the same `out_dir`, a later run scans only new texts and changed rules."""
     ledger = SecretLedger(spark, f"{output_folder(spark, out_dir)}/ledger")

@@ -13,8 +13,8 @@ changed. A capture looks into its own cell on each level.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairsim.llm.sieve import with_may_match
 from pairsim.operators.side_table import SideTable
+from pairsim.operators.sieve import Sieve
 
 # In the order in which they win when a rule is changed several times at one instant; the last is the strongest.
 ACTIONS = ("remove", "allow", "block")
@@ -130,7 +130,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     rules = _covering_rules(captures.where(F.isnotnull("fetched_at")), most_labels or 1, most_segments or 0)
     probes = (
-        with_may_match(rules, filed.rows, "rule")
+        Sieve(filed.rows, "rule", filed.n_rows)
+        .mark(rules, "rule", "may_match")
         .where("may_match")
         .withColumn("level", F.explode(F.lit(levels or [TOP_LEVEL])))
         .withColumn("cell", _cell(F.unix_micros("fetched_at")))

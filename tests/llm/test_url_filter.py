@@ -2,6 +2,7 @@ import random
 from datetime import timedelta
 
 from pairsim.arrays import small_table
+from pairsim.llm.queries import url_decisions
 from pairsim.llm.url_filter import judge_captures, validity_intervals
 from tests.llm.support import with_clutter
 from tests.support import at, rows_of
@@ -113,6 +114,33 @@ def test_a_busy_rule_on_a_hot_host_matches_a_replay_of_the_list(spark, either_jo
     assert judged == [(page_id, replay(host, fetched)) for page_id, host, fetched in pages]
 
 
+def test_the_report_matches_a_replay_of_host_and_path_rules(spark, tmp_path):
+    draw = random.Random(2)
+
+    def address() -> tuple[str, str]:
+        host = ".".join([*draw.choices(["a", "ba"], k=draw.randrange(3)), "site.example"])
+        return host, "".join(draw.choices(["/x", "/xy", "/z"], k=draw.randrange(4)))
+
+    history = {(address(), draw.randrange(100)): draw.choice(["block", "allow", "remove"]) for _ in range(300)}
+    pages = [(page_id, address(), draw.randrange(100)) for page_id in range(1000)]
+
+    def replay(host: str, path: str, hour: int) -> tuple[bool, str | None]:
+        standing = {rule: action for (rule, since), action in sorted(history.items()) if since <= hour}
+        covering = [
+            (len(domain), len(folder), action == "block", domain + folder)
+            for (domain, folder), action in standing.items()
+            if action != "remove" and f".{host}".endswith(f".{domain}") and f"{path}/".startswith(f"{folder}/")
+        ]
+        return max(covering)[2:] if covering else (False, None)
+
+    fetched = [(page_id, f"https://{''.join(url)}?page=1", at(hour)) for page_id, url, hour in pages]
+    changes = [("".join(rule), action, at(since)) for (rule, since), action in history.items()]
+    captures(spark, fetched).write.parquet(f"{tmp_path}/captures.parquet")
+    entries(spark, changes).write.parquet(f"{tmp_path}/url_rules.parquet")
+    judged = rows_of(url_decisions(spark, str(tmp_path)), "page_id", "blocked", "rule")
+    assert judged == [(page_id, *replay(*url, hour)) for page_id, url, hour in pages]
+
+
 def test_nulls_repeats_clashing_columns_and_empty_tables(spark):
     url = "http://bad.example/"
     rows = [(None, url, at(1)), (1, None, at(1)), (2, "", at(1)), (3, url, None), (4, url, at(1)), (4, url, at(1))]
