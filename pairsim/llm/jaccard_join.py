@@ -7,25 +7,33 @@
    until it is too unlikely to reach the threshold.
 4. Only texts with a surviving pair have their shingles sent to that tile, where the pair is measured exactly.
 
-A bucket that outgrows a block is first searched for a core of texts that are provably all linked. No tile is made
-for two blocks of one core, so a flood of close copies costs time in proportion to its size.
+Buckets that outgrow a block are first searched for families of texts around one centre. `families` settles the pairs
+within each, once for all bands, so no tile is made here for two blocks of one family.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsim.llm.components import connected_roots
-from pairsim.llm.cores import find_cores
+from pairsim.llm.families import Families
 from pairsim.llm.minhash import Similarity
 from pairsim.llm.texts import text_udf, whole_text, without_documents
-from pairsim.llm.tiles import TileFunction, pair_rows, per_tile, suspect_rows, tally_rows
+from pairsim.llm.tiles import (
+    BLOCK_TEXTS,
+    USUAL_SHINGLES,
+    TileFunction,
+    pair_rows,
+    per_tile,
+    suspect_rows,
+    tally_rows,
+    weight_in_block,
+)
 from pairsim.operators.selection import latest
 from pairsim.operators.side_table import SideTable
 from pairsim.sources.scratch import materialize
 
-# A block holds about this many texts, or fewer if they have over `USUAL_SHINGLES` shingles each.
-BLOCK_TEXTS = 512
-USUAL_SHINGLES = 2048
+# Two texts that share this many bands are probably alike as a whole, and not just in a common passage.
+KINDRED_BANDS = 3
 
 SKETCH = "STRUCT<size: BIGINT, signature: BINARY, shingles: BINARY>"
 
@@ -34,10 +42,6 @@ def _digest() -> Column:
     return F.unhex(F.sha2(whole_text(), 256)).substr(1, 16).alias("digest")
 
 
-def _weight() -> Column:
-    return F.greatest("size", F.lit(USUAL_SHINGLES))
-
-
 class JaccardJoin:
     """The links among `docs` (`doc_id`, `text`). Building it runs steps 1 to 3 and stores their results.
 
@@ -53,7 +57,7 @@ class JaccardJoin:
         self.documents = materialize(self._sketches(), "sketches")
         self.texts = materialize(self._distinct_texts(), "texts")
         members = materialize(self._bucket_members(), "members")
-        self.cores = SideTable(find_cores(self._crowds(members), similarity), "cores")
+        self.families = Families(self._crowds(members), similarity, self.block_weight)
         tiles = self._tiles(members)
         suspects = per_tile(tiles, suspect_rows, similarity, tiles.drop("signature").schema)
         self.suspects = materialize(suspects, "suspects")
@@ -79,7 +83,8 @@ class JaccardJoin:
     def _with_text(self, nodes: DataFrame) -> DataFrame:
         """Fetch the `text` of rows with a unique `node` and its `digest`."""
         texts = self.docs.select(F.col("doc_id").alias("node"), _digest(), whole_text().alias("text"))
-        return SideTable(nodes, "wanted").join_to(texts, ["node", "digest"]).drop("digest").dropDuplicates(["node"])
+        found = SideTable(nodes, "wanted").join_sparsely(texts, ["node", "digest"])
+        return found.drop("digest").dropDuplicates(["node"])
 
     def _bucket_members(self) -> DataFrame:
         """One row for each text in each bucket that it shares with another, with the bucket's weight and `leader`."""
@@ -87,32 +92,39 @@ class JaccardJoin:
         bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, F.lit(width))).alias("bucket")
         bands = self.texts.withColumn("band", F.explode(F.lit([*range(self.similarity.n_bands)])))
         buckets = bands.groupBy(bucket).agg(
-            F.count("*").alias("n_texts"), F.sum(_weight()).alias("bucket_weight"), F.min("node").alias("leader")
+            F.count("*").alias("n_texts"),
+            F.sum(weight_in_block("size")).alias("bucket_weight"),
+            F.min("node").alias("leader"),
         )
         shared = SideTable(buckets.where(F.col("n_texts") > 1).drop("n_texts"), "buckets")
         return shared.join_to(bands.select("node", "size", "band", bucket), ["bucket"], spread_by=["node"])
 
     def _crowds(self, members: DataFrame) -> DataFrame:
-        """The texts in buckets that outgrow a block. Those with the same smallest leader may form a `core`."""
-        crowded = members.where(F.col("bucket_weight") > self.block_weight)
-        led = crowded.groupBy("node").agg(F.min("leader").alias("core")).join(self.texts, "node")
-        return materialize(self._with_text(led.select("node", "digest", "copies", "core")), "crowds")
+        """The texts in buckets that outgrow a block. Each is proposed for the `family` of its leader's leader."""
+        by_leader = members.where(F.col("bucket_weight") > self.block_weight).groupBy("node", "leader").count()
+        leader = F.min(F.struct(F.col("count") < KINDRED_BANDS, "leader"))["leader"].alias("leader")
+        led = materialize(by_leader.groupBy("node").agg(leader, F.expr("bool_or(node = leader) AS leads")), "led")
+        heads = SideTable(led.where("leads").selectExpr("node AS leader", "leader AS family"), "heads")
+        proposed = heads.join_to(led, ["leader"], spread_by=["node"]).join(self.texts, "node")
+        return materialize(self._with_text(proposed.select("node", "digest", "copies", "family")), "crowds")
 
     def _tiles(self, members: DataFrame) -> DataFrame:
-        """One row for each text in each of its tiles. A bucket's largest core fills the blocks after all others."""
-        shares = self.cores.join_to(members, ["node"]).groupBy("bucket", F.col("core").alias("largest_core"))
-        largest = latest(shares.agg(F.sum(_weight()).alias("core_weight")), ["bucket"], ["core_weight", "largest_core"])
-        described = self.cores.join_to(self.texts, ["node", "copies"], "left").drop("size")
-
-        core_weight, in_core = F.coalesce("core_weight", F.lit(0)), F.col("core") == F.col("largest_core")
-        n_inner = F.ceil(core_weight / self.block_weight)
-        n_outer = F.ceil((F.col("bucket_weight") - core_weight) / self.block_weight)
+        """One row for each text in each of its tiles. A bucket's largest family fills the blocks after all others."""
+        kin = SideTable(self.families.members.select("node", "family"), "kin")
+        shares = kin.join_to(members, ["node"]).groupBy("bucket", F.col("family").alias("largest"))
+        shares = shares.agg(F.sum(weight_in_block("size")).alias("inner_weight"))
+        largest = latest(shares, ["bucket"], ["inner_weight", "largest"])
+        described = kin.join_to(self.texts, ["node"], "left").drop("size")
+
+        inner_weight, is_inner = F.zeroifnull("inner_weight"), F.col("family") == F.col("largest")
+        n_inner = F.ceil(inner_weight / self.block_weight)
+        n_outer = F.ceil((F.col("bucket_weight") - inner_weight) / self.block_weight)
         lot = F.xxhash64("node")
-        block = F.when(in_core, n_outer + F.pmod(lot, n_inner)).otherwise(F.pmod(lot, n_outer))
-        n_partners = F.when(in_core, n_outer).otherwise(n_outer + n_inner)
+        block = F.when(is_inner, n_outer + F.pmod(lot, n_inner)).otherwise(F.pmod(lot, n_outer))
+        n_partners = F.when(is_inner, n_outer).otherwise(n_outer + n_inner)
         tile = F.xxhash64("bucket", F.least("block", "other_block"), F.greatest("block", "other_block"))
         return (
-            SideTable(largest, "largest-cores")
+            SideTable(largest, "largest-families")
             .join_to(members, ["bucket"], "left", spread_by=["node"])
             .join(described, "node")
             .withColumn("block", block)
@@ -125,18 +137,14 @@ class JaccardJoin:
         sets = texts.select("node", self._sketch(with_shingles=True)).select("node", "sketch.*")
         return per_tile(self.suspects.drop("digest").join(sets, "node"), function, self.similarity, schema)
 
-    def _core_tallies(self) -> DataFrame:
-        totals = self.cores.rows.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("documents"))
-        members = SideTable(totals, "core-totals").join_to(self.cores.rows, ["core"], spread_by=["node"])
-        return members.select("node", "root", (F.col("documents") - F.col("copies")).alias("n_links"))
-
     def _for_documents(self, per_text: DataFrame) -> DataFrame:
         documents = self.documents.select("doc_id", "digest")
         return SideTable(per_text, "classes").join_to(documents, ["digest"], "left", spread_by=["doc_id"])
 
     def membership(self) -> DataFrame:
         """Each `doc_id` with its `representative`, the smallest id among its exact copies, and its `core` if any."""
-        texts = self.cores.join_to(self.texts, ["node", "copies"], "left").where("copies > 1 OR core IS NOT NULL")
+        cores = self.families.members.select("node", "core")
+        texts = self.texts.join(cores, "node", "left").where("copies > 1 OR core IS NOT NULL")
         documents = self._for_documents(texts.select("digest", "node", "core"))
         return documents.select("doc_id", F.coalesce("node", "doc_id").alias("representative"), "core")
 
@@ -145,7 +153,7 @@ class JaccardJoin:
 
         Two texts of one core are always linked, and are not listed.
         """
-        return self._verify(pair_rows, "doc_id_1 BIGINT, doc_id_2 BIGINT, jaccard DOUBLE")
+        return self._verify(pair_rows, "doc_id_1 BIGINT, doc_id_2 BIGINT, jaccard DOUBLE").union(self.families.pairs())
 
     def classes(self) -> DataFrame:
         """Each `doc_id` with `class_id`, the smallest id that chains of links reach, and `n_links`.
@@ -153,7 +161,7 @@ class JaccardJoin:
         `n_links` counts the other documents that it is linked to directly, exact copies included.
         """
         in_tiles = self._verify(tally_rows, "node BIGINT, root BIGINT, n_links BIGINT")
-        tallies = materialize(in_tiles.union(self._core_tallies()), "tallies")
+        tallies = materialize(in_tiles.union(self.families.tallies()), "tallies")
         own = self.texts.select("node", "digest", F.col("node").alias("root"), (F.col("copies") - 1).alias("n_links"))
         linked = (
             own.unionByName(tallies, allowMissingColumns=True)
@@ -177,5 +185,5 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     repeated = SideTable(join.documents.where(F.col("n_rows") > 1).select("doc_id"), "repeated")
     if not repeated.n_rows:
         return kept
-    once = repeated.join_to(kept, ["doc_id"], "semi").dropDuplicates(["doc_id", "text"])
+    once = repeated.join_sparsely(kept, ["doc_id"], "semi").dropDuplicates(["doc_id", "text"])
     return without_documents(kept, repeated.rows).unionByName(once)

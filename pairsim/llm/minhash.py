@@ -123,16 +123,22 @@ class Similarity:
         return left, right
 
 
-def jaccard(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The exact similarity of pairs among a few sets, from the product of their incidence matrix with itself."""
+def count_common(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """What pairs among a few sets have in common, from the product of their incidence matrix with itself."""
     sizes = np.array([len(shingles) for shingles in sets])
     _, shingle_nos, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = uses[shingle_nos] > 1
     rows, columns = np.repeat(np.arange(len(sets)), sizes)[shared], (np.cumsum(uses > 1) - 1)[shingle_nos[shared]]
-    common, n_columns = np.zeros(len(left), np.int64), np.count_nonzero(uses > 1)
+    common, n_columns = np.zeros(np.broadcast(left, right).shape, np.int64), np.count_nonzero(uses > 1)
     for start in range(0, n_columns, COLUMNS_AT_ONCE):
         here = (columns >= start) & (columns < start + COLUMNS_AT_ONCE)
         incidence = np.zeros((len(sets), min(COLUMNS_AT_ONCE, n_columns - start)), np.float32)
         incidence[rows[here], columns[here] - start] = 1
         common += (incidence @ incidence.T)[left, right].astype(np.int64)
+    return common
+
+
+def jaccard(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The exact similarity of pairs among a few sets."""
+    sizes, common = np.array([len(shingles) for shingles in sets]), count_common(sets, left, right)
     return common / (sizes[left] + sizes[right] - common)

@@ -1,7 +1,7 @@
 """What a task of the similarity join does with its tiles.
 
 A tile is one block of texts, to be paired among themselves, or two blocks, to be paired with each other. Its rows
-have `tile`, `band`, `block`, `other_block`, `node` (the text's id), `core`, `copies` and `signature`, and for
+have `tile`, `band`, `block`, `other_block`, `node` (the text's id), `family`, `copies` and `signature`, and for
 exact measuring also `shingles`. Candidate pairs exist only here, a bounded number at a time.
 """
 
@@ -11,18 +11,27 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pairsim.llm.components import local_roots
 from pairsim.llm.minhash import Similarity, jaccard
 from pairsim.llm.texts import offsets_of, slices
 
+# A block holds about this many texts, or fewer if they have over `USUAL_SHINGLES` shingles each.
+BLOCK_TEXTS = 512
+USUAL_SHINGLES = 2048
+
 PAIRS_AT_ONCE = 2**18
 
 TileFunction = Callable[[pa.RecordBatch, Similarity], Iterator[pa.RecordBatch]]
 
 
+def weight_in_block(n_shingles: Column | str) -> Column:
+    return F.greatest(n_shingles, F.lit(USUAL_SHINGLES))
+
+
 def per_tile(tiles: DataFrame, function: TileFunction, similarity: Similarity, schema: StructType | str) -> DataFrame:
     """Bring the rows of each tile together, and apply `function` to batches of whole tiles."""
 
@@ -53,9 +62,9 @@ def _run_ends(*columns: np.ndarray) -> np.ndarray:
 
 
 def _surviving_pairs(rows: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row pairs that no core or earlier band accounts for and that survive pruning, by their first row."""
+    """The row pairs that no family or earlier band accounts for and that survive pruning, by their first row."""
     tile, block, band = (rows[name].to_numpy() for name in ("tile", "block", "band"))
-    core = pc.dictionary_encode(rows["core"]).indices.fill_null(-1).to_numpy()
+    family = pc.dictionary_encode(rows["family"]).indices.fill_null(-1).to_numpy()
     signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), "<u2").reshape(rows.num_rows, -1)
     band_keys = similarity.band_keys(signatures)
 
@@ -69,7 +78,7 @@ def _surviving_pairs(rows: pa.RecordBatch, similarity: Similarity) -> Iterator[t
         for earlier, keys in enumerate(band_keys[: band[part].max()]):
             unclaimed = (keys[left] != keys[right]) | (band[left] <= earlier)
             left, right = left[unclaimed], right[unclaimed]
-        unproven = (core[left] != core[right]) | (core[left] < 0)
+        unproven = (family[left] != family[right]) | (family[left] < 0)
         yield similarity.prune(signatures, left[unproven], right[unproven])
 
 
