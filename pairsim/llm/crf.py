@@ -70,6 +70,7 @@ class Crf:
 
         A best path passes through every settled tag, so Viterbi searches the runs between those side by side. That
         is exact, and a very long sequence costs no more per token than many short ones, unless nothing in it settles.
+        Of equally good paths, that with the lowest last tag wins, then that with the lowest tag before it, and so on.
         """
         tags, is_edge = self._settled_tags(features), np.zeros(features.shape[1] + 1, bool)
         is_edge[offsets_of(lengths)] = True

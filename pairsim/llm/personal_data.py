@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairsim.llm.number_checks import GROUPED_NUMBER, IP, is_card, is_ip
 from pairsim.llm.redaction import redact
 from pairsim.llm.span_tagger import SpanTagger
 from pairsim.llm.texts import text_udf
@@ -20,8 +21,6 @@ SPANS_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end"
 
 MAILBOX_CHARACTERS = ascii_letters + digits + "._%+-"
 MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++")
-IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
-CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 
@@ -36,15 +35,9 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             yield start, domain.end()
 
 
-def _is_ip(found: str) -> bool:
-    return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in found.split("."))
-
-
 def _is_card(found: str) -> bool:
-    """16 to 19 digits that pass the Luhn check."""
-    from_right = [int(character) for character in reversed(found) if character in digits]
-    checksum = sum(from_right[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in from_right[1::2])
-    return 16 <= len(from_right) <= 19 and checksum % 10 == 0
+    """Shorter cards are left to the tagger."""
+    return is_card(found, range(16, 20))
 
 
 def _is_phone(found: str) -> bool:
@@ -54,7 +47,7 @@ def _is_phone(found: str) -> bool:
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     """The leftmost, non-overlapping matches of each base kind that pass its check, by kind and then by start."""
     spans = [("email", *span) for span in _emails(text)]
-    for kind, pattern, passes in (("ip", IP, _is_ip), ("card", CARD, _is_card), ("phone", PHONE, _is_phone)):
+    for kind, pattern, passes in (("ip", IP, is_ip), ("card", GROUPED_NUMBER, _is_card), ("phone", PHONE, _is_phone)):
         spans += [(kind, *match.span()) for match in pattern.finditer(text) if passes(match[0])]
     return spans
 
@@ -74,7 +67,9 @@ def with_personal_data(docs: DataFrame, tagger: SpanTagger, into: str = "spans")
     """Add the spans of personal data: `kind`, `start`, exclusive `end` in code points, and whether it is `learned`.
 
     All pattern matches come first, even if kinds overlap. A span of the tagger follows unless they cover it. Null
-    and empty texts have none. All rows and other columns stay; `into` is replaced. Nothing is shuffled.
+    and empty texts have none. All rows and other columns stay; `into` is replaced. Nothing is shuffled. Of equally
+    likely taggings, the one with the lowest tags from the end wins, and no span is the lowest. A worker needs about
+    26 bytes for each character of its longest text.
     """
     find = text_udf(lambda texts: pa.array(_all_spans(texts, tagger), SPANS_TYPE), SPANS)
     return docs.withColumn(into, find("text"))

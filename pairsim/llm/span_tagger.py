@@ -10,23 +10,35 @@ from pyspark.sql import functions as F
 
 from pairsim.guards import TooLarge
 from pairsim.llm.crf import Crf, fit_crf
+from pairsim.llm.number_checks import ANY_CHECKED_NUMBER, FAILED, UNCHECKED, checked_numbers
 from pairsim.llm.texts import DIGIT, LOWER, MARK, SPACE, UPPER, CharacterClasses, code_points, letter_class, whole_text
 from pairsim.sources.scratch import materialize
 
 FEATURE_BITS = 17
 MAX_TRAINING_CHARACTERS = 5_000_000
 
-# Each feature joins the shapes, or the words, at these distances from a token.
+# Each feature joins the shapes, the words, or the verdicts on numbers at these distances from a token.
 SHAPE_TEMPLATES = ((0,), (-1, 0), (0, 1), (-2, -1, 0), (0, 1, 2), (0, 1, 2, 3, 4), (-4, -3, -2, -1, 0))
 WORD_TEMPLATES = ((0,), (-1,), (-2,))
+VERDICT_TEMPLATES = ((0,), (-1, 0))
 
 CLASSES = CharacterClasses(letter_class)
 GOLDEN = np.uint32(0x9E3779B1)
 
 
+def _numbers(texts: pa.StringArray, offsets: np.ndarray) -> list[tuple[int, int, int]]:
+    """The `checked_numbers` of a batch, with positions counted from its start."""
+    return [
+        (offsets[row] + start, offsets[row] + end, verdict)
+        for row in np.flatnonzero(pc.match_substring_regex(texts, ANY_CHECKED_NUMBER))
+        for start, end, verdict in checked_numbers(texts[row].as_py())
+    ]
+
+
 class Tokens:
     """The runs of letters, runs of digits and single other characters in a batch of texts. A line is a sequence.
 
+    A number that passes the check of a card or an address is one token, so its grouping makes no difference.
     `starts` and `ends` count characters from the start of the batch, and `offsets` says where each text begins.
     """
 
@@ -37,21 +49,27 @@ class Tokens:
         cut = np.ones(len(points) + 1, bool)
         cut[1:-1] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == MARK)
         cut[self.offsets] = True
+        numbers = _numbers(texts, self.offsets)
+        for start, end, verdict in numbers:
+            cut[start + 1 : end] &= verdict == FAILED
         cuts = np.flatnonzero(cut)
         visible = classes[cuts[:-1]] != SPACE
         self.starts, self.ends = cuts[:-1][visible], cuts[1:][visible]
+        self.verdicts = np.full(len(self.starts), UNCHECKED, np.uint8)
+        for *span, verdict in numbers:
+            self.verdicts[slice(*np.searchsorted(self.starts, span))] = verdict
 
         breaks = np.union1d(self.offsets, np.flatnonzero(points == ord("\n")))
         self.lengths = np.diff(np.unique(np.searchsorted(self.starts, breaks)))
 
-        # A shape is the case of a word's ends, the length of a number, or the mark itself, and whether the token
-        # touches the one before it.
+        # A shape is the case of a word's ends, the length of a number, or the mark itself, whether the token
+        # touches the one before it, and how the number that it is part of stood up to its check.
         first, last = classes[self.starts].astype(np.uint32), classes[self.ends - 1]
-        n_digits = np.minimum(self.ends - self.starts, 20).astype(np.uint32)
+        n_digits = np.minimum(self.ends - self.starts, 20).astype(np.uint32) * (self.verdicts <= FAILED)
         detail = np.select([first == MARK, first == DIGIT], [points[self.starts], n_digits], last)
         touches = self.starts == np.roll(self.ends, 1)
         touches[np.cumsum(self.lengths) - self.lengths] = False
-        self.shapes = (detail * 8 + first) * 2 + touches
+        self.shapes = ((detail * 8 + first) * 2 + touches) * 4 + self.verdicts
         letters = (points | 32) * GOLDEN
         self.words = np.add.reduceat(letters * (letters >> 15), cuts[:-1], dtype=np.uint32)[visible]
         self.words[first == DIGIT] = 1
@@ -61,7 +79,8 @@ class Tokens:
         margin = max(abs(step) for template in SHAPE_TEMPLATES + WORD_TEMPLATES for step in template)
         places = np.arange(len(self.starts)) + margin * np.repeat(np.arange(len(self.lengths)), self.lengths)
         n_places, rows = len(places) + margin * len(self.lengths), []
-        for values, templates in ((self.shapes, SHAPE_TEMPLATES), (self.words, WORD_TEMPLATES)):
+        sources = (self.shapes, SHAPE_TEMPLATES), (self.words, WORD_TEMPLATES), (self.verdicts, VERDICT_TEMPLATES)
+        for values, templates in sources:
             spaced = np.zeros(n_places + 2 * margin, np.uint32)
             spaced[places + margin] = values
             for template in templates:

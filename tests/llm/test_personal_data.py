@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from pairsim.arrays import small_table
 from pairsim.llm.crf import Chains, Crf
+from pairsim.llm.number_checks import is_card
 from pairsim.llm.personal_data import BASE_KINDS, pattern_spans, redact_personal_data, with_personal_data
 from pairsim.llm.queries import personal_data_report, read_corpus_table
 from pairsim.llm.span_tagger import fit_span_tagger
@@ -87,6 +88,33 @@ def test_held_out_spans_are_found_and_plain_prose_is_left_alone(tagger):
     assert not any(tagger.find(pa.array([prose(300, seed) for seed in range(100)])))
 
 
+def test_of_equally_good_paths_that_with_the_lowest_tags_from_the_end_wins():
+    for seed in range(300):
+        random_scores = np.random.default_rng(seed).integers(0, 3, (7, 3)).astype(float)
+        crf = Crf(random_scores[:4] * (1 + seed % 2), random_scores[4:] // 2)
+
+        def rank(path: tuple) -> tuple:
+            return -crf.weights[range(4), path].sum() - crf.transitions[path[:-1], path[1:]].sum(), path[::-1]
+
+        assert tuple(crf.decode(np.arange(4)[None], np.array([4]))) == min(product(range(3), repeat=4), key=rank)
+
+
+def test_only_numbers_with_a_right_check_digit_are_tagged_as_cards_even_in_unseen_layouts(spark):
+    def lines(layouts: list[str], seeds: range) -> list[tuple[str, list[tuple]]]:
+        rows = []
+        for seed in seeds:
+            draw, before, is_real = random.Random(seed), " ".join(words(3, seed)) + " ", seed % 2 == 0
+            body = re.sub("#", lambda _: str(draw.randrange(10)), draw.choice(layouts))
+            number = next(body + last for last in "0123456789" if is_card(body + last) == is_real)
+            rows.append((f"{before}{number} mi.", [("card", len(before), len(before + number))] * is_real))
+        return rows
+
+    assert is_card(CARD) and not is_card(CARD[:-1] + "3")
+    seen = lines(["#### #### #### ###", "####-######-####", "#" * 15, "###### ############"], range(400))
+    texts, spans = zip(*lines(["####-####-####-###", "#### ###### ###", "#" * 12, "#" * 15], range(400, 600)))
+    assert fit_span_tagger(small_table(spark, seen, LABELLED)).find(pa.array(texts)) == list(spans)
+
+
 def test_learned_spans_are_added_to_the_matches(spark, tagger):
     docs = documents(spark, {1: f"😀 kalo 123-45-6789 mi a.b@c.example\nrentu {CARD}."})
     assert [*map(tuple, with_personal_data(docs, tagger).first().spans)] == [
