@@ -3,6 +3,8 @@
 Each stage takes all documents that the one before it kept. `sf_dir` is the folder with the tables `documents`,
 `labels` and `benchmark`. In every stage null text counts as empty, texts are processed whole, and an empty table
 gives an empty result. Nulls in other columns pass through, and columns that `documents` does not have are dropped.
+
+No stage removes personal data such as email addresses. `pairsim.llm.personal_data.redact_personal_data` does that.
 """
 
 import argparse
@@ -11,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairsim.functions.text import has_words
 from pairsim.llm.decontamination import drop_contaminated
 from pairsim.llm.jaccard_join import drop_near_duplicates
 from pairsim.llm.quality_classifier import with_quality_score
@@ -20,17 +23,19 @@ from pairsim.llm.sentence_pieces import load_piece_model, with_piece_ids
 from pairsim.llm.words import tokenizer_file
 from pairsim.session import build_session
 from pairsim.sources.commits import Commits, keep_settings
+from pairsim.sources.inputs import keep_inputs
 from pairsim.sources.scratch import output_folder, scratch_folder, temporary_scratch
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+TABLES = ("documents", "labels", "benchmark")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the model fitted to the labelled corpus scores below 0.7.
+    """Drop the documents without words, and those that the model fitted to the labelled corpus scores below 0.7.
 
-    Each row is judged by its text alone, so repeated rows stay or go together. Without bad labels all rows stay.
+    Each row is judged by its text alone, so repeated rows stay or go together. Without bad labels all with words stay.
     """
-    scored = with_quality_score(docs.select(COLUMNS), quality_model(spark, sf_dir))
+    scored = with_quality_score(docs.select(COLUMNS).where(has_words("text")), quality_model(spark, sf_dir))
     return scored.where(F.col("score") >= MIN_QUALITY_SCORE).select(COLUMNS)
 
 
@@ -74,10 +79,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply all stages to `documents`, storing each result as Parquet, and return the last.
 
     A run that is given the `out_dir` of a stopped one carries on after the last stage that finished. It is refused
-    if that run read another folder.
+    if that run read another folder, or if a file of the three tables has since been added, removed or rewritten.
     """
     commits = Commits(spark, f"{output_folder(spark, out_dir)}/stages")
     keep_settings(commits, {"data_dir": str(sf_dir).rstrip("/")})
+    keep_inputs(commits, {name: f"{sf_dir}/{name}.parquet" for name in TABLES})
     docs = read_corpus_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         if number not in commits.finished():
