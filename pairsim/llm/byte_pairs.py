@@ -132,7 +132,8 @@ def _prove_whole_tokens(merges: MergeTable) -> tuple[pa.LargeStringArray, pa.Lis
 def with_token_count(docs: DataFrame, encoder: BytePairEncoder) -> DataFrame:
     """Add `n_bytes` (UTF-8) and `n_tokens` of each whole text, with no begin or end token. Nothing is shuffled.
 
-    Null and empty texts count 0. All rows and other columns stay; columns with these two names are replaced.
+    Null and empty texts count 0. All rows and other columns stay; columns with these two names are replaced. A worker
+    needs about 21 bytes for each character of its longest text.
     """
     n_tokens = text_udf(encoder.count, "BIGINT")("text")
     return docs.withColumns({"n_bytes": F.octet_length(whole_text()).cast("long"), "n_tokens": n_tokens})

@@ -161,7 +161,8 @@ def pack_documents(
     padding after the first `n_tokens`. `layout.to_matrix` reads both.
 
     Every document ends in the end token, which is all that a null or empty text has. Repeated rows are packed each
-    time, and null ids stay null. Pieces of equal length are placed by id. Other columns are ignored.
+    time, and null ids stay null. Pieces of equal length are placed by id. Other columns are ignored. A worker needs
+    about 21 bytes for each character of its longest text.
     """
     require_positive(shard_bytes=shard_bytes)
     n_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0]

@@ -140,7 +140,8 @@ def with_piece_ids(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     It does not if the model's normalizer changed the text, or the text has a literal U+2581, which SentencePiece
     reads as a space. Null and empty texts have no ids. Of equally good paths the one with the longest last piece
-    wins. All rows and other columns stay; columns with these three names are replaced. Nothing is shuffled.
+    wins. All rows and other columns stay; columns with these three names are replaced. Nothing is shuffled. A worker
+    needs about 21 bytes for each character of its longest text.
     """
 
     def encode(texts: pa.StringArray) -> pa.StructArray:

@@ -4,6 +4,7 @@ from itertools import pairwise
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from pairsim.llm.byte_pairs import BytePairEncoder
 from pairsim.llm.packing import Layout, best_fit, pack_documents
@@ -53,6 +54,27 @@ def test_the_tree_finds_the_tightest_bin(case):
         rooms[bin_no] -= length
 
 
+def test_packed_rows_equal_a_plain_best_fit_decreasing_of_the_librarys_ids(spark, encoder):
+    texts, layout = {doc_id: prose(doc_id * 7 % 53, doc_id) for doc_id in range(150)}, Layout.of(encoder, 64)
+    library, pieces = Tokenizer.from_file(str(tokenizer_file(BYTE_PAIR_FILE))), []
+    for doc_id, text in texts.items():
+        ids = [*library.encode(text, add_special_tokens=False).ids, layout.end_id]
+        pieces += [(doc_id, start // 64, ids[start : start + 64]) for start in range(0, len(ids), 64)]
+
+    # Of equally full sequences, the one that was last added to comes first.
+    sequences, rooms, last_turns = [], [], []
+    for turn, piece in enumerate(sorted(pieces, key=lambda piece: -len(piece[2]))):
+        fitting = [(room, -last_turns[number], number) for number, room in enumerate(rooms) if room >= len(piece[2])]
+        number = min(fitting)[2] if fitting else len(rooms)
+        if not fitting:
+            sequences, rooms, last_turns = [*sequences, []], [*rooms, 64], [*last_turns, turn]
+        sequences[number].append(piece)
+        rooms[number], last_turns[number] = rooms[number] - len(piece[2]), turn
+
+    rows = pack_documents(documents(spark, texts), encoder, layout).orderBy("sequence_no").collect()
+    assert [segments([row], layout) for row in rows] == sequences
+
+
 def test_a_worked_example(spark, encoder):
     docs = documents(spark, {doc_id: " a" * (length - 1) for doc_id, length in enumerate([2, 11, 6, 5, 3, 8])})
     packed = pack_documents(docs, encoder, Layout.of(encoder, 8))
