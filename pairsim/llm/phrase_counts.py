@@ -1,8 +1,9 @@
 """Counting all frequent phrases exactly, with one pass over the texts for each phrase length.
 
-A task numbers the words that it meets and counts phrases in a HAT-trie. When the trie is full it spills every
-subtree, the phrases that share all but their last word, as one run sorted by that word. Runs are shuffled by their
-prefix and merged there. A prefix that would overload its partition is cut into shards by the last word.
+A task numbers the words that it meets and counts phrases in a HAT-trie. A subtree, the phrases that share all but their
+last word, belongs to the partition that this prefix hashes to. When the trie is full it spills one run per partition,
+made of whole subtrees that are each sorted by the last word. Runs are shuffled to their partition and merged there.
+A prefix that would overload its partition is cut into shards by the last word.
 
 A phrase can be frequent only if the two shorter phrases inside it are. A Bloom filter of those, of bounded size,
 keeps most other phrases out of the trie. What it lets through in error is counted like the rest, and found rare.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pairsim.guards import require_positive
 from pairsim.llm.byte_words import split_words
 from pairsim.llm.hat_trie import MULTIPLIER, HatTrie
-from pairsim.llm.texts import joined_bytes, limit_transfers, offsets_of, text_batches, whole_text
+from pairsim.llm.texts import joined_bytes, limit_transfers, offsets_of, slices, text_batches, whole_text
 from pairsim.operators.lookup import SALTS_PER_TASK
 from pairsim.operators.selection import union_all
 from pairsim.session import shuffle_width
@@ -41,8 +42,13 @@ MERGE_ENTRIES = 2**18
 MAX_FILTER_WORDS = 2**23
 FILTER_SHIFTS = (40, 46, 52, 58)
 
-PREFIX = ["prefix", "lang", "shard"]
-RUN_SCHEMA = "prefix STRING, lang STRING, shard INT, words STRING, counts ARRAY<BIGINT>"
+# A prefix partition is merged in memory, so there are enough of them for each to get this many occurrences at most.
+MIN_PARTITIONS = 512
+PARTITION_OCCURRENCES = 2**22
+
+PREFIX = ["partition", "prefix", "lang", "shard"]
+SUBTREE = "STRUCT<prefix: STRING, lang: STRING, shard: INT, words: STRING, counts: ARRAY<BIGINT>>"
+RUN_SCHEMA = f"partition BIGINT, subtrees ARRAY<{SUBTREE}>"
 COUNT_SCHEMA = "lang STRING, phrase STRING, count BIGINT, fingerprint BIGINT"
 
 
@@ -74,12 +80,14 @@ class _Prefixes:
     filter_words: np.ndarray
     hot: np.ndarray
     hot_shards: np.ndarray
+    n_partitions: int
     other_shards: int = 1
 
     @classmethod
     def of_single_words(cls, n_shards: int) -> "_Prefixes":
         """The prefix of a single word is its language alone, which is always frequent and always hot."""
-        return cls(~np.zeros(1, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.uint64), n_shards)
+        none = np.zeros(0, np.uint64)
+        return cls(~np.zeros(1, np.uint64), none, none, max(MIN_PARTITIONS, n_shards), n_shards)
 
     @classmethod
     def of(cls, frequent: DataFrame, n_shards: int) -> "_Prefixes | None":
@@ -97,7 +105,8 @@ class _Prefixes:
         hot = frequent.where(F.col("count") > share).select("fingerprint", F.ceil(F.col("count") / share)).toArrow()
         fingerprints, shards = (column.to_numpy().astype(np.uint64) for column in hot.columns)
         order = np.argsort(fingerprints)
-        return cls(filter_words.view(np.uint64), fingerprints[order], shards[order])
+        n_partitions = max(MIN_PARTITIONS, n_shards, math.ceil(total / PARTITION_OCCURRENCES))
+        return cls(filter_words.view(np.uint64), fingerprints[order], shards[order], n_partitions)
 
     def may_hold(self, fingerprints: np.ndarray) -> np.ndarray:
         words = self.filter_words[fingerprints.view(np.int64) & (len(self.filter_words) - 1)]
@@ -152,18 +161,32 @@ class _Tally:
         keys = np.stack([lang_ids[starts], *(ids[starts + place] for place in range(self.length))])
         self.trie.add(keys, np.ones(len(starts), np.int64))
 
-    def spill(self) -> Iterator[pa.RecordBatch]:
-        """One run per prefix and shard: its last words in byte order, joined by spaces, and their counts."""
+    def _subtrees(self) -> Iterator[pa.RecordBatch]:
+        """One row per prefix and shard: its last words in byte order, joined by spaces, and their counts."""
         spelling, ranks = self.words, pc.rank(self.words).to_numpy()
         for keys, counts in self.trie.subtrees():
-            shards = self.hashes[keys[-1]] % self.prefixes.shards(_fingerprints(self.hashes[keys[:-1]]))
+            fingerprints = _fingerprints(self.hashes[keys[:-1]])
+            shards = self.hashes[keys[-1]] % self.prefixes.shards(fingerprints)
             groups = np.vstack([keys[:-1], shards.astype(np.int32)])
             order = np.lexsort([ranks[keys[-1]], *groups[::-1]])
             firsts = np.flatnonzero(np.diff(groups.take(order, axis=1), prepend=-1).any(axis=0))
             heads, offsets = groups.take(order[firsts], axis=1), np.append(firsts, len(order))
+            partitions = _scrambled((fingerprints + shards)[order[firsts]]) % self.prefixes.n_partitions
             prefixes = _joined(np.arange(len(firsts) + 1) * (self.length - 1), spelling.take(heads[1:-1].T.ravel()))
-            run = {"words": _joined(offsets, spelling.take(keys[-1][order])), "counts": _lists(offsets, counts[order])}
-            yield pa.record_batch({"prefix": prefixes, "lang": spelling.take(heads[0]), "shard": heads[-1], **run})
+            place = [partitions.astype(np.int64), prefixes, spelling.take(heads[0]), heads[-1]]
+            entries = [_joined(offsets, spelling.take(keys[-1][order])), _lists(offsets, counts[order])]
+            yield pa.record_batch([*place, *entries], [*PREFIX, "words", "counts"])
+
+    def spill(self) -> Iterator[pa.RecordBatch]:
+        """One run of `subtrees` per `partition`."""
+        if not self.trie.size:
+            return
+        subtrees = pa.concat_batches(list(self._subtrees())).sort_by("partition")
+        partitions, firsts = np.unique(subtrees["partition"].to_numpy(), return_index=True)
+        grouped = _lists(np.append(firsts, len(subtrees)), subtrees.drop_columns("partition").to_struct_array())
+        runs = pa.record_batch({"partition": partitions, "subtrees": grouped})
+        sizes = np.add.reduceat(pc.list_value_length(subtrees["counts"]).to_numpy(), firsts)
+        yield from (runs[part] for part in slices(sizes, MERGE_ENTRIES))
 
 
 def _lists(offsets: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
@@ -186,29 +209,30 @@ def _spill_runs(
     yield from tally.spill()
 
 
-def _merge(runs: pa.RecordBatch) -> pa.RecordBatch:
-    """One run for each stretch of runs with the same prefix. A stable sort finds the sorted runs and merges them."""
-    differs = [pc.not_equal(runs[name][1:], runs[name][:-1]).to_numpy(zero_copy_only=False) for name in PREFIX]
+def _merge(trees: pa.RecordBatch) -> pa.RecordBatch:
+    """One subtree for all with the same prefix. A stable sort finds their sorted stretches and merges them."""
+    trees = trees.sort_by([(name, "ascending") for name in PREFIX])
+    differs = [pc.not_equal(trees[name][1:], trees[name][:-1]).to_numpy(zero_copy_only=False) for name in PREFIX]
     opens = np.append(True, np.any(differs, axis=0))
-    words = pc.dictionary_encode(pc.split_pattern(runs["words"], " ").flatten())
+    words = pc.dictionary_encode(pc.split_pattern(trees["words"], " ").flatten())
     in_order = pc.sort_indices(words.dictionary).to_numpy()
-    groups = np.repeat(opens.cumsum() - 1, pc.list_value_length(runs["counts"]).to_numpy())
+    groups = np.repeat(opens.cumsum() - 1, pc.list_value_length(trees["counts"]).to_numpy())
     keys = groups * len(in_order) + np.argsort(in_order)[words.indices.to_numpy()]
     order = np.argsort(keys, kind="stable")
     firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    counts = np.add.reduceat(runs["counts"].flatten().to_numpy()[order], firsts)
+    counts = np.add.reduceat(trees["counts"].flatten().to_numpy()[order], firsts)
     offsets = offsets_of(np.bincount(groups[order[firsts]]))
     merged = _joined(offsets, words.take(order[firsts]).dictionary_decode())
-    heads = runs.select(PREFIX).filter(opens)
-    return pa.RecordBatch.from_arrays([*heads.columns, merged, _lists(offsets, counts)], schema=runs.schema)
+    heads = trees.select(PREFIX).filter(opens)
+    return pa.RecordBatch.from_arrays([*heads.columns, merged, _lists(offsets, counts)], schema=trees.schema)
 
 
-def _phrases(runs: pa.RecordBatch, length: int, min_count: int) -> pa.RecordBatch:
-    """The entries of fully merged runs that reach `min_count`."""
-    counts = runs["counts"].flatten()
+def _phrases(trees: pa.RecordBatch, length: int, min_count: int) -> pa.RecordBatch:
+    """The entries of fully merged subtrees that reach `min_count`."""
+    counts = trees["counts"].flatten()
     kept = np.flatnonzero(counts.to_numpy() >= min_count)
-    heads = runs.select(PREFIX).take(pc.list_parent_indices(runs["counts"]).take(kept))
-    last_words = pc.split_pattern(runs["words"], " ").flatten().take(kept)
+    heads = trees.select(PREFIX).take(pc.list_parent_indices(trees["counts"]).take(kept))
+    last_words = pc.split_pattern(trees["words"], " ").flatten().take(kept)
     phrases = pc.binary_join_element_wise(heads["prefix"], last_words, " ") if length > 1 else last_words
     hashes = _hashes(pc.split_pattern(phrases, " ").flatten()).reshape(-1, length)
     fingerprints = _fingerprints([_hashes(heads["lang"]), *hashes.T]).view(np.int64)
@@ -219,15 +243,17 @@ def _phrases(runs: pa.RecordBatch, length: int, min_count: int) -> pa.RecordBatc
 def _merge_runs(
     length: int, min_count: int, merge_entries: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Merge runs that arrive in order of their prefix. Only the last prefix's run is held over between merges."""
+    """Merge runs that arrive in order of their partition. Only the last partition is held over between merges."""
     held, n_entries, limit = [], 0, merge_entries
-    for batch in batches:
-        held.append(batch)
-        n_entries += len(batch["counts"].flatten())
+    for runs in batches:
+        partitions = runs["partition"].take(pc.list_parent_indices(runs["subtrees"]))
+        held.append(pa.RecordBatch.from_struct_array(runs["subtrees"].flatten()).add_column(0, "partition", partitions))
+        n_entries += len(held[-1]["counts"].flatten())
         if n_entries >= limit:
             merged = _merge(pa.concat_batches(held))
-            yield _phrases(merged[:-1], length, min_count)
-            held, n_entries = [merged[-1:]], len(merged["counts"][-1])
+            n_done = np.searchsorted(merged["partition"], partitions[-1].as_py())
+            yield _phrases(merged[:n_done], length, min_count)
+            held, n_entries = [merged[n_done:]], len(merged["counts"][n_done:].flatten())
             limit = max(merge_entries, 2 * n_entries)
     if held:
         yield _phrases(_merge(pa.concat_batches(held)), length, min_count)
@@ -255,7 +281,7 @@ def count_phrases(docs: DataFrame, min_count: int, max_words: int, spill_keys: i
         shared = spark.sparkContext.broadcast(prefixes)
         runs = texts.mapInArrow(partial(_spill_runs, length, shared, spill_keys), RUN_SCHEMA)
         merge = partial(_merge_runs, length, min_count if levels else 1, min(spill_keys, MERGE_ENTRIES))
-        counts = runs.repartition(*PREFIX).sortWithinPartitions(PREFIX).mapInArrow(merge, COUNT_SCHEMA)
+        counts = runs.repartition("partition").sortWithinPartitions("partition").mapInArrow(merge, COUNT_SCHEMA)
         levels.append(materialize(counts, "phrases").withColumn("length", F.lit(length)))
         shared.destroy()
     return union_all(levels).select("lang", "phrase", "length", "count")
