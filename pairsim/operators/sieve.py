@@ -23,11 +23,10 @@ BLOCK_BYTES = 8 * (1 + WORDS_PER_BLOCK)
 KEYS_PER_BLOCK = 32
 
 
-def _bits(key: ColumnOrName) -> list[Column]:
-    """The key's bit in each word of its block."""
-    hashed, one = F.xxhash64(key, F.lit("bits")), F.lit(1).cast("long")
-    distances = (F.shiftright(hashed, 6 * word).bitwiseAND(63).cast("int") for word in range(WORDS_PER_BLOCK))
-    return [F.call_function("shiftleft", one, distance) for distance in distances]
+def _bits(hashed: Column) -> list[Column]:
+    """A key's bit in each word of its block."""
+    distances = (F.shiftrightunsigned(F.shiftleft(hashed, 6 * word), 58).cast("int") for word in range(WORDS_PER_BLOCK))
+    return [F.call_function("shiftleft", F.lit(1).cast("long"), distance) for distance in distances]
 
 
 class Sieve:
@@ -39,14 +38,17 @@ class Sieve:
     def __init__(self, listed: DataFrame, key: ColumnOrName, n_keys: int):
         max_bytes = int(listed.sparkSession.conf.get(SIEVE_SETTING, str(MAX_SIEVE_BYTES)))
         self.n_blocks = max(min(math.ceil(n_keys / KEYS_PER_BLOCK), max_bytes // BLOCK_BYTES), 1)
-        self.blocks = listed.groupBy(self._block(key)).agg(*map(F.bit_or, _bits(key)))
+        hashed = F.xxhash64(key)
+        self.blocks = listed.groupBy(self._block(hashed)).agg(*map(F.bit_or, _bits(hashed)))
 
-    def _block(self, key: ColumnOrName) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self.n_blocks))
+    def _block(self, hashed: Column) -> Column:
+        return F.pmod(F.xxhash64(hashed), F.lit(self.n_blocks))
 
     def mark(self, rows: DataFrame, key: ColumnOrName, into: str) -> DataFrame:
         """Add `into`: true if the row's `key`, which must have the listed keys' type, is listed, and rarely if not."""
-        block, *words = (unused_name(f"sieve_{place}", rows) for place in range(1 + WORDS_PER_BLOCK))
-        probed = rows.join(F.broadcast(self.blocks.toDF(block, *words)), self._block(key) == F.col(block), "left")
-        all_set = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in zip(words, _bits(key))))
+        own, block, *words = (unused_name(f"sieve_{place}", rows) for place in range(2 + WORDS_PER_BLOCK))
+        # A hash that is made before the join is made once, instead of once for each word.
+        hashed, blocks = F.col(own), F.broadcast(self.blocks.toDF(block, *words))
+        probed = rows.withColumn(own, F.xxhash64(key)).join(blocks, self._block(hashed) == F.col(block), "left")
+        all_set = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in zip(words, _bits(hashed))))
         return probed.select(*quoted(rows.columns), (F.isnotnull(block) & all_set).alias(into))
