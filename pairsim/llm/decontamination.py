@@ -9,9 +9,6 @@ that many items share costs no more than that of one. An item too short for winn
 which a document computes only where it has that item's first word.
 """
 
-from functools import reduce
-from operator import and_, or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +35,14 @@ def _is_window_minimum(window: int) -> Column:
         other = F.get("hashes", F.col("position") + step)
         return F.col("fingerprint") < other if step > 0 else F.col("fingerprint") <= other
 
-    return reduce(or_, [reduce(and_, map(beats, range(-behind, window - behind))) for behind in range(window)])
+    def beaten_in_a_row(direction: int) -> Column:
+        count = F.lit(window - 1)
+        for distance in reversed(range(1, window)):
+            count = F.when(beats(direction * distance), count).otherwise(distance - 1)
+        return count
+
+    # Spelling out every window instead makes generated code too long for the JVM to compile.
+    return beaten_in_a_row(-1) + beaten_in_a_row(1) >= window - 1
 
 
 def _winnowed(texts: DataFrame, span: int, gram: int) -> DataFrame:
@@ -98,15 +102,15 @@ class _Benchmark:
         texts = docs.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), _words())
         texts = texts.withColumn("n_words", F.size("words").cast("long"))
         rows = self._with_short_fingerprints(_winnowed(texts, self.span, self.gram))
-        position, length = F.zeroifnull("position"), F.col("length")
+        position, length = F.col("position"), F.col("length")
         start = F.when(length == self.span, F.greatest(position - self.span + self.gram, F.lit(0))).otherwise(position)
-        suspect = F.isnotnull("fingerprint") & F.col("may_match")
-        around = F.when(suspect, F.slice("words", start + 1, position + length - start))
-        return (
-            Sieve(self.fingerprints.rows, "fingerprint", self.fingerprints.n_rows)
-            .mark(rows.where(F.isnotnull("fingerprint") | (position == 0)), "fingerprint", "may_match")
-            .where(suspect | (position == 0))
-            .select(*DOCUMENT, "fingerprint", "length", start.alias("start"), around.alias("words"))
+        is_first = F.zeroifnull("position") == 0
+        sieve = Sieve(self.fingerprints.rows, "fingerprint", self.fingerprints.n_rows)
+        suspects = sieve.mark(rows.where(F.isnotnull("fingerprint") | is_first), "fingerprint", "may_match")
+        # As a lambda this runs apart from the loop over all words, which has to stay short enough to be compiled.
+        around = F.transform(F.sequence(start, position + length - 1), lambda at: F.get("words", at))
+        return suspects.where(F.col("may_match") | is_first).select(
+            *DOCUMENT, "fingerprint", "length", start.alias("start"), F.when(F.col("may_match"), around).alias("words")
         )
 
     def extend(self, probes: DataFrame) -> DataFrame:
