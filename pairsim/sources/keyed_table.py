@@ -97,7 +97,8 @@ class KeyedTable:
             touched = self._typed(wanted.rows, self.key).select(buckets.bucket_of(self.key, manifest)).distinct()
             manifest = {bucket: manifest[bucket] for (bucket,) in touched.collect()}
         stored = self._scan(piece for pieces in manifest.values() for piece in pieces)
-        return self._winners(wanted.join_sparsely(stored, self.key, "semi")).select(self.schema.names)
+        found = wanted.join_sparsely(stored, self.key, "semi").select(self.schema.names)
+        return self._winners(found) if any(len(pieces) > 1 for pieces in manifest.values()) else found
 
     def _current(self) -> tuple[int, Manifest]:
         if not (finished := self.manifests.finished()):
