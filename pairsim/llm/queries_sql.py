@@ -92,14 +92,16 @@ candidates AS (
     )
 ),
 cuts AS (
-    SELECT c.lang, c.phrase, a, head.f AS l, tail.f AS r, n, (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    SELECT c.lang, c.phrase, a, head.f AS l, tail.f AS r, n,
+        (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
     FROM candidates c
     JOIN counts head ON head.lang = c.lang AND head.phrase = array_to_string(words[:k], ' ')
     JOIN counts tail ON tail.lang = c.lang AND tail.phrase = array_to_string(words[k + 1:], ' ')
     JOIN totals ON totals.lang = c.lang
     QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
 FROM cuts
 QUALIFY rank <= 2000
 """

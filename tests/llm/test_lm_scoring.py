@@ -114,10 +114,13 @@ def test_unseen_prose_is_cheaper_than_junk_and_the_mixer_adapts(spark, model, mo
     assert adapted.sum() < only_refined.sum() < model(pa.array(texts)).to_numpy().sum()
 
 
-@pytest.mark.parametrize(("either_join", "common_words"), [("broadcast", 20), ("shuffled", 0)], indirect=["either_join"])
+@pytest.mark.parametrize(
+    ("either_join", "common_words"), [("broadcast", 20), ("shuffled", 0)], indirect=["either_join"]
+)
 def test_odd_rows_all_stay_and_match_the_plain_word_model(spark, model, either_join, common_words):
     training = [*TRAINING, "x" * 100, "nb sp \x1c"]
-    rows = [(None, "A a"), (1, None), (2, ""), (3, " \v"), (4, "É é"), (4, "É é"), (5, "x" * 100), (6, prose(99_000, 3))]
+    rows = [(None, "A a"), (1, None), (2, ""), (3, " \v"), (4, "É é"), (4, "É é")]
+    rows += [(5, "x" * 100), (6, prose(99_000, 3))]
     rows += [(doc_id, "flood nb sp") for doc_id in range(7, 1500)]
     words = fit_word_model(documents(spark, list(enumerate(training))), common_words)
     assert len(words.common) <= common_words + 1
