@@ -29,7 +29,8 @@ def _recall(rows: list[tuple], ids: np.ndarray, vectors: np.ndarray) -> float:
 def _search(spark, vectors: np.ndarray, **settings) -> float:
     ids = 3 * np.arange(len(vectors))
     table = spark.createDataFrame(pa.table({"id": ids, "vector": from_matrix(vectors)}))
-    return _recall(rows_of(nearest_neighbours(table, 5, **settings), "id", "place", "neighbour", "cosine"), ids, vectors)
+    found = nearest_neighbours(table, 5, **settings)
+    return _recall(rows_of(found, "id", "place", "neighbour", "cosine"), ids, vectors)
 
 
 @pytest.mark.parametrize(("tables", "least"), [("small_dir", 0.88), ("odd_dir", 1.0)])
