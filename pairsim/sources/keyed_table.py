@@ -4,7 +4,7 @@ import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -128,13 +128,7 @@ class KeyedTable:
 
     def _commit(self, number: int, manifest: Manifest, rows: DataFrame) -> Manifest:
         """Write the winners among `rows` as the newest pieces of their buckets, and publish the result."""
-        folder, bucket = f"pieces/{number:012d}-{uuid.uuid4().hex}", unused_name("bucket", rows)
-        dealt = self._winners(rows).withColumn(bucket, buckets.bucket_of(self.key, manifest))
-        gathered = dealt.hint("rebalance", bucket) if len(manifest) > 1 else dealt
-        gathered.write.partitionBy(bucket).parquet(f"{self.path}/{folder}")
-
-        sizes = self.spark.read.schema(dealt.schema).parquet(f"{self.path}/{folder}").groupBy(bucket).count()
-        added = {each: Piece(f"{folder}/{bucket}={each}", n_rows) for each, n_rows in sizes.collect()}
+        added = self._write_pieces(f"pieces/{number:012d}-{uuid.uuid4().hex}", manifest, self._winners(rows))
         manifest = manifest | {each: [*manifest[each], piece] for each, piece in added.items()}
         with self.manifests.attempt(number) as path:
             files.write_bytes(self.spark, path, json.dumps(manifest).encode())
@@ -142,6 +136,19 @@ class KeyedTable:
         self._retire(number, manifest)
         return manifest
 
+    def _write_pieces(self, folder: str, manifest: Manifest, rows: DataFrame) -> dict[int, Piece]:
+        """A piece below `folder` for each bucket that gets rows. An only bucket's rows are counted as they pass."""
+        path, bucket = f"{self.path}/{folder}", unused_name("bucket", rows)
+        if len(manifest) == 1:
+            (only,), written = manifest, Observation()
+            rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{path}/{bucket}={only}")
+            sizes = [(only, written.get["rows"])]
+        else:
+            dealt = rows.withColumn(bucket, buckets.bucket_of(self.key, manifest))
+            dealt.hint("rebalance", bucket).write.partitionBy(bucket).parquet(path)
+            sizes = self.spark.read.schema(dealt.schema).parquet(path).groupBy(bucket).count().collect()
+        return {each: Piece(f"{folder}/{bucket}={each}", n_rows) for each, n_rows in sizes if n_rows}
+
     def _retire(self, number: int, manifest: Manifest) -> None:
         """Remove what this object wrote and no recent manifest lists. The pieces of earlier runs stay."""
         listed = {piece for pieces in manifest.values() for piece in pieces}

@@ -41,6 +41,16 @@ def test_upserts_in_any_order_and_any_number_of_times_give_one_table(spark, odd_
     assert_same_rows(PredictionTable(spark, out_dir).read().select(expected.column_names).toArrow(), expected)
 
 
+@pytest.mark.parametrize("bucket_rows", [10, 1000])
+def test_the_manifest_counts_each_key_once_and_lists_no_empty_piece(spark, out_dir, bucket_rows):
+    table = _table(spark, out_dir, bucket_rows=bucket_rows)
+    table.merge(_rows(spark, 0, 0, 0))
+    assert table.exists() and not _pieces(table)
+    table.merge(_rows(spark, 0, 40, 0).union(_rows(spark, 30, 50, 1)))
+    table.merge(_rows(spark, 0, 50, 2).where("id < 0"))
+    assert count_rows(list(_pieces(table))) == 50 and all(piece.n_rows for piece in _pieces(table))
+
+
 def test_a_small_delivery_rewrites_only_the_buckets_that_it_touches(spark, out_dir):
     table = _table(spark, out_dir, bucket_rows=100, max_pieces=1)
     table.merge(_rows(spark, 0, 1600, 0))
