@@ -13,11 +13,13 @@ from pairsim.functions.text import has_words
 from pairsim.operators.augment import METHODS, RATE, augment_pairs
 from pairsim.operators.lookup import lookup
 from pairsim.operators.pairs import in_splits, sentences, usable
+from pairsim.operators.selection import latest
 from pairsim.operators.side_table import SideTable
-from pairsim.operators.translation import HOME_LANG, PIVOT_LANGS, current_translations, in_direction
+from pairsim.operators.translation import HOME_LANG, PIVOT_LANGS, in_direction
 from pairsim.session import shuffle_width
+from pairsim.sources.commits import TableCommits
 from pairsim.sources.keyed_table import KeyedTable
-from pairsim.sources.scratch import in_parts, materialize, temporary_scratch
+from pairsim.sources.scratch import in_parts, scratch_folder, temporary_scratch
 from pairsim.sources.sinks import write_csv, write_table
 
 # Called in each task with (from_lang, to_lang), which is the place to load a model or open a client. It
@@ -62,8 +64,8 @@ class BackTranslation:
 
     `out_dir/store` has a table for each direction, keyed by text, which compacts itself as it grows. The first hop in
     a direction copies the given current translations there. After that a hop reads only the buckets of its own texts,
-    and moves only their rows. New answers are added every `texts_per_commit` texts, so a stop loses at most that
-    many. A failed call is stored without a translation, until a later run gets one.
+    once, and moves only their rows. New answers are added every `texts_per_commit` texts, so a stop loses at most
+    that many. A failed call is stored without a translation, until a later run gets one.
     """
 
     def __init__(
@@ -93,7 +95,7 @@ class BackTranslation:
         Columns: sentence, pivot_text, paraphrase, and in forward_stored and backward_stored whether the
         given table answered that hop. Where a call failed, the hop's text is null.
         """
-        outward = materialize(self._hop(sentences(in_splits(pairs, "train")), *self.outward), "outward")
+        outward = self._hop(sentences(in_splits(pairs, "train")), *self.outward)
         homeward = self._hop(outward.select("translation").dropna(), *self.homeward)
         ways_back = homeward.select("text", F.struct("translation", "given"))
         paraphrases = lookup(outward, ways_back, {"back": "translation"}, "text").selectExpr(
@@ -109,23 +111,32 @@ class BackTranslation:
         """text, translation and given for each distinct text, translating and storing the missing ones."""
         store = self.store(from_lang, to_lang)
         if not store.exists():
-            given = current_translations(in_direction(self.translations, from_lang, to_lang))
-            store.merge(given.withColumn("given", F.lit(True)))
+            given = in_direction(self.translations, from_lang, to_lang).where(has_words("translation"))
+            # Grouped by the store's own key, the rows need no second shuffle to be merged.
+            store.merge(latest(given, store.key, ["translation_no"]).withColumn("given", F.lit(True)))
         wanted = SideTable(texts.toDF("text").distinct(), "wanted")
-        missing = SideTable(wanted.rows.join(store.find(wanted).dropna(), "text", "anti"), "missing")
-
-        n_parts = math.ceil(missing.n_rows / self.texts_per_commit)
-        dealt = missing.rows.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(n_parts)))
-        for part in in_parts(dealt, n_parts, "text"):
-            answers = part.repartition(shuffle_width(texts.sparkSession), "text").select(
-                F.lit(from_lang).alias("from_lang"),
-                F.lit(to_lang).alias("to_lang"),
-                "text",
-                self._translation(from_lang, to_lang).alias("translation"),
-                F.lit(False).alias("given"),
-            )
-            store.merge(answers.withColumn("translation", F.when(has_words("translation"), F.col("translation"))))
-        return store.find(wanted).select(*ANSWER)
+        known = SideTable(store.find(wanted).select(*ANSWER).dropna(), "known")
+
+        n_parts = math.ceil((wanted.n_rows - known.n_rows) / self.texts_per_commit)
+        missing = known.join_to(wanted.rows, ["text"], "anti")
+        dealt = missing.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(n_parts)))
+        answers = TableCommits(store.spark, scratch_folder(store.spark, "answers"), STORE_SCHEMA)
+        for number, part in enumerate(in_parts(dealt, n_parts, "text")):
+            # Stored first, so that losing an executor during the merge costs no further calls.
+            answers.write(number, self._answers(part, from_lang, to_lang))
+            store.merge(answers.read_one(number))
+        return known.rows.union(answers.read().select(*ANSWER))
+
+    def _answers(self, texts: DataFrame, from_lang: str, to_lang: str) -> DataFrame:
+        """What the translator returns for each text, as rows of the store."""
+        answers = texts.repartition(shuffle_width(texts.sparkSession), "text").select(
+            F.lit(from_lang).alias("from_lang"),
+            F.lit(to_lang).alias("to_lang"),
+            "text",
+            self._translation(from_lang, to_lang).alias("translation"),
+            F.lit(False).alias("given"),
+        )
+        return answers.withColumn("translation", F.when(has_words("translation"), F.col("translation")))
 
     def _translation(self, from_lang: str, to_lang: str) -> Column:
         translator, batch_size = self.translator, self.batch_size

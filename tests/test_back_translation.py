@@ -5,6 +5,7 @@ import pytest
 
 from pairsim.jobs.augmentation import BackTranslation
 from pairsim.operators.side_table import BROADCAST_SETTING, SideTable
+from pairsim.sources.keyed_table import KeyedTable
 from tests.support import frame, pair, rows_of, shuffled_rows
 
 # The languages and answers below are made up for the tests.
@@ -93,6 +94,18 @@ def test_a_failed_call_leaves_a_gap_that_the_next_run_fills(spark, tmp_path, out
     assert _calls(tmp_path / "second") == ["en:s5", "s5"]
 
 
+def test_a_hop_reads_its_store_once_and_keeps_answers_that_the_store_has_since_folded(
+    spark, tmp_path, out_dir, monkeypatch
+):
+    searched, find, merge = [], KeyedTable.find, KeyedTable.merge
+    monkeypatch.setattr("pairsim.sources.keyed_table.KEPT_VERSIONS", 0)
+    monkeypatch.setattr(KeyedTable, "find", lambda store, wanted: searched.append(store.path) or find(store, wanted))
+    monkeypatch.setattr(KeyedTable, "merge", lambda store, rows: merge(store, rows) or store.compact())
+    job = _job(spark, _translator(tmp_path / "calls"), out_dir, texts_per_commit=5)
+    assert rows_of(job.run(frame(spark, "sentence_pairs", PAIRS))) == EXPECTED
+    assert searched == [f"{out_dir}/store/ko/en", f"{out_dir}/store/en/ko"]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [2**20, -1])
 def test_a_small_run_moves_only_its_own_rows_of_a_large_store(spark, tmp_path, out_dir, setting, broadcast_bytes):
     setting(BROADCAST_SETTING, broadcast_bytes)
