@@ -7,18 +7,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairsim.background import Background
 from pairsim.defaults import SEED, TEXT_COLUMNS
 from pairsim.functions.numbers import plain_decimal
 from pairsim.functions.text import has_words
 from pairsim.operators.augment import METHODS, RATE, augment_pairs
 from pairsim.operators.lookup import lookup
 from pairsim.operators.pairs import in_splits, sentences, usable
-from pairsim.operators.selection import latest
 from pairsim.operators.side_table import SideTable
 from pairsim.operators.translation import HOME_LANG, PIVOT_LANGS, in_direction
 from pairsim.session import shuffle_width
 from pairsim.sources.commits import TableCommits
 from pairsim.sources.keyed_table import KeyedTable
+from pairsim.sources.logs import follow_log
 from pairsim.sources.scratch import in_parts, scratch_folder, temporary_scratch
 from pairsim.sources.sinks import write_csv, write_table
 
@@ -26,9 +27,12 @@ from pairsim.sources.sinks import write_csv, write_table
 # returns the function that translates a list of texts; a null or blank answer is a failed call.
 Translator = Callable[[str, str], Callable[[list[str]], Sequence[str | None]]]
 
-STORE_SCHEMA = "from_lang STRING, to_lang STRING, text STRING, translation STRING, given BOOLEAN"
+STORE_SCHEMA = "from_lang STRING, to_lang STRING, text STRING, translation STRING, given BOOLEAN, translation_no LONG"
 ANSWER = ("text", "translation", "given")
 
+# Only given answers have a number. So the newest of those wins, then a paid answer, and lastly a failed call's null.
+PRECEDENCE = ("translation_no", "translation")
+
 
 def augment_training_set(
     pairs: DataFrame,
@@ -62,10 +66,11 @@ def augment_training_set(
 class BackTranslation:
     """Paraphrases sentences through a pivot language, paying the translator only for texts not yet stored.
 
-    `out_dir/store` has a table for each direction, keyed by text, which compacts itself as it grows. The first hop in
-    a direction copies the given current translations there. After that a hop reads only the buckets of its own texts,
-    once, and moves only their rows. New answers are added every `texts_per_commit` texts, so a stop loses at most
-    that many. A failed call is stored without a translation, until a later run gets one.
+    `out_dir/store` has a table for each direction, keyed by text, which compacts itself as it grows. Each run first
+    merges the given `translations` that are new since the last, which displace older and paid answers; one that has
+    left that table stays stored. A hop then reads only the buckets of its own texts, once, and moves only their rows.
+    New answers are added every `texts_per_commit` texts, so a stop loses at most that many. A failed call is stored
+    without a translation, until a later run gets one.
     """
 
     def __init__(
@@ -79,14 +84,16 @@ class BackTranslation:
         texts_per_commit: int = 10_000_000,
         texts_per_bucket: int = 2_000_000,
     ):
+        if pivot == home:
+            raise ValueError(f"the pivot language must differ from {home!r}")
         self.translations, self.translator, self.out_dir = translations, translator, out_dir
         self.outward, self.homeward = (home, pivot), (pivot, home)
         self.batch_size, self.texts_per_commit, self.texts_per_bucket = batch_size, texts_per_commit, texts_per_bucket
 
     def store(self, from_lang: str, to_lang: str) -> KeyedTable:
-        """The job's own copy of the translations in one direction. Any answer displaces a failed call's null."""
+        """The job's own copy of the translations in one direction."""
         spark, path = self.translations.sparkSession, f"{self.out_dir}/store/{from_lang}/{to_lang}"
-        return KeyedTable(spark, path, STORE_SCHEMA, ["text"], ["translation"], self.texts_per_bucket)
+        return KeyedTable(spark, path, STORE_SCHEMA, ["text"], PRECEDENCE, self.texts_per_bucket)
 
     @temporary_scratch()
     def run(self, pairs: DataFrame) -> DataFrame:
@@ -95,26 +102,35 @@ class BackTranslation:
         Columns: sentence, pivot_text, paraphrase, and in forward_stored and backward_stored whether the
         given table answered that hop. Where a call failed, the hop's text is null.
         """
-        outward = self._hop(sentences(in_splits(pairs, "train")), *self.outward)
-        homeward = self._hop(outward.select("translation").dropna(), *self.homeward)
-        ways_back = homeward.select("text", F.struct("translation", "given"))
-        paraphrases = lookup(outward, ways_back, {"back": "translation"}, "text").selectExpr(
-            "text AS sentence",
-            "translation AS pivot_text",
-            "back.translation AS paraphrase",
-            "given AS forward_stored",
-            "coalesce(back.given, false) AS backward_stored",
-        )
-        return write_table(paraphrases, f"{self.out_dir}/paraphrases")
+        with Background(pairs.sparkSession) as merges:
+            for direction in (self.outward, self.homeward):
+                merges.start(self._catch_up, *direction)
+            outward = self._hop(sentences(in_splits(pairs, "train")), *self.outward, merges)
+            homeward = self._hop(outward.select("translation").dropna(), *self.homeward, merges)
+            ways_back = homeward.select("text", F.struct("translation", "given"))
+            paraphrases = lookup(outward, ways_back, {"back": "translation"}, "text").selectExpr(
+                "text AS sentence",
+                "translation AS pivot_text",
+                "back.translation AS paraphrase",
+                "given AS forward_stored",
+                "coalesce(back.given, false) AS backward_stored",
+            )
+            return write_table(paraphrases, f"{self.out_dir}/paraphrases")
+
+    def _catch_up(self, from_lang: str, to_lang: str) -> None:
+        """Merge the given answers that this direction's store has not seen."""
+        store = self.store(from_lang, to_lang)
+
+        def merge(unseen: DataFrame) -> None:
+            store.merge(unseen.where(has_words("translation")).withColumn("given", F.lit(True)))
+
+        follow_log(in_direction(self.translations, from_lang, to_lang), "translation_no", f"{store.path}/marks", merge)
 
-    def _hop(self, texts: DataFrame, from_lang: str, to_lang: str) -> DataFrame:
+    def _hop(self, texts: DataFrame, from_lang: str, to_lang: str, merges: Background) -> DataFrame:
         """text, translation and given for each distinct text, translating and storing the missing ones."""
         store = self.store(from_lang, to_lang)
-        if not store.exists():
-            given = in_direction(self.translations, from_lang, to_lang).where(has_words("translation"))
-            # Grouped by the store's own key, the rows need no second shuffle to be merged.
-            store.merge(latest(given, store.key, ["translation_no"]).withColumn("given", F.lit(True)))
         wanted = SideTable(texts.toDF("text").distinct(), "wanted")
+        merges.wait()
         known = SideTable(store.find(wanted).select(*ANSWER).dropna(), "known")
 
         n_parts = math.ceil((wanted.n_rows - known.n_rows) / self.texts_per_commit)
@@ -122,9 +138,10 @@ class BackTranslation:
         dealt = missing.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(n_parts)))
         answers = TableCommits(store.spark, scratch_folder(store.spark, "answers"), STORE_SCHEMA)
         for number, part in enumerate(in_parts(dealt, n_parts, "text")):
+            merges.wait()
             # Stored first, so that losing an executor during the merge costs no further calls.
             answers.write(number, self._answers(part, from_lang, to_lang))
-            store.merge(answers.read_one(number))
+            merges.start(store.merge, answers.read_one(number))
         return known.rows.union(answers.read().select(*ANSWER))
 
     def _answers(self, texts: DataFrame, from_lang: str, to_lang: str) -> DataFrame:
@@ -135,6 +152,7 @@ class BackTranslation:
             "text",
             self._translation(from_lang, to_lang).alias("translation"),
             F.lit(False).alias("given"),
+            F.lit(None).cast("long").alias("translation_no"),
         )
         return answers.withColumn("translation", F.when(has_words("translation"), F.col("translation")))
 

@@ -83,7 +83,23 @@ def test_a_second_pivot_in_the_same_folder_uses_its_own_given_answers(spark, tmp
     second = _job(spark, _translator(tmp_path / "second"), out_dir, pivot="ja")
     assert rows_of(second.run(pairs)) == [("s2", "elsewhere", "ko:elsewhere", True, False)]
     assert _calls(tmp_path / "second") == ["elsewhere"]
-    assert rows_of(second.store("ko", "ja").read()) == [("ko", "ja", "s2", "elsewhere", True)]
+    assert rows_of(second.store("ko", "ja").read()) == [("ko", "ja", "s2", "elsewhere", True, 6)]
+
+
+def test_answers_given_since_the_last_run_displace_older_and_paid_ones_and_cost_nothing(spark, tmp_path, out_dir):
+    pairs = frame(spark, "sentence_pairs", [pair(0, "train", "s0", "s4")])
+    _job(spark, _translator(tmp_path / "first"), out_dir).run(pairs)
+    newer = [(8, "ko", "en", "s0", "better"), (9, "en", "ko", "better", "back"), (10, "ko", "en", "s0", None)]
+    late = [(0, "ko", "en", "s4", "better"), (-1, "ko", "en", "s0", "stale")]
+    grown = frame(spark, "translations", STORED + newer + late)
+    paraphrases = BackTranslation(grown, _translator(tmp_path / "second"), out_dir).run(pairs)
+    assert rows_of(paraphrases) == [(sentence, "better", "back", True, True) for sentence in ("s0", "s4")]
+    assert _calls(tmp_path / "second") == []
+
+
+def test_the_pivot_must_be_another_language(spark, tmp_path, out_dir):
+    with pytest.raises(ValueError, match="must differ"):
+        _job(spark, _translator(tmp_path / "calls"), out_dir, pivot="ko")
 
 
 def test_a_failed_call_leaves_a_gap_that_the_next_run_fills(spark, tmp_path, out_dir):
