@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pairsim.arrays import from_matrix, to_matrix
 from pairsim.defaults import SEED
 from pairsim.functions.draws import Draws
+from pairsim.functions.features import cosine
 from pairsim.functions.vectors import has_direction, unit_vector
 from pairsim.operators.ball_tree import BLOCK_ROWS, MATCHES_SCHEMA, BallTree, best_matches
 from pairsim.operators.lookup import hot_keys, lookup
@@ -49,6 +50,9 @@ TIE = 1e-5
 # Entries of similarity matrices that a task holds at a time.
 MATRIX_ENTRIES = 2**20
 
+# An exact ranking compares cosines to this many decimals, among this many times the wanted neighbours.
+RANKED_DECIMALS, RERANKED = 9, 2
+
 
 def _compare_within_groups(memberships: DataFrame, k: int) -> DataFrame:
     """For rows of `group` and `member` (id, vector, bar), each member's best others there that beat its bar."""
@@ -147,7 +151,8 @@ def nearest_neighbours(
     if points.n_rows < 2:
         return vectors.sparkSession.createDataFrame([], f"{MATCHES_SCHEMA}, place INT")
     trial = points.rows.orderBy(Draws(seed, ["id"]).number("trial")).limit(TRIAL_ROWS).toArrow()
-    bars, breadths = _exact_bars(points.rows, trial, k), [breadth * k for breadth in BREADTHS]
+    bars = _exact_bars(points.rows, trial, k) if recall < 1 else {}
+    breadths = [breadth * k for breadth in BREADTHS]
 
     matches = _compare_within_groups(_leaves(points, to_matrix(trial["vector"]), seed), breadths[0])
     graph, earlier = materialize(_ranked(matches, breadths[0]), "neighbours"), set()
@@ -163,3 +168,30 @@ def nearest_neighbours(
 
     better = BallTree(_with_bars(points.rows, graph, k), block_rows, seed).matches(k)
     return _ranked(graph.where(F.col("place") <= k).drop("place").union(better), k)
+
+
+def exact_neighbours(vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """`nearest_neighbours` at full recall, with 64-bit cosines, and ties at nine decimals going to the smaller id.
+
+    Equal vectors are searched once, as one spot that stands for its `k` + 1 smallest ids, so a flood of copies costs
+    no comparisons. The search itself is in 32 bits: where over `k` further, different vectors lie within 0.000001 of
+    the last place, any of those may take it.
+    """
+    points = vectors.where(has_direction("vector")).select("id", F.col("vector").cast("array<double>"))
+    points = materialize(points, "vectors")
+    ids = F.sort_array(F.collect_list("id")).alias("ids")
+    spots = top_k(points, ["vector"], ["id"], k + 1).groupBy("vector").agg(F.min("id").alias("id"), ids)
+    spots = materialize(spots, "spots")
+
+    near = nearest_neighbours(spots, RERANKED * k, recall=1, block_rows=block_rows).select("id", "neighbour")
+    near = materialize(near.union(spots.select("id", "id")), "near")
+    met = lookup(near, spots.select("id", F.struct("vector", "ids")), {"other": "neighbour"}, "id", "inner")
+    matches = met.join(spots, "id").select(
+        "vector", F.explode("other.ids").alias("neighbour"), cosine("vector", "other.vector").alias("cosine")
+    )
+    ranked = top_k(matches, ["vector"], [F.round("cosine", RANKED_DECIMALS).desc(), "neighbour"], k + 1)
+    lists = ranked.groupBy("vector").agg(F.sort_array(F.collect_list(F.struct("place", "neighbour", "cosine"))))
+
+    others = F.slice(F.filter("best", lambda match: match["neighbour"] != F.col("id")), 1, k)
+    found = lookup(points, lists, {"best": "vector"}, "id", "inner").select("id", F.posexplode(others))
+    return found.selectExpr("id", "col.neighbour", "col.cosine", "pos + 1 AS place")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pairsim.defaults import TEXT_COLUMNS
 from pairsim.functions.text import has_words
-from pairsim.operators.neighbours import RECALL, nearest_neighbours
+from pairsim.operators.neighbours import RECALL, exact_neighbours, nearest_neighbours
 from pairsim.operators.pooling import sentence_vectors
 from pairsim.operators.scoring import Scorer, score_pairs
 from pairsim.operators.selection import top_k
@@ -24,6 +24,10 @@ def suggest_questions(pairs: DataFrame, scorer: Scorer, k: int = SUGGESTIONS) ->
 
 
 def suggest_similar(states: DataFrame, k: int = SUGGESTIONS, recall: float = RECALL) -> DataFrame:
-    """For the current state of each encoded sentence, the `k` others with the most similar pooled vector."""
-    neighbours = nearest_neighbours(sentence_vectors(states).withColumnRenamed("state_no", "id"), k, recall)
+    """For the current state of each encoded sentence, the `k` others with the most similar pooled vector.
+
+    With `recall=1` they are the true ones, and ties go to the older state.
+    """
+    vectors = sentence_vectors(states).withColumnRenamed("state_no", "id")
+    neighbours = exact_neighbours(vectors, k) if recall == 1 else nearest_neighbours(vectors, k, recall)
     return neighbours.selectExpr("id AS state_no", "place", "neighbour AS suggested_state_no", "cosine")

@@ -46,3 +46,8 @@ def suggest_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_from_pooled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest five similar sentences for every encoded sentence, when no candidates are given."""
     return suggestions.suggest_similar(_states(spark, data_dir))
+
+
+def exact_similar_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find every encoded sentence's five truly most similar ones, for uses in which none may be missed."""
+    return suggestions.suggest_similar(_states(spark, data_dir), recall=1)

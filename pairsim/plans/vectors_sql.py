@@ -66,3 +66,15 @@ SELECT sentence_1 AS question, (1 + {position("score DESC, pair_no", by="sentenc
     sentence_2 AS candidate, score, pair_no
 FROM candidates QUALIFY place <= 5
 """
+
+EXACT_SIMILAR_SENTENCES = f"""
+WITH {_POOLED},
+points AS (SELECT state_no, pooled FROM current_states WHERE list_dot_product(pooled, pooled) > 0),
+matches AS (
+    SELECT a.state_no, b.state_no AS suggested_state_no, {cosine("a.pooled", "b.pooled")} AS cosine
+    FROM points a JOIN points b ON a.state_no <> b.state_no
+)
+SELECT state_no, (1 + {position("round(cosine, 9) DESC, suggested_state_no", by="state_no")})::INT AS place,
+    suggested_state_no, cosine
+FROM matches QUALIFY place <= 5
+"""

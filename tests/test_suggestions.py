@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from pairsim.arrays import from_matrix, to_matrix
 from pairsim.operators import neighbours
 from pairsim.operators.ball_tree import BallTree
-from pairsim.operators.neighbours import nearest_neighbours
+from pairsim.operators.neighbours import exact_neighbours, nearest_neighbours
 from pairsim.plans.vectors import suggest_from_pooled_vectors
 from pairsim.plans.vectors_sql import MEAN_POOL
-from tests.support import rows_of, run_sql
+from tests.support import assert_rows, rows_of, run_sql
 
 
 def _recall(rows: list[tuple], ids: np.ndarray, vectors: np.ndarray) -> float:
@@ -102,6 +102,26 @@ def test_full_recall_equals_brute_force_on_clusters_floods_and_scattered_vectors
     assert _search(spark, vectors, recall=1, block_rows=150) == 1
 
 
+def test_the_exact_ranking_searches_a_flood_once_and_gives_ties_to_the_smaller_id(spark, monkeypatch):
+    def counted(spots, *arguments, **settings):
+        searched.append(spots.count())
+        return nearest_neighbours(spots, *arguments, **settings)
+
+    random, searched = np.random.default_rng(8), []
+    monkeypatch.setattr(neighbours, "nearest_neighbours", counted)
+    distinct = random.normal(size=(400, 6))
+    distinct[1], distinct[2] = 2 * distinct[0], distinct[0] + 0.01
+    vectors = random.permutation(distinct.repeat([2000, 2, 1, *[3] * 20, *[1] * 377], axis=0))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = units @ units.T - 9 * np.eye(len(units))
+    best = np.argsort(-cosines.round(9), kind="stable")[:, :5]
+    expected = [(own, place + 1, int(other), cosines[own, other]) for (own, place), other in np.ndenumerate(best)]
+
+    table = spark.createDataFrame(pa.table({"id": range(len(vectors)), "vector": from_matrix(vectors)}))
+    assert_rows(rows_of(exact_neighbours(table, 5, block_rows=150), "id", "place", "neighbour", "cosine"), expected)
+    assert searched == [400]
+
+
 def test_a_descent_that_stalls_is_widened_and_then_finished_exactly(spark, monkeypatch):
     breadths, gather = [], neighbours._neighbourhoods
     monkeypatch.setattr(neighbours, "_neighbourhoods", lambda *given: breadths.append(given[-1]) or gather(*given))
