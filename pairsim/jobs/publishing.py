@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pairsim.functions.numbers import finite
 from pairsim.models.calibration import calibrate, fit_calibration
-from pairsim.operators.ensemble import Weights, ensemble
+from pairsim.operators.ensemble import Weights, calibrated_blend, calibration_gain, ensemble
 from pairsim.operators.leaderboard import standings
 from pairsim.operators.pairs import labelled
 from pairsim.operators.predictions import KEY, VERSION, current_predictions
@@ -43,6 +43,19 @@ def publish_calibrated(log: DataFrame, pairs: DataFrame, out_dir: str) -> DataFr
     return calibrate(scores.drop("label"), maps)
 
 
+@temporary_scratch()
+def publish_calibrated_ensemble(log: DataFrame, weights: Weights, pairs: DataFrame, out_dir: str) -> DataFrame:
+    """Blend the members after calibrating each on dev, so that none sways the mean by its scale or a wild score.
+
+    A member without a labelled dev score has no map, and takes no part. Writes and returns `out_dir/blend`, and
+    compares it with the uncalibrated blend in `out_dir/gain`. Judge by test there, since the maps have seen dev.
+    """
+    scores = publish_calibrated(log.where(F.col("model").isin(*weights)), pairs, out_dir)
+    blended = write_table(calibrated_blend(scores, weights), f"{out_dir}/blend")
+    write_table(calibration_gain(blended, pairs), f"{out_dir}/gain")
+    return blended
+
+
 def publish_ensemble(log: DataFrame, weights: Weights, out_dir: str) -> DataFrame:
     """Write the members' blend to `out_dir/ensemble`, and return the pairs that every member scored.
 

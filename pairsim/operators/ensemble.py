@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairsim.defaults import LABELLED_SPLITS
 from pairsim.functions.numbers import is_finite
 from pairsim.functions.stats import correlation, mean_absolute_error
 from pairsim.guards import collect_bounded
@@ -21,11 +22,11 @@ def member_weights(model_cards: DataFrame) -> dict[str, float]:
     return dict(sorted(zip(*collect_bounded(members, MAX_MODELS, "the ensemble").to_pydict().values())))
 
 
-def blend(weights: Sequence[float]) -> Column:
+def blend(weights: Sequence[float], scores: str = "scores") -> Column:
     """The weighted mean of the non-null `scores`, dividing by the weights of those alone."""
     # Scaling by a power of two is exact, and keeps enormous weights from overflowing.
     exponent = math.frexp(max(weights, default=1.0))[1]
-    scaled = [(f"scores[{i}]", f"{math.ldexp(weight, -exponent)!r}D") for i, weight in enumerate(weights) if weight]
+    scaled = [(f"{scores}[{i}]", f"{math.ldexp(weight, -exponent)!r}D") for i, weight in enumerate(weights) if weight]
     total = " + ".join(["0D", *(f"coalesce({score} * {weight}, 0D)" for score, weight in scaled)])
     present = " + ".join(["0D", *(f"if({score} IS NULL, 0D, {weight})" for score, weight in scaled)])
     return F.expr(f"try_divide({total}, {present})")
@@ -56,6 +57,33 @@ def ensemble(log: DataFrame, weights: Weights) -> DataFrame:
     )
 
 
+def calibrated_blend(scores: DataFrame, weights: Weights) -> DataFrame:
+    """Blend members' rows of model, pair_no, split, prediction and calibrated, both as they came and as calibrated.
+
+    Columns: pair_no, split, n_models, raw_mean and calibrated_mean. Both means are over the same members.
+    """
+
+    def by_member(name: str) -> Column:
+        values = [F.max(F.when(F.col("model") == model, F.col(name))) for model in weights]
+        return F.array(*values).cast("array<double>").alias(name)
+
+    means = {"prediction": "raw_mean", "calibrated": "calibrated_mean"}
+    table = scores.groupBy("pair_no", "split").agg(F.count("*").alias("n_models"), *map(by_member, means))
+    blends = [blend(list(weights.values()), source).alias(name) for source, name in means.items()]
+    return table.select("pair_no", "split", "n_models", *blends)
+
+
+def calibration_gain(blended: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per labelled split, the loss and correlation of both means of a `calibrated_blend`."""
+    figures = [
+        measure(f"{kind}_mean").alias(f"{kind}_{name}")
+        for name, measure in (("l1", mean_absolute_error), ("pearson", correlation))
+        for kind in ("raw", "calibrated")
+    ]
+    judged = blended.join(labelled(pairs, *LABELLED_SPLITS).select("pair_no", "label"), "pair_no")
+    return judged.groupBy("split").agg(F.count("*").alias("n"), *figures)
+
+
 def judged_scores(log: DataFrame, models: Sequence[str], pairs: DataFrame, *splits: str) -> DataFrame:
     """split, label and `scores` of the labelled pairs for which every model has a current prediction."""
     table = score_table(log, models).where(all_reported())

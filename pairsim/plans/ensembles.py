@@ -50,6 +50,12 @@ def calibrate_scores(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return scores.selectExpr("model", "pair_no", "split", "float(prediction) AS prediction", "calibrated")
 
 
+def calibrated_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Blend the members' scores after putting each on the label scale, next to the blend of their raw scores."""
+    pairs, folder = read_table(spark, data_dir, "sentence_pairs"), output_folder(spark, out_dir)
+    return publishing.publish_calibrated_ensemble(*_log_and_weights(spark, data_dir), pairs, folder)
+
+
 def ensemble_mean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Blend the members' predictions per pair by plain and by weighted mean."""
     blended = publishing.publish_ensemble(*_log_and_weights(spark, data_dir), output_folder(spark, out_dir))

@@ -41,6 +41,44 @@ SELECT a.model AS model_a, b.model AS model_b, count(*) AS n,
 FROM scores a JOIN scores b ON a.pair_no = b.pair_no AND a.model < b.model GROUP BY ALL
 """
 
+# A score's level is the greatest, over all starts at or below it, of the least mean label of a stretch from there on.
+_CALIBRATED = """
+known AS (SELECT model, pair_no, split, label, prediction FROM scores JOIN sentence_pairs USING (pair_no)),
+points AS (
+    SELECT model, prediction AS score, sum(label) AS total, count(*) AS n FROM known
+    WHERE split = 'dev' AND isfinite(label) GROUP BY ALL
+),
+stretches AS (
+    SELECT model, a.score AS low, b.score, sum(b.total) OVER rising / sum(b.n) OVER rising AS mean
+    FROM points a JOIN points b USING (model) WHERE a.score <= b.score
+    WINDOW rising AS (PARTITION BY model, a.score ORDER BY b.score)
+),
+levels AS (
+    SELECT model, score, max(least_mean) AS level
+    FROM (SELECT *, min(mean) OVER (PARTITION BY model, low ORDER BY score DESC) AS least_mean FROM stretches)
+    GROUP BY ALL
+),
+mapped AS (
+    SELECT k.model, pair_no, split, prediction, (prediction - a.score) / nullif(b.score - a.score, 0) AS share,
+        coalesce(a.level + (b.level - a.level) * share, a.level, b.level) AS calibrated
+    FROM known k
+    ASOF LEFT JOIN levels a ON k.model = a.model AND prediction >= a.score
+    ASOF LEFT JOIN levels b ON k.model = b.model AND prediction <= b.score
+    WHERE k.model IN (SELECT model FROM points)
+)"""
+
+CALIBRATE_SCORES = f"""
+WITH {CURRENT_PREDICTIONS}, {_CALIBRATED}
+SELECT model, pair_no, split, prediction::FLOAT AS prediction, calibrated FROM mapped
+"""
+
+CALIBRATED_ENSEMBLE = f"""
+WITH {MEMBER_SCORES}, {_CALIBRATED}
+SELECT pair_no, split, count(*) AS n_models, sum(weight * prediction) / sum(weight) AS raw_mean,
+    sum(weight * calibrated) / sum(weight) AS calibrated_mean
+FROM mapped JOIN members USING (model) GROUP BY pair_no, split
+"""
+
 ENSEMBLE_MEAN = f"""
 WITH {MEMBER_SCORES}
 SELECT pair_no, plain_mean, weighted_mean, lowest, highest FROM blended WHERE complete
