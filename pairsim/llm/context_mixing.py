@@ -14,6 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,9 @@ TABLE_BITS, MAX_TABLE_BITS = 18, 22
 FEWER_BITS = np.array([3, 3, 1, 0, 0], np.uint32)
 PAGE_CELLS = 2**16
 
+# `TABLE_BITS` serve this many tokens. Short contexts mostly recur, so the table doubles for each 32-fold of them.
+TABLE_TOKENS, GROWTH_PER_BIT = 2**27, 32
+
 # Added to the count of either bit. Log odds are stored in steps of 1/12, as signed bytes.
 SMOOTHING = 0.2
 STEPS_PER_NAT = 12
@@ -209,6 +213,12 @@ def _add_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"page": pa.array([number], pa.int32()), "odds": [_path_odds(counts).tobytes()]})
 
 
+def table_bits_for(n_tokens: int) -> int:
+    """The table size for a corpus of this many tokens. The largest, which every worker must hold, serves 2^47."""
+    enough = (bits for bits in count(TABLE_BITS) if n_tokens <= TABLE_TOKENS * GROWTH_PER_BIT ** (bits - TABLE_BITS))
+    return min(next(enough), MAX_TABLE_BITS)
+
+
 def fit_context_model(docs: DataFrame, table_bits: int = TABLE_BITS) -> ContextModel:
     """Count the contexts of every byte of every `text`. The model's size depends only on `table_bits`.
 

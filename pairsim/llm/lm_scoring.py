@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pairsim.functions.columns import quoted
 from pairsim.llm.byte_words import split_words
-from pairsim.llm.context_mixing import TABLE_BITS, ContextModel, fit_context_model, per_byte
+from pairsim.llm.context_mixing import ContextModel, fit_context_model, per_byte, table_bits_for
 from pairsim.llm.texts import limit_transfers, offsets_of, text_batches, text_udf, whole_text
 from pairsim.operators.side_table import SideTable
 from pairsim.sources.scratch import materialize
@@ -141,7 +141,12 @@ def score_documents(
 
 
 def fit_and_score(
-    docs: DataFrame, training: DataFrame, keep: Sequence[str] = ("doc_id",), table_bits: int = TABLE_BITS
+    docs: DataFrame, training: DataFrame, keep: Sequence[str] = ("doc_id",), table_bits: int | None = None
 ) -> DataFrame:
-    """Fit both models to all texts of `training`, and `score_documents`."""
-    return score_documents(docs, fit_context_model(training, table_bits), fit_word_model(training), keep)
+    """Fit both models to all texts of `training`, and `score_documents`.
+
+    Unless `table_bits` is given, the context table grows with the number of training tokens; see `table_bits_for`.
+    """
+    words = fit_word_model(training)
+    table_bits = table_bits_for(words.n_tokens) if table_bits is None else table_bits
+    return score_documents(docs, fit_context_model(training, table_bits), words, keep)

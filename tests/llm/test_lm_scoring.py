@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from pairsim.llm import context_mixing as mixing
-from pairsim.llm.context_mixing import fit_context_model, with_bits
+from pairsim.llm.context_mixing import fit_context_model, table_bits_for, with_bits
 from pairsim.llm.lm_scoring import fit_and_score, fit_word_model, score_documents
 from pairsim.llm.queries import language_model_scores
 from tests.llm.support import documents, junk, prose, stored_texts, with_clutter
@@ -139,6 +139,19 @@ def test_without_training_every_bit_is_a_coin_toss(spark):
     assert fit_and_score(nothing, nothing, table_bits=TABLE_BITS).count() == 0
 
 
+def test_the_table_grows_with_the_corpus_and_unseen_prose_gets_cheaper_for_it(spark, monkeypatch):
+    sizes = {0: 18, 2**27: 18, 2**27 + 1: 19, 2**32: 19, 2**37: 20, 2**47: 22, 2**60: 22}
+    assert {n_tokens: table_bits_for(n_tokens) for n_tokens in sizes} == sizes
+
+    monkeypatch.setattr(mixing, "TABLE_BITS", TABLE_BITS)
+    monkeypatch.setattr(mixing, "TABLE_TOKENS", 32)
+    training, unseen = documents(spark, list(enumerate(TRAINING))), [prose(400, 70)]
+    small, grown = (fit_context_model(training, TABLE_BITS + more)(pa.array(unseen))[0].as_py() for more in (0, 2))
+    scored = fit_and_score(documents(spark, list(enumerate(unseen))), training)
+    assert_rows(rows_of(scored, "score"), [(-math.log10(2) * grown,)])
+    assert grown < small
+
+
 def test_the_report_learns_from_all_but_the_held_out_documents(spark, small_dir):
     texts, report = dict(sorted(stored_texts(small_dir).items())), rows_of(language_model_scores(spark, small_dir))
     folds = defaultdict(dict)
