@@ -3,7 +3,8 @@
 The vectors are divided, level by level, into ever smaller cells around k-means centres, until each is a block of
 bounded size. Angles obey the triangle inequality, so two cells need no comparing if their centres lie further apart
 than the radius of one and the reach of the other's queries. Pairs of cells descend both trees together (Gray and
-Moore, 2001), by joins on their parents. A surviving pair of blocks then skips the queries that cannot reach across.
+Moore, 2001), by joins on their parents. In a surviving pair of blocks, each query skips the balls that it cannot reach.
+A block is stored once and read by every task that needs it, so no pair of blocks is ever shuffled or written.
 
 How much is skipped depends on the vectors. Clustered ones, and those with few free dimensions, cost far less than all
 pairs. For vectors that fill many dimensions evenly no bound helps; the work is then quadratic, in even, bounded units.
@@ -24,15 +25,18 @@ from pairsim.functions.draws import Draws
 from pairsim.functions.vectors import angle_between
 from pairsim.operators.selection import top_k
 from pairsim.operators.side_table import SideTable
+from pairsim.operators.vector_blocks import angles, k_means, pack_block, search_block, take_largest
 from pairsim.session import shuffle_width
-from pairsim.sources.scratch import materialize
+from pairsim.sources.scratch import materialize, store_and_release
 
 BLOCK_ROWS = 2048
 FANOUT = 16
 
+# The vectors of a block that is larger than that hold at most this many numbers: 8 MB.
+BLOCK_NUMBERS = 2**21
+
 # Centres are fitted to this many of a cell's vectors. They steer only how much is skipped, never the result.
 SAMPLE_ROWS = 256
-REFINEMENTS = 8
 
 # Cosines of 32-bit vectors that are this close are a tie.
 ROUNDING = 1e-6
@@ -43,28 +47,19 @@ MATCHES_SCHEMA = "id BIGINT, neighbour BIGINT, cosine DOUBLE"
 def best_matches(cosines: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int) -> pa.RecordBatch:
     """From cosines[group, id, candidate], each id's `k` best other candidates. Minus infinity rules one out."""
     cosines[ids[:, :, None] == candidates[:, None, :]] = -np.inf
-    best = np.argpartition(-cosines, min(k, cosines.shape[2] - 1), axis=2)[:, :, :k]
-    values = np.take_along_axis(cosines, best, axis=2)
+    best, values = (each.reshape(*ids.shape, k) for each in take_largest(cosines.reshape(ids.size, -1), k))
     group, row, _ = found = np.nonzero(values > -np.inf)
     neighbours = candidates[group, best[found]]
     return pa.record_batch({"id": ids[group, row], "neighbour": neighbours, "cosine": values[found]})
 
 
-def _angles(units: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return 2 * np.arctan2(np.linalg.norm(units - others, axis=1), np.linalg.norm(units + others, axis=1))
-
-
-def _k_means(sample: np.ndarray, n_centres: int) -> np.ndarray:
-    centres = sample[:n_centres].copy()
-    for _ in range(REFINEMENTS):
-        sums = np.eye(n_centres)[(sample @ centres.T).argmax(axis=1)].T @ sample
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        np.divide(sums, lengths, out=centres, where=lengths > 0)
-    return centres
+def block_size(n_points: int, width: int) -> int:
+    """The rows of a block. Few, large blocks are read less often, but one level's worth keeps many tasks busy."""
+    return max(min(2 * n_points // FANOUT, BLOCK_NUMBERS // width), BLOCK_ROWS)
 
 
 def _fit_centres(samples: pa.Array, counts: pa.Array) -> pa.Array:
-    fitted = (_k_means(to_matrix(each.values).astype(float), n).tolist() for each, n in zip(samples, counts.tolist()))
+    fitted = (k_means(to_matrix(each.values).astype(float), n).tolist() for each, n in zip(samples, counts.tolist()))
     return pa.array(fitted, pa.list_(pa.list_(pa.float32())))
 
 
@@ -76,23 +71,18 @@ def _nearest_centre(vectors: pa.Array, choices: pa.Array, lots: pa.Array) -> pa.
     cosines[np.arange(FANOUT) < counts[:, None]] = np.vecdot(np.repeat(units, counts, axis=0), centres)
     cosines[np.arange(len(units)), lots.to_numpy()] += ROUNDING
     children = cosines.argmax(axis=1)
-    angles = _angles(units, centres[counts.cumsum() - counts + children])
-    return pa.StructArray.from_arrays([children.astype(np.int32), angles], ["child", "angle"])
+    gaps = angles(units, centres[counts.cumsum() - counts + children])
+    return pa.StructArray.from_arrays([children.astype(np.int32), gaps], ["child", "angle"])
+
+
+def _pack(points: pa.Table, pairs: pa.Table) -> pa.Table:
+    return pack_block(points).append_column("partners", pa.array([pairs["partner"].to_pylist()], pa.list_(pa.utf8())))
 
 
 def _compare_blocks(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for queries, members, centre, radius in zip(*batch.columns):
-            ids, vectors, bars, reaches = queries.values.flatten()
-            candidates, others, *_ = members.values.flatten()
-            units = to_matrix(vectors).astype(float)
-            gaps = _angles(units, centre.values.to_numpy()) - radius.as_py()
-            near = np.flatnonzero(gaps <= reaches.fill_null(-np.inf).to_numpy())
-            cosines = units[near] @ to_matrix(others).astype(float).T
-            gaining = cosines.max(axis=1) > bars.to_numpy()[near]
-            cosines, near = cosines[gaining], near[gaining]
-            cosines[cosines <= bars.to_numpy()[near, None]] = -np.inf
-            yield best_matches(cosines[None], ids.to_numpy()[None, near], candidates.to_numpy()[None], k)
+        for asking, asked in zip(*batch.columns):
+            yield search_block(asking.as_py(), asked.as_py(), k)
 
 
 def _reach(bar: Column) -> Column:
@@ -155,9 +145,11 @@ class BallTree:
 
     def matches(self, k: int) -> DataFrame:
         """id, neighbour and cosine of matches that beat their bar. Every point's `k` best are among them."""
-        members = F.sort_array(F.collect_list(F.struct("id", "vector", "bar", "reach"))).alias("members")
-        blocks = SideTable(self.points.groupBy("cell").agg(members), "blocks")
-        asking = blocks.join_to(self.block_pairs().select("asking.cell", "asked"), ["cell"])
-        both = blocks.join_to(asking.selectExpr("members AS queries", "asked.*"), ["cell"])
-        compare = partial(_compare_blocks, k)
-        return both.select("queries", "members", "centre", "radius").mapInArrow(compare, MATCHES_SCHEMA)
+        partners = self.block_pairs().selectExpr("asking.cell", "asked.cell AS partner").groupBy("cell")
+        cells = self.points.repartition(shuffle_width(self.points.sparkSession), "cell").groupBy("cell")
+        packed = cells.cogroup(partners).applyInArrow(_pack, "cell STRING, block BINARY, partners ARRAY<STRING>")
+        blocks = store_and_release(packed, "blocks", ["cell"])
+        # Despite its name, this join shuffles nothing: each task reads one split of the files on either side.
+        asked = blocks.selectExpr("cell", "block AS asked").hint("shuffle_replicate_nl")
+        both = blocks.selectExpr("partners", "block AS asking").join(asked, F.expr("array_contains(partners, cell)"))
+        return both.select("asking", "asked").mapInArrow(partial(_compare_blocks, k), MATCHES_SCHEMA)

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from pairsim.arrays import from_matrix, to_matrix
@@ -23,12 +23,12 @@ from pairsim.defaults import SEED
 from pairsim.functions.draws import Draws
 from pairsim.functions.features import cosine
 from pairsim.functions.vectors import has_direction, unit_vector
-from pairsim.operators.ball_tree import BLOCK_ROWS, MATCHES_SCHEMA, BallTree, best_matches
+from pairsim.operators.ball_tree import MATCHES_SCHEMA, BallTree, best_matches, block_size
 from pairsim.operators.lookup import hot_keys, lookup
 from pairsim.operators.selection import top_k
 from pairsim.operators.side_table import SideTable
 from pairsim.session import shuffle_width
-from pairsim.sources.scratch import materialize
+from pairsim.sources.scratch import store_and_release
 
 RECALL = 0.93
 TREES = 4
@@ -136,7 +136,7 @@ def _recall_floor(found: list[Row], bars: dict[int, float], k: int, n_points: in
 
 
 def nearest_neighbours(
-    vectors: DataFrame, k: int, recall: float = RECALL, seed: int = SEED, block_rows: int = BLOCK_ROWS
+    vectors: DataFrame, k: int, recall: float = RECALL, seed: int = SEED, block_rows: int | None = None
 ) -> DataFrame:
     """For each `id` with a non-zero `vector`, up to `k` others by cosine: id, neighbour, cosine, place.
 
@@ -155,7 +155,7 @@ def nearest_neighbours(
     breadths = [breadth * k for breadth in BREADTHS]
 
     matches = _compare_within_groups(_leaves(points, to_matrix(trial["vector"]), seed), breadths[0])
-    graph, earlier = materialize(_ranked(matches, breadths[0]), "neighbours"), set()
+    graph, earlier = store_and_release(_ranked(matches, breadths[0]), "neighbours"), set()
     while recall < 1:
         found = graph.where(F.col("id").isin(list(bars))).collect()
         if _recall_floor(found, bars, k, points.n_rows) >= recall:
@@ -164,13 +164,14 @@ def nearest_neighbours(
         if len(links - earlier) <= STALLED * len(links) and not (breadths := breadths[1:]):
             break
         better = _compare_within_groups(_neighbourhoods(graph, points.rows, breadths[0]), breadths[0])
-        graph, earlier = materialize(_ranked(graph.drop("place").union(better), breadths[0]), "neighbours"), links
+        graph, earlier = store_and_release(_ranked(graph.drop("place").union(better), breadths[0]), "neighbours"), links
 
+    block_rows = block_rows or block_size(points.n_rows, len(trial["vector"][0]))
     better = BallTree(_with_bars(points.rows, graph, k), block_rows, seed).matches(k)
     return _ranked(graph.where(F.col("place") <= k).drop("place").union(better), k)
 
 
-def exact_neighbours(vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def exact_neighbours(vectors: DataFrame, k: int, block_rows: int | None = None) -> DataFrame:
     """`nearest_neighbours` at full recall, with 64-bit cosines, and ties at nine decimals going to the smaller id.
 
     Equal vectors are searched once, as one spot that stands for its `k` + 1 smallest ids, so a flood of copies costs
@@ -178,19 +179,23 @@ def exact_neighbours(vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -
     the last place, any of those may take it.
     """
     points = vectors.where(has_direction("vector")).select("id", F.col("vector").cast("array<double>"))
-    points = materialize(points, "vectors")
+    points = store_and_release(points, "vectors")
     ids = F.sort_array(F.collect_list("id")).alias("ids")
     spots = top_k(points, ["vector"], ["id"], k + 1).groupBy("vector").agg(F.min("id").alias("id"), ids)
-    spots = materialize(spots, "spots")
+    spots = store_and_release(spots, "spots")
 
-    near = nearest_neighbours(spots, RERANKED * k, recall=1, block_rows=block_rows).select("id", "neighbour")
-    near = materialize(near.union(spots.select("id", "id")), "near")
+    near = nearest_neighbours(spots, RERANKED * k, recall=1, block_rows=block_rows)
+    # A spare neighbour can overtake the last wanted one only from within rounding, so no other fetches its vector.
+    last = F.min(F.when(F.col("place") <= k, F.col("cosine"))).over(Window.partitionBy("id"))
+    near = near.withColumn("last", last).where(F.col("cosine") >= F.col("last") - TIE).select("id", "neighbour")
+    near = store_and_release(near.union(spots.select("id", "id")), "near")
     met = lookup(near, spots.select("id", F.struct("vector", "ids")), {"other": "neighbour"}, "id", "inner")
     matches = met.join(spots, "id").select(
-        "vector", F.explode("other.ids").alias("neighbour"), cosine("vector", "other.vector").alias("cosine")
+        "id", "vector", F.explode("other.ids").alias("neighbour"), cosine("vector", "other.vector").alias("cosine")
     )
-    ranked = top_k(matches, ["vector"], [F.round("cosine", RANKED_DECIMALS).desc(), "neighbour"], k + 1)
-    lists = ranked.groupBy("vector").agg(F.sort_array(F.collect_list(F.struct("place", "neighbour", "cosine"))))
+    rank = -F.round("cosine", RANKED_DECIMALS)
+    best = F.slice(F.sort_array(F.collect_list(F.struct(rank.alias("rank"), "neighbour", "cosine"))), 1, k + 1)
+    lists = matches.groupBy("id").agg(F.first("vector"), best).drop("id")
 
     others = F.slice(F.filter("best", lambda match: match["neighbour"] != F.col("id")), 1, k)
     found = lookup(points, lists, {"best": "vector"}, "id", "inner").select("id", F.posexplode(others))

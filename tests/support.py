@@ -3,6 +3,9 @@
 import csv
 import math
 import re
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -170,3 +173,19 @@ def shuffled_rows(df: DataFrame, column: str = "") -> int:
     fresh = df.select("*")
     fresh.collect()
     return count(fresh._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def stage_figures(spark) -> Iterator[Counter]:
+    """Once the block has ended: the `stages` that it ran, their bytes `shuffled` and `written`, and `rows_shuffled`."""
+    context, figures = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().nextJobId()
+    yield figures
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().nextJobId()))
+    for number in {number for job in jobs for number in job.stageIds}:
+        # Spark forgets the stages that it skipped first.
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            figures.update(shuffled=stage.shuffleWriteBytes(), written=stage.outputBytes())
+            figures.update(rows_shuffled=stage.shuffleWriteRecords(), stages=int(stage.numCompleteTasks() > 0))

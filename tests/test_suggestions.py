@@ -7,9 +7,11 @@ from pairsim.arrays import from_matrix, to_matrix
 from pairsim.operators import neighbours
 from pairsim.operators.ball_tree import BallTree
 from pairsim.operators.neighbours import exact_neighbours, nearest_neighbours
+from pairsim.operators.side_table import BROADCAST_SETTING
+from pairsim.operators.vector_blocks import pack_block, search_block
 from pairsim.plans.vectors import suggest_from_pooled_vectors
 from pairsim.plans.vectors_sql import MEAN_POOL
-from tests.support import assert_rows, rows_of, run_sql
+from tests.support import assert_rows, rows_of, run_sql, stage_figures
 
 
 def _recall(rows: list[tuple], ids: np.ndarray, vectors: np.ndarray) -> float:
@@ -140,3 +142,28 @@ def test_bounds_skip_the_blocks_of_other_clusters_and_a_flood_asks_nothing(spark
     tree = BallTree(spark.createDataFrame(pa.table(points)), block_rows=200)
     largest, cosines = tree.block_pairs().selectExpr("max(asked.size)", "sum(asking.size * asked.size)").first()
     assert largest <= 200 and cosines < 0.05 * 4500**2
+
+
+def test_blocks_that_no_bound_keeps_apart_are_searched_without_a_copy_for_each_pair(spark, setting):
+    setting(BROADCAST_SETTING, -1)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    vectors = np.random.default_rng(9).normal(size=(2000, 128))
+    units = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype("f")
+    cosines = units.astype(float) @ units.astype(float).T - 9 * np.eye(2000)
+    points = pa.table({"id": range(2000), "vector": from_matrix(units), "bar": cosines.max(axis=1) - 1e-9})
+    tree = BallTree(spark.createDataFrame(points), block_rows=250)
+    with stage_figures(spark) as figures:
+        assert rows_of(tree.matches(1), "id", "neighbour") == list(enumerate(cosines.argmax(axis=1)))
+    assert units.nbytes < figures["shuffled"] + figures["written"] < 3 * units.nbytes
+
+
+@pytest.mark.parametrize("rank", [6, 2900])
+def test_skipping_the_balls_of_a_block_loses_no_match_under_a_high_or_a_low_bar(rank):
+    vectors = np.random.default_rng(10).normal(size=(3000, 4))
+    units = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype("f")
+    cosines = units.astype(float) @ units.astype(float).T - 9 * np.eye(3000)
+    bars = np.sort(cosines)[:, -rank]
+    points = {"id": range(3000), "vector": from_matrix(units), "bar": bars, "reach": np.arccos(bars)}
+    block = pack_block(pa.table({**points, "cell": ["0"] * 3000}))["block"][0].as_py()
+    found = search_block(block, block, 5).sort_by("id")
+    assert found["neighbour"].to_pylist() == np.argsort(-cosines)[:, :5].ravel().tolist()
