@@ -1,8 +1,9 @@
 """Nearest neighbours of all vectors by cosine, with neighbour descent (Dong, Charikar and Li, 2011).
 
-Random planes first cut the space, several times over, into leaves of bounded size, within which all vectors are
-compared. Then, pass by pass, the neighbours of each vector are compared with each other, since a neighbour's
-neighbour is likely to be near too. A pass costs each vector a bounded number of comparisons at any scale.
+Each vector first joins the leaves of its several nearest k-means centres, and within a leaf all vectors are compared.
+That alone often gives the wanted recall. If not, then pass by pass the neighbours of each vector are compared with each
+other, since a neighbour's neighbour is likely to be near too. A pass costs each vector a bounded number of comparisons
+at any scale, but it shuffles some thirty copies of the vector, which is why the leaves are made to find so much.
 
 Descent can stall short of the wanted recall. It then goes on with more spare neighbours, and if it stalls again, an
 exact search finishes the job. The neighbours found so far are the bars by which that search skips blocks.
@@ -27,14 +28,23 @@ from pairsim.operators.ball_tree import MATCHES_SCHEMA, BallTree, best_matches,
 from pairsim.operators.lookup import hot_keys, lookup
 from pairsim.operators.selection import top_k
 from pairsim.operators.side_table import SideTable
+from pairsim.operators.vector_blocks import SAMPLE_PER_CENTRE, k_means, nearest_centres, row_slices, take_largest
 from pairsim.session import shuffle_width
 from pairsim.sources.scratch import store_and_release
 
 RECALL = 0.93
-TREES = 4
-LEAF_ROWS = 256
 TRIAL_ROWS = 512
 
+# The leaves that a vector joins. Ahead of an exact search they only have to give it a bar, and fewer do.
+OVERLAP, EXACT_OVERLAP = 6, 2
+
+# A leaf's usual size follows the root of the number of vectors, which balances placing them against comparing them.
+# It has at least so many rows, and beyond those at most so many numbers. At `CROWDED` times that size it is split.
+LEAF_ROWS, LEAF_NUMBERS, CROWDED = 256, 2**16, 4
+
+# The leaves' centres are fitted to a sample of about this many numbers at most: 8 MB. Every vector is then placed.
+SAMPLE_NUMBERS = 2**21
+
 # Descent keeps this many times the wanted neighbours, first the one and after a stall the other.
 BREADTHS = (3, 6)
 
@@ -47,13 +57,18 @@ MARGIN_ERRORS = 2
 # Cosines this close count as a tie when recall is measured.
 TIE = 1e-5
 
-# Entries of similarity matrices that a task holds at a time.
-MATRIX_ENTRIES = 2**20
-
 # An exact ranking compares cosines to this many decimals, among this many times the wanted neighbours.
 RANKED_DECIMALS, RERANKED = 9, 2
 
 
+def _best_in_group(units: np.ndarray, columns: np.ndarray, rows: slice, k: int) -> list[np.ndarray]:
+    """For some `rows` of units[group, member], the places and cosines of the `k` nearest others in their group."""
+    cosines = units[:, rows] @ columns
+    own = np.arange(cosines.shape[1])
+    cosines[:, own, rows.start + own] = -np.inf
+    return [each.reshape(len(units), -1, k) for each in take_largest(cosines.reshape(-1, units.shape[1]), k)]
+
+
 def _compare_within_groups(memberships: DataFrame, k: int) -> DataFrame:
     """For rows of `group` and `member` (id, vector, bar), each member's best others there that beat its bar."""
 
@@ -61,17 +76,21 @@ def _compare_within_groups(memberships: DataFrame, k: int) -> DataFrame:
         for batch in batches:
             sizes = pc.list_value_length(batch["members"]).to_numpy()
             for size in np.unique(sizes).tolist():
-                alike, step = np.flatnonzero(sizes == size), math.ceil(MATRIX_ENTRIES / size**2)
-                for start in range(0, len(alike), step):
-                    ids, vectors, bars = batch["members"].take(alike[start : start + step]).flatten().flatten()
-                    ids = ids.to_numpy().reshape(-1, size)
+                alike = np.flatnonzero(sizes == size)
+                for some in row_slices(len(alike), size**2):
+                    ids, vectors, bars = batch["members"].take(alike[some]).flatten().flatten()
+                    ids, bars = ids.to_numpy().reshape(-1, size), bars.fill_null(-np.inf).to_numpy().reshape(-1, size)
                     units = to_matrix(vectors).reshape(len(ids), size, -1).astype(float)
-                    cosines = units @ units.transpose(0, 2, 1)
-                    cosines[cosines <= bars.fill_null(-np.inf).to_numpy().reshape(-1, size, 1)] = -np.inf
-                    yield best_matches(cosines, ids, ids, k)
+                    columns = np.ascontiguousarray(units.transpose(0, 2, 1))
+                    found = [_best_in_group(units, columns, rows, k) for rows in row_slices(size, size)]
+                    places, cosines = (np.concatenate(parts, axis=1) for parts in zip(*found))
+                    group, row, _ = kept = np.nonzero(cosines > bars[:, :, None])
+                    neighbours = ids[group, places[kept]]
+                    yield pa.record_batch({"id": ids[group, row], "neighbour": neighbours, "cosine": cosines[kept]})
 
     groups = memberships.repartition(shuffle_width(memberships.sparkSession), "group").groupBy("group")
-    return groups.agg(F.collect_set("member").alias("members")).drop("group").mapInArrow(compare, MATCHES_SCHEMA)
+    members = F.sort_array(F.collect_set("member")).alias("members")
+    return groups.agg(members).drop("group").mapInArrow(compare, MATCHES_SCHEMA)
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
@@ -80,23 +99,26 @@ def _ranked(matches: DataFrame, k: int) -> DataFrame:
     return top_k(distinct, ["id"], [F.desc("cosine"), "neighbour"], k)
 
 
-def _leaves(points: SideTable, sample: np.ndarray, seed: int) -> DataFrame:
-    """Each point's leaf in each tree. Planes pass through the sample's median, and crowded leaves are split by lot."""
-    depth = math.ceil(math.log2(2 * points.n_rows / LEAF_ROWS)) if points.n_rows > LEAF_ROWS else 0
-    normals = np.random.default_rng(seed).normal(size=(TREES * depth, len(sample))) @ (sample - sample.mean(axis=0))
-    medians = np.median(sample @ normals.T, axis=0)
+def _leaves(points: SideTable, width: int, overlap: int, seed: int) -> DataFrame:
+    """Each point in the leaves of its `overlap` nearest centres. Crowded leaves are split by lot."""
+    n, draws = points.n_rows, Draws(seed, ["id"])
+    leaf_rows = max(min(2 * math.isqrt(n), LEAF_NUMBERS // width), LEAF_ROWS)
+    n_leaves = math.ceil(overlap * n / leaf_rows) if n > leaf_rows else 1
+    n_leaves = min(n_leaves, math.ceil(SAMPLE_NUMBERS / (SAMPLE_PER_CENTRE * width)))
+    drawn = points.rows.select("vector", draws.fraction("centres").alias("draw"))
+    sample = drawn.where(F.col("draw") < max(SAMPLE_PER_CENTRE * n_leaves, TRIAL_ROWS) / n).toArrow().sort_by("draw")
+    centres = k_means(to_matrix(sample["vector"]), n_leaves)
 
     @F.arrow_udf("array<bigint>")
-    def sides(vectors: pa.Array) -> pa.Array:
-        above = to_matrix(vectors) @ normals.T > medians
-        return from_matrix(above.reshape(len(vectors), TREES, depth) @ 2 ** np.arange(depth))
-
-    placed = points.rows.select("*", F.posexplode_outer(sides("vector")).alias("tree", "leaf"))
-    sizes = placed.groupBy("tree", "leaf").agg(F.ceil(F.count("*") / LEAF_ROWS).alias("n_lots"))
-    dealt = SideTable(sizes.where("n_lots > 1"), "leaves").join_to(placed, ["tree", "leaf"], "left", spread_by=["id"])
-    lot = Draws(seed, ["id"]).below(F.coalesce("n_lots", F.lit(1)), "lot", "tree")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        return from_matrix(nearest_centres(to_matrix(vectors), centres, min(overlap, len(centres))))
+
+    placed = points.rows.withColumn("leaf", F.explode_outer(nearest("vector")))
+    sizes = placed.groupBy("leaf").agg(F.ceil(F.count("*") / (CROWDED * leaf_rows)).alias("n_lots"))
+    dealt = SideTable(sizes.where("n_lots > 1"), "leaves").join_to(placed, ["leaf"], "left", spread_by=["id"])
+    lot = draws.below(F.coalesce("n_lots", F.lit(1)), "lot", "leaf")
     member = F.struct("id", "vector", F.lit(None).cast("double").alias("bar"))
-    return dealt.select(F.xxhash64("tree", "leaf", lot).alias("group"), member.alias("member"))
+    return dealt.select(F.xxhash64("leaf", lot).alias("group"), member.alias("member"))
 
 
 def _with_bars(points: DataFrame, graph: DataFrame, k: int) -> DataFrame:
@@ -118,7 +140,7 @@ def _exact_bars(points: DataFrame, trial: pa.Table, k: int) -> dict[int, float]:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), step := MATRIX_ENTRIES // TRIAL_ROWS):
+            for start in range(0, len(batch), step := 4 * TRIAL_ROWS):
                 part = batch.slice(start, step)
                 yield best_matches((units @ to_matrix(part["vector"]).T)[None], ids, part["id"].to_numpy()[None], k)
 
@@ -152,9 +174,10 @@ def nearest_neighbours(
         return vectors.sparkSession.createDataFrame([], f"{MATCHES_SCHEMA}, place INT")
     trial = points.rows.orderBy(Draws(seed, ["id"]).number("trial")).limit(TRIAL_ROWS).toArrow()
     bars = _exact_bars(points.rows, trial, k) if recall < 1 else {}
-    breadths = [breadth * k for breadth in BREADTHS]
+    width = len(trial["vector"][0])
+    overlap, breadths = (OVERLAP, [breadth * k for breadth in BREADTHS]) if recall < 1 else (EXACT_OVERLAP, [k])
 
-    matches = _compare_within_groups(_leaves(points, to_matrix(trial["vector"]), seed), breadths[0])
+    matches = _compare_within_groups(_leaves(points, width, overlap, seed), k)
     graph, earlier = store_and_release(_ranked(matches, breadths[0]), "neighbours"), set()
     while recall < 1:
         found = graph.where(F.col("id").isin(list(bars))).collect()
@@ -166,7 +189,7 @@ def nearest_neighbours(
         better = _compare_within_groups(_neighbourhoods(graph, points.rows, breadths[0]), breadths[0])
         graph, earlier = store_and_release(_ranked(graph.drop("place").union(better), breadths[0]), "neighbours"), links
 
-    block_rows = block_rows or block_size(points.n_rows, len(trial["vector"][0]))
+    block_rows = block_rows or block_size(points.n_rows, width)
     better = BallTree(_with_bars(points.rows, graph, k), block_rows, seed).matches(k)
     return _ranked(graph.where(F.col("place") <= k).drop("place").union(better), k)
 

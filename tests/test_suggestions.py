@@ -167,3 +167,10 @@ def test_skipping_the_balls_of_a_block_loses_no_match_under_a_high_or_a_low_bar(
     block = pack_block(pa.table({**points, "cell": ["0"] * 3000}))["block"][0].as_py()
     found = search_block(block, block, 5).sort_by("id")
     assert found["neighbour"].to_pylist() == np.argsort(-cosines)[:, :5].ravel().tolist()
+
+
+def test_overlapping_leaves_reach_the_recall_with_a_few_copies_of_each_vector(spark):
+    vectors = np.random.default_rng(11).normal(size=(6000, 16))
+    with stage_figures(spark) as figures:
+        assert _search(spark, vectors) >= 0.93
+    assert 0 < figures["shuffled"] < 1500 * len(vectors)
