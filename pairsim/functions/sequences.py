@@ -8,11 +8,16 @@ from pairsim.functions.columns import ColumnOrName
 FRAME_TOKENS = 2
 
 
-def framed(token_ids: ColumnOrName, max_length: int, cls_id: int, sep_id: int) -> Column:
-    """The ids between a start and an end token, cut on the right so that the whole fits `max_length`."""
+def body_length(max_length: int) -> int:
+    """How many ids fit between the start and the end token."""
     if max_length < FRAME_TOKENS:
         raise ValueError(f"max_length {max_length} leaves no room for the start and end tokens")
-    body = F.slice(token_ids, 1, max_length - FRAME_TOKENS)
+    return max_length - FRAME_TOKENS
+
+
+def framed(token_ids: ColumnOrName, max_length: int, cls_id: int, sep_id: int) -> Column:
+    """The ids between a start and an end token, cut on the right so that the whole fits `max_length`."""
+    body = F.slice(token_ids, 1, body_length(max_length))
     return F.concat(F.array(F.lit(cls_id)), body, F.array(F.lit(sep_id)))
 
 

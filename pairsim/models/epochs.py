@@ -2,21 +2,20 @@
 
 import hashlib
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsim.arrays import to_ragged
 from pairsim.defaults import BATCH_SIZE, TEXT_COLUMNS
 from pairsim.guards import require_positive
 from pairsim.models.adamw import AdamW, restore_moments, save_moments
 from pairsim.models.base import NothingToLearn, Round
 from pairsim.models.store import read_scorer, write_scorer
-from pairsim.models.token_vectors import Gradient, TokenVectorModel, forward
+from pairsim.models.token_vectors import Gradient, Sequences, TokenVectorModel, forward, in_batches, unpack
 from pairsim.operators.ordering import Order, with_row_index
 from pairsim.sources.commits import Commits, keep_settings
 from pairsim.sources.inputs import keep_inputs
@@ -25,10 +24,16 @@ from pairsim.sources.scratch import cached, scratch_folder, temporary_scratch
 STEPS_SCHEMA = "epoch INT, step BIGINT, n BIGINT, train_loss DOUBLE"
 
 
-def summed_error(embedding: np.ndarray, examples: pa.Table | pa.RecordBatch) -> tuple[float, Gradient]:
+def mini_batches(examples: pa.Table | pa.RecordBatch, size: int) -> Iterator[tuple[Sequences, np.ndarray]]:
+    """The sequences and the labels of every `size` examples."""
+    labels = np.split(examples["label"].to_numpy(), range(size, len(examples), size))
+    return zip(in_batches(*unpack(examples["sequences"]), size), labels)
+
+
+def summed_error(embedding: np.ndarray, sequences: Sequences, labels: np.ndarray) -> tuple[float, Gradient]:
     """The absolute errors of a few examples, added up, and the gradient of that sum. No prediction counts as 0."""
-    predictions, backward = forward(embedding, *to_ragged(pc.list_flatten(examples["sequences"])))
-    errors = np.nan_to_num(predictions) - examples["label"].to_numpy()
+    predictions, backward = forward(embedding, *sequences)
+    errors = np.nan_to_num(predictions) - labels
     return np.abs(errors).sum(), backward(np.sign(errors))
 
 

@@ -23,7 +23,7 @@ from pairsim.functions.draws import Draws
 from pairsim.functions.numbers import div
 from pairsim.guards import require_positive
 from pairsim.models.adamw import AdamW
-from pairsim.models.epochs import EpochTrainer, summed_error
+from pairsim.models.epochs import EpochTrainer, mini_batches, summed_error
 from pairsim.operators.ordering import Order, draw_order
 from pairsim.sources.scratch import cached, in_parts, shared
 
@@ -42,11 +42,10 @@ def _train_shard(start: Broadcast, batch_size: int, batches: Iterator[pa.RecordB
         return
     shard, optimizer, log = pa.Table.from_batches(batches), AdamW(**copy.deepcopy(start.value)), []
     is_used = np.zeros(len(optimizer.state), bool)
-    for offset in range(0, len(shard), batch_size):
-        batch = shard.slice(offset, batch_size)
-        error, (rows, slopes) = summed_error(optimizer.embedding, batch)
-        optimizer.step((rows, slopes / len(batch)))
-        log.append((len(batch), error / len(batch)))
+    for sequences, labels in mini_batches(shard, batch_size):
+        error, (rows, slopes) = summed_error(optimizer.embedding, sequences, labels)
+        optimizer.step((rows, slopes / len(labels)))
+        log.append((len(labels), error / len(labels)))
         is_used[rows] = True
     yield _readings(True, np.arange(len(log)), *map(np.array, zip(*log)))
     yield _readings(False, np.flatnonzero(is_used), np.full(is_used.sum(), len(shard)), optimizer.state[is_used])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pairsim.arrays import from_matrix, small_table, to_matrix
 from pairsim.functions.numbers import div
 from pairsim.models.adamw import AdamW
-from pairsim.models.epochs import STEPS_SCHEMA, EpochTrainer, summed_error
+from pairsim.models.epochs import STEPS_SCHEMA, EpochTrainer, mini_batches, summed_error
 from pairsim.models.token_vectors import SCORING_BATCH
 from pairsim.operators.ordering import Order, digest_order
 from pairsim.sources.scratch import in_parts, shared
@@ -32,8 +32,8 @@ def _empty_sums(embedding: np.ndarray) -> np.ndarray:
 def _add_up(embedding: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = _empty_sums(embedding.value)
     for batch in batches:
-        for offset in range(0, len(batch), SCORING_BATCH):
-            error, (rows, slopes) = summed_error(embedding.value, batch.slice(offset, SCORING_BATCH))
+        for sequences, labels in mini_batches(batch, SCORING_BATCH):
+            error, (rows, slopes) = summed_error(embedding.value, sequences, labels)
             sums[rows] += slopes
             sums[-1, 0] += error
     used = np.flatnonzero(sums.any(axis=1))

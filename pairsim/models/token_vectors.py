@@ -7,12 +7,13 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsim.arrays import from_matrix, to_matrix, to_ragged
 from pairsim.defaults import MAX_LENGTH, MAX_SCORE, TEXT_COLUMNS
-from pairsim.functions.sequences import framed
+from pairsim.functions.sequences import FRAME_TOKENS, body_length
 from pairsim.guards import TooLarge, collect_bounded
 from pairsim.models.base import ColumnScorer
 from pairsim.operators.pairs import is_complete
@@ -26,6 +27,29 @@ SCORING_BATCH = 1024
 # The rows of the embedding that a batch used, and the gradient of each.
 Gradient = tuple[np.ndarray, np.ndarray]
 
+# The embedding rows of pairs of sequences, end to end, and the length of each sequence.
+Sequences = tuple[np.ndarray, np.ndarray]
+
+
+def _pack(tokens: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """One binary value per pair, of 32-bit numbers: the first sequence's length, and then both sequences."""
+    borders = np.append(0, lengths.cumsum()[1::2])
+    numbers = np.insert(tokens, borders[:-1], lengths[::2]).astype("<i4")
+    offsets = pa.py_buffer((4 * (borders + np.arange(len(borders)))).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, offsets, pa.py_buffer(numbers)])
+
+
+def unpack(packed: pa.Array | pa.ChunkedArray) -> Sequences:
+    """Read the values of `TokenVectorModel.sequences`."""
+    sizes = pc.binary_length(packed).to_numpy() // 4
+    numbers, starts = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), "<i4"), sizes.cumsum() - sizes
+    return np.delete(numbers, starts), np.column_stack([numbers[starts], sizes - 1 - numbers[starts]]).ravel()
+
+
+def in_batches(tokens: np.ndarray, lengths: np.ndarray, n_pairs: int) -> Iterator[Sequences]:
+    cuts = np.arange(2 * n_pairs, len(lengths), 2 * n_pairs)
+    return zip(np.split(tokens, lengths.cumsum()[cuts - 1]), np.split(lengths, cuts))
+
 
 def forward(
     embedding: np.ndarray, tokens: np.ndarray, lengths: np.ndarray
@@ -77,27 +101,44 @@ class TokenVectorModel(ColumnScorer):
         model.embedding = embedding
         return model
 
+    def _sequencer(self) -> Callable[[pa.Array, pa.Array], Sequences]:
+        """Tokenizes and frames pairs inside a task. As columns, each side and step would need a worker of its own."""
+        encode, special, room = self.tokenizer.batch_encoder(), self.tokenizer.special, body_length(self.max_length)
+
+        def sequences(first: pa.Array, second: pa.Array) -> Sequences:
+            in_turns = np.arange(2 * len(first)).reshape(2, -1).T.ravel()
+            tokens, lengths = to_ragged(encode(pa.concat_arrays([first, second]).take(in_turns)))
+            places = np.arange(len(tokens)) - np.repeat(lengths.cumsum() - lengths, lengths)
+            tokens, lengths = tokens[places < room], np.minimum(lengths, room)
+            borders = np.column_stack([lengths.cumsum() - lengths, lengths.cumsum()]).ravel()
+            return np.insert(tokens, borders, np.tile([special.cls, special.sep], len(lengths))), lengths + FRAME_TOKENS
+
+        return sequences
+
     def sequences(self) -> Column:
-        """A pair's input: one list of embedding rows for each sentence."""
-        special = self.tokenizer.special
-        encoded = [self.tokenizer.encode(F.coalesce(name, F.lit(""))) for name in TEXT_COLUMNS]
-        both = F.array(*[framed(ids, self.max_length, special.cls, special.sep) for ids in encoded])
-        return both.cast("array<array<int>>")
+        """A pair's input, the embedding rows of each sentence, as one binary value that `unpack` reads."""
+        sequences = self._sequencer()
+
+        @F.arrow_udf("binary")
+        def packed(first: pa.Array, second: pa.Array) -> pa.Array:
+            return _pack(*sequences(first, second))
+
+        return packed(self.inputs()["_first"], self.inputs()["_second"])
 
     def inputs(self) -> dict[str, Column]:
-        return {"_sequences": self.sequences(), "_complete": is_complete()}
+        first, second = (F.coalesce(name, F.lit("")) for name in TEXT_COLUMNS)
+        return {"_first": first, "_second": second, "_complete": is_complete()}
 
     def prediction(self) -> Column:
-        embedding = self.spark.sparkContext.broadcast(self.embedding)
+        embedding, sequences = self.spark.sparkContext.broadcast(self.embedding), self._sequencer()
 
+        # Not an iterator function, so that any number of a model's versions share one Python worker.
         @F.arrow_udf("double")
-        def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for pairs in batches:
-                for start in range(0, len(pairs), SCORING_BATCH):
-                    sequences = to_ragged(pairs.slice(start, SCORING_BATCH).flatten())
-                    yield pa.array(forward(embedding.value, *sequences)[0], from_pandas=True)
+        def predict(first: pa.Array, second: pa.Array) -> pa.Array:
+            batches = in_batches(*sequences(first, second), SCORING_BATCH)
+            return pa.array(np.concatenate([forward(embedding.value, *each)[0] for each in batches]), from_pandas=True)
 
-        return F.when(F.col("_complete"), predict("_sequences"))
+        return F.when(F.col("_complete"), predict("_first", "_second"))
 
     def token_vectors(self) -> DataFrame:
         """token_id, token and embedding, in the layout that the model was read from."""

@@ -136,7 +136,8 @@ class WordPieces(ColumnTokenizer):
         if len(ids) > MAX_VOCABULARY:
             raise TooLarge(f"the vocabulary has more than {MAX_VOCABULARY:,} tokens")
         self.special = SpecialIds.find(ids)
-        self._ids = spark.sparkContext.broadcast(dict(ids))
+        # Beside the vocabulary, each worker keeps the words that it has cut, for all its columns and tasks.
+        self._shared = spark.sparkContext.broadcast((dict(ids), {}))
 
     @classmethod
     def from_table(cls, wordpieces: DataFrame) -> "WordPieces":
@@ -144,30 +145,41 @@ class WordPieces(ColumnTokenizer):
         return cls(wordpieces.sparkSession, dict(zip(*rows.to_pydict().values())))
 
     def encode(self, text: ColumnOrName) -> Column:
+        return self._as_column(self.batch_encoder(), "array<bigint>", text)
+
+    def batch_encoder(self) -> Callable[[pa.Array], pa.Array]:
+        """`encode` for a batch of texts inside a task, so that what follows can run in the same Python worker."""
         unknown = [self.special.unk]
-        return self._map_units(text, lambda unit, ids: _cut(unit, ids) or unknown, "bigint", pa.int64())
+        return self._unit_mapper(lambda unit, ids: _cut(unit, ids) or unknown, pa.int64())
 
     def with_unknown_units(self, df: DataFrame, texts: Mapping[str, ColumnOrName]) -> DataFrame:
         return df.withColumns({name: self._unknown_units(text) for name, text in texts.items()})
 
     def _unknown_units(self, text: ColumnOrName) -> Column:
-        return self._map_units(text, lambda unit, ids: [] if _cut(unit, ids) else [unit], "string", pa.utf8())
-
-    def _map_units(self, text: ColumnOrName, convert: Callable, sql_type: str, item_type: pa.DataType) -> Column:
-        vocabulary, pattern = self._ids, re.compile(unit_pattern())
+        unknown = self._unit_mapper(lambda unit, ids: [] if _cut(unit, ids) else [unit], pa.utf8())
+        return self._as_column(unknown, "array<string>", text)
 
-        @F.arrow_udf(f"array<{sql_type}>")
+    @staticmethod
+    def _as_column(mapper: Callable[[pa.Array], pa.Array], sql_type: str, text: ColumnOrName) -> Column:
+        @F.arrow_udf(sql_type)
         def word_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            ids = vocabulary.value
+            yield from map(mapper, batches)
+
+        return word_pieces(text)
+
+    def _unit_mapper(self, convert: Callable, item_type: pa.DataType) -> Callable[[pa.Array], pa.Array]:
+        shared, pattern = self._shared, re.compile(unit_pattern())
+
+        def word_pieces(texts: pa.Array) -> pa.Array:
+            ids, caches = shared.value
 
-            @lru_cache(CACHED_WORDS)
             def expand(word: str) -> list:
                 return [item for unit in pattern.findall(word) for item in convert(unit, ids)]
 
-            for texts in batches:
-                yield _map_words(texts, expand, item_type)
+            cached = caches.setdefault(item_type, lru_cache(CACHED_WORDS)(expand))
+            return _map_words(texts, cached, item_type)
 
-        return word_pieces(text)
+        return word_pieces
 
 
 class WholeWords(ColumnTokenizer):

@@ -10,7 +10,8 @@ from pairsim.models.epochs import read_step_losses
 from pairsim.models.parallel_training import NetworkTrainer
 from pairsim.models.store import load_scorer
 from pairsim.models.synchronous_training import SynchronousTrainer
-from pairsim.models.token_vectors import TokenVectorModel
+from pairsim.models.token_vectors import TokenVectorModel, unpack
+from pairsim.models.validation import score_each
 from pairsim.plans.common_sql import WORD_PIECES
 from pairsim.plans.training import train_with_one_optimizer
 from pairsim.sources.commits import Commits
@@ -94,3 +95,18 @@ def test_one_shard_gives_the_same_weights_however_often_it_syncs_or_stops(networ
 def test_training_without_a_usable_pair_is_an_error(spark, empty_dir):
     with pytest.raises(NothingToLearn):
         train_with_one_optimizer(spark, empty_dir)
+
+
+def test_a_task_needs_one_python_worker_to_prepare_pairs_or_to_validate_all_epochs(network, pairs, capsys):
+    versions = [network.with_embedding(network.embedding + epoch) for epoch in range(3)]
+    for rows in (pairs.select(network.sequences()), score_each(pairs, versions)):
+        rows.explain()
+        assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_each_sentence_is_cut_and_framed_on_its_own(spark):
+    network = TokenVectorModel.from_table(frame(spark, "wordpieces", WORDPIECES), max_length=4)
+    rows = frame(spark, "sentence_pairs", [pair(0, "train", "", "the cat sat"), pair(1, "train", "dog", None)])
+    tokens, lengths = unpack(rows.coalesce(1).select(network.sequences()).toArrow()[0])
+    spelt = " ".join(list(network.vocabulary)[token] for token in tokens)
+    assert spelt == "[CLS] [SEP] [CLS] the cat [SEP] [CLS] dog [SEP] [CLS] [SEP]" and list(lengths) == [2, 4, 3, 2]
