@@ -14,14 +14,14 @@ from pairsim.functions.text import has_words
 from pairsim.operators.augment import METHODS, RATE, augment_pairs
 from pairsim.operators.lookup import lookup
 from pairsim.operators.pairs import in_splits, sentences, usable
+from pairsim.operators.selection import union_all
 from pairsim.operators.side_table import SideTable
 from pairsim.operators.translation import HOME_LANG, PIVOT_LANGS, in_direction
-from pairsim.session import shuffle_width
-from pairsim.sources.commits import TableCommits
+from pairsim.sources.buckets import slot_of, slot_ranges
 from pairsim.sources.keyed_table import KeyedTable
 from pairsim.sources.logs import follow_log
-from pairsim.sources.scratch import in_parts, scratch_folder, temporary_scratch
-from pairsim.sources.sinks import write_csv, write_table
+from pairsim.sources.scratch import temporary_scratch
+from pairsim.sources.sinks import COMPACT, write_csv, write_table
 
 # Called in each task with (from_lang, to_lang), which is the place to load a model or open a client. It
 # returns the function that translates a list of texts; a null or blank answer is a failed call.
@@ -63,6 +63,11 @@ def augment_training_set(
     return stored
 
 
+def _by_slot(texts: DataFrame, purpose: str) -> SideTable:
+    """Store rows in the order of their text's `slot`, so that a read of some slots skips the pages of the others."""
+    return SideTable(texts.withColumn("slot", slot_of(["text"])).sortWithinPartitions("slot"), purpose)
+
+
 class BackTranslation:
     """Paraphrases sentences through a pivot language, paying the translator only for texts not yet stored.
 
@@ -115,7 +120,7 @@ class BackTranslation:
                 "given AS forward_stored",
                 "coalesce(back.given, false) AS backward_stored",
             )
-            return write_table(paraphrases, f"{self.out_dir}/paraphrases")
+            return write_table(paraphrases, f"{self.out_dir}/paraphrases", compression=COMPACT)
 
     def _catch_up(self, from_lang: str, to_lang: str) -> None:
         """Merge the given answers that this direction's store has not seen."""
@@ -129,24 +134,22 @@ class BackTranslation:
     def _hop(self, texts: DataFrame, from_lang: str, to_lang: str, merges: Background) -> DataFrame:
         """text, translation and given for each distinct text, translating and storing the missing ones."""
         store = self.store(from_lang, to_lang)
-        wanted = SideTable(texts.toDF("text").distinct(), "wanted")
+        wanted = _by_slot(texts.toDF("text").distinct(), "wanted")
         merges.wait()
-        known = SideTable(store.find(wanted).select(*ANSWER).dropna(), "known")
-
-        n_parts = math.ceil((wanted.n_rows - known.n_rows) / self.texts_per_commit)
-        missing = known.join_to(wanted.rows, ["text"], "anti")
-        dealt = missing.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(n_parts)))
-        answers = TableCommits(store.spark, scratch_folder(store.spark, "answers"), STORE_SCHEMA)
-        for number, part in enumerate(in_parts(dealt, n_parts, "text")):
-            merges.wait()
-            # Stored first, so that losing an executor during the merge costs no further calls.
-            answers.write(number, self._answers(part, from_lang, to_lang))
-            merges.start(store.merge, answers.read_one(number))
-        return known.rows.union(answers.read().select(*ANSWER))
+        known = _by_slot(store.find(wanted).select(*ANSWER).dropna(), "known")
+
+        n_missing, answers = wanted.n_rows - known.n_rows, [known.rows]
+        store.make_room(n_missing)
+        for slots in slot_ranges(math.ceil(n_missing / self.texts_per_commit)):
+            in_part = F.col("slot").between(slots[0], slots[-1])
+            answered = known if known.is_small else SideTable(known.rows.where(in_part).select("text"), "answered")
+            missing = answered.join_sparsely(wanted.rows.where(in_part), ["text"], "anti")
+            answers.append(store.add(missing, lambda part: self._answers(part, from_lang, to_lang), slots))
+        return union_all(each.select(*ANSWER) for each in answers)
 
     def _answers(self, texts: DataFrame, from_lang: str, to_lang: str) -> DataFrame:
         """What the translator returns for each text, as rows of the store."""
-        answers = texts.repartition(shuffle_width(texts.sparkSession), "text").select(
+        answers = texts.select(
             F.lit(from_lang).alias("from_lang"),
             F.lit(to_lang).alias("to_lang"),
             "text",

@@ -16,6 +16,10 @@ from pairsim.functions.columns import quoted
 
 ALL_KEYS = 1
 
+# A key's slot is this many leading bits of its hash, so the keys of a range of slots lie in adjacent buckets.
+SLOT_BITS = 30
+ALL_SLOTS = range(2**SLOT_BITS)
+
 # A piece is rewritten only together with newer ones that hold at least this share of its own rows.
 FOLD_SHARE = 0.5
 
@@ -49,6 +53,21 @@ def bucket_of(key: Sequence[str], buckets: Collection[int]) -> Column:
     return F.expr(f"CASE {' '.join(choices)} END")
 
 
+def slot_of(key: Sequence[str]) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*quoted(key)), 64 - SLOT_BITS).cast("int")
+
+
+def slot_ranges(n_ranges: int) -> list[range]:
+    """All slots, in ranges of even size."""
+    n_slots = len(ALL_SLOTS)
+    return [range(n_slots * place // n_ranges, n_slots * (place + 1) // n_ranges) for place in range(n_ranges)]
+
+
+def share(bucket: int, n_keys: int) -> int:
+    """How many of so many keys a bucket can expect."""
+    return n_keys >> (bucket.bit_length() - 1)
+
+
 def split(bucket: int, n_rows: int, bucket_rows: int) -> range:
     """The fewest buckets to put in place of one so that each gets about `bucket_rows` or less."""
     levels = ((n_rows - 1) // bucket_rows).bit_length()

@@ -2,19 +2,23 @@
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pairsim.functions.columns import unused_name
+from pairsim.functions.numbers import div
 from pairsim.guards import require_positive
 from pairsim.operators.selection import latest
 from pairsim.operators.side_table import SideTable
+from pairsim.operators.sieve import Sieve
+from pairsim.session import shuffle_width
 from pairsim.sources import buckets, files
 from pairsim.sources.buckets import Manifest, Piece, count_rows
 from pairsim.sources.commits import KEPT_VERSIONS, Commits
+from pairsim.sources.sinks import COMPACT
 
 BUCKET_ROWS = 2**24
 MAX_PIECES = 6
@@ -61,13 +65,26 @@ class KeyedTable:
         """Apply a delivery, which is computed once."""
         number, manifest = self._current()
         manifest = self._commit(number + 1, manifest, self._typed(rows, self.schema.names))
-        kept = {}
-        for bucket, pieces in manifest.items():
-            if count_rows(pieces) > 2 * self.bucket_rows:
-                kept[bucket] = 0
-            elif len(pieces) > self.max_pieces:
-                kept[bucket] = buckets.pieces_to_keep(pieces, self.max_pieces)
-        self._fold(number + 2, manifest, kept)
+        self._fold(number + 2, manifest, self._overgrown(manifest))
+
+    def make_room(self, n_keys: int) -> None:
+        """Split and fold buckets now, ahead of `n_keys` more, so that those rows need not be written twice."""
+        number, manifest = self._current()
+        self._fold(number + 1, manifest, self._overgrown(manifest, n_keys), n_keys)
+
+    def add(
+        self, keys: DataFrame, complete: Callable[[DataFrame], DataFrame], slots: range = buckets.ALL_SLOTS
+    ) -> DataFrame:
+        """Store the row that `complete` makes of each of some distinct keys, whose `buckets.slot_of` is in `slots`.
+
+        Only the keys are shuffled, and each row is computed and written once. No bucket is folded or split, so call
+        `make_room` first. Returns the stored rows, which can be read until the table is next folded.
+        """
+        (number, manifest), width = self._current(), shuffle_width(self.spark)
+        task = div((buckets.slot_of(self.key).cast("long") - slots.start) * width, len(slots)).cast("int")
+        rows = self._typed(complete(self._typed(keys, self.key).repartitionById(width, task)), self.schema.names)
+        grown = self._commit(number + 1, manifest, rows, arranged=True)
+        return self._scan(pieces[-1] for bucket, pieces in grown.items() if pieces != manifest[bucket])
 
     def compact(self) -> None:
         """Rewrite the buckets that have several pieces, so that reads are plain scans."""
@@ -91,13 +108,21 @@ class KeyedTable:
         return settled.union(untouched).union(self._winners(touched.union(self._scan(newer))))
 
     def find(self, wanted: SideTable) -> DataFrame:
-        """The current rows for the keys in `wanted`. Other buckets are not read, and other rows are not shuffled."""
+        """The current rows for the keys in `wanted`. Other buckets are not read.
+
+        Of the stored rows and the wanted keys, whichever are more are not shuffled unless they match.
+        """
         manifest = self.manifest()
         if len(manifest) > 1:
             touched = self._typed(wanted.rows, self.key).select(buckets.bucket_of(self.key, manifest)).distinct()
             manifest = {bucket: manifest[bucket] for (bucket,) in touched.collect()}
         stored = self._scan(piece for pieces in manifest.values() for piece in pieces)
-        found = wanted.join_sparsely(stored, self.key, "semi").select(self.schema.names)
+        if wanted.is_small or wanted.n_rows <= (n_stored := sum(map(count_rows, manifest.values()))):
+            found = wanted.join_sparsely(stored, self.key, "semi").select(self.schema.names)
+        else:
+            key, passes = F.struct(*self.key), unused_name("passes", stored)
+            likely = Sieve(stored, key, n_stored).mark(self._typed(wanted.rows, self.key), key, passes).where(passes)
+            found = stored.join(likely, self.key, "semi").select(self.schema.names)
         return self._winners(found) if any(len(pieces) > 1 for pieces in manifest.values()) else found
 
     def _current(self) -> tuple[int, Manifest]:
@@ -115,20 +140,35 @@ class KeyedTable:
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.key, self.version)
 
-    def _fold(self, number: int, manifest: Manifest, kept: Mapping[int, int]) -> None:
+    def _overgrown(self, manifest: Manifest, n_coming: int = 0) -> dict[int, int]:
+        """The buckets to fold, and how many pieces each keeps. `n_coming` keys are expected, in all buckets."""
+        kept = {}
+        for bucket, pieces in manifest.items():
+            if count_rows(pieces) + buckets.share(bucket, n_coming) > 2 * self.bucket_rows:
+                kept[bucket] = 0
+            elif len(pieces) > self.max_pieces:
+                kept[bucket] = buckets.pieces_to_keep(pieces, self.max_pieces)
+        return kept
+
+    def _fold(self, number: int, manifest: Manifest, kept: Mapping[int, int], n_coming: int = 0) -> None:
         """In each bucket of `kept`, make one piece of all but that many. A bucket that keeps none may be split."""
         staying, folded = dict(manifest), []
         for bucket, n_kept in kept.items():
             pieces = staying.pop(bucket)
-            heirs = [bucket] if n_kept else buckets.split(bucket, count_rows(pieces), self.bucket_rows)
+            n_rows = count_rows(pieces) + buckets.share(bucket, n_coming)
+            heirs = [bucket] if n_kept else buckets.split(bucket, n_rows, self.bucket_rows)
             staying |= {heir: pieces[:n_kept] for heir in heirs}
             folded += pieces[n_kept:]
-        if folded:
+        if kept:
             self._commit(number, staying, self._scan(folded))
 
-    def _commit(self, number: int, manifest: Manifest, rows: DataFrame) -> Manifest:
-        """Write the winners among `rows` as the newest pieces of their buckets, and publish the result."""
-        added = self._write_pieces(f"pieces/{number:012d}-{uuid.uuid4().hex}", manifest, self._winners(rows))
+    def _commit(self, number: int, manifest: Manifest, rows: DataFrame, arranged: bool = False) -> Manifest:
+        """Write the winners among `rows` as the newest pieces of their buckets, and publish the result.
+
+        Rows that are `arranged` hold no key twice, and each of their tasks holds few buckets.
+        """
+        folder = f"pieces/{number:012d}-{uuid.uuid4().hex}"
+        added = self._write_pieces(folder, manifest, rows if arranged else self._winners(rows), arranged)
         manifest = manifest | {each: [*manifest[each], piece] for each, piece in added.items()}
         with self.manifests.attempt(number) as path:
             files.write_bytes(self.spark, path, json.dumps(manifest).encode())
@@ -136,16 +176,18 @@ class KeyedTable:
         self._retire(number, manifest)
         return manifest
 
-    def _write_pieces(self, folder: str, manifest: Manifest, rows: DataFrame) -> dict[int, Piece]:
+    def _write_pieces(self, folder: str, manifest: Manifest, rows: DataFrame, arranged: bool) -> dict[int, Piece]:
         """A piece below `folder` for each bucket that gets rows. An only bucket's rows are counted as they pass."""
         path, bucket = f"{self.path}/{folder}", unused_name("bucket", rows)
         if len(manifest) == 1:
             (only,), written = manifest, Observation()
-            rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{path}/{bucket}={only}")
+            counted = rows.observe(written, F.count("*").alias("rows"))
+            counted.write.parquet(f"{path}/{bucket}={only}", compression=COMPACT)
             sizes = [(only, written.get["rows"])]
         else:
             dealt = rows.withColumn(bucket, buckets.bucket_of(self.key, manifest))
-            dealt.hint("rebalance", bucket).write.partitionBy(bucket).parquet(path)
+            dealt = dealt if arranged else dealt.hint("rebalance", bucket)
+            dealt.write.partitionBy(bucket).parquet(path, compression=COMPACT)
             sizes = self.spark.read.schema(dealt.schema).parquet(path).groupBy(bucket).count().collect()
         return {each: Piece(f"{folder}/{bucket}={each}", n_rows) for each, n_rows in sizes if n_rows}
 

@@ -6,7 +6,7 @@ import pytest
 from pairsim.jobs.augmentation import BackTranslation
 from pairsim.operators.side_table import BROADCAST_SETTING, SideTable
 from pairsim.sources.keyed_table import KeyedTable
-from tests.support import frame, pair, rows_of, shuffled_rows
+from tests.support import frame, pair, rows_of, shuffled_rows, stage_figures
 
 # The languages and answers below are made up for the tests.
 STORED = [
@@ -136,3 +136,18 @@ def test_a_small_run_moves_only_its_own_rows_of_a_large_store(spark, tmp_path, o
     found = store.find(SideTable(pairs.selectExpr("explode(array(sentence_1, sentence_2)) AS text"), "wanted"))
     assert len(store.manifest()) == 8 and sum("bucket=" in path for path in found.inputFiles()) <= 3
     assert shuffled_rows(found, "text") < 10
+
+
+def test_answers_that_outgrow_a_bucket_reach_the_store_without_a_shuffle(spark, tmp_path, out_dir, setting):
+    setting(BROADCAST_SETTING, -1)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    pairs = frame(spark, "sentence_pairs", [pair(number, "train", f"s{number}", None) for number in range(4000)])
+    job = _job(spark, _translator(tmp_path / "calls"), out_dir, texts_per_commit=2000, texts_per_bucket=600)
+    with stage_figures(spark) as figures:
+        paraphrases = rows_of(job.run(pairs))
+    further = [(f"s{n}", f"en:s{n}", f"ko:en:s{n}", False, False) for n in range(10, 4000)]
+    assert paraphrases == sorted(EXPECTED + further)
+    assert len(job.store("ko", "en").manifest()) == 8 and _stored(job).count() == 8000
+    assert len(_calls(tmp_path / "calls")) == 8000 - 3
+    # Each hop moves its texts twice, and the last join moves both hops.
+    assert 6 * 3900 < figures["rows_shuffled"] < 7 * 4000
