@@ -22,7 +22,8 @@ def store_examples(
     """
     require_columns(pairs, ["pair_no", "split", *REQUIRED_COLUMNS])
     write_table(pairs.where(~is_complete()), f"{out_dir}/quarantine")
-    examples = prepare_examples(with_row_index(complete(pairs), "pair_no", by=["split"]), tokenizer, max_length)
+    placed = with_row_index(complete(pairs), "pair_no", by=["split"])
+    examples = prepare_examples(placed, tokenizer, max_length, sorted_by=["split"])
     columns = ["pair_no", "split", "row_idx", "input_ids", "attention_mask", "truncated", "targets"]
     return write_table(examples.select(columns), f"{out_dir}/examples", partition_by=["split"])
 

@@ -74,9 +74,15 @@ def prepare_examples(
     text_columns: Sequence[str] = TEXT_COLUMNS,
     label_columns: Sequence[str] = ("label",),
     hidden_columns: Sequence[str] = ("id",),
+    sorted_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Replace text, labels and ids by `input_ids`, `attention_mask`, `truncated` and `targets`."""
+    """Replace text, labels and ids by `input_ids`, `attention_mask`, `truncated` and `targets`.
+
+    Name in `sorted_by` the columns that a write will partition by. Each task then sorts its rows while they are still
+    short, and the writer need not hold the padded ones.
+    """
     examples = extract_targets(drop_columns(pairs, hidden_columns), label_columns)
     encoded = encode_pairs(examples, tokenizer, max_length, text_columns)
+    encoded = encoded.sortWithinPartitions(*sorted_by) if sorted_by else encoded
     used = ("text", "token_ids", *text_columns, *label_columns)
     return pad_tokens(encoded, tokenizer.special, max_length).drop(*used)

@@ -177,7 +177,10 @@ def shuffled_rows(df: DataFrame, column: str = "") -> int:
 
 @contextmanager
 def stage_figures(spark) -> Iterator[Counter]:
-    """Once the block has ended: the `stages` that it ran, their bytes `shuffled` and `written`, and `rows_shuffled`."""
+    """Once the block has ended: the `stages` that it ran, their bytes `shuffled` and `written`, and `rows_shuffled`.
+
+    `memory` adds up the peak execution memory of all tasks.
+    """
     context, figures = spark.sparkContext._jsc.sc(), Counter()
     first = context.dagScheduler().nextJobId()
     yield figures
@@ -188,4 +191,5 @@ def stage_figures(spark) -> Iterator[Counter]:
         if spark.sparkContext.statusTracker().getStageInfo(number):
             stage = context.statusStore().lastStageAttempt(number)
             figures.update(shuffled=stage.shuffleWriteBytes(), written=stage.outputBytes())
+            figures.update(memory=stage.peakExecutionMemory())
             figures.update(rows_shuffled=stage.shuffleWriteRecords(), stages=int(stage.numCompleteTasks() > 0))

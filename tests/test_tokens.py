@@ -15,7 +15,7 @@ from pairsim.operators.vocabulary import JoinedWordPieces
 from pairsim.plans import tokens, tokens_sql
 from pairsim.sources.tables import read_table
 from tests.odd_tables import TEXTS, TOKENS
-from tests.support import NAN, assert_same_rows, frame, load, pair, rows_of, run_sql
+from tests.support import NAN, assert_same_rows, frame, load, pair, rows_of, run_sql, stage_figures
 
 IDS = {token: index for index, token in enumerate(TOKENS)}
 
@@ -135,3 +135,13 @@ def test_length_quantiles_lie_at_their_ranks(spark, request, tables):
         assert (row.n, row.longest) == (len(values), values.max()) and row.n_tokens in values
         assert 100 * np.mean(values <= row.n_tokens) >= row.pct - 0.5
         assert 100 * np.mean(values < row.n_tokens) <= row.pct + 0.5
+
+
+def test_storing_examples_takes_no_more_task_memory_for_more_padding(spark, out_dir):
+    pairs = frame(spark, "sentence_pairs", [pair(no, ["dev", "train"][no % 2], "cat", "dog") for no in range(1000)])
+    memory = []
+    for max_length in (8, 16_000):
+        with stage_figures(spark) as figures:
+            store_examples(pairs, WordPieces(spark, IDS), out_dir, max_length)
+        memory.append(figures["memory"])
+    assert 0 < memory[1] < memory[0] + 2**26
