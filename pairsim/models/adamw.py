@@ -38,12 +38,13 @@ class AdamW:
         """Update the gradient's rows. Other tokens neither move nor decay; to update all, list all."""
         rows, slopes = gradient
         self.steps += 1
-        vectors, means, squares = self.state[rows].swapaxes(0, 1)
+        vectors, means, squares = np.ascontiguousarray(self.state.take(rows, axis=0).swapaxes(0, 1))
         means = MEAN_DECAY * means + (1 - MEAN_DECAY) * slopes
         squares = SQUARE_DECAY * squares + (1 - SQUARE_DECAY) * slopes**2
         roots = np.sqrt(squares / (1 - SQUARE_DECAY**self.steps)) + EPSILON
         change = means / (1 - MEAN_DECAY**self.steps) / roots + self.weight_decay * vectors
-        self.state[rows] = np.stack([vectors - self.learning_rate * change, means, squares], axis=1)
+        moved = vectors - self.learning_rate * change
+        self.state[rows] = np.array([moved, means, squares], self.state.dtype).swapaxes(0, 1)
 
 
 def save_moments(spark: SparkSession, optimizer: AdamW, folder: str) -> None:

@@ -13,22 +13,26 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsim.arrays import from_matrix, to_matrix
+from pairsim.arrays import from_matrix, small_table, to_matrix
 from pairsim.defaults import SEED
 from pairsim.functions.draws import Draws
 from pairsim.functions.numbers import div
 from pairsim.guards import require_positive
 from pairsim.models.adamw import AdamW
-from pairsim.models.epochs import EpochTrainer, mini_batches, summed_error
+from pairsim.models.epochs import STEPS_SCHEMA, EpochTrainer, mini_batches, summed_error
 from pairsim.operators.ordering import Order, draw_order
-from pairsim.sources.scratch import cached, in_parts, shared
+from pairsim.sources.scratch import in_parts, shared
 
 READINGS_SCHEMA = "is_loss BOOLEAN, index BIGINT, n BIGINT, values ARRAY<DOUBLE>"
 
+# Step losses are written once this many have gathered, and at the end of an epoch.
+LOGGED_STEPS = 2**15
+
 
 def _readings(is_loss: bool, index: np.ndarray, n: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
     """Rows of values that are averaged over the shards: the state of a token, or the loss of a step."""
@@ -73,16 +77,21 @@ class NetworkTrainer(EpochTrainer):
     def _run_epoch(self, optimizer: AdamW, examples: DataFrame, n: int, epoch: int, log: str) -> None:
         n_steps, batch = math.ceil(n / (self.batch_size * self.shards)), div("row_idx", self.batch_size)
         place = {"part": div(batch, self.shards * self.sync_steps), "shard": (batch % self.shards).cast("int")}
-        first_steps = range(0, n_steps, self.sync_steps)
-        for first_step, part in zip(first_steps, in_parts(examples.withColumns(place), len(first_steps), "row_idx")):
-            with shared(part.sparkSession, vars(optimizer)) as start, cached(self._averages(start, part)) as averages:
-                averages.where("is_loss").selectExpr(
-                    f"{epoch} AS epoch", f"index + {first_step} AS step", "n", "values[0] AS train_loss"
-                ).write.parquet(f"{log}/{first_step}")
-                # At most one row per token.
-                tokens, states = averages.where("NOT is_loss").select("index", "values").toArrow().columns
+        spark, first_steps, losses = examples.sparkSession, range(0, n_steps, self.sync_steps), []
+        parts = in_parts(examples.withColumns(place), len(first_steps), "shard", self.shards)
+        for first_step, part in zip(first_steps, parts):
+            with shared(spark, vars(optimizer)) as start:
+                # At most one row per token, and one for each of `sync_steps`.
+                averages = self._averages(start, part).toArrow()
+            _, tokens, _, states = averages.filter(pc.invert(averages["is_loss"])).columns
             optimizer.state[tokens.to_numpy()] = to_matrix(states).reshape(-1, *optimizer.state.shape[1:])
             optimizer.steps += min(self.sync_steps, n_steps - first_step)
+            _, steps, sizes, values = averages.filter(averages["is_loss"]).columns
+            logged = zip(steps.to_pylist(), sizes.to_pylist(), pc.list_element(values, 0).to_pylist())
+            losses += [(epoch, first_step + step, size, loss) for step, size, loss in logged]
+            if len(losses) >= LOGGED_STEPS or first_step == first_steps[-1]:
+                small_table(spark, losses, STEPS_SCHEMA).coalesce(1).write.parquet(f"{log}/{first_step}")
+                losses = []
 
     def _averages(self, start: Broadcast, part: DataFrame) -> DataFrame:
         """Train a copy of the optimizer on each shard and average the results.

@@ -21,8 +21,12 @@ from pairsim.models.adamw import AdamW
 from pairsim.models.epochs import STEPS_SCHEMA, EpochTrainer, mini_batches, summed_error
 from pairsim.models.token_vectors import SCORING_BATCH
 from pairsim.operators.ordering import Order, digest_order
+from pairsim.session import cores
 from pairsim.sources.scratch import in_parts, shared
 
+# With fewer examples, starting a task costs more than its sums.
+TASK_EXAMPLES = 16_384
+
 
 def _empty_sums(embedding: np.ndarray) -> np.ndarray:
     """A row for each token's gradient, and a last one whose first entry is for the error."""
@@ -70,7 +74,8 @@ class SynchronousTrainer(EpochTrainer):
 
     def _run_epoch(self, optimizer: AdamW, examples: DataFrame, n: int, epoch: int, log: str) -> None:
         dealt, losses = examples.withColumn("part", div("row_idx", self.batch_size)), []
-        for step, batch in enumerate(in_parts(dealt, math.ceil(n / self.batch_size), "row_idx")):
+        n_files = min(math.ceil(self.batch_size / TASK_EXAMPLES), cores(examples.sparkSession))
+        for step, batch in enumerate(in_parts(dealt, math.ceil(n / self.batch_size), "row_idx", n_files)):
             size = min(self.batch_size, n - step * self.batch_size)
             error, gradient = _error_and_gradient(optimizer.embedding, batch.select("sequences", "label"))
             optimizer.step((np.arange(len(gradient)), gradient / size))

@@ -66,9 +66,10 @@ def forward(
     def backward(slope: np.ndarray) -> Gradient:
         turn = (units[:, ::-1] - cosines[:, None, None] * units) / norms
         per_sequence = (MAX_SCORE * slope[:, None, None] * turn).reshape(means.shape) / lengths[:, None]
-        order = np.argsort(tokens, kind="stable")
-        used, starts = np.unique(tokens[order], return_index=True)
-        return used, np.add.reduceat(np.repeat(per_sequence, lengths, axis=0)[order], starts)
+        used, places = np.unique(tokens, return_inverse=True)
+        entries = places[:, None] * means.shape[1] + np.arange(means.shape[1])
+        sums = np.bincount(entries.ravel(), np.repeat(per_sequence, lengths, axis=0).ravel())
+        return used, sums.reshape(len(used), -1)
 
     return np.where(defined, MAX_SCORE * cosines, np.nan), backward
 

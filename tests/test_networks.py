@@ -18,7 +18,7 @@ from pairsim.sources.commits import Commits
 from pairsim.sources.inputs import InputChanged
 from pairsim.sources.tables import read_table
 from tests.odd_tables import WORDPIECES
-from tests.support import frame, l1, load, pair, rows_of, run_sql
+from tests.support import frame, l1, load, pair, rows_of, run_sql, stage_figures
 
 SEQUENCES = [[0, 4, 5, 2, 5, 2], [0, 2, 2], [0, 6, 2, 7, 7, 8, 9, 2], [0, 4, 2, 2]]
 
@@ -74,6 +74,18 @@ def test_sharded_training_equals_the_same_steps_and_averages_done_by_hand(spark,
     assert trained.train_loss == pytest.approx(losses.mean())
 
 
+def test_each_further_sync_costs_three_stages_and_every_step_is_logged(spark, network, tmp_path):
+    pairs = frame(spark, "sentence_pairs", [pair(no, "train", "the cat", "dog ran", no % 5) for no in range(24)])
+    trainer, stages = NetworkTrainer(network, batch_size=2, shards=2), {}
+    for sync_steps in (3, 1):
+        path = str(tmp_path / str(sync_steps))
+        with stage_figures(spark) as figures:
+            replace(trainer, sync_steps=sync_steps, path=path).fit(pairs)
+        stages[6 // sync_steps] = figures["stages"]
+        assert rows_of(read_step_losses(Commits(spark, path)), "step", "n") == [(step, 4) for step in range(6)]
+    assert 0 < stages[6] - stages[2] < 4 * (6 - 2)
+
+
 def test_training_that_resumes_equals_training_that_never_stopped(spark, odd_dir, network, tmp_path):
     pairs, trainer = read_table(spark, odd_dir, "sentence_pairs"), NetworkTrainer(network, epochs=2, shards=3)
     unbroken = fine_tune(pairs.repartition(4), trainer, str(tmp_path / "unbroken"))
