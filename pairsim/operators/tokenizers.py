@@ -145,7 +145,8 @@ class WordPieces(ColumnTokenizer):
         return cls(wordpieces.sparkSession, dict(zip(*rows.to_pydict().values())))
 
     def encode(self, text: ColumnOrName) -> Column:
-        return self._as_column(self.batch_encoder(), "array<bigint>", text)
+        # Not an iterator function: Spark would start a Python worker of its own for each column.
+        return F.arrow_udf(self.batch_encoder(), "array<bigint>")(text)
 
     def batch_encoder(self) -> Callable[[pa.Array], pa.Array]:
         """`encode` for a batch of texts inside a task, so that what follows can run in the same Python worker."""
@@ -157,15 +158,7 @@ class WordPieces(ColumnTokenizer):
 
     def _unknown_units(self, text: ColumnOrName) -> Column:
         unknown = self._unit_mapper(lambda unit, ids: [] if _cut(unit, ids) else [unit], pa.utf8())
-        return self._as_column(unknown, "array<string>", text)
-
-    @staticmethod
-    def _as_column(mapper: Callable[[pa.Array], pa.Array], sql_type: str, text: ColumnOrName) -> Column:
-        @F.arrow_udf(sql_type)
-        def word_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(mapper, batches)
-
-        return word_pieces(text)
+        return F.arrow_udf(unknown, "array<string>")(text)
 
     def _unit_mapper(self, convert: Callable, item_type: pa.DataType) -> Callable[[pa.Array], pa.Array]:
         shared, pattern = self._shared, re.compile(unit_pattern())
@@ -177,7 +170,7 @@ class WordPieces(ColumnTokenizer):
                 return [item for unit in pattern.findall(word) for item in convert(unit, ids)]
 
             cached = caches.setdefault(item_type, lru_cache(CACHED_WORDS)(expand))
-            return _map_words(texts, cached, item_type)
+            return _map_words(texts, lambda word: (expand if len(word) > MAX_UNIT_LENGTH else cached)(word), item_type)
 
         return word_pieces
 

@@ -94,3 +94,8 @@ def test_the_step_log_is_read_and_deduplicated_once(plan_of, monkeypatch, name):
     monkeypatch.setattr(steps, "materialize", lambda df, purpose: df.explain("formatted") or store(df, purpose))
     plans = plan_of(name)
     assert plans.count("step_outputs.parquet") == plans.count("hashpartitioning(step_no") == 1
+
+
+@pytest.mark.parametrize("name", ["truncation_report", "token_length_quantiles"])
+def test_both_sentences_are_tokenized_by_one_python_worker(plan_of, name):
+    assert _nodes(plan_of(name)).count("ArrowEvalPython") == 1
