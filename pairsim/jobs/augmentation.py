@@ -51,7 +51,7 @@ def augment_training_set(
     """
     train = usable(pairs, "train").select("pair_no", *TEXT_COLUMNS, "label")
     variants = augment_pairs(train, synonyms, translations, methods, copies, rate, seed)
-    stored = write_table(variants, f"{out_dir}/variants")
+    stored = write_table(variants, f"{out_dir}/variants", compression=COMPACT)
     records = stored.where("kept").select(
         F.concat_ws("-", "pair_no", "method", "copy").alias("id"),
         *TEXT_COLUMNS,

@@ -10,9 +10,10 @@ from pairsim.functions.permutations import compose_exchanges
 from pairsim.jobs.augmentation import augment_training_set
 from pairsim.operators import augment
 from pairsim.operators.side_table import BROADCAST_SETTING
+from pairsim.operators.translation import with_round_trips
 from pairsim.plans import augmentation
 from pairsim.plans.augmentation_sql import BACK_TRANSLATE
-from tests.support import frame, load, pair, read_csv_folder, rows_of, run_sql, split_words, usable_pairs
+from tests.support import frame, load, pair, read_csv_folder, rows_of, run_sql, shuffled_rows, split_words, usable_pairs
 
 COPIES = 6000
 
@@ -218,3 +219,14 @@ def test_kept_variants_are_written_with_their_own_id_and_their_parent(spark, out
 def test_unfit_settings_are_refused(spark, settings, message):
     with pytest.raises(ValueError, match=message):
         augment.augment_pairs(frame(spark, "sentence_pairs", []), **settings)
+
+
+def test_sentences_without_a_round_trip_are_not_shuffled_to_look_for_one(spark, setting):
+    setting(BROADCAST_SETTING, -1)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    pairs = frame(spark, "sentence_pairs", [pair(no, "train", f"a{no}", f"b{no}") for no in range(2000)])
+    # These answers are made up for the test.
+    given = frame(spark, "translations", [(1, "ko", "en", "b7", "there"), (2, "en", "ko", "there", "back")])
+    found = with_round_trips(pairs, given, ["en"])
+    assert rows_of(found.where("coalesce(trips_1, trips_2) IS NOT NULL"), "pair_no", "trips_2.en") == [(7, "back")]
+    assert shuffled_rows(found, "sentence") < 20
