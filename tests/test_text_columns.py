@@ -9,6 +9,7 @@ import pytest
 from pairsim.cli import main
 from pairsim.jobs.inference import predict_by_columns
 from pairsim.jobs.training import train_on_columns
+from pairsim.models import least_absolute
 from pairsim.models.base import NothingToLearn
 from pairsim.models.store import load_scorer
 from pairsim.operators.submission import CountMismatch
@@ -82,3 +83,17 @@ def test_missing_columns_and_unusable_records_are_errors(spark, tmp_path, out_di
         train_on_columns(spark, paths, out_dir, TEXTS, "label", ["key"])
     with pytest.raises(ValueError, match="at least one text column"):
         train_on_columns(spark, paths, out_dir, [])
+
+
+def test_features_are_computed_in_methods_short_enough_to_compile_and_the_session_stays_as_it_was(spark, monkeypatch):
+    name, limits, start = "spark.sql.codegen.hugeMethodLimit", [], least_absolute._start_searches
+
+    def watched(table, problems):
+        limits.append(spark.conf.get(name))
+        return start(table, problems)
+
+    monkeypatch.setattr(least_absolute, "_start_searches", watched)
+    rows = spark.range(50).selectExpr("id AS x", "1 + 2 * id AS label")
+    (fit,) = least_absolute.minimise(rows, [least_absolute.Problem(["x"])], rounds=1)
+    assert fit.best()[0] == pytest.approx([1, 2])
+    assert limits == ["8000"] and spark.conf.get(name, None) is None
